@@ -1,0 +1,198 @@
+"""Checks of the star: what its rules reject, and what its join loses and multiplies."""
+
+from __future__ import annotations
+
+import dataclasses
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.functions.events import is_play, plays
+from playmart.jobs import job
+from playmart.operators import rules
+from playmart.operators.joins import skew_join
+from playmart.plans import star
+from playmart.quality import star_sql
+from playmart.schema import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    Field,
+    Table,
+)
+from playmart.sources import datasets
+
+DIMENSION_KEYS = {USERS: "user_id", SONGS: "song_id", ARTISTS: "artist_id", TIME: "start_time"}
+
+# The star column that each staged column ends up in. Where it ends up in several, the fact's rules
+# are the strictest, so they come last.
+_LOG_TARGETS = {
+    **{name: USERS.field(name) for name in USERS.columns},
+    **{name: SONGPLAYS.field(name) for name in star.PLAY_COLUMNS},
+}
+_CATALOG_TARGETS = {
+    **{name: SONGS.field(name) for name in SONGS.columns},
+    **{source: ARTISTS.field(name) for name, source in star.ARTIST_SOURCES.items()},
+    **{name: SONGPLAYS.field(name) for name in star.CREDIT_COLUMNS},
+}
+
+
+def _total(value: Column | str, condition: Column | None = None) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.zeroifnull(F.sum(value if condition is None else F.when(condition, value)))
+
+
+def _count_failures(
+    source: str, rows: DataFrame, staging: Table, targets: Mapping[str, Field]
+) -> DataFrame:
+    results = []
+    for name, target in targets.items():
+        staged = staging.field(name)
+        can_be_missing = target.required and not staged.required
+        field = dataclasses.replace(target, name=name, required=can_be_missing)
+        results += [
+            F.struct(
+                F.lit(source).alias("source_table"),
+                F.lit(name).alias("column_name"),
+                F.lit(check.rule).alias("rule"),
+                F.count("*").alias("rows_checked"),
+                F.count_if(check.failed).alias("rows_failed"),
+            )
+            for check in rules.field_checks(field, staged.type)
+        ]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def count_rule_violations(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each star rule that staged rows can break, how many do. One scan of each table."""
+    return _count_failures("activity_log", plays(log), STAGING_EVENTS, _LOG_TARGETS).union(
+        _count_failures("song_catalog", catalog, STAGING_SONGS, _CATALOG_TARGETS)
+    )
+
+
+def check_dimension_key(table: Table, dimension: DataFrame, fact_counts: DataFrame) -> DataFrame:
+    """One row on how a dimension's key lines up with the number of ``facts`` per key."""
+    key = DIMENSION_KEYS[table]
+    rows, facts = F.col("count"), F.col("facts")
+    return (
+        dimension.groupBy(key)
+        .count()
+        .join(fact_counts, key, "full")
+        .select(
+            F.lit(table.name).alias("dimension"),
+            _total(rows).alias("dimension_rows"),
+            F.count(rows).alias("distinct_keys"),
+            F.count_if(rows > 1).alias("repeated_keys"),
+            F.count_if(facts.isNull()).alias("unused_keys"),
+            _total(facts, rows.isNull()).alias("orphan_facts"),
+            _total(rows * facts).alias("joined_rows"),
+        )
+    )
+
+
+def check_star_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`check_dimension_key` for all four dimensions, without building the fact."""
+    fact = star.SongplayJoin.of(log, catalog).accepted()
+    tables = star.star_rows(log, catalog)
+    checks = [
+        check_dimension_key(table, tables[table], fact.counts(key))
+        for table, key in DIMENSION_KEYS.items()
+    ]
+    return reduce(DataFrame.union, checks)
+
+
+def reconcile_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each delivery, how well its plays match the catalog and how many rows the join makes.
+
+    The log is counted per day and song first, so a popular name has one row per day in each join.
+    """
+    titles = star.catalog_titles(catalog)
+    known_songs = titles.select("artist", "song", F.lit(True).alias("is_known")).distinct()
+    known_artists = titles.groupBy("artist").agg(F.count("*").alias("catalog_rows"))
+    is_named, is_listed = F.col("artist").isNotNull(), F.col("catalog_rows").isNotNull()
+    return (
+        log.groupBy("log_date", "artist", "song")
+        .agg(F.count("*").alias("events"), F.count_if(is_play()).alias("plays"))
+        .join(known_songs, ["artist", "song"], "left")
+        .groupBy("log_date", "artist")
+        .agg(
+            _total("events").alias("events"),
+            _total("plays").alias("plays"),
+            _total("plays", F.col("is_known")).alias("matched"),
+        )
+        .join(known_artists, "artist", "left")
+        .groupBy("log_date")
+        .agg(
+            _total("events").alias("events"),
+            _total("plays").alias("plays"),
+            _total("plays", ~is_named).alias("no_artist"),
+            _total("plays", is_named & ~is_listed).alias("unknown_artist"),
+            _total(F.col("plays") - F.col("matched"), is_listed).alias("artist_only"),
+            _total("matched").alias("title_matched"),
+            _total(F.col("plays") * F.col("catalog_rows")).alias("joined_rows"),
+        )
+    )
+
+
+def measure_join_fanout(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows that each artist name contributes to the join of plays and catalog."""
+    played = plays(log, "artist").groupBy("artist").agg(F.count("*").alias("plays"))
+    listed = (
+        star.catalog_titles(catalog)
+        .groupBy("artist")
+        .agg(
+            F.count("*").alias("catalog_rows"),
+            F.count_distinct("song_id").alias("song_ids"),
+            F.count_distinct("artist_id").alias("artist_ids"),
+        )
+    )
+    names = played.join(listed, "artist")
+    names = names.withColumn("joined_rows", F.col("plays") * F.col("catalog_rows"))
+    total = names.agg(F.sum("joined_rows")).scalar()
+    return names.withColumn("share", F.col("joined_rows") / total)
+
+
+def find_duplicate_song_ids(catalog: DataFrame) -> DataFrame:
+    """Each id of every title, artist name and year that has several, and the id to keep."""
+    song = ["title", "artist_name", "year"]
+    ids = catalog.select(*song, "song_id").dropna().distinct()
+    groups = ids.groupBy(*song).agg(
+        F.min("song_id").alias("kept_song_id"), F.count("*").alias("id_count")
+    )
+    return skew_join(ids, groups.where(F.col("id_count") > 1), song)
+
+
+@job(star_sql.RULE_VIOLATIONS)
+def star_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before filling the star, count the staged rows that would break each column rule."""
+    return count_rule_violations(*datasets.log_and_catalog(spark, data_dir))
+
+
+@job(star_sql.DIMENSION_KEY_CHECKS)
+def star_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count repeated and unused dimension keys, and fact rows without a dimension row."""
+    return check_star_keys(*datasets.log_and_catalog(spark, data_dir))
+
+
+@job(star_sql.RECONCILED_PLAYS)
+def play_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for each delivery's plays: those the catalog match loses and those it multiplies."""
+    return reconcile_plays(*datasets.log_and_catalog(spark, data_dir))
+
+
+@job(star_sql.JOIN_FANOUT)
+def artist_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the join of plays and catalog for each artist name, before building the fact."""
+    return measure_join_fanout(*datasets.log_and_catalog(spark, data_dir))
+
+
+@job(star_sql.DUPLICATE_SONG_IDS)
+def duplicate_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find songs listed under several ids, which the top-songs report merges without notice."""
+    return find_duplicate_song_ids(datasets.song_catalog(spark, data_dir))
