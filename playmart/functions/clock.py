@@ -32,6 +32,11 @@ def timestamp_at(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
+def slot_start(ts: Column | str, width_ms: int) -> Column:
+    """The zone-free timestamp at which the interval of :func:`slot` starts."""
+    return timestamp_at(slot(ts, width_ms) * (width_ms // SECOND_MS))
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC day that holds ``ts``."""
     return F.date_from_unix_date(slot(ts, DAY_MS).cast("int"))

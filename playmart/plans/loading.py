@@ -47,17 +47,24 @@ def keep_rejected(warehouse: Warehouse, table: Table, bad: DataFrame, load: str)
     warehouse.table(REJECTED_ROWS).append(rejected, f"{load}.{table.name}")
 
 
-def related_rows(table: StoredTable, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _related_rows(table: StoredTable, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of a table that can match a batch: its weeks, narrowed to its ``keys``."""
     weeks = weeks_of(kept, event_day(table.declared)) if table.declared.event_time else None
     return narrow_to_keys(table.read(weeks=weeks, hidden=True), kept, keys)
 
 
-def not_yet_stored(table: StoredTable, kept: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The rows of a batch that equal no stored row in the ``identity`` columns."""
-    if not table.loads():
-        return kept
-    return filter_by_rows(kept, related_rows(table, kept, identity), identity, "anti")
+def _not_yet_stored(table: StoredTable, kept: DataFrame, identity: Sequence[str]) -> DataFrame:
+    return filter_by_rows(kept, _related_rows(table, kept, identity), identity, "anti")
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str], load: str) -> None:
+    """Append those of the distinct ``rows`` that equal no stored row in the ``identity`` columns."""
+    if table.has_load(load):
+        return
+    with Scratch(table.spark) as scratch:
+        if table.loads():
+            rows = _not_yet_stored(table, scratch.keep(rows), identity)
+        table.append(rows, load)
 
 
 def append_checked(
@@ -88,7 +95,7 @@ def append_checked(
         if bad is not None:
             keep_rejected(warehouse, table, bad, load)
         if only_new and stored.loads():
-            good = scratch.keep(not_yet_stored(stored, good, table.data_columns))
+            good = scratch.keep(_not_yet_stored(stored, good, table.data_columns))
         append_with_ids(stored, good, load)
     return stored
 
@@ -114,5 +121,5 @@ def merge_into(
     key = table.declared.key
     with Scratch(table.spark) as scratch:
         changes = scratch.keep(combine(rows))
-        known = filter_by_rows(related_rows(table, changes, key), changes, key, "semi")
+        known = filter_by_rows(_related_rows(table, changes, key), changes, key, "semi")
         table.append(combine(known.unionByName(changes)), load)
