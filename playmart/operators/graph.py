@@ -61,9 +61,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     ``edges`` has ``source``, ``target`` and a positive ``weight``; an edge with a null target only
     declares its source. The walker always jumps from a node without edges.
 
-    If one step changes no score by more than a fraction of what a node gets from jumps, then no
-    score is further than twice that fraction from its true value. Iteration stops at that point,
-    so each score is within the relative ``tolerance``.
+    The spread of one step's changes, relative to what a node gets from jumps, bounds the relative
+    error of every score. Iteration stops once that bound is within ``tolerance``.
     """
     with Scratch(edges.sparkSession) as scratch:
         links = edges.where(F.col("target").isNotNull())
@@ -96,9 +95,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             scores = scratch.keep(scores)
             change = F.col("score") - F.col("before")
             total, drift, lowest, highest = scores.agg(
-                F.sum("score"), F.avg(change), F.min(change), F.max(change)
+                F.sum("before"), F.avg(change), F.min(change), F.max(change)
             ).first()
-            if (highest - lowest) <= tolerance * (jump - highest):
-                return materialize(scores.select("node", (F.col("score") / total).alias("score")))
+            if highest - lowest <= tolerance * (jump - highest):
+                return materialize(scores.select("node", (F.col("before") / total).alias("score")))
             # Only the proportions matter, and they settle fastest if the total is held steady.
             jump -= drift
