@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 JobFunction = Callable[[SparkSession, str], DataFrame]
 
-_JOB_PACKAGES = ("plans", "quality", "reports", "streaming", "models")
+_JOB_PACKAGES = ("plans", "quality", "reports", "streaming", "models", "steps")
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from playmart.jobs import job
 from playmart.operators import rules
 from playmart.operators.joins import skew_join
 from playmart.plans import star
-from playmart.quality import star_sql
+from playmart.quality import integrity_sql
 from playmart.schema import (
     ARTISTS,
     SONGPLAYS,
@@ -168,31 +168,31 @@ def find_duplicate_song_ids(catalog: DataFrame) -> DataFrame:
     return skew_join(ids, groups.where(F.col("id_count") > 1), song)
 
 
-@job(star_sql.RULE_VIOLATIONS)
+@job(integrity_sql.RULE_VIOLATIONS)
 def star_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before filling the star, count the staged rows that would break each column rule."""
     return count_rule_violations(*datasets.log_and_catalog(spark, data_dir))
 
 
-@job(star_sql.DIMENSION_KEY_CHECKS)
+@job(integrity_sql.DIMENSION_KEY_CHECKS)
 def star_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated and unused dimension keys, and fact rows without a dimension row."""
     return check_star_keys(*datasets.log_and_catalog(spark, data_dir))
 
 
-@job(star_sql.RECONCILED_PLAYS)
+@job(integrity_sql.RECONCILED_PLAYS)
 def play_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each delivery's plays: those the catalog match loses and those it multiplies."""
     return reconcile_plays(*datasets.log_and_catalog(spark, data_dir))
 
 
-@job(star_sql.JOIN_FANOUT)
+@job(integrity_sql.JOIN_FANOUT)
 def artist_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the join of plays and catalog for each artist name, before building the fact."""
     return measure_join_fanout(*datasets.log_and_catalog(spark, data_dir))
 
 
-@job(star_sql.DUPLICATE_SONG_IDS)
+@job(integrity_sql.DUPLICATE_SONG_IDS)
 def duplicate_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find songs listed under several ids, which the top-songs report merges without notice."""
     return find_duplicate_song_ids(datasets.song_catalog(spark, data_dir))

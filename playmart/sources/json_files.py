@@ -40,7 +40,9 @@ def read_json_paths(spark: SparkSession, path: str) -> list[str]:
     return document["jsonpaths"] if isinstance(document, dict) else document
 
 
-def read_log_lines(spark: SparkSession, location: str, layout: str = DEFAULT_LAYOUT) -> DataFrame:
+def read_log_lines(
+    spark: SparkSession, location: str | list[str], layout: str = DEFAULT_LAYOUT
+) -> DataFrame:
     """Every line of the files under ``location``: ``file_path, line_no, layout, content``.
 
     Large files are read in parallel splits. A first scan counts each split's lines, which turns a

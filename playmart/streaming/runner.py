@@ -24,6 +24,7 @@ from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import Warehouse
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
+BATCH_FILES = 1_000
 
 
 class BatchHandler(Protocol):
@@ -40,6 +41,12 @@ def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str) ->
     ).load(folder, "parquet", schema)
 
 
+def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``path`` of each file that lands under ``folder``, in bounded batches."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=BATCH_FILES)
+    return reader.load(folder, "binaryFile", "path string")
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,

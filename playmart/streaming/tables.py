@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from playmart.plans import star, star_sql
 from playmart.plans.incremental import add_songplays
 from playmart.plans.loading import merge_into
 from playmart.plans.staging import stage_records
-from playmart.schema import QUARANTINE, SONGPLAYS, STAGING_EVENTS, Field, Table
+from playmart.schema import QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, Field, Table
 from playmart.sources import datasets
+from playmart.sources.json_files import DEFAULT_LAYOUT, read_log_lines
 from playmart.sources.records import LOG_SOURCE, Layouts, parse_log_lines
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import tables_sql
@@ -43,6 +45,16 @@ def ingest_log_lines(warehouse: Warehouse, lines: DataFrame, layouts: Layouts, *
     stage_records(warehouse, STAGING_EVENTS, parse_log_lines(lines, layouts), load=load)
 
 
+def ingest_log_files(
+    warehouse: Warehouse, files: DataFrame, json_paths: Sequence[str], *, load: str
+) -> None:
+    """Stage a batch of :func:`~playmart.streaming.runner.arriving_files` as JSON Lines."""
+    paths = [row.path for row in files.collect()]
+    if paths:
+        lines = read_log_lines(warehouse.spark, paths)
+        ingest_log_lines(warehouse, lines, {DEFAULT_LAYOUT: json_paths}, load=load)
+
+
 def summarise_ingest(warehouse: Warehouse) -> DataFrame:
     """For each log file: its staged and rejected lines, its plays and its latest ``ts``."""
     staged = warehouse.table(STAGING_EVENTS).read(hidden=True).select("file_path", "page", "ts")
@@ -59,6 +71,11 @@ def summarise_ingest(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def add_songplays_of_staged_songs(warehouse: Warehouse, log: DataFrame, *, load: str) -> None:
+    """Add a batch's new fact rows, matching its plays to the songs staged in the warehouse."""
+    add_songplays(warehouse, log, warehouse.table(STAGING_SONGS).read(), load=load)
+
+
 def _latest_artist(rows: DataFrame) -> DataFrame:
     latest = [F.max("last_updated_at").alias("last_updated_at")]
     for detail in _ARTIST_DETAILS:
