@@ -19,6 +19,7 @@ from playmart.schema import STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES
 from playmart.sources import datasets, json_files
 from playmart.sources.records import Layouts, maps_every_column
 from playmart.storage.paths import SharedPath
+from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import counts, feedback, tables, visits
 from playmart.streaming.runner import arriving_files, arriving_rows, start_stream
@@ -61,7 +62,7 @@ def _json_paths(args: argparse.Namespace) -> Sequence[str]:
 
 def _raw_json(args: argparse.Namespace) -> tuple[DataFrame, Layouts, DataFrame]:
     layouts = {json_files.DEFAULT_LAYOUT: _json_paths(args)}
-    lines = json_files.read_log_lines(_spark(), args.logs)
+    lines = json_files.read_log_lines(Scratch(_spark()), args.logs)
     return lines, layouts, json_files.read_song_files(_spark(), args.songs)
 
 

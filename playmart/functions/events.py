@@ -28,12 +28,12 @@ def plays(log: DataFrame, *known: str) -> DataFrame:
 
 
 def song_seconds() -> Column:
-    """The played song's length as an exact decimal.
+    """The played song's length in seconds.
 
     Null unless the log spells it in ASCII digits with an optional fraction and it lies between
     one second and one day.
     """
     length = F.col("length")
-    seconds = length.try_cast("decimal(18,12)")
+    seconds = length.try_cast("double")
     is_valid = length.rlike(r"\A[0-9]+(\.[0-9]+)?\z") & seconds.between(1, LONGEST_SONG_SECONDS)
     return F.when(is_valid, seconds)

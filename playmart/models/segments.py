@@ -33,11 +33,21 @@ def listening_shares(log: DataFrame) -> DataFrame:
 def segment_listeners(log: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Each user's listening shares and k-means ``segment``, numbered from 0."""
     shares = materialize(listening_shares(log))
-    if shares.isEmpty():
+    features = array_to_vector(F.array(*shares.columns[1:]))
+    points = shares.groupBy(*shares.columns[1:]).count().withColumn("features", features)
+    clusters = points.limit(segments).count()
+    if clusters < 2:
         return shares.withColumn("segment", F.lit(0))
-    points = shares.withColumn("features", array_to_vector(F.array(*shares.columns[1:])))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=2e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(
+        k=clusters,
+        initSteps=4,
+        maxIter=40,
+        tol=2e-3,
+        seed=seed,
+        weightCol="count",
+        predictionCol="segment",
+    )
+    return k_means.fit(points).transform(shares.withColumn("features", features)).drop("features")
 
 
 @job()

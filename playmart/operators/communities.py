@@ -3,7 +3,8 @@
 With one side's labels fixed, every node of the other side can take its best label independently,
 so alternating between the sides never lowers the modularity (Barber, 2007). Unlike plain label
 propagation it does not collapse around the most popular nodes, and it finds the number of
-communities by itself.
+communities by itself. Single moves cannot reunite a community that has split in two, so whole
+communities are also merged where that raises modularity (Liu and Murata, 2010).
 """
 
 from __future__ import annotations
@@ -16,25 +17,70 @@ from playmart.operators.ranking import last_per_group
 from playmart.storage.scratch import Scratch, materialize
 
 
+def _volumes(labels: DataFrame, side: str) -> DataFrame:
+    return labels.groupBy("label").agg(F.sum(f"{side}_degree").alias("volume"))
+
+
+def _total_gain(rows: DataFrame) -> float:
+    return rows.agg(F.sum("gain")).first()[0] or 0.0
+
+
 def _best_labels(edges: DataFrame, labels: DataFrame, side: str, other: str) -> DataFrame:
     """For each node of ``side``, the label to which it is tied most beyond what chance gives."""
-    volumes = labels.groupBy("label").agg(F.sum(f"{other}_degree").alias("volume"))
     ties = (
         skew_join(edges, labels.select(other, "label"), other)
         .groupBy(side, f"{side}_degree", "label")
         .agg(F.sum("weight").alias("weight"))
     )
     gain = F.col("weight") - F.col(f"{side}_degree") * F.col("volume")
-    offers = skew_join(ties, volumes, "label").withColumn("gain", gain).drop("volume")
+    offers = skew_join(ties, _volumes(labels, other), "label").withColumn("gain", gain)
     return last_per_group(offers, [side], ["gain", "label"])
 
 
+def _propagate(
+    graph: DataFrame, members: DataFrame, scratch: Scratch, min_gain: float
+) -> tuple[DataFrame, DataFrame]:
+    """Let the sides take turns until modularity stops rising. Returns the labels of both."""
+    reached = -1.0
+    while True:
+        members = scratch.keep(members)
+        items = scratch.keep(_best_labels(graph, members, "item", "member"))
+        modularity = _total_gain(items)
+        if modularity - reached < min_gain:
+            return members, items
+        reached, members = modularity, _best_labels(graph, items, "member", "item")
+
+
+def _mergers(graph: DataFrame, members: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of communities, ``label`` and ``into``, that each gain most by joining the other."""
+    links = skew_join(graph, members.select("member", "label"), "member")
+    links = skew_join(links, items.select("item", F.col("label").alias("into")), "item")
+    both_ways = F.stack(F.lit(2), "label", "into", "into", "label").alias("label", "into")
+    pairs = (
+        links.where(F.col("label") != F.col("into"))
+        .select(both_ways, "weight")
+        .groupBy("label", "into")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    volumes = _volumes(members, "member").join(_volumes(items, "item"), "label")
+    pairs = skew_join(pairs, volumes.toDF("label", "members", "items"), "label")
+    pairs = skew_join(pairs, volumes.toDF("into", "their_members", "their_items"), "into")
+    by_chance = F.col("members") * F.col("their_items") + F.col("items") * F.col("their_members")
+    gains = pairs.select("label", "into", (F.col("weight") - by_chance).alias("gain"))
+    return (
+        last_per_group(gains.where(F.col("gain") > 0), ["label"], ["gain", "into"])
+        .groupBy(F.greatest("label", "into").alias("label"), F.least("label", "into").alias("into"))
+        .agg(F.count("*").alias("choosers"), F.max("gain").alias("gain"))
+        .where(F.col("choosers") == 2)
+    )
+
+
 def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Each ``item`` with its ``label``, its ``affinity`` (share of weight there) and ``members``.
 
     ``edges`` has one row per ``member`` and ``item``, with a positive ``weight``. Every member
-    starts in the community of its heaviest item. Passes end when modularity, which is at most 1,
-    rises by less than ``min_gain``.
+    starts in the community of its heaviest item. The search ends when neither moves nor mergers
+    raise modularity, which is at most 1, by ``min_gain``.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges)
@@ -47,14 +93,14 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFram
 
         favourites = last_per_group(graph, ["member"], ["weight", "item"])
         members = favourites.select("member", "member_degree", F.xxhash64("item").alias("label"))
-        reached = -1.0
         while True:
-            items = scratch.keep(_best_labels(graph, scratch.keep(members), "item", "member"))
-            modularity = items.agg(F.sum("gain")).first()[0] or 0.0
-            if modularity - reached < min_gain:
+            members, items = _propagate(graph, members, scratch, min_gain)
+            mergers = scratch.keep(_mergers(graph, members, items))
+            if _total_gain(mergers) < min_gain:
                 break
-            reached = modularity
-            members = _best_labels(graph, items, "member", "item")
+            members = skew_join(members, mergers, "label", "left").select(
+                "member", "member_degree", F.coalesce("into", "label").alias("label")
+            )
 
         affinity = F.least(F.col("weight") / F.col("item_degree"), F.lit(1.0)).alias("affinity")
         audiences = edges.groupBy("item").agg(F.count("*").alias("members"))

@@ -6,13 +6,15 @@ between passes, so plans stay short and a lost executor costs at most one pass.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
 from playmart.storage.scratch import Scratch, materialize
 
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 5
 
 
 def _smallest_below(edges: DataFrame) -> DataFrame:
@@ -55,49 +57,60 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def _walk_steps(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes on to each ``target`` in one step."""
+    links = edges.where(F.col("target").isNotNull())
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = damping * F.col("weight") / F.col("total")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).dropna().distinct()
+    return (
+        skew_join(links, totals, "source")
+        .select(F.col("source").alias("node"), "target", share.alias("share"))
+        # A loop that passes nothing on keeps every node in the result of every step.
+        .union(nodes.select("node", "node", F.lit(0.0)))
+    )
+
+
+def _take_step(steps: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+    """Each node's ``score`` one step later, and the score it had ``before``."""
+    return (
+        skew_join(steps, scores.select("node", "score"), "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            (jump + F.sum(F.col("share") * F.col("score"))).alias("score"),
+            F.max(F.when(F.col("share") == 0, F.col("score"))).alias("before"),
+        )
+    )
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The long-run ``score`` of each ``node`` under a weighted random walk with uniform jumps.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``; an edge with a null target only
     declares its source. The walker always jumps from a node without edges.
 
-    The spread of one step's changes, relative to what a node gets from jumps, bounds the relative
-    error of every score. Iteration stops once that bound is within ``tolerance``.
+    Every score is within the relative ``tolerance``. A score's relative error is at most the
+    largest relative change of one step times the mean length of the walks that end at its node,
+    and damping bounds that length by a multiple of the logarithm of the number of nodes.
     """
     with Scratch(edges.sparkSession) as scratch:
-        links = edges.where(F.col("target").isNotNull())
-        totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-        share = damping * F.col("weight") / F.col("total")
-        nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).dropna().distinct()
-        # A loop that passes nothing on keeps every node in the result of every step.
-        steps = scratch.keep(
-            skew_join(links, totals, "source")
-            .select(F.col("source").alias("node"), "target", share.alias("share"))
-            .union(nodes.select("node", "node", F.lit(0.0)))
-        )
+        steps = scratch.keep(_walk_steps(edges, damping))
         is_loop = F.col("share") == 0
-        count, passed_on = steps.agg(F.count_if(is_loop), F.sum("share")).first()
+        nodes, passed_on = steps.agg(F.count_if(is_loop), F.sum("share")).first()
         scores = steps.where(is_loop).select("node", F.lit(1.0).alias("score"))
-        if not count:
+        if not nodes:
             return materialize(scores)
 
-        jump = 1 - passed_on / count
-        while True:
+        error_per_change = math.log(nodes, 1 / damping) + 1 + 2 / (1 - damping)
+        change = F.col("score") - F.col("before")
+        jump, largest_change = 1 - passed_on / nodes, math.inf
+        while largest_change * error_per_change > tolerance:
             for _ in range(STEPS_PER_PASS):
-                scores = (
-                    skew_join(steps, scores.select("node", "score"), "node")
-                    .groupBy(F.col("target").alias("node"))
-                    .agg(
-                        (jump + F.sum(F.col("share") * F.col("score"))).alias("score"),
-                        F.max(F.when(is_loop, F.col("score"))).alias("before"),
-                    )
-                )
+                scores = _take_step(steps, scores, jump)
             scores = scratch.keep(scores)
-            change = F.col("score") - F.col("before")
-            total, drift, lowest, highest = scores.agg(
-                F.sum("before"), F.avg(change), F.min(change), F.max(change)
+            total, drift, largest_change = scores.agg(
+                F.sum("score"), F.avg(change), F.max(F.abs(change) / F.col("score"))
             ).first()
-            if highest - lowest <= tolerance * (jump - highest):
-                return materialize(scores.select("node", (F.col("before") / total).alias("score")))
             # Only the proportions matter, and they settle fastest if the total is held steady.
             jump -= drift
+        return materialize(scores.select("node", (F.col("score") / total).alias("score")))

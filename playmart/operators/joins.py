@@ -50,9 +50,9 @@ def narrow_to_keys(
 
 
 def broadcast_if_small(dimension: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Replicate a stored dimension to every executor if its rows measure at most ``limit`` bytes.
+    """Replicate a lookup table to every executor if its rows measure at most ``limit`` bytes.
 
-    A larger dimension is returned as it is, to be joined through a shuffle. The measure is of the
+    A larger one is returned as it is, to be joined through a shuffle. The measure is of the
     uncompressed rows, which file sizes understate.
     """
     width = F.lit(8 * (len(dimension.columns) + 1))

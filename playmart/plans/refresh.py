@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.jobs import job
 from playmart.plans import refresh_sql
 from playmart.plans.builds import fill_star, load_report
-from playmart.plans.loading import append_checked
+from playmart.plans.loading import append_with_ids
 from playmart.plans.staging import stage_log_lines, stage_song_files
 from playmart.schema import REJECT_TABLES, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES
 from playmart.sources import datasets
 from playmart.sources.records import Layouts
+from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import Warehouse, new_load_name
 
 logger = logging.getLogger(__name__)
@@ -75,12 +76,16 @@ def load_typed(
     load: str | None = None,
     strict: bool = False,
 ) -> None:
-    """As :func:`load_json`, for a log and catalog that are already typed. Events get new ids."""
+    """As :func:`load_json`, for a log and catalog that are already typed.
+
+    All their rows are staged as they are, except that events get newly generated ids.
+    """
     load = load or new_load_name()
-    events, songs = (
-        append_checked(warehouse, table, rows.select(*table.data_columns), load=load, strict=strict)
-        for table, rows in ((STAGING_EVENTS, log), (STAGING_SONGS, catalog))
-    )
+    events, songs = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
+    if not events.has_load(load):
+        with Scratch(warehouse.spark) as scratch:
+            append_with_ids(events, scratch.keep(log.select(*STAGING_EVENTS.data_columns)), load)
+    songs.append(catalog, load)
     fill_star(warehouse, events.read(), songs.read(), load=load, strict=strict)
 
 

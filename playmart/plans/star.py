@@ -68,12 +68,14 @@ class SongplayJoin:
         played = _once_each(played).withColumn("start_time", timestamp_at("start_time"))
 
         credits = catalog_titles(catalog).select("artist", *CREDIT_COLUMNS)
-        credits = credits.where(F.col("artist").isNotNull()).distinct()
-        renamed = credits.groupBy(*CREDIT_COLUMNS).count().where(F.col("count") > 1)
+        credits = credits.where(F.col("artist").isNotNull())
+        names = credits.groupBy(*CREDIT_COLUMNS).agg(
+            F.min("artist").alias("artist"), (F.min("artist") == F.max("artist")).alias("is_only")
+        )
         return cls(
             rules.convert(played, SONGPLAYS),
-            skew_join(credits, renamed, CREDIT_COLUMNS, "anti"),
-            skew_join(credits, renamed, CREDIT_COLUMNS, "semi"),
+            names.where("is_only").drop("is_only"),
+            skew_join(credits, names.where(~F.col("is_only")), CREDIT_COLUMNS, "semi").distinct(),
         )
 
     def accepted(self) -> SongplayJoin:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from playmart.functions.numbers import is_number_type
 from playmart.jobs import job
@@ -61,7 +63,8 @@ def refresh_statistics(warehouse: Warehouse, tables: Sequence[Table]) -> DataFra
         warehouse.table(table).analyze()
         rows += _catalog_statistics(warehouse.table(table))
     statistics = warehouse.table(COLUMN_STATISTICS)
-    statistics.append(warehouse.spark.createDataFrame(rows, statistics.read().schema))
+    figures = pa.Table.from_pylist(rows, to_arrow_schema(statistics.read().schema))
+    statistics.append(warehouse.spark.createDataFrame(figures))
     return statistics.read().where(F.col("table_name").isin([table.name for table in tables]))
 
 

@@ -108,7 +108,7 @@ def profile_listeners(log: DataFrame) -> DataFrame:
     )
     seconds = F.col("seconds")
     lengths = (
-        played.select("user_id", song_seconds().cast("double").alias("seconds"))
+        played.select("user_id", song_seconds().alias("seconds"))
         .where(seconds.isNotNull())
         .groupBy("user_id", "seconds")
         .count()

@@ -53,15 +53,19 @@ def split_by_release_decade(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def find_unplayed_songs(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Song ids none of whose records was played, and whether any of their artist names was."""
-    played = _flag(plays(log, "artist"), "song_played", *SONG)
-    records = skew_join(catalog_titles(catalog), played, SONG, "left")
-    records = skew_join(records, _flag(played, "artist_played", "artist"), "artist", "left")
+    # Each side offers its artist and its song as keys, so one join answers both questions.
+    by_artist, by_song = F.array("artist"), F.array(*SONG)
+    keys = F.explode(F.array(by_artist, by_song)).alias("key")
+    played = _flag(plays(log, "artist").select(*SONG).distinct().select(keys), "played", "key")
+    records = catalog_titles(catalog).select("song_id", "song", keys)
+    song_played = F.col("played") & (F.size("key") == 2) & F.col("song").isNotNull()
     return (
-        records.groupBy("song_id")
+        skew_join(records, played, "key", "left")
+        .groupBy("song_id")
         .agg(
             F.min("song").alias("title"),
-            (F.count("artist_played") > 0).alias("artist_played"),
-            F.count("song_played").alias("played_records"),
+            (F.count("played") > 0).alias("artist_played"),
+            F.count_if(song_played).alias("played_records"),
         )
         .where(F.col("played_records") == 0)
         .drop("played_records")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import broadcast_if_small
 from playmart.storage.paths import SharedPath
+from playmart.storage.scratch import Scratch
 
 DEFAULT_LAYOUT = "default"
 
@@ -41,18 +44,20 @@ def read_json_paths(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_log_lines(
-    spark: SparkSession, location: str | list[str], layout: str = DEFAULT_LAYOUT
+    scratch: Scratch, location: str | list[str], layout: str = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Every line of the files under ``location``: ``file_path, line_no, layout, content``.
 
-    Large files are read in parallel splits. A first scan counts each split's lines, which turns a
-    line's position in its split into its line number without sorting the file.
+    Large files are read in parallel splits, once, into ``scratch``. The line counts of the splits
+    then turn a line's position in its split into its line number, without sorting the file.
     """
-    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").cast("binary").alias("content"),
+    lines = scratch.keep(
+        scratch.spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").cast("binary").alias("content"),
+        )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
     splits = (
@@ -60,7 +65,7 @@ def read_log_lines(
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select("file_path", "split", (lines_so_far - F.col("last_position")).alias("shift"))
     )
-    return lines.join(splits, ["file_path", "split"]).select(
+    return lines.join(broadcast_if_small(splits), ["file_path", "split"]).select(
         "file_path",
         (F.col("position") + F.col("shift")).alias("line_no"),
         F.lit(layout).alias("layout"),
@@ -70,19 +75,9 @@ def read_log_lines(
 
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     """Every file under ``location``, empty ones included: ``file_path, content``."""
-    scan = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    files = scan.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("value").cast("binary").alias("content"),
-    )
+    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    files = scan.select(F.col("_metadata.file_path").alias("file_path"), "content")
     # A scan passes over files of no bytes, but they are in the listing that Spark made for it.
-    listing = spark._jsparkSession.createDataset(
-        spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles()),
-        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
-    )
-    empty_files = (
-        DataFrame(listing.toDF(), spark)
-        .select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file_path"))
-        .join(files, "file_path", "anti")
-    )
-    return files.unionByName(empty_files.withColumn("content", F.lit(b"")))
+    paths = pa.array([path.replace(":///", ":/", 1) for path in scan.inputFiles()], pa.string())
+    listing = spark.createDataFrame(pa.table({"file_path": paths}))
+    return files.union(listing.join(files, "file_path", "anti").withColumn("content", F.lit(b"")))

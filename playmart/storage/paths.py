@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +11,8 @@ class SharedPath:
     """A small ``pathlib``-like handle on Hadoop's ``FileSystem``, for folders and marker files."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-        self._spark = spark
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(uri)
         self.file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.hadoop_path = self.file_system.makeQualified(path)
         self._uri = self.hadoop_path.toString()
@@ -19,7 +21,10 @@ class SharedPath:
         return self._uri
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._uri}/{name}")
+        child = copy.copy(self)
+        child._uri = f"{self._uri.rstrip('/')}/{name}"
+        child.hadoop_path = self._new_path(child._uri)
+        return child
 
     def exists(self) -> bool:
         """Whether a file or folder is here."""

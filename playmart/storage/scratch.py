@@ -35,7 +35,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self.folder = SharedPath(spark, f"{checkpoint_root(spark)}/playmart-{uuid.uuid4().hex}")
         self.folder.make_folder()
         self.folder.file_system.deleteOnExit(self.folder.hadoop_path)
@@ -51,7 +51,7 @@ class Scratch:
         """Compute the rows now and return the stored copy."""
         target = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(target)
-        return self._spark.read.schema(rows.schema).parquet(target)
+        return self.spark.read.schema(rows.schema).parquet(target)
 
     def split(self, rows: DataFrame, is_bad: Column) -> tuple[DataFrame, DataFrame | None]:
         """Compute the rows once and return the good ones, and the bad ones if there are any."""
@@ -60,7 +60,7 @@ class Scratch:
         rows.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(str(target))
         good, bad = target / "verdict=good", target / "verdict=bad"
         good.make_folder()
-        reader = self._spark.read.schema(rows.schema)
+        reader = self.spark.read.schema(rows.schema)
         return reader.parquet(str(good)), reader.parquet(str(bad)) if bad.exists() else None
 
 

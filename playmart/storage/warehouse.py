@@ -26,6 +26,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,7 +206,7 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.location)}")
         if name:
             registered = dict(spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
-            if str(SharedPath(spark, registered)) != str(self.location):
+            if str(SharedPath(spark, unquote(registered))) != str(self.location):
                 raise ValueError(f"Database {name} already belongs to {registered}")
 
     @classmethod

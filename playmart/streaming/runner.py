@@ -44,7 +44,8 @@ def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str) ->
 def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the ``path`` of each file that lands under ``folder``, in bounded batches."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=BATCH_FILES)
-    return reader.load(folder, "binaryFile", "path string")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(folder, "binaryFile", schema).select("path")
 
 
 def start_stream(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,6 +19,7 @@ from playmart.schema import QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources import datasets
 from playmart.sources.json_files import DEFAULT_LAYOUT, read_log_lines
 from playmart.sources.records import LOG_SOURCE, Layouts, parse_log_lines
+from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import tables_sql
 from playmart.streaming.runner import by_hash, by_log_date, replay
@@ -49,9 +51,12 @@ def ingest_log_files(
     warehouse: Warehouse, files: DataFrame, json_paths: Sequence[str], *, load: str
 ) -> None:
     """Stage a batch of :func:`~playmart.streaming.runner.arriving_files` as JSON Lines."""
-    paths = [row.path for row in files.collect()]
-    if paths:
-        lines = read_log_lines(warehouse.spark, paths)
+    # Spark takes paths as patterns, so their wildcard characters are escaped.
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.collect()]
+    if not paths:
+        return
+    with Scratch(warehouse.spark) as scratch:
+        lines = read_log_lines(scratch, paths)
         ingest_log_lines(warehouse, lines, {DEFAULT_LAYOUT: json_paths}, load=load)
 
 

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB."""
+"""Comparison of Spark results with DuckDB and with brute force."""
 
 from __future__ import annotations
 
@@ -55,3 +55,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.num_rows == expected.num_rows
     for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_is_close, actual_row, expected_row)), f"{actual_row} != {expected_row}"
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The fewest insertions, deletions and substitutions that turn one text into the other."""
+    costs = list(range(len(right) + 1))
+    for row, a in enumerate(left, start=1):
+        above, costs = costs, [row]
+        for column, b in enumerate(right):
+            costs.append(min(above[column] + (a != b), above[column + 1] + 1, costs[-1] + 1))
+    return costs[-1]
