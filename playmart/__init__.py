@@ -1,3 +1 @@
 """Playmart: a Spark warehouse and analytics library for music-listening data."""
-
-__version__ = "0.1.0"

@@ -15,7 +15,7 @@ from playmart.plans.builds import load_report
 from playmart.plans.loading import LoadRefused
 from playmart.plans.refresh import load_json, refresh, reset
 from playmart.reports.top import REPORT_SIZE, stored_top_songs, stored_top_users
-from playmart.schema import STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES
+from playmart.schema import STAGING_EVENTS, WAREHOUSE_TABLES
 from playmart.sources import datasets, json_files
 from playmart.sources.records import Layouts, maps_every_column
 from playmart.storage.paths import SharedPath

@@ -57,7 +57,7 @@ def utc_week(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "week")
 
 
-def periods_of(day: str, *grains: str) -> Column:
+def periods_of(day: str, grains: list[str]) -> Column:
     """An array with one ``(grain, period_start)`` per grain, for the periods that hold ``day``.
 
     Grains are ``day``, ``week`` (from Monday), ``month``, ``year`` and ``total``, which has a

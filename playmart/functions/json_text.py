@@ -75,7 +75,8 @@ def _struct_fields(chains: Sequence[tuple[str, ...]]) -> list[StructField]:
     fields = []
     for key in dict.fromkeys(chain[0] for chain in chains):
         below = [chain[1:] for chain in chains if chain[0] == key and len(chain) > 1]
-        fields.append(StructField(key, StructType(_struct_fields(below)) if below else StringType()))
+        value_type = StructType(_struct_fields(below)) if below else StringType()
+        fields.append(StructField(key, value_type))
     return fields
 
 

@@ -67,7 +67,8 @@ def forecast_week(log: DataFrame, start: dt.date) -> DataFrame:
 
     The baseline and the forecast use only what was delivered before ``start``.
     """
-    hourly = materialize(plays(log).groupBy(slot("ts", HOUR_MS).alias("hour_no"), "log_date").count())
+    by_hour = plays(log).groupBy(slot("ts", HOUR_MS).alias("hour_no"), "log_date")
+    hourly = materialize(by_hour.count())
     history = hourly.where(F.col("log_date") < start)
     hour_no = F.col("hour_no")
     actual = hourly.groupBy("hour_no").agg(F.sum("count").alias("actual_plays"))

@@ -88,7 +88,8 @@ def _score(
 
     examples, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if 0 < positives < examples:
-        current = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(training).transform(current)
+        model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(training)
+        current = model.transform(current)
         probability = vector_to_array(F.col("probability"))[1]
     else:  # With one outcome or none there is nothing to learn but the smoothed base rate.
         probability = F.lit((positives + 1) / (examples + 2))
@@ -96,7 +97,7 @@ def _score(
 
 
 def score_churn(log: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Each listener's chance of not playing in the 28 days from ``cutoff``, beside what happened."""
+    """Each listener's chance of not playing in the 28 days from ``cutoff``, and the outcome."""
     listeners = take_snapshots(log, cutoff).where(F.col("past_plays") > 0)
     counts = ["idle_days", "tenure_days", "week_days", "month_days", "active_days", "past_plays"]
     features = [F.log1p(name) for name in counts]
@@ -104,7 +105,7 @@ def score_churn(log: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def score_upgrades(log: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Each free user's chance of upgrading in the 28 days from ``cutoff``, beside what happened."""
+    """Each free user's chance of upgrading in the 28 days from ``cutoff``, and the outcome."""
     free_users = take_snapshots(log, cutoff).where(F.col("level") == "free")
     interest = F.sqrt(F.col("plan_views") / (F.col("requests") + PRIOR_REQUESTS))
     features = [F.log1p(name) for name in ("idle_days", "month_plays", "plan_views")] + [interest]

@@ -58,7 +58,9 @@ def _best_unplayed(offers: DataFrame, history: DataFrame, limit: int) -> DataFra
     return best.select("user_id", "position", "artist", "score")
 
 
-def _popular_offers(history: DataFrame, found: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
+def _popular_offers(
+    history: DataFrame, found: DataFrame, limit: int, scratch: Scratch
+) -> DataFrame:
     """For users with too few recommendations, enough popular artists to fill their lists.
 
     A user who played ``n`` artists finds ``limit`` new ones among the ``n + limit`` most popular.
@@ -67,19 +69,20 @@ def _popular_offers(history: DataFrame, found: DataFrame, limit: int, scratch: S
     popularity = history.groupBy("artist").agg((1 / F.count("*")).alias("rarity"))
     ranked = number_rows(popularity, "place", scratch, order=["rarity", "artist"])
     last, chunk = F.col("count") + limit - 1, F.col("chunk")
+    last_in_chunk = F.least(chunk + _PLACES_PER_CHUNK - 1, last)
     places = (
         history.groupBy("user_id")
         .count()
         .join(found.where(F.col("position") == limit), "user_id", "anti")
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_CHUNK))))
-        .withColumn("place", F.explode(F.sequence(chunk, F.least(chunk + _PLACES_PER_CHUNK - 1, last))))
+        .withColumn("place", F.explode(F.sequence(chunk, last_in_chunk)))
     )
-    offers = skew_join(places, ranked, "place")
+    offers = skew_join(places, ranked, "place").join(found, ["user_id", "artist"], "anti")
     return offers.select("user_id", "artist", (-F.col("rarity")).alias("score"))
 
 
 def recommend(log: DataFrame, limit: int = 10) -> DataFrame:
-    """For every user who played, ``limit`` artists of the log that they did not, or all if fewer."""
+    """For every listener, ``limit`` artists of the log that they never played, or all if fewer."""
     scratch = Scratch(log.sparkSession)
     history = scratch.keep(plays(log, "user_id", "artist").groupBy("user_id", "artist").count())
     offers = skew_join(history, scratch.keep(learn_neighbours(log)), "artist").select(
@@ -88,7 +91,7 @@ def recommend(log: DataFrame, limit: int = 10) -> DataFrame:
         (F.log1p("count") * F.col("chance")).alias("score"),
     )
     found = scratch.keep(_best_unplayed(offers, history, limit))
-    fillers = _popular_offers(history, found, limit, scratch).join(found, ["user_id", "artist"], "anti")
+    fillers = _popular_offers(history, found, limit, scratch)
     return _best_unplayed(found.drop("position").unionByName(fillers), history, limit)
 
 

@@ -58,7 +58,7 @@ def _not_yet_stored(table: StoredTable, kept: DataFrame, identity: Sequence[str]
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str], load: str) -> None:
-    """Append those of the distinct ``rows`` that equal no stored row in the ``identity`` columns."""
+    """Append the distinct ``rows`` that equal no stored row in the ``identity`` columns."""
     if table.has_load(load):
         return
     with Scratch(table.spark) as scratch:

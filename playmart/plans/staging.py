@@ -94,7 +94,8 @@ def stage_whole_log_files(
         tallies = materialize(tallies)
         refused = tallies.where(F.col("bad_records") > 0)
         quarantine(warehouse, records.where(is_bad), load, STAGING_EVENTS.name)
-        append_with_ids(stored, scratch.keep(skew_join(records, refused, "file_path", "anti")), load)
+        sound = scratch.keep(skew_join(records, refused, "file_path", "anti"))
+        append_with_ids(stored, sound, load)
     stored.analyze()
 
     is_loaded = F.col("bad_records") == 0

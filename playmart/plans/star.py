@@ -17,6 +17,7 @@ from playmart.functions.events import plays
 from playmart.operators import rules
 from playmart.operators.joins import skew_join
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.storage.scratch import materialize
 
 # The catalog column behind each column of the artist dimension.
 ARTIST_SOURCES = {
@@ -83,6 +84,11 @@ class SongplayJoin:
         sides = (self.plays, self.under_one_name, self.under_several_names)
         return SongplayJoin(*[rules.accepted(side, SONGPLAYS) for side in sides])
 
+    def materialized(self) -> SongplayJoin:
+        """The same join with its sides computed once, for asking it several questions."""
+        sides = (self.plays, self.under_one_name, self.under_several_names)
+        return SongplayJoin(*map(materialize, sides))
+
     def rows(self) -> DataFrame:
         """The distinct fact rows, with the ``first_log_date`` that delivered each."""
         unique = skew_join(self.plays, self.under_one_name, "artist").drop("artist")
@@ -132,7 +138,7 @@ def artist_columns(catalog: DataFrame) -> DataFrame:
 
 
 def artist_rows(catalog: DataFrame) -> DataFrame:
-    """Artist candidates. They are compared as text, so rounding can later make two of them equal."""
+    """Artist candidates. They are compared as text, so rounding can later make two equal."""
     return artist_columns(catalog).distinct()
 
 

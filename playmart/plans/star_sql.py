@@ -31,7 +31,9 @@ USER_IS_SOUND = "user_id IS NOT NULL AND " + fits(first_name=50, last_name=80, g
 def with_star(log: str = "activity_log", catalog: str = "song_catalog") -> str:
     """A ``WITH`` clause that defines the five star tables and their candidates."""
     return f"""
-WITH plays AS (SELECT *, epoch_ms(ts // 1000 * 1000) AS start_time FROM {log} WHERE page = 'NextSong'),
+WITH plays AS (
+    SELECT *, epoch_ms(ts // 1000 * 1000) AS start_time FROM {log} WHERE page = 'NextSong'
+),
 matches AS (
     SELECT p.* REPLACE (user_id::VARCHAR AS user_id, session_id::VARCHAR AS session_id),
            song_id, artist_id

@@ -12,7 +12,8 @@ FROM songplays GROUP BY user_id
 SESSION_SUMMARIES = """
 SELECT session_id, count(*) AS events, count(*) FILTER (page = 'NextSong') AS plays,
        count(DISTINCT user_id) AS user_count, min(ts) AS first_ts, max(ts) AS last_ts,
-       first(page ORDER BY ts, event_id) AS entry_page, last(page ORDER BY ts, event_id) AS exit_page
+       first(page ORDER BY ts, event_id) AS entry_page,
+       last(page ORDER BY ts, event_id) AS exit_page
 FROM activity_log GROUP BY session_id
 """
 
@@ -28,7 +29,8 @@ FROM (
         FROM songplays JOIN time USING (start_time)
         GROUP BY year, month, artist_id, song_id
     )
-    LEFT JOIN (SELECT song_id, max(year) AS release_year FROM songs GROUP BY song_id) USING (song_id)
+    LEFT JOIN (SELECT song_id, max(year) AS release_year FROM songs GROUP BY song_id)
+        USING (song_id)
     GROUP BY year, month, artist_id
 )
 LEFT JOIN (SELECT artist_id, min(name) AS name FROM artists GROUP BY artist_id) USING (artist_id)

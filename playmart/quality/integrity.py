@@ -98,7 +98,7 @@ def check_dimension_key(table: Table, dimension: DataFrame, fact_counts: DataFra
 
 def check_star_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`check_dimension_key` for all four dimensions, without building the fact."""
-    fact = star.SongplayJoin.of(log, catalog).accepted()
+    fact = star.SongplayJoin.of(log, catalog).accepted().materialized()
     tables = star.star_rows(log, catalog)
     checks = [
         check_dimension_key(table, tables[table], fact.counts(key))

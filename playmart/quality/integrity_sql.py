@@ -29,7 +29,10 @@ FROM {table} {only_plays}
 
 
 RULE_VIOLATIONS = "UNION ALL".join(
-    [_failures("activity_log", name, "not_null", f"{name} IS NULL") for name in ("user_id", "level")]
+    [
+        _failures("activity_log", name, "not_null", f"{name} IS NULL")
+        for name in ("user_id", "level")
+    ]
     + [
         _failures("song_catalog", name, "not_null", f"{name} IS NULL")
         for name in ("title", "year", "duration")
@@ -48,7 +51,8 @@ RULE_VIOLATIONS = "UNION ALL".join(
 
 def _key_check(dimension: str, key: str) -> str:
     return f"""(
-WITH d AS (SELECT {key}::VARCHAR AS k FROM {dimension}), f AS (SELECT {key}::VARCHAR AS k FROM songplays)
+WITH d AS (SELECT {key}::VARCHAR AS k FROM {dimension}),
+     f AS (SELECT {key}::VARCHAR AS k FROM songplays)
 SELECT '{dimension}' AS dimension, count(*) AS dimension_rows, count(DISTINCT k) AS distinct_keys,
        (SELECT count(*) FROM (SELECT k FROM d GROUP BY k HAVING count(*) > 1)) AS repeated_keys,
        (SELECT count(DISTINCT k) FROM d ANTI JOIN f USING (k)) AS unused_keys,
@@ -67,7 +71,8 @@ RECONCILED_PLAYS = """
 WITH judged AS (
     SELECT log_date, artist, page = 'NextSong' AS is_play,
            (SELECT count(*) FROM song_catalog WHERE artist_name = artist) AS by_name,
-           (SELECT count(*) FROM song_catalog WHERE artist_name = artist AND title = song) AS by_title
+           (SELECT count(*) FROM song_catalog WHERE artist_name = artist AND title = song)
+               AS by_title
     FROM activity_log
 )
 SELECT log_date, count(*) AS events, count(*) FILTER (is_play) AS plays,

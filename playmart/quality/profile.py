@@ -105,7 +105,7 @@ def staging_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job(profile_sql.HEAVIEST_KEY_VALUES)
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten heaviest values of each distribution and join key, to judge which spread evenly."""
+    """The ten heaviest values of each distribution and join key, to show which spread evenly."""
     log, catalog = datasets.log_and_catalog(spark, data_dir)
     log_keys = heaviest_values(log, ["session_id", "user_id", "artist"])
     catalog_keys = heaviest_values(catalog, ["artist_id", "artist_name"])

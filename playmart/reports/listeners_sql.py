@@ -38,7 +38,8 @@ COHORT_RETENTION = f"""{WITH_LOG},
 members AS (SELECT user_id, min(week) AS cohort_week FROM plays GROUP BY user_id),
 cohorts AS (SELECT cohort_week, count(user_id) AS cohort_users FROM members GROUP BY cohort_week)
 SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later,
-       count(DISTINCT user_id) AS active_users, cohort_users, active_users / cohort_users AS retention
+       count(DISTINCT user_id) AS active_users, cohort_users,
+       active_users / cohort_users AS retention
 FROM plays JOIN members USING (user_id) JOIN cohorts USING (cohort_week)
 GROUP BY cohort_week, weeks_later, cohort_users
 """

@@ -43,11 +43,12 @@ def split_by_release_decade(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg((year - year % 10).alias("decade"))
     )
     month = F.trunc(utc_date("ts"), "month").alias("month_start")
+    month_plays = F.sum("plays").over(Window.partitionBy("month_start"))
     return (
         skew_join(plays(log).select(month, "user_id", *SONG), decades, SONG, "left")
         .groupBy("month_start", "decade")
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
-        .withColumn("share", F.col("plays") / F.sum("plays").over(Window.partitionBy("month_start")))
+        .withColumn("share", F.col("plays") / month_plays)
     )
 
 

@@ -18,22 +18,16 @@ from playmart.reports import top_sql
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, USERS
 from playmart.sources import datasets
 from playmart.storage.buckets import read_for_grouping
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
 REPORT_SIZE = 10
 
 
-def join_users(facts: DataFrame, users: DataFrame) -> DataFrame:
-    """Fact rows with the names of every row of their user, whose id becomes a number again."""
-    names = users.select(F.col("user_id").cast("string"), "first_name", "last_name")
-    return skew_join(facts, names, "user_id").withColumn("user_id", F.col("user_id").cast("bigint"))
-
-
-def join_songs_and_artists(facts: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Fact rows with every row of their song, and every row of that song's own artist."""
-    titles = songs.select("song_id", "title", "year", "artist_id")
-    names = artists.select("artist_id", F.col("name").alias("artist_name"))
-    return skew_join(skew_join(facts.drop("artist_id"), titles, "song_id"), names, "artist_id")
+def join_users(counts: DataFrame, users: DataFrame) -> DataFrame:
+    """Every user row with the ``facts`` of its id, which the fact table holds as text."""
+    rows = users.select(F.col("user_id").cast("string"), "first_name", "last_name")
+    return skew_join(rows, counts, "user_id").withColumn("user_id", F.col("user_id").cast("bigint"))
 
 
 def songplays_per_user(counts: DataFrame, users: DataFrame) -> DataFrame:
@@ -42,21 +36,73 @@ def songplays_per_user(counts: DataFrame, users: DataFrame) -> DataFrame:
     return groups.agg(F.sum("facts").alias("count_songplays"))
 
 
-def songplays_per_song(counts: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Joined fact rows per title, artist name and year, from the ``facts`` per ``song_id``."""
-    groups = join_songs_and_artists(counts, songs, artists).groupBy("title", "artist_name", "year")
-    return groups.agg(F.sum("facts").alias("count_songplays"))
+def rank_users(counts: DataFrame, users: DataFrame, limit: int | None = REPORT_SIZE) -> DataFrame:
+    """The users and names with the most joined fact rows."""
+    return highest(songplays_per_user(counts, users), "count_songplays", limit)
+
+
+def _rows_per_name(artists: DataFrame) -> DataFrame:
+    return artists.groupBy("artist_id", F.col("name").alias("artist_name")).count()
+
+
+def join_songs_and_artists(counts: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Every song row with its ``facts``, and what the rows of that song's own artist make of them.
+
+    ``joined_rows`` is the size of the whole join, and ``most_per_name`` the part of it that falls
+    on the artist's most repeated name.
+    """
+    repeats = _rows_per_name(artists).groupBy("artist_id").agg(
+        F.sum("count").alias("artist_rows"), F.max("count").alias("name_rows")
+    )
+    rows = skew_join(songs.select("song_id", "title", "year", "artist_id"), counts, "song_id")
+    return skew_join(rows, repeats, "artist_id").select(
+        *rows.columns,
+        (F.col("facts") * F.col("artist_rows")).alias("joined_rows"),
+        (F.col("facts") * F.col("name_rows")).alias("most_per_name"),
+    )
+
 
+def rank_songs(
+    counts: DataFrame, songs: DataFrame, artists: DataFrame, limit: int = REPORT_SIZE
+) -> DataFrame:
+    """The titles, artist names and years with the most joined fact rows.
 
-def user_totals(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """:func:`songplays_per_user` for the star that this log and catalog would give."""
+    An artist id with many songs and many names would pair them all. So each title and year is
+    first given the least and the most that its best name can count. Only those that can still
+    reach the last of the ``limit`` surest are paired with names, which loses no winner.
+    """
+    release = ["title", "year"]
+    rows = materialize(join_songs_and_artists(counts, songs, artists))
+    contenders = rows.groupBy(*release).agg(
+        F.max("most_per_name").alias("at_least"), F.sum("most_per_name").alias("at_most")
+    )
+    surest = highest(contenders, "at_least", limit).collect()
+    if surest and len(surest) == limit:
+        bar, at_most = surest[-1], F.col("at_most")
+        wins_tie = (at_most == bar.at_least) & (F.col("title") <= bar.title)
+        contenders = contenders.where((at_most > bar.at_least) | wins_tie)
+        rows = skew_join(rows, contenders, release, "semi")
+
+    per_artist = rows.groupBy(*release, "artist_id").agg(F.sum("facts").alias("facts"))
+    totals = (
+        skew_join(per_artist, _rows_per_name(artists), "artist_id")
+        .groupBy("title", "artist_name", "year")
+        .agg(F.sum(F.col("facts") * F.col("count")).alias("count_songplays"))
+    )
+    return highest(totals, "count_songplays", limit)
+
+
+def user_report_inputs(log: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fact counts per user, and users, of the star that this log and catalog would give."""
     counts = star.SongplayJoin.of(log, catalog).accepted().counts("user_id")
-    return songplays_per_user(counts, rules.accepted(star.user_rows(log), USERS))
+    return counts, rules.accepted(star.user_rows(log), USERS)
 
 
-def song_totals(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """:func:`songplays_per_song` for the star that this log and catalog would give."""
-    return songplays_per_song(
+def song_report_inputs(
+    log: DataFrame, catalog: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fact counts per song, songs and artists of the star that this log and catalog would give."""
+    return (
         star.SongplayJoin.of(log, catalog).accepted().counts("song_id"),
         rules.accepted(star.song_rows(catalog), SONGS),
         rules.accepted(star.artist_rows(catalog), ARTISTS),
@@ -71,27 +117,22 @@ def _stored_counts(warehouse: Warehouse, key: str) -> DataFrame:
 def stored_top_users(warehouse: Warehouse, limit: int = REPORT_SIZE) -> DataFrame:
     """The top-users report from the stored ``songplays`` and ``users``."""
     users = broadcast_if_small(warehouse.table(USERS).read())
-    totals = songplays_per_user(_stored_counts(warehouse, "user_id"), users)
-    return highest(totals, "count_songplays", limit)
+    return rank_users(_stored_counts(warehouse, "user_id"), users, limit)
 
 
 def stored_top_songs(warehouse: Warehouse, limit: int = REPORT_SIZE) -> DataFrame:
     """The top-songs report from the stored ``songplays``, ``songs`` and ``artists``."""
-    songs = warehouse.table(SONGS).read()
-    artists = broadcast_if_small(warehouse.table(ARTISTS).read())
-    totals = songplays_per_song(_stored_counts(warehouse, "song_id"), songs, artists)
-    return highest(totals, "count_songplays", limit)
+    songs, artists = warehouse.table(SONGS).read(), warehouse.table(ARTISTS).read()
+    return rank_songs(_stored_counts(warehouse, "song_id"), songs, artists, limit)
 
 
 @job(top_sql.TOP_USERS)
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users with the most song-play rows in the star schema."""
-    totals = user_totals(*datasets.log_and_catalog(spark, data_dir))
-    return highest(totals, "count_songplays", REPORT_SIZE)
+    return rank_users(*user_report_inputs(*datasets.log_and_catalog(spark, data_dir)))
 
 
 @job(top_sql.TOP_SONGS)
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten songs with the most song-play rows in the star schema."""
-    totals = song_totals(*datasets.log_and_catalog(spark, data_dir))
-    return highest(totals, "count_songplays", REPORT_SIZE)
+    return rank_songs(*song_report_inputs(*datasets.log_and_catalog(spark, data_dir)))

@@ -8,11 +8,10 @@ FROM users u JOIN songplays f ON f.user_id = u.user_id::VARCHAR
 GROUP BY ALL
 """
 
-SONGPLAYS_PER_SONG = f"""{WITH_STAR}
+TOP_USERS = f"{SONGPLAYS_PER_USER} ORDER BY 4 DESC, 1, 2, 3 LIMIT 10"
+
+TOP_SONGS = f"""{WITH_STAR}
 SELECT title, name AS artist_name, year, count(*) AS count_songplays
 FROM songs JOIN artists USING (artist_id) JOIN songplays USING (song_id)
-GROUP BY ALL
+GROUP BY ALL ORDER BY 4 DESC, 1, 2, 3 LIMIT 10
 """
-
-TOP_USERS = f"{SONGPLAYS_PER_USER} ORDER BY 4 DESC, 1, 2, 3 LIMIT 10"
-TOP_SONGS = f"{SONGPLAYS_PER_SONG} ORDER BY 4 DESC, 1, 2, 3 LIMIT 10"

@@ -47,10 +47,8 @@ def maps_every_column(paths: Sequence[str]) -> bool:
 def log_texts(lines: DataFrame) -> DataFrame:
     """The log lines that are not blank, with ``source`` and their bytes as unchecked ``text``."""
     text = F.col("content").cast("string")
-    return (
-        _on_every_core(lines.where(F.btrim(text, F.lit(" \t\n\v\f\r")) != ""))
-        .withColumns({"source": F.lit(LOG_SOURCE), "text": text})
-    )
+    not_blank = lines.where(F.btrim(text, F.lit(" \t\n\v\f\r")) != "")
+    return _on_every_core(not_blank).withColumns({"source": F.lit(LOG_SOURCE), "text": text})
 
 
 def song_texts(files: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from playmart.operators.joins import skew_join
 from playmart.operators.ranking import highest
 from playmart.plans import star
 from playmart.reports import top, top_sql
-from playmart.schema import ARTISTS, SONGPLAYS, SONGS, USERS
 from playmart.sources import datasets
 from playmart.steps import steps_sql
 
@@ -23,32 +22,31 @@ def join_plays_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(plays(log).select("artist", "event_id"), credits, "artist")
 
 
-@job(steps_sql.FACTS_WITH_USERS)
+@job(steps_sql.FACTS_PER_USER_ROW)
 def join_fact_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the joined rows that the top-users report counts."""
-    tables = star.star_rows(*datasets.log_and_catalog(spark, data_dir))
-    facts = tables[SONGPLAYS].select("user_id", "start_time", "song_id")
-    return top.join_users(facts, tables[USERS])
+    """Show each user row with the number of fact rows that join it."""
+    return top.join_users(*top.user_report_inputs(*datasets.log_and_catalog(spark, data_dir)))
 
 
-@job(steps_sql.FACTS_WITH_SONGS_AND_ARTISTS)
+@job(steps_sql.FACTS_PER_SONG_ROW)
 def join_fact_songs_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the joined rows that the top-songs report counts."""
-    tables = star.star_rows(*datasets.log_and_catalog(spark, data_dir))
-    facts = tables[SONGPLAYS].select("song_id", "start_time", "user_id")
-    return top.join_songs_and_artists(facts, tables[SONGS], tables[ARTISTS])
+    """Show each song row with its fact rows, and how far its artist's rows multiply them."""
+    inputs = top.song_report_inputs(*datasets.log_and_catalog(spark, data_dir))
+    return top.join_songs_and_artists(*inputs)
 
 
-@job(top_sql.SONGPLAYS_PER_SONG)
+@job(top_sql.SONGPLAYS_PER_USER)
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the count of every title, artist name and year, not just the ten highest."""
-    return top.song_totals(*datasets.log_and_catalog(spark, data_dir))
+    """Show the joined fact rows counted per user and name, before they are ranked."""
+    inputs = top.user_report_inputs(*datasets.log_and_catalog(spark, data_dir))
+    return top.songplays_per_user(*inputs)
 
 
 @job(top_sql.SONGPLAYS_PER_USER)
 def order_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the whole top-users ranking, highest count first."""
-    return highest(top.user_totals(*datasets.log_and_catalog(spark, data_dir)), "count_songplays")
+    inputs = top.user_report_inputs(*datasets.log_and_catalog(spark, data_dir))
+    return top.rank_users(*inputs, limit=None)
 
 
 @job(steps_sql.TOP_ARTIST_IDS)

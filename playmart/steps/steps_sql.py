@@ -9,7 +9,8 @@ FROM song_texts
 """
 
 CONVERTED_SONG_NUMBERS = f"""{WITH_RECORDS}
-SELECT file_path, num_songs, duration, year, if(fault[1] = 'bad_number', fault[2], NULL) AS bad_column
+SELECT file_path, num_songs, duration, year,
+       if(fault[1] = 'bad_number', fault[2], NULL) AS bad_column
 FROM song_records WHERE fault[1] IS DISTINCT FROM 'bad_json'
 """
 
@@ -58,7 +59,9 @@ SELECT event_id, hour(start_time)::SMALLINT AS hour, day(start_time)::SMALLINT A
 FROM ({START_TIMES})
 """
 
-WEEK_NUMBERS = f"SELECT event_id, start_time, week(start_time)::SMALLINT AS week FROM ({START_TIMES})"
+WEEK_NUMBERS = f"""
+SELECT event_id, start_time, week(start_time)::SMALLINT AS week FROM ({START_TIMES})
+"""
 
 TIME_WITH_REAL_WEEKDAY = f"""{WITH_STAR}
 SELECT * REPLACE (dayofweek(start_time)::SMALLINT AS weekday) FROM time
@@ -79,14 +82,21 @@ FROM artist_candidates
 
 PLAYS_WITH_CATALOG_RECORDS = f"{WITH_STAR} SELECT artist, event_id, song_id, artist_id FROM matches"
 
-FACTS_WITH_USERS = f"""{WITH_STAR}
-SELECT u.user_id, start_time, song_id, first_name, last_name
+FACTS_PER_USER_ROW = f"""{WITH_STAR}
+SELECT u.user_id, first_name, last_name, count(*) AS facts
 FROM songplays f JOIN users u ON u.user_id::VARCHAR = f.user_id
+GROUP BY u.user_id, first_name, last_name, gender, u.level
 """
 
-FACTS_WITH_SONGS_AND_ARTISTS = f"""{WITH_STAR}
-SELECT s.artist_id, song_id, start_time, user_id, title, year, name AS artist_name
-FROM songs s JOIN artists USING (artist_id) JOIN songplays USING (song_id)
+FACTS_PER_SONG_ROW = f"""{WITH_STAR},
+per_name AS (
+    SELECT song_id, title, year, s.artist_id, duration, name, count(*) AS joined
+    FROM songs s JOIN artists USING (artist_id) JOIN songplays USING (song_id) GROUP BY ALL
+)
+SELECT song_id, title, year, artist_id,
+       (SELECT count(*) FROM songplays WHERE song_id = p.song_id) AS facts,
+       sum(joined)::BIGINT AS joined_rows, max(joined) AS most_per_name
+FROM per_name p GROUP BY song_id, title, year, artist_id, duration
 """
 
 TOP_ARTIST_IDS = f"""{WITH_STAR}

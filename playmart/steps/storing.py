@@ -66,7 +66,7 @@ def layout_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job(steps_sql.CATALOG)
 def layout_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the catalog in order of song id, so that a lookup skips most files, and read it back."""
+    """Store the catalog in order of song id, so that a lookup skips most files."""
     catalog = datasets.song_catalog(spark, data_dir)
     return Warehouse.temporary(spark).publish("catalog_by_song", catalog, sort_by="song_id")
 

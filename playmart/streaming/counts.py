@@ -64,9 +64,9 @@ def count_hourly_activity(warehouse: Warehouse, log: DataFrame, *, load: str) ->
 
     Rows are the same event if they differ in nothing but ``event_id`` and ``log_date``.
     """
-    record = F.to_json(F.array(*[F.col(name).cast("string") for name in STAGING_EVENTS.data_columns]))
+    values = [F.col(name).cast("string") for name in STAGING_EVENTS.data_columns]
     events = log.select(
-        F.unhex(F.sha2(record, 256)).alias("digest"),
+        F.unhex(F.sha2(F.to_json(F.array(*values)), 256)).alias("digest"),
         slot_start("ts", HOUR_MS).alias("hour_start"),
         "level",
         is_play().alias("is_play"),

@@ -42,7 +42,9 @@ CURRENT_ARTISTS = Table(
 _ARTIST_DETAILS = ("name", "location")
 
 
-def ingest_log_lines(warehouse: Warehouse, lines: DataFrame, layouts: Layouts, *, load: str) -> None:
+def ingest_log_lines(
+    warehouse: Warehouse, lines: DataFrame, layouts: Layouts, *, load: str
+) -> None:
     """Stage a batch of raw log lines, setting the bad ones aside."""
     stage_records(warehouse, STAGING_EVENTS, parse_log_lines(lines, layouts), load=load)
 
@@ -116,7 +118,8 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact current from a stream of plays, however late or often each arrives."""
     log, catalog = datasets.log_and_catalog(spark, data_dir)
     deliveries = by_log_date(log, "log_date", "page", "ts", "artist", *star.PLAY_COLUMNS)
-    return replay(spark, deliveries, partial(add_songplays, catalog=catalog)).table(SONGPLAYS).read()
+    warehouse = replay(spark, deliveries, partial(add_songplays, catalog=catalog))
+    return warehouse.table(SONGPLAYS).read()
 
 
 @job(tables_sql.CURRENT_ARTISTS)

@@ -21,7 +21,8 @@ NAMES = ["Hot", "Hot", "Hot", "hot", "Hot ", "", None]
 NAMES += ["Caf\u00e9", "Cafe\u0301", "\uff5e", "\U0001f3b5"]
 TITLES = ["One", "One", "Two", "two", "", None]
 PAGES = ["NextSong"] * 9 + ["Like", "Dislike", "Plans", "Upgrade", "Home", "nextsong", "", None]
-LENGTHS = ["200.002", "1", "86400", "3600.0", "86400.1", "0.99", "1e2", "5.", "7\n", "NaN", "", None]
+LENGTHS = ["200.002", "1", "86400", "3600.0"]
+LENGTHS += ["86400.1", "0.99", "1e2", "5.", "7\n", "NaN", "", None]
 COORDINATES = ["59.5", "-33.5", "-33.6", " 1e1 ", "", None, None, "north", "NaN", "999999999.5"]
 INSTANTS = [0, MONDAY_MS, MONDAY_MS + 7 * 86_400_000, 1_609_459_200_000]
 OFFSETS = [0, 0, 1, 999, 1000, 100_001, 900_000, 1_800_000, 1_800_001, 3_600_002, 86_400_000]
@@ -89,7 +90,7 @@ def _updates(pick: random.Random) -> list[dict]:
 
 def _log_lines() -> list[dict]:
     files = {
-        ("sound.json", "flat"): [log_line(), log_line(), b" \t\r", log_line(userId=" 39 ", status="")],
+        ("sound.json", "flat"): [log_line(userId=" 39 ", status=""), b" \t\r", *[log_line()] * 2],
         ("blank.json", "flat"): [b""],
         ("unmapped.json", "other"): [log_line(), b"", b"\xff"],
         ("numbers.json", "flat"): [

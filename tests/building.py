@@ -47,7 +47,8 @@ SONG = {
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """A DataFrame of tuples, or of mappings whose missing columns are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    named = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row)) for row in rows]
+    names = arrow_schema.names
+    named = [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema), schema)
 
 

@@ -42,7 +42,11 @@ def test_refresh_then_query(run, inputs, tmp_path):
     write(tmp_path / "paths.json", json.dumps({"jsonpaths": bracketed}).encode())
 
     loaded = run("load", house, *inputs)
-    assert loaded[:3] == [("staging_events", 1, 2, 1), ("staging_songs", 2, 1, 0), ("songplays", 3, 2, 0)]
+    assert loaded[:3] == [
+        ("staging_events", 1, 2, 1),
+        ("staging_songs", 2, 1, 0),
+        ("songplays", 3, 2, 0),
+    ]
     assert run("refresh", house, *inputs, "--json-paths", tmp_path / "paths.json") == loaded
 
     assert main(["compact", str(house), "songplays"]) == 0

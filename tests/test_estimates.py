@@ -91,12 +91,13 @@ def test_session_quantiles(log):
 
 def test_distinct_values_per_column(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
+    sources = {"staging_events": "activity_log", "staging_songs": "song_catalog"}
     exact = {
-        table: query_duckdb(f"SELECT count(DISTINCT COLUMNS(*)) FROM {source}", data_dir).to_pylist()[0]
-        for table, source in {"staging_events": "activity_log", "staging_songs": "song_catalog"}.items()
+        table: query_duckdb(f"SELECT count(DISTINCT COLUMNS(*)) FROM {source}", data_dir)
+        for table, source in sources.items()
     }
     for row in staging_statistics(spark, data_dir).collect():
-        expected = exact[row.table_name][row.column_name]
+        expected = exact[row.table_name][row.column_name][0].as_py()
         assert row.distinct_estimate == pytest.approx(expected, rel=0.2, abs=2)
 
 

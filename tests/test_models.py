@@ -90,7 +90,8 @@ def test_recommendations_beat_popularity(log):
     advice = table(recommendations.backtest(log, CUTOFF).orderBy("user_id", "position"))
     played = table(plays(log, "user_id", "artist").select("user_id", "artist", "log_date"))
     is_history = played.log_date < CUTOFF
-    history, later = (played[part].groupby("user_id").artist.agg(set) for part in (is_history, ~is_history))
+    history = played[is_history].groupby("user_id").artist.agg(set)
+    later = played[~is_history].groupby("user_id").artist.agg(set)
     listeners = played[is_history].groupby("artist").user_id.nunique()
     popular = list(listeners.sort_values(ascending=False, kind="stable").index)
 
@@ -108,7 +109,7 @@ def test_recommendations_beat_popularity(log):
 
 def test_everyone_gets_a_full_list_or_all_that_is_left(spark):
     heard = {1: range(1200), 2: range(3, 1200), 3: [5]}
-    rows = [{"user_id": user, "artist": str(n), "session_id": n} for user in heard for n in heard[user]]
+    rows = [{"user_id": u, "artist": str(n), "session_id": n} for u in heard for n in heard[u]]
     advice = recommendations.recommend(log_of(spark, *rows))
     assert bag(advice, "user_id") == {(2,): 3, (3,): 10}
 
@@ -135,7 +136,8 @@ def test_fewer_distinct_users_than_segments(spark):
 def test_forecast_beats_last_week_from_history_alone(log):
     start = forecast.FORECAST_FROM
     hours = table(forecast.forecast_week(log, start).orderBy("hour_start"))
-    errors = hours[["forecast_plays", "baseline_plays"]].sub(hours.actual_plays, axis=0).abs().mean()
+    guesses = hours[["forecast_plays", "baseline_plays"]]
+    errors = guesses.sub(hours.actual_plays, axis=0).abs().mean()
     assert len(hours) == 168 and (hours.forecast_plays >= 0).all()
     assert errors.forecast_plays < 0.8 * errors.baseline_plays
 
@@ -143,7 +145,8 @@ def test_forecast_beats_last_week_from_history_alone(log):
     hour = played.ts.astype("datetime64[ms]").dt.floor("h")
     week_later = hour[played.log_date < start] + np.timedelta64(7, "D")
     for column, times in {"actual_plays": hour, "baseline_plays": week_later}.items():
-        assert list(hours[column]) == list(times.value_counts().reindex(hours.hour_start, fill_value=0))
+        counted = times.value_counts().reindex(hours.hour_start, fill_value=0)
+        assert list(hours[column]) == list(counted)
 
     blind = table(forecast.forecast_week(before(log, start), start).orderBy("hour_start"))
     assert np.allclose(hours.forecast_plays, blind.forecast_plays)
@@ -176,7 +179,8 @@ def test_the_real_next_song_is_nearer_than_a_random_one(small_log):
     assert set(vectors) == set(bag(plays(before(small_log), "artist", "song"), "artist", "song"))
     assert np.allclose([vector @ vector for vector in vectors.values()], 1, atol=1e-5)
 
-    moves = [m for m in later_moves(small_log, ["artist", "song"]) if {m.source, m.target} <= vectors.keys()]
+    moves = later_moves(small_log, ["artist", "song"])
+    moves = [move for move in moves if move.source in vectors and move.target in vectors]
     first, second = (np.array([vectors[move[side]] for move in moves]) for side in (0, 1))
     shuffled = np.random.default_rng(0).permutation(second)
     assert ((first * second).sum(axis=1) > (first * shuffled).sum(axis=1)).mean() > 0.6

@@ -113,7 +113,7 @@ def test_no_name_within_one_edit_is_missed(spark):
     [(1000, 63), (10, 1), (10, 2), (10, 63), (2, 63)],
     ids=["all expanded", "one masked", "masked and salted", "large masked", "most masked"],
 )
-def test_nearest_items_are_exact_however_large_baskets_are_handled(spark, ordinary_items, mask_bits):
+def test_nearest_items_are_exact_however_baskets_are_handled(spark, ordinary_items, mask_bits):
     pick = random.Random(7)
     sizes = [60, 50, 40, 25] + [pick.randint(1, 5) for _ in range(120)]
     members = [(b, item) for b, size in enumerate(sizes) for item in pick.sample(range(70), size)]
@@ -128,7 +128,8 @@ def test_nearest_items_are_exact_however_large_baskets_are_handled(spark, ordina
             for other, theirs in baskets.items()
             if other != item and len(own & theirs) >= 2
         )
-        expected += [(item, n, o, shared, -s) for n, (s, o, shared) in enumerate(scored[:3], start=1)]
+        for position, (negated, other, shared) in enumerate(scored[:3], start=1):
+            expected.append((item, position, other, shared, -negated))
 
     rows = frame(spark, "basket int, item int", members + members[:30])
     nearest = nearest_by_jaccard(rows, 3, 2, ordinary_items, mask_bits)

@@ -84,7 +84,8 @@ def test_damaged_records_are_judged_as_python_judges_them(spark, texts):
 
 
 def test_paths_pick_exact_keys_at_any_depth(spark):
-    record = '{"flat":"x","a":{"b c":1.50,"list":[7,8]},"id":1,"ID":2,"text":"{\\"k\\":1}","z":true}'
+    record = '{"flat":"x","a":{"b c":1.50,"list":[7,8]},'
+    record += '"id":1,"ID":2,"text":"{\\"k\\":1}","z":true}'
     expected = {
         "$.flat": "x",
         "$.flat.below": None,
@@ -109,17 +110,20 @@ def test_paths_pick_exact_keys_at_any_depth(spark):
 def test_each_invalid_sequence_becomes_one_caret(spark, contents):
     genuine = "^1\ufffd^0"
     repaired = evaluate(spark, "binary", [genuine.encode() + c for c in contents], repair_utf8)
-    assert repaired == [genuine + c.decode(errors="replace").replace("\ufffd", "^") for c in contents]
+    decoded = [content.decode(errors="replace") for content in contents]
+    assert repaired == [genuine + text.replace("\ufffd", "^") for text in decoded]
 
 
 @pytest.mark.parametrize("ansi", [True, False])
 @pytest.mark.parametrize(
     ("type_name", "expected"),
     [
-        ("int", {" 39 ": 39, "-2147483648": -(2**31), "2147483648": None, "1.0": None, "\t1": None}),
+        ("int", {" 39 ": 39, "-2147483648": -(2**31), "2147483648": None}),
+        ("int", {"1.0": None, "\t1": None}),
         ("bigint", {"+7": 7, "7\n": None, "\u0667": None, "1e2": None, "": None}),
         ("decimal(9,0)", {"2.5": 3, "-2.5": -3, "1.49e1": 15, "1e-999999999": 0, "0e999": 0}),
-        ("decimal(9,0)", {"999999999.4": 999_999_999, "999999999.5": None, "NaN": None, "1d": None}),
+        ("decimal(9,0)", {"999999999.4": 999_999_999, "999999999.5": None}),
+        ("decimal(9,0)", {"NaN": None, "1d": None}),
     ],
 )
 def test_numbers_are_parsed_strictly(spark, configure, ansi, type_name, expected):
@@ -167,7 +171,8 @@ def test_a_filter_does_not_repeat_the_parse(spark):
 
 
 def test_census_enters_objects_of_any_depth_and_survives_repeated_keys(spark):
-    lines = lines_of(spark, b'{"ts":1,"ts":2,"a":{"b":{"c":{"D":[{"x":1}]}},"e":{}}}', b'{"ts":"1"}')
+    deep = b'{"ts":1,"ts":2,"a":{"b":{"c":{"D":[{"x":1}]}},"e":{}}}'
+    lines = lines_of(spark, deep, b'{"ts":"1"}')
     census = count_json_paths(lines, LAYOUTS, files_of(spark))
     assert set(bag(census, "json_path", "json_type", "records", "is_loaded")) == {
         ("$.ts", "number", 1, True),

@@ -1,7 +1,10 @@
 """The star schema and its two reports, on rows whose results were worked out by hand."""
 
 import datetime as dt
+import itertools
 import json
+import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -92,15 +95,35 @@ def test_reports_from_the_stored_star_count_joined_rows(filled):
 
 
 def test_analysts_can_join_the_numeric_and_text_user_ids_in_plain_sql(filled):
-    query = "SELECT u.user_id, count(*) FROM users u JOIN songplays f ON f.user_id = u.user_id GROUP BY 1"
+    query = "SELECT user_id, count(*) FROM users JOIN songplays USING (user_id) GROUP BY user_id"
     assert sorted(filled.sql(query).collect()) == [(1, 8), (2, 3)]
 
 
 def test_ties_in_a_report_go_to_the_lowest_ids(spark):
     counts = frame(spark, "user_id string, facts bigint", [(str(n), 5) for n in range(1, 12)])
     users = star.user_rows(log_of(spark, *[{"user_id": n} for n in range(1, 12)]))
-    report = top.highest(top.songplays_per_user(counts, users), "count_songplays", 10)
-    assert [row.user_id for row in report.collect()] == list(range(1, 11))
+    assert [row.user_id for row in top.rank_users(counts, users).collect()] == list(range(1, 11))
+
+
+@pytest.mark.parametrize("most_facts", [1, 9])
+def test_top_songs_equal_those_of_the_whole_join(spark, most_facts):
+    pick = random.Random(most_facts)
+    ids = ["hot"] * 4 + list("abcdefgh")
+    songs = [(n, f"T{pick.randrange(60)}", pick.randrange(2), pick.choice(ids)) for n in range(150)]
+    artists = [(pick.choice(ids), pick.choice([None, *"pqrstuvwxyz"])) for _ in range(60)]
+    facts = {song[0]: pick.randint(1, most_facts) for song in songs}
+
+    totals = Counter()
+    for (song_id, title, year, credited), (artist_id, name) in itertools.product(songs, artists):
+        totals[title, name, year] += facts[song_id] * (credited == artist_id)
+    best = sorted(totals, key=lambda key: (-totals[key], key[0], key[1] or "~", key[2]))[:10]
+
+    report = top.rank_songs(
+        frame(spark, "song_id int, facts bigint", facts.items()),
+        frame(spark, "song_id int, title string, year int, artist_id string", songs),
+        frame(spark, "artist_id string, name string", artists),
+    )
+    assert report.collect() == [(*key, totals[key]) for key in best]
 
 
 def test_a_song_listed_under_two_names_gives_one_row_per_second(spark):
@@ -129,7 +152,9 @@ def test_rejected_rows_are_kept_whole_with_every_rule_they_break(spark, warehous
         ({}, {"artist_latitude": "north"}, "artists.latitude", 3),
     ],
 )
-def test_a_strict_load_stops_at_the_first_bad_table(spark, warehouse, play, song, culprit, committed):
+def test_a_strict_load_stops_at_the_first_bad_table(
+    spark, warehouse, play, song, culprit, committed
+):
     with pytest.raises(LoadRefused, match=culprit):
         fill_star(warehouse, log_of(spark, {}, play), catalog_of(spark, {}, song), strict=True)
     filled_tables = [table for table in STAR_TABLES if not warehouse.table(table).read().isEmpty()]

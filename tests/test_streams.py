@@ -83,7 +83,8 @@ def test_fact_stream(spark, awkward_dir, stream):
 
 def test_ingest_stream(spark, awkward_dir, warehouse, stream):
     lines, layouts, _ = datasets.raw_json(spark, awkward_dir)
-    events = stream(lines, "line_no", partial(tables.ingest_log_lines, layouts=layouts), STAGING_EVENTS)
+    ingest = partial(tables.ingest_log_lines, layouts=layouts)
+    events = stream(lines, "line_no", ingest, STAGING_EVENTS)
     assert_matches_sql(tables.summarise_ingest(warehouse), tables_sql.INGESTED_FILES, awkward_dir)
     assert_gapless(events, "event_id")
 
@@ -98,7 +99,8 @@ def test_a_late_event_joins_two_visits_across_a_week_boundary(spark, warehouse):
     before, after = MONDAY_MS - visits.IDLE_MS, MONDAY_MS + visits.IDLE_MS
     apart = after + visits.IDLE_MS + 1
     for load, times in enumerate([(before, after, apart), (MONDAY_MS,)]):
-        visits.update_visits(warehouse, log_of(spark, *[{"ts": ts} for ts in times]), load=str(load))
+        batch = log_of(spark, *[{"ts": ts} for ts in times])
+        visits.update_visits(warehouse, batch, load=str(load))
     stored = bag(warehouse.table(visits.VISITS).read(), "first_ts", "last_ts", "events")
     assert stored == {(before, after, 3): 1, (apart, apart, 1): 1}
 
