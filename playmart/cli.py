@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -12,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs import all_jobs
 from playmart.plans.builds import load_report
+from playmart.plans.incremental import add_log_days, backfill_songplays
 from playmart.plans.loading import LoadRefused
 from playmart.plans.refresh import load_json, refresh, reset
+from playmart.plans.upserts import merge_songs, merge_users, start_songs
 from playmart.reports.top import REPORT_SIZE, stored_top_songs, stored_top_users
 from playmart.schema import STAGING_EVENTS, WAREHOUSE_TABLES
 from playmart.sources import datasets, json_files
 from playmart.sources.records import Layouts, maps_every_column
 from playmart.storage.paths import SharedPath
 from playmart.storage.scratch import Scratch
-from playmart.storage.warehouse import Warehouse
+from playmart.storage.warehouse import Warehouse, new_load_name
 from playmart.streaming import counts, feedback, tables, visits
 from playmart.streaming.runner import arriving_files, arriving_rows, start_stream
 
@@ -84,6 +87,26 @@ def _refresh(args: argparse.Namespace) -> DataFrame:
     return report.orderBy("load_order")
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Add some log days to the fact, the user and time dimensions and the current users."""
+    first, last = args.day, args.until or args.day
+    log, catalog = datasets.log_and_catalog(_spark(), args.data_dir)
+    days, load = log.where(log.log_date.between(first, last)), new_load_name()
+    warehouse = _warehouse(args)
+    add_log_days(warehouse, days, catalog, load=load)
+    merge_users(warehouse, days, load=load)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Merge the catalog updates into the current songs, and add the fact rows that they bring."""
+    log, catalog = datasets.log_and_catalog(_spark(), args.data_dir)
+    updates = datasets.catalog_updates(_spark(), args.data_dir)
+    warehouse = _warehouse(args)
+    start_songs(warehouse, catalog)
+    merge_songs(warehouse, updates)
+    backfill_songplays(warehouse, log, catalog, updates)
+
+
 def _sql(args: argparse.Namespace) -> DataFrame:
     """Run SQL on the stored tables."""
     query = args.query or SharedPath(_spark(), args.file).read_text()
@@ -138,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="new folder for the whole result, as Parquet")
     output.add_argument("--show", type=int, default=50, help="rows to print without --output")
 
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--data-dir", required=True, help="folder that holds <table>.parquet")
+
     paths = argparse.ArgumentParser(add_help=False)
     paths.add_argument("--json-paths", help="file that lists the JSON path of each log column")
 
@@ -160,6 +186,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, warehouse, raw, output)
     command(_refresh, warehouse, raw, output)
 
+    update = command(_update, warehouse, inputs)
+    update.add_argument("--day", required=True, type=dt.date.fromisoformat, help="log day to add")
+    update.add_argument("--until", type=dt.date.fromisoformat, help="last day, to add several")
+    command(_backfill, warehouse, inputs)
+
     statement = command(_sql, warehouse, output).add_mutually_exclusive_group(required=True)
     statement.add_argument("query", nargs="?", help="one SQL statement")
     statement.add_argument("--file", help="file that holds the statement")
@@ -175,9 +206,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_compact, warehouse).add_argument("table")
     command(_jobs)
-    run = command(_run, output)
-    run.add_argument("job")
-    run.add_argument("data_dir", help="folder that holds <table>.parquet")
+    command(_run, inputs, output).add_argument("job")
     return parser
 
 

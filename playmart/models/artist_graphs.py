@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from playmart.jobs import job
 from playmart.models import artist_graphs_sql
 from playmart.operators.communities import bipartite_communities
 from playmart.operators.graph import connected_components, page_rank
+from playmart.operators.itemsets import frequent_sets
 from playmart.operators.joins import skew_join
 from playmart.reports.sessions import count_moves
 from playmart.sources import datasets
@@ -96,37 +96,15 @@ def find_artist_scenes(log: DataFrame) -> DataFrame:
 def mine_artist_sets(
     log: DataFrame, min_sessions: int = MIN_SET_SESSIONS, min_support: Fraction = MIN_SET_SUPPORT
 ) -> DataFrame:
-    """Every set of two or more artists heard together in enough sessions, by FP-growth.
-
-    Artists too rare to be in any such set are removed before sessions are gathered. At most the
-    mean session's artists divided by ``min_support`` remain, which bounds even the largest session.
-    """
-    heard = materialize(plays(log, "artist").select("session_id", "artist").distinct())
-    sessions = heard.select("session_id").distinct().count()
-    needed = max(min_sessions, math.ceil(min_support * sessions))
-    frequent = heard.groupBy("artist").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        skew_join(heard, frequent, "artist", "semi")
-        .groupBy("session_id")
-        .agg(F.collect_list("artist").alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items")
-    )
-    basket_count = baskets.count()
-    if basket_count < needed:
-        sets = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        # Half a session below the threshold, so that rounding cannot move it.
-        miner = FPGrowth(
-            minSupport=(needed - 0.5) / basket_count,
-            numPartitions=log.sparkSession.sparkContext.defaultParallelism,
-        )
-        sets = miner.fit(baskets).freqItemsets
-    return sets.where(F.size("items") >= 2).select(
-        F.array_sort("items").alias("artists"),
+    """Every set of two or more artists heard together in enough sessions, by count and by share."""
+    heard = plays(log, "artist").select("session_id", "artist").toDF("basket", "item")
+    heard = materialize(heard.distinct())
+    sessions = heard.select("basket").distinct().count()
+    return frequent_sets(heard, max(min_sessions, math.ceil(min_support * sessions))).select(
+        F.col("items").alias("artists"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("sessions"),
-        F.try_divide("freq", F.lit(sessions)).alias("support"),
+        F.col("baskets").alias("sessions"),
+        F.try_divide("baskets", F.lit(sessions)).alias("support"),
     )
 
 

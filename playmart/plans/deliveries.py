@@ -46,7 +46,7 @@ def load_deliveries_strictly(
     """Append each delivery to ``songplays``, ``users`` and ``time`` with no tolerance for errors.
 
     One bad row fails that table for its delivery and skips the delivery's later tables. Earlier
-    tables and other deliveries are unaffected. All deliveries are judged together and each table
+    tables and other deliveries are unaffected. All deliveries are checked together and each table
     is written once, however many days the log holds.
 
     Returns the outcomes, which are also stored, with the columns and rules behind each failure.
@@ -57,7 +57,7 @@ def load_deliveries_strictly(
         USERS: star.user_rows(log, per=["log_date"]),
         TIME: star.time_rows(log, per=["log_date"]),
     }
-    warehouse.table(DELIVERY_OUTCOMES).append(_judge_deliveries(log, candidates), load)
+    warehouse.table(DELIVERY_OUTCOMES).append(_outcomes(log, candidates), load)
     outcomes = warehouse.table(DELIVERY_OUTCOMES).read(load=load)
 
     # At most three rows per calendar day. As literals, the days are pushed down to the scan.
@@ -69,7 +69,7 @@ def load_deliveries_strictly(
     return outcomes
 
 
-def _judge_deliveries(log: DataFrame, candidates: dict[Table, DataFrame]) -> DataFrame:
+def _outcomes(log: DataFrame, candidates: dict[Table, DataFrame]) -> DataFrame:
     tallies = [
         rows.groupBy(
             "log_date",

@@ -13,10 +13,12 @@ from playmart.operators.joins import narrow_to_keys
 from playmart.plans import incremental_sql, star
 from playmart.plans.deliveries import delivery_runs
 from playmart.plans.loading import append_checked, append_with_ids
-from playmart.schema import SONGPLAYS, Field, Table
+from playmart.schema import SONGPLAYS, TIME, USERS, Field, Table
 from playmart.sources import datasets
 from playmart.storage.scratch import Scratch
-from playmart.storage.warehouse import Warehouse
+from playmart.storage.warehouse import Warehouse, new_load_name
+
+LOG_TABLES = (SONGPLAYS, USERS, TIME)
 
 NUMBERED_PLAYS = Table(
     "numbered_plays",
@@ -38,12 +40,25 @@ def add_songplays(
     """Append the fact rows of this part of the log that the stored fact lacks.
 
     Late rows, redeliveries and replayed runs are all safe, because rows are compared with the
-    stored ones. Only the weeks in which the new plays started are read, and stored rows keep
+    stored ones. Only the months in which the new plays started are read, and stored rows keep
     their ids.
     """
     append_checked(warehouse, SONGPLAYS, star.songplay_rows(log, catalog), load=load, only_new=True)
 
 
+def add_log_days(
+    warehouse: Warehouse, log: DataFrame, catalog: DataFrame, *, load: str | None = None
+) -> None:
+    """Bring the three star tables that come from the log up to date with some of its days.
+
+    A fact that grew alone would drop out of every report that joins it to ``users`` or ``time``.
+    """
+    load = load or new_load_name()
+    candidates = star.star_candidates(log, catalog)
+    for table in LOG_TABLES:
+        append_checked(warehouse, table, candidates[table], load=load, only_new=True)
+
+
 def backfill_songplays(
     warehouse: Warehouse,
     log: DataFrame,
@@ -84,6 +99,16 @@ def songplays_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(SONGPLAYS).read(hidden=True)
 
 
+@job(incremental_sql.LOG_TABLE_ROW_COUNTS)
+def star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow ``songplays``, ``users`` and ``time`` run by run, to the same rows as one rebuild."""
+    log, catalog = datasets.log_and_catalog(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    for load, days in delivery_runs(log).items():
+        add_log_days(warehouse, days, catalog, load=load)
+    return warehouse.row_counts(LOG_TABLES, "row_count")
+
+
 @job(incremental_sql.BACKFILLED_SONGPLAYS)
 def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, then backfill it from the catalog updates; returns only the added rows."""

@@ -7,6 +7,11 @@ SELECT {FACT_COLUMNS}, min(log_date) AS first_log_date
 FROM matches WHERE {FACT_IS_SOUND} GROUP BY ALL
 """
 
+LOG_TABLE_ROW_COUNTS = f"""{WITH_STAR}
+SELECT table_name, rows_written AS row_count
+FROM star_counts WHERE table_name IN ('songplays', 'users', 'time')
+"""
+
 _ENLARGED_CATALOG = "(FROM song_catalog UNION ALL BY NAME FROM catalog_updates)"
 
 BACKFILLED_SONGPLAYS = f"""

@@ -11,7 +11,7 @@ from playmart.operators import rules
 from playmart.operators.joins import filter_by_rows, narrow_to_keys
 from playmart.operators.numbering import number_stored_rows
 from playmart.schema import REJECTED_ROWS, Table
-from playmart.storage.layout import event_day, weeks_of
+from playmart.storage.layout import event_day, periods_touched
 from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import StoredTable, Warehouse, new_load_name
 
@@ -48,9 +48,10 @@ def keep_rejected(warehouse: Warehouse, table: Table, bad: DataFrame, load: str)
 
 
 def _related_rows(table: StoredTable, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of a table that can match a batch: its weeks, narrowed to its ``keys``."""
-    weeks = weeks_of(kept, event_day(table.declared)) if table.declared.event_time else None
-    return narrow_to_keys(table.read(weeks=weeks, hidden=True), kept, keys)
+    """The part of a table that can match a batch: its periods, narrowed to its ``keys``."""
+    declared = table.declared
+    periods = periods_touched(declared, kept, event_day(declared)) if declared.event_time else None
+    return narrow_to_keys(table.read(periods=periods, hidden=True), kept, keys)
 
 
 def _not_yet_stored(table: StoredTable, kept: DataFrame, identity: Sequence[str]) -> DataFrame:

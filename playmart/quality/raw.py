@@ -60,10 +60,10 @@ def count_json_paths(lines: DataFrame, layouts: records.Layouts, files: DataFram
         is_loaded |= F.col("layout").eqNullSafe(name) & is_listed
     return (
         log.union(songs)
-        .withColumn("shape", F.when(F.is_valid_utf8(text) & is_json_object(text), F.array(shape)))
-        .withColumn("shape", F.explode("shape"))
+        .withColumn("shape", F.when(F.is_valid_utf8(text) & is_json_object(text), shape))
         .groupBy("source", "layout", "shape")
-        .agg(F.count("*").alias("records"), F.any_value(text).alias("example"))
+        .agg(F.count("shape").alias("records"), F.any_value(text).alias("example"))
+        .where(F.col("records") > 0)
         .select("source", "layout", "records", F.inline(_typed_paths(F.col("example"))))
         .groupBy("source", "layout", "json_path", "json_type")
         .agg(F.sum("records").alias("records"))

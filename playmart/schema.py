@@ -32,8 +32,9 @@ class Table:
         generated_id: Column that loads fill with 0, 1, 2, ..., continuing across loads.
         distribute_by: Column whose hash decides a row's bucket.
         sort_by: Column by which every file is ordered.
-        event_time: Column (epoch milliseconds, timestamp or date) whose week partitions the
-            table, so that an incremental job reads only the weeks it touches.
+        event_time: Column (epoch milliseconds, timestamp or date) whose period partitions the
+            table, so that an incremental job reads only the periods it touches.
+        period: Length of those partitions: ``week`` or ``month``.
         key: If given, a row replaces the row with the same key from an earlier load.
     """
 
@@ -43,6 +44,7 @@ class Table:
     distribute_by: str | None = None
     sort_by: str | None = None
     event_time: str | None = None
+    period: str = "week"
     key: tuple[str, ...] = ()
 
     @property
@@ -129,6 +131,7 @@ SONGPLAYS = Table(
     distribute_by="user_id",
     sort_by="songplay_id",
     event_time="start_time",
+    period="month",  # A load writes a file per bucket and period.
 )
 
 USERS = Table(

@@ -103,11 +103,12 @@ def _parse(
     )
     fields = [value.alias(name) for value, name in zip(values, table.data_columns)]
     # Filters are not pushed below a generator, so a later one cannot repeat the parse.
-    record = F.inline(F.array(F.struct(unreadable.alias("unreadable"), *fields)))
-    return _judge(texts.select("source", "file_path", "line_no", "content", record), table)
+    texts = texts.withColumn("unreadable", F.explode(F.array(unreadable)))
+    records = texts.select("source", "file_path", "line_no", "content", "unreadable", *fields)
+    return _with_reasons(records, table)
 
 
-def _judge(records: DataFrame, table: Table) -> DataFrame:
+def _with_reasons(records: DataFrame, table: Table) -> DataFrame:
     fault = F.when(F.col("unreadable").isNotNull(), F.array("unreadable", F.lit(None)))
     checks = sorted(rules.checks(records, table), key=lambda check: check.column)
     for rule, reason in _REASONS.items():

@@ -11,7 +11,11 @@ from playmart.functions.clock import utc_date
 from playmart.schema import Field, Table
 
 LOAD_COLUMN = "load_seq"
-WEEK_COLUMN = "event_week"
+PERIOD_COLUMN = "event_period"
+
+# Rows dated outside these days share the first or last partition, however wrong their clocks are.
+FIRST_DAY = dt.date(1970, 1, 1)
+LAST_DAY = dt.date(2100, 1, 1)
 
 # In a table with a key, a row with this flag set removes its key instead of replacing it.
 DELETED = Field("is_deleted", "boolean", hidden=True)
@@ -24,10 +28,15 @@ def event_day(table: Table) -> Column:
     return F.col(table.event_time).cast("date")
 
 
-def weeks_of(rows: DataFrame, *days: Column) -> list[dt.date]:
-    """The week partitions that hold any of these days. The calendar bounds their number."""
-    weeks = rows.select(F.explode(F.array(*[F.trunc(day, "week") for day in days])))
-    return sorted(week for (week,) in weeks.distinct().collect())
+def _period_start(table: Table, day: Column) -> Column:
+    plausible = F.least(F.greatest(day, F.lit(FIRST_DAY)), F.lit(LAST_DAY))
+    return F.trunc(plausible, table.period)
+
+
+def periods_touched(table: Table, rows: DataFrame, *days: Column) -> list[dt.date]:
+    """The table's partitions that hold any of the rows' ``days``; a few thousand at most."""
+    starts = rows.select(F.explode(F.array(*[_period_start(table, day) for day in days])))
+    return sorted(start for (start,) in starts.distinct().collect())
 
 
 def _stored_fields(table: Table) -> tuple[Field, ...]:
@@ -36,7 +45,7 @@ def _stored_fields(table: Table) -> tuple[Field, ...]:
 
 def table_definition(table: Table, buckets: int) -> str:
     """The part of ``CREATE TABLE`` that declares columns, partitions, buckets and order."""
-    partitions = {LOAD_COLUMN: "int"} | ({WEEK_COLUMN: "date"} if table.event_time else {})
+    partitions = {LOAD_COLUMN: "int"} | ({PERIOD_COLUMN: "date"} if table.event_time else {})
     columns = {field.name: field.type for field in _stored_fields(table)} | partitions
     clauses = [
         "({})".format(", ".join(f"`{name}` {type_name}" for name, type_name in columns.items())),
@@ -77,9 +86,9 @@ def arranged_writer(rows: DataFrame, table: Table, buckets: int) -> DataFrameWri
             for field in _stored_fields(table)
         ]
     )
-    partitions = [WEEK_COLUMN] if table.event_time else []
+    partitions = [PERIOD_COLUMN] if table.event_time else []
     if partitions:
-        rows = rows.withColumn(WEEK_COLUMN, F.trunc(event_day(table), "week"))
+        rows = rows.withColumn(PERIOD_COLUMN, _period_start(table, event_day(table)))
 
     if table.distribute_by:
         gathered = rows.hint("rebalance", buckets, table.distribute_by)
@@ -89,7 +98,7 @@ def arranged_writer(rows: DataFrame, table: Table, buckets: int) -> DataFrameWri
         return writer.format("parquet").partitionBy(*partitions)
 
     if partitions:
-        rows = rows.hint("rebalance", WEEK_COLUMN)
+        rows = rows.hint("rebalance", PERIOD_COLUMN)
     elif table.sort_by:
         rows = rows.repartitionByRange(table.sort_by, F.xxhash64(*rows.columns))
     if table.sort_by:

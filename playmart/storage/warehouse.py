@@ -5,7 +5,7 @@ Each table is an external Parquet table, ``<name>_files``, with a partition per
 
     <location>/songplays/_definition-....json
     <location>/songplays/_journal/0000000001-append-nightly
-    <location>/songplays/load_seq=1/event_week=2021-01-25/part-....parquet
+    <location>/songplays/load_seq=1/event_period=2021-01-01/part-....parquet
 
 A load is written to a folder of its own, marked as committed in the journal and only then added to
 the catalog. Loads have names, and one that has committed is skipped when it is run again, so a job
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from playmart.schema import Field, Table
 from playmart.storage import layout
 from playmart.storage.journal import Action, Entry, Journal
-from playmart.storage.layout import LOAD_COLUMN, WEEK_COLUMN
+from playmart.storage.layout import LOAD_COLUMN, PERIOD_COLUMN
 from playmart.storage.paths import SharedPath
 from playmart.storage.scratch import Scratch
 
@@ -104,28 +104,28 @@ class StoredTable:
         self,
         *,
         load: str | None = None,
-        weeks: Sequence[dt.date] | None = None,
+        periods: Sequence[dt.date] | None = None,
         hidden: bool = False,
     ) -> DataFrame:
         """The rows committed so far. Later loads do not change the returned DataFrame.
 
         Args:
             load: Read only what this load wrote.
-            weeks: Read only these week partitions.
+            periods: Read only the partitions that start on these days.
             hidden: Include the bookkeeping columns.
         """
         if load is not None and load not in self.loads():
             raise KeyError(f"{self.view_name} holds no load named {load!r}")
         entries = self._journal.visible() if load is None else [self._journal.find(load)]
-        return self.spark.sql(self._query(entries, weeks, hidden))
+        return self.spark.sql(self._query(entries, periods, hidden))
 
-    def _query(self, entries: list[Entry], weeks: Sequence[dt.date] | None, hidden: bool) -> str:
+    def _query(self, entries: list[Entry], periods: Sequence[dt.date] | None, hidden: bool) -> str:
         condition = "false"
-        if entries and (weeks is None or weeks):
+        if entries and (periods is None or periods):
             condition = f"{LOAD_COLUMN} BETWEEN {entries[0].number} AND {entries[-1].number}"
-        if weeks:
-            dates = ", ".join(f"DATE '{week}'" for week in weeks)
-            condition += f" AND {WEEK_COLUMN} IN ({dates})"
+        if periods:
+            dates = ", ".join(f"DATE '{start}'" for start in periods)
+            condition += f" AND {PERIOD_COLUMN} IN ({dates})"
         return layout.current_rows_query(self.declared, self.files_name, condition, hidden)
 
     def _load_folder(self, number: int) -> SharedPath:
@@ -155,7 +155,7 @@ class StoredTable:
 
     def _publish(self, entries: list[Entry]) -> None:
         self._alter_partitions("ADD IF NOT EXISTS", " ", entries)
-        query = self._query(self._journal.visible(), weeks=None, hidden=False)
+        query = self._query(self._journal.visible(), periods=None, hidden=False)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name} AS {query}")
 
     def _alter_partitions(self, verb: str, separator: str, entries: list[Entry]) -> None:
@@ -168,9 +168,9 @@ class StoredTable:
         if not self.declared.event_time:
             return [load]
         return [
-            f"{load}, {WEEK_COLUMN} = '{name.partition('=')[2]}'"
+            f"{load}, {PERIOD_COLUMN} = '{name.partition('=')[2]}'"
             for name in self._load_folder(entry.number).names()
-            if name.startswith(f"{WEEK_COLUMN}=")
+            if name.startswith(f"{PERIOD_COLUMN}=")
         ]
 
 

@@ -12,7 +12,7 @@ from playmart.operators.joins import narrow_to_keys
 from playmart.operators.ranking import last_per_group
 from playmart.schema import Field, Table
 from playmart.sources import datasets
-from playmart.storage.layout import weeks_of
+from playmart.storage.layout import periods_touched
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import feedback_sql
 from playmart.streaming.runner import by_log_date, replay
@@ -89,8 +89,9 @@ def update_feedback(warehouse: Warehouse, log: DataFrame, *, load: str) -> None:
     history.append(last_per_group(rows, ["ts", "session_id", "page"], ["event_id"]), load)
 
     arrived = history.read(load=load)
-    weeks = weeks_of(arrived, *[utc_date(F.col("ts") + side * 2 * REACH_MS) for side in (-1, 1)])
-    nearby = narrow_to_keys(history.read(weeks=weeks), arrived, ["session_id"])
+    around = [utc_date(F.col("ts") + side * 2 * REACH_MS) for side in (-1, 1)]
+    weeks = periods_touched(PLAYS_AND_VOTES, arrived, *around)
+    nearby = narrow_to_keys(history.read(periods=weeks), arrived, ["session_id"])
     feedback.append(match_votes(nearby, arrived), load)
 
 

@@ -1,13 +1,15 @@
 """The command line, from JSON files on disk to answers. All records are made up."""
 
+import datetime as dt
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from playmart.cli import main
+from playmart.sources.datasets import CATALOG_UPDATES
 from playmart.sources.json_files import DEFAULT_JSON_PATHS
-from tests.building import log_line, log_of, song_file
+from tests.building import MONDAY, SONG, catalog_of, frame, log_line, log_of, song_file
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -83,8 +85,26 @@ def test_a_stream_of_rows(spark, run, tmp_path):
     assert run("sql", tmp_path / "house", "SELECT count(*) FROM visits") == [(2,)]
 
 
+def test_daily_update_then_backfill(spark, run, tmp_path):
+    house, data = str(tmp_path / "house"), tmp_path / "data"
+    second_song = {**SONG, "song_id": "SO2", "update_id": 1, "updated_at": dt.datetime(2020, 11, 9)}
+    tables = {
+        "activity_log": log_of(spark, {}, {"user_id": 2, "log_date": MONDAY + dt.timedelta(1)}),
+        "song_catalog": catalog_of(spark, {}),
+        "catalog_updates": frame(spark, CATALOG_UPDATES, [second_song]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(data / f"{name}.parquet"))
+    facts = "SELECT user_id, song_id FROM songplays ORDER BY ALL"
+
+    assert main(["update", house, "--data-dir", str(data), "--day", str(MONDAY)]) == 0
+    assert run("sql", house, facts) == [("1", "SO1")]
+    assert main(["backfill", house, "--data-dir", str(data)]) == 0
+    assert run("sql", house, facts)[:2] == [("1", "SO1"), ("1", "SO2")]
+
+
 def test_jobs_are_listed_and_run_by_name(run, sample_data, capsys):
     assert main(["jobs"]) == 0
     assert "top_users" in capsys.readouterr().out
-    assert len(run("run", "top_users", sample_data / "sf0.001")) == 10
-    assert main(["run", "no_such_job", "."]) == 1
+    assert len(run("run", "top_users", "--data-dir", sample_data / "sf0.001")) == 10
+    assert main(["run", "no_such_job", "--data-dir", "."]) == 1

@@ -102,7 +102,8 @@ def test_distinct_values_per_column(spark, sample_data):
 
 
 def test_name_suggestions_match_brute_force(spark):
-    listed = ["The Band", "THE BAND", "The Bend", "Caf\u00e9", "X", " ", "\U0001f3b5 Duo", "y" * 300]
+    listed = ["The Band", "THE BAND", "The Bend", "Caf\u00e9", "X", " "]
+    listed += ["\U0001f3b5 Duo", "y" * 300]
     played = ["The Band", " the  band ", "The Bond", "he Bend", "Cafe\u0301", "Cafe", "Z", "", "  "]
     played += ["\U0001f3b6 duo", "Teh Band", "The\tBand", "y" * 301, "y" * 302]
 

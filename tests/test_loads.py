@@ -113,6 +113,12 @@ def test_increments_add_only_new_facts_and_keep_stored_ids(spark, warehouse):
         assert bag(fact.read(), "songplay_id") == {(0,): 1, (1,): 1, (2,): 1}
 
 
+def test_a_clock_in_the_far_future_is_stored_and_recognised(spark, warehouse):
+    for _ in range(2):
+        add_songplays(warehouse, log_of(spark, {"ts": MONDAY_MS * 1000}), catalog_of(spark, {}))
+    assert bag(warehouse.sql("SELECT year(start_time) FROM songplays")) == {(52_807,): 1}
+
+
 def test_a_backfill_equals_a_rebuild_and_a_second_adds_nothing(spark, warehouse):
     log = log_of(spark, {}, {"artist": "Alias"}, {"artist": "Newcomer"})
     catalog = catalog_of(spark, {})

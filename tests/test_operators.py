@@ -3,7 +3,7 @@
 import itertools
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.operators import joins, ranking, sequence
 from playmart.operators.communities import bipartite_communities
 from playmart.operators.graph import connected_components, page_rank
+from playmart.operators.itemsets import frequent_sets
 from playmart.operators.numbering import number_rows
 from playmart.operators.similarity import nearest_by_jaccard
 from playmart.operators.spelling import nearest_within_one_edit
@@ -136,6 +137,31 @@ def test_nearest_items_are_exact_however_baskets_are_handled(spark, ordinary_ite
     assert bag(nearest) == dict.fromkeys(expected, 1)
 
 
+@pytest.mark.parametrize("ordinary_items", [200, 8, 2])
+def test_frequent_sets_are_exact_whichever_baskets_are_set_aside(spark, ordinary_items):
+    pick = random.Random(19)
+    sizes = [12, 10, 9] + [pick.randint(1, 6) for _ in range(60)]
+    baskets = [sorted(pick.sample(range(12), size)) for size in sizes]
+    counts = Counter(
+        subset
+        for items in baskets
+        for size in range(2, len(items) + 1)
+        for subset in itertools.combinations(items, size)
+    )
+    members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    found = frequent_sets(frame(spark, "basket int, item int", members), 6, ordinary_items)
+    assert sorted((tuple(items), n) for items, n in found.collect()) == sorted(
+        (subset, n) for subset, n in counts.items() if n >= 6
+    )
+
+
+def test_a_basket_of_thousands_of_frequent_items_counts_like_any_other(spark):
+    everything = [(-1, item) for item in range(3000)]
+    members = [*everything, *[(item, item) for item in range(3000)], (7, 8)]
+    found = frequent_sets(frame(spark, "basket int, item int", members), 2)
+    assert found.collect() == [([7, 8], 2)]
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(11).sample(range(1000, 1300), 300)
     links = [*zip(chain, chain[1:]), *[(50, leaf) for leaf in range(100)], (500, 500)]

@@ -157,9 +157,9 @@ def test_sorted_files_cover_separate_ranges(spark, warehouse, as_if_large):
 def test_reading_some_weeks_opens_only_their_files(spark, warehouse):
     table = warehouse.table(dataclasses.replace(PLAIN, event_time="value"))
     table.append(things(spark, (1, MONDAY_MS - 1), (2, MONDAY_MS), (3, MONDAY_MS + 7 * DAY_MS)))
-    week = table.read(weeks=[MONDAY, dt.date(1999, 1, 4)])
+    week = table.read(periods=[MONDAY, dt.date(1999, 1, 4)])
     assert (bag(week, "id"), len(week.inputFiles())) == ({(2,): 1}, 1)
-    assert table.read(weeks=[]).isEmpty()
+    assert table.read(periods=[]).isEmpty()
 
 
 def test_scratch_lies_under_the_checkpoint_folder_and_is_removed(spark):
