@@ -11,6 +11,14 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 BROADCAST_LIMIT_KEYS = 5_000_000
 
 
+def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so they would silently fail to match."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"Key {key} is both {left_types[key]} and {right_types[key]}")
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -25,6 +33,7 @@ def skew_join(
     In outer, semi and anti joins, the side that may be skewed must be on the left.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    _require_equal_types(left, right, keys)
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (left, right))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
@@ -43,6 +52,7 @@ def narrow_to_keys(
     Every row whose keys occur in the batch is kept, nulls being equal; others may be. The batch's
     key hashes are broadcast if there are at most ``limit``. Beyond that, all rows are kept.
     """
+    _require_equal_types(history, batch, keys)
     hashes = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     if batch.count() > limit and hashes.count() > limit:
         return history

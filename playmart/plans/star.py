@@ -6,7 +6,7 @@ compares exactly and nulls are equal throughout.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,6 @@ from playmart.functions.events import plays
 from playmart.operators import rules
 from playmart.operators.joins import skew_join
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
-from playmart.storage.scratch import materialize
 
 # The catalog column behind each column of the artist dimension.
 ARTIST_SOURCES = {
@@ -79,15 +78,14 @@ class SongplayJoin:
             skew_join(credits, names.where(~F.col("is_only")), CREDIT_COLUMNS, "semi").distinct(),
         )
 
-    def accepted(self) -> SongplayJoin:
-        """The same join without the rows that break a rule of the fact table."""
+    def map_sides(self, change: Callable[[DataFrame], DataFrame]) -> SongplayJoin:
+        """The join of the changed sides. A side's further columns are carried into the rows."""
         sides = (self.plays, self.under_one_name, self.under_several_names)
-        return SongplayJoin(*[rules.accepted(side, SONGPLAYS) for side in sides])
+        return SongplayJoin(*map(change, sides))
 
-    def materialized(self) -> SongplayJoin:
-        """The same join with its sides computed once, for asking it several questions."""
-        sides = (self.plays, self.under_one_name, self.under_several_names)
-        return SongplayJoin(*map(materialize, sides))
+    def accepted(self) -> SongplayJoin:
+        """The same join without the rows that break a rule of the fact table."""
+        return self.map_sides(lambda side: rules.accepted(side, SONGPLAYS))
 
     def rows(self) -> DataFrame:
         """The distinct fact rows, with the ``first_log_date`` that delivered each."""
@@ -159,10 +157,8 @@ def time_rows(log: DataFrame, per: Sequence[str] = (), *, real_weekday: bool = F
     )
 
 
-def star_candidates(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
-    """The candidates of all five tables, in load order."""
+def _dimension_candidates(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
     return {
-        SONGPLAYS: songplay_rows(log, catalog),
         USERS: user_rows(log),
         SONGS: song_rows(catalog),
         ARTISTS: artist_rows(catalog),
@@ -170,7 +166,12 @@ def star_candidates(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame
     }
 
 
-def star_rows(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
-    """What each of the five tables would store, without generated ids and without writing it."""
-    candidates = star_candidates(log, catalog)
+def star_candidates(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
+    """The candidates of all five tables, in load order."""
+    return {SONGPLAYS: songplay_rows(log, catalog), **_dimension_candidates(log, catalog)}
+
+
+def dimension_rows(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
+    """What each of the four dimensions would store, without writing it."""
+    candidates = _dimension_candidates(log, catalog)
     return {table: rules.accepted(rows, table) for table, rows in candidates.items()}

@@ -27,6 +27,7 @@ from playmart.schema import (
     Table,
 )
 from playmart.sources import datasets
+from playmart.storage.scratch import materialize
 
 DIMENSION_KEYS = {USERS: "user_id", SONGS: "song_id", ARTISTS: "artist_id", TIME: "start_time"}
 
@@ -98,8 +99,8 @@ def check_dimension_key(table: Table, dimension: DataFrame, fact_counts: DataFra
 
 def check_star_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`check_dimension_key` for all four dimensions, without building the fact."""
-    fact = star.SongplayJoin.of(log, catalog).accepted().materialized()
-    tables = star.star_rows(log, catalog)
+    fact = star.SongplayJoin.of(log, catalog).accepted().map_sides(materialize)
+    tables = star.dimension_rows(log, catalog)
     checks = [
         check_dimension_key(table, tables[table], fact.counts(key))
         for table, key in DIMENSION_KEYS.items()

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +29,21 @@ def _typed_paths(text: Column) -> Column:
     """The ``(json_path, json_type)`` of each value in an object that is not itself an object."""
     type_names = {str: "string", bool: "boolean", list: "array", type(None): "null"}
 
-    def walk(path: str, value: object) -> Iterator[tuple[str, str]]:
-        if isinstance(value, tuple):
-            for key, member in value:
-                yield from walk(f"{path}.{key}", member)
-        else:
-            yield path.encode(errors="replace").decode(), type_names.get(type(value), "number")
-
-    @F.udf("array<struct<json_path: string, json_type: string>>", useArrow=False)
-    def list_paths(record: str) -> list[tuple[str, str]]:
-        return sorted(set(walk("$", json.loads(record, object_pairs_hook=tuple))))
+    def paths_of(record: str) -> list[dict[str, str]]:
+        # Objects are read as tuples of pairs, which keeps every value of a repeated key.
+        pending, found = [("$", json.loads(record, object_pairs_hook=tuple))], set()
+        while pending:
+            path, value = pending.pop()
+            if isinstance(value, tuple):
+                pending += [(f"{path}.{key}", member) for key, member in value]
+            else:
+                printable = path.encode(errors="replace").decode()
+                found.add((printable, type_names.get(type(value), "number")))
+        return [{"json_path": path, "json_type": name} for path, name in sorted(found)]
+
+    @F.pandas_udf("array<struct<json_path: string, json_type: string>>")
+    def list_paths(texts: pd.Series) -> pd.Series:
+        return texts.map(paths_of)
 
     return list_paths(text)
 

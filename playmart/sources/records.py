@@ -102,10 +102,10 @@ def _parse(
         .when(~is_object, "bad_json")
     )
     fields = [value.alias(name) for value, name in zip(values, table.data_columns)]
+    origin = ["source", "file_path", "line_no", "content"]
+    records = texts.select(*origin, unreadable.alias("unreadable"), *fields)
     # Filters are not pushed below a generator, so a later one cannot repeat the parse.
-    texts = texts.withColumn("unreadable", F.explode(F.array(unreadable)))
-    records = texts.select("source", "file_path", "line_no", "content", "unreadable", *fields)
-    return _with_reasons(records, table)
+    return _with_reasons(records.withColumn("unreadable", F.explode(F.array("unreadable"))), table)
 
 
 def _with_reasons(records: DataFrame, table: Table) -> DataFrame:

@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 
 from playmart.storage.paths import SharedPath
 
+# Scratch files are read once or twice and in full, so dictionaries and statistics do not pay.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data. Only a local session may leave it unset."""
@@ -50,14 +57,15 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return the stored copy."""
         target = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(target)
+        rows.write.options(**_WRITE_OPTIONS).parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
 
     def split(self, rows: DataFrame, is_bad: Column) -> tuple[DataFrame, DataFrame | None]:
         """Compute the rows once and return the good ones, and the bad ones if there are any."""
         target = self.folder / uuid.uuid4().hex
         verdict = F.when(is_bad, "bad").otherwise("good")
-        rows.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(str(target))
+        writer = rows.withColumn("verdict", verdict).write.options(**_WRITE_OPTIONS)
+        writer.partitionBy("verdict").parquet(str(target))
         good, bad = target / "verdict=good", target / "verdict=bad"
         good.make_folder()
         reader = self.spark.read.schema(rows.schema)

@@ -97,6 +97,11 @@ def test_broadcasts_happen_only_within_their_limits(rows, as_if_large):
     assert joins.narrow_to_keys(rows, batch, ["time"], limit=3) is rows
 
 
+def test_keys_of_different_types_are_refused_rather_than_unmatched(rows):
+    with pytest.raises(TypeError, match="both int and bigint"):
+        joins.skew_join(rows, rows.select(F.col("key").cast("bigint")), "key")
+
+
 def test_no_name_within_one_edit_is_missed(spark):
     pick = random.Random(5)
     words = {"".join(pick.choices("ab:1\U0001f3b5", k=pick.randint(1, 6))) for _ in range(400)}

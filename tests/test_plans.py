@@ -66,13 +66,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
         "approx_heavy_songs",
         "artist_audience",
         "distribution_key_skew",
+        "join_fact_songs_artists",
         "listener_ranking",
         "next_songs",
         "page_transitions",
         "peak_concurrent_plays",
         "play_reconciliation",
         "song_skip_rates",
-        "top_songs",
         "unplayed_songs",
     ],
 )
