@@ -78,6 +78,7 @@ def _outcomes(log: DataFrame, candidates: dict[Table, DataFrame]) -> DataFrame:
         ).count()
         for table, rows in candidates.items()
     ]
+    # A statement has one tally per combination of broken rules, so the list of them is short.
     per_statement = (
         reduce(DataFrame.union, tallies)
         .groupBy("log_date", "table_name")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -32,10 +33,11 @@ class SharedPath:
 
     def names(self) -> list[str]:
         """The sorted names of what this folder holds; none if there is no such folder."""
-        if not self.file_system.isDirectory(self.hadoop_path):
-            return []
-        statuses = self.file_system.listStatus(self.hadoop_path)
-        return sorted(status.getPath().getName() for status in statuses)
+        return sorted(status.getPath().getName() for status in self._listing())
+
+    def count(self) -> int:
+        """The number of :meth:`names`, without fetching each from the JVM."""
+        return len(self._listing())
 
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
@@ -56,3 +58,7 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _listing(self) -> Sequence:
+        is_folder = self.file_system.isDirectory(self.hadoop_path)
+        return self.file_system.listStatus(self.hadoop_path) if is_folder else []

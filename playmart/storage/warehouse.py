@@ -12,7 +12,8 @@ the catalog. Loads have names, and one that has committed is skipped when it is
 or stream restarts by simply repeating its work.
 
 Nothing here deletes or overwrites a file: the rows of a dropped or replaced table just stop being
-shown. One process may write to a table at a time.
+shown. One process may write to a table at a time; a load that finds itself overtaken by another
+writer fails instead of committing.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ class StoredTable:
     def __init__(self, warehouse: Warehouse, declared: Table, buckets: int, journal: Journal):
         self.spark = warehouse.spark
         self._audits = warehouse.audits
-        self._journal = journal
+        self.journal = journal
         self.declared = declared
         self.buckets = buckets
         self.folder = warehouse.location / declared.name
@@ -70,15 +71,15 @@ class StoredTable:
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name has committed."""
-        return self._journal.find(load) is not None
+        return self.journal.find(load) is not None
 
     def loads(self) -> list[str]:
         """Names of the loads whose rows make up the table, oldest first."""
-        return [entry.load for entry in self._journal.visible()]
+        return [entry.load for entry in self.journal.visible()]
 
     def load_folders(self) -> list[str]:
         """The folders that hold the table's rows."""
-        return [str(self._load_folder(entry.number)) for entry in self._journal.visible()]
+        return [str(self._load_folder(entry.number)) for entry in self.journal.visible()]
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, matching columns by name. In a table with a key they replace older rows."""
@@ -94,8 +95,8 @@ class StoredTable:
 
     def analyze(self) -> None:
         """Refresh the table and column statistics that the catalog gives the optimiser."""
-        visible = self._journal.visible()
-        replaced = [entry for entry in self._journal.entries[1:] if entry < visible[0]]
+        visible = self.journal.visible()
+        replaced = [entry for entry in self.journal.entries[1:] if entry < visible[0]]
         self._alter_partitions("DROP IF EXISTS", ", ", replaced)
         columns = ", ".join(f"`{name}`" for name in self.declared.columns)
         self.spark.sql(f"ANALYZE TABLE {self.files_name} COMPUTE STATISTICS FOR COLUMNS {columns}")
@@ -116,7 +117,7 @@ class StoredTable:
         """
         if load is not None and load not in self.loads():
             raise KeyError(f"{self.view_name} holds no load named {load!r}")
-        entries = self._journal.visible() if load is None else [self._journal.find(load)]
+        entries = self.journal.visible() if load is None else [self.journal.find(load)]
         return self.spark.sql(self._query(entries, periods, hidden))
 
     def _query(self, entries: list[Entry], periods: Sequence[dt.date] | None, hidden: bool) -> str:
@@ -134,7 +135,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, action: Action, load: str) -> None:
         if self.has_load(load):
             return
-        number = self._journal.last_number + 1
+        number = self.journal.last_number + 1
         while self._load_folder(number).exists():  # Left behind by a write that stopped.
             number += 1
         folder = str(self._load_folder(number))
@@ -149,13 +150,13 @@ class StoredTable:
         for audit in self._audits:
             audit(self, folder)
         entry = Entry(number, action, load)
-        self._journal.record(entry)
+        self.journal.record(entry)
         self._publish([entry])
         logger.info("Committed load %s to %s", load, self.view_name)
 
     def _publish(self, entries: list[Entry]) -> None:
         self._alter_partitions("ADD IF NOT EXISTS", " ", entries)
-        query = self._query(self._journal.visible(), periods=None, hidden=False)
+        query = self._query(self.journal.visible(), periods=None, hidden=False)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name} AS {query}")
 
     def _alter_partitions(self, verb: str, separator: str, entries: list[Entry]) -> None:
@@ -223,6 +224,8 @@ class Warehouse:
 
     def find(self, name: str) -> StoredTable | None:
         """The stored table of this name, if there is one, as it was declared when created."""
+        if name in self._tables and self._tables[name].journal.is_stale():
+            self._forget(name)
         if name not in self._tables:
             journal = self._journal(name)
             if not journal.entries:
@@ -241,11 +244,8 @@ class Warehouse:
 
     def drop(self, declared: Table) -> None:
         """Drop the table of this name if it is present, whatever definition it was created with."""
-        name = declared.name
-        journal = self._journal(name)
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.name}.{name}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}.{name}_files")
-        self._tables.pop(name, None)
+        journal = self._journal(declared.name)
+        self._forget(declared.name)
         if journal.entries:
             journal.record(Entry(journal.last_number + 1, Action.DROP, ""))
 
@@ -278,6 +278,11 @@ class Warehouse:
         ]
         return reduce(DataFrame.union, counts).toDF("table_name", name)
 
+    def _forget(self, name: str) -> None:
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name}.{name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}.{name}_files")
+        self._tables.pop(name, None)
+
     def _journal(self, name: str) -> Journal:
         return Journal(self.location / f"{name}/_journal")
 

@@ -2,7 +2,7 @@
 
 Rows arrive weeks late and device clocks can be decades off, so no watermark could be set without
 losing some, and without one Spark's state store would grow for ever. The streams therefore keep
-their state in warehouse tables, partitioned by event week. A micro-batch reads only the weeks and
+their state in warehouse tables, partitioned by event time. A micro-batch reads only the periods and
 keys that it touches and writes only the rows that it changes.
 
 Every write of a micro-batch is a load named after the batch. When Spark repeats a batch after a
@@ -61,11 +61,17 @@ def start_stream(
     It runs at the interval ``every``, such as ``"1 minute"``. Without one it takes what has
     arrived and stops. To read a source again from its beginning, use a new name.
     """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        # The id changes if the saved progress is lost, so new batches are not taken for old ones.
+        progress_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(warehouse, batch, load=f"{name}-{progress_id}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         source.writeStream.queryName(f"{warehouse.name}.{name}")
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
-        .foreachBatch(lambda batch, number: handle(warehouse, batch, load=f"{name}-{number}"))
+        .foreachBatch(apply)
         .trigger(**trigger)
         .start()
     )

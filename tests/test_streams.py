@@ -95,6 +95,15 @@ def test_artist_stream(spark, awkward_dir, stream):
     assert_matches_sql(artists, tables_sql.CURRENT_ARTISTS, awkward_dir)
 
 
+def test_loads_are_named_after_the_saved_progress(spark, warehouse, tmp_path):
+    loads = []
+    spark.range(1).write.parquet(str(tmp_path / "inbox"))
+    source = arriving_rows(spark, str(tmp_path / "inbox"), "id bigint")
+    query = start_stream(warehouse, "test", source, lambda *batch, load: loads.append(load))
+    query.awaitTermination()
+    assert loads == [f"test-{query.id}-0"]
+
+
 def test_a_late_event_joins_two_visits_across_a_week_boundary(spark, warehouse):
     before, after = MONDAY_MS - visits.IDLE_MS, MONDAY_MS + visits.IDLE_MS
     apart = after + visits.IDLE_MS + 1

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import DAY_MS
 from playmart.schema import Field, Table
 from playmart.storage.buckets import bucket_of, read_for_grouping
+from playmart.storage.journal import ConcurrentWrite
 from playmart.storage.scratch import Scratch, checkpoint_root
 from playmart.storage.warehouse import Warehouse
 from tests.building import MONDAY, MONDAY_MS, bag, final_plan, frame
@@ -69,6 +70,15 @@ def test_files_that_were_written_but_not_committed_stay_invisible(spark, warehou
         assert bag(reader.sql("SELECT id FROM things")) == {(1,): 1, (3,): 1}
 
 
+def test_an_overtaken_load_fails_and_then_sees_the_other_writers_rows(spark, warehouse):
+    overtaken = warehouse.table(PLAIN)
+    reopen(warehouse).table(PLAIN).append(things(spark, (1, 10)))
+    with pytest.raises(ConcurrentWrite):
+        overtaken.append(things(spark, (2, 20)))
+    warehouse.table(PLAIN).append(things(spark, (3, 30)))
+    assert bag(warehouse.sql("SELECT id FROM things")) == {(1,): 1, (3,): 1}
+
+
 def test_a_read_is_a_snapshot(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.append(things(spark, (1, 10)))
