@@ -64,9 +64,7 @@ def _json_paths(args: argparse.Namespace) -> Sequence[str]:
 
 
 def _raw_json(args: argparse.Namespace) -> tuple[DataFrame, Layouts, DataFrame]:
-    layouts = {json_files.DEFAULT_LAYOUT: _json_paths(args)}
-    lines = json_files.read_log_lines(Scratch(_spark()), args.logs)
-    return lines, layouts, json_files.read_song_files(_spark(), args.songs)
+    return json_files.read_raw_json(_spark(), args.logs, args.songs, _json_paths(args))
 
 
 def _reset(args: argparse.Namespace) -> None:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 PLAY_PAGE = "NextSong"
 LONGEST_SONG_SECONDS = 86_400
 
+# The log has no song ids; these columns name a song.
+SONG = ("artist", "song")
+
 
 def is_play() -> Column:
     """True for the log rows that start a song."""

@@ -98,7 +98,11 @@ def refresh(
     load: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Rebuild the warehouse from raw JSON, whatever it held, and account for every row."""
+    """Rebuild the warehouse from raw JSON, whatever it held, and account for every row.
+
+    For folders of files, call ``refresh(warehouse, *read_raw_json(spark, logs, songs, paths))``
+    with :func:`playmart.sources.json_files.read_raw_json`, or use the ``refresh`` command.
+    """
     reset(warehouse)
     load_json(warehouse, lines, layouts, files, load=load, strict=strict)
     return load_report(warehouse, WAREHOUSE_TABLES)

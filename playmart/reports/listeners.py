@@ -10,7 +10,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, slot, utc_date, utc_week, whole_seconds
+from playmart.functions.clock import (
+    HOUR_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    slot,
+    utc_date,
+    utc_week,
+    whole_seconds,
+)
 from playmart.functions.events import is_paid, is_play, plays, song_seconds
 from playmart.jobs import job
 from playmart.operators.joins import skew_join
@@ -206,6 +214,27 @@ def find_streaks(log: DataFrame) -> DataFrame:
     )
 
 
+def find_shared_accounts(log: DataFrame) -> DataFrame:
+    """Accounts that ever play in several sessions at once, and for how much of their listening.
+
+    An account is observed on every full minute at which one of its songs is running.
+    """
+    first = slot(F.col("ts") - 1, MINUTE_MS) + 1
+    last = slot(F.col("ts") + F.floor(song_seconds()) * SECOND_MS - 1, MINUTE_MS)
+    minutes = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))
+    return (
+        plays(log, "user_id")
+        .select("user_id", "session_id", first.alias("first"), last.alias("last"))
+        .select("user_id", "session_id", F.explode(minutes).alias("minute"))
+        .groupBy("user_id", "minute")
+        .agg((F.min("session_id") < F.max("session_id")).alias("is_shared"))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("minutes"), F.count_if("is_shared").alias("shared_minutes"))
+        .where(F.col("shared_minutes") > 0)
+        .withColumn("shared_fraction", F.col("shared_minutes") / F.col("minutes"))
+    )
+
+
 @job(listeners_sql.LISTENER_RANKS)
 def listener_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every user by real plays, with the share of listening at or above each rank."""
@@ -246,3 +275,9 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each user's longest run of consecutive listening days."""
     return find_streaks(datasets.activity_log(spark, data_dir))
+
+
+@job(listeners_sql.SHARED_ACCOUNTS)
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find accounts that several people use at once, which distort every per-user report."""
+    return find_shared_accounts(datasets.activity_log(spark, data_dir))

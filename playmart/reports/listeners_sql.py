@@ -85,3 +85,18 @@ FROM starts s JOIN LATERAL (
 ) e ON true
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY longest_days DESC, s.day) = 1
 """
+
+SHARED_ACCOUNTS = f"""{WITH_LOG},
+nearby AS (
+    SELECT *, ts + floor(seconds)::BIGINT * 1000 AS ends_at,
+           unnest(range(ts // 60000 - 1, ends_at // 60000 + 2)) * 60000 AS mark
+    FROM plays WHERE user_id IS NOT NULL
+),
+observed AS (
+    SELECT user_id, count(DISTINCT session_id) AS sessions
+    FROM nearby WHERE ts <= mark AND mark < ends_at GROUP BY user_id, mark
+)
+SELECT user_id, count(*) AS minutes, count(*) FILTER (sessions > 1) AS shared_minutes,
+       shared_minutes / minutes AS shared_fraction
+FROM observed GROUP BY user_id HAVING max(sessions) > 1
+"""

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import utc_date
-from playmart.functions.events import plays
+from playmart.functions.clock import utc_date, whole_seconds
+from playmart.functions.events import SONG, plays
 from playmart.jobs import job
 from playmart.operators.joins import skew_join
-from playmart.operators.ranking import top_per_group
+from playmart.operators.ranking import highest, top_per_group
 from playmart.plans.star import catalog_titles
 from playmart.reports import songs_sql
 from playmart.sources import datasets
 
-SONG = ("artist", "song")
-
 
 def _flag(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     """The distinct keys of ``rows`` with a true column, which a left join leaves null elsewhere."""
@@ -33,6 +31,19 @@ def rank_songs_by_location(log: DataFrame, limit: int = 10) -> DataFrame:
     return best.select("location", "position", *SONG, "listeners", "plays")
 
 
+def rank_songs_by_real_plays(log: DataFrame, catalog: DataFrame, limit: int = 10) -> DataFrame:
+    """The catalog songs played most under their own title, each play counted once."""
+    known = catalog_titles(catalog).groupBy(*SONG).agg(F.min("song_id").alias("song_id"))
+    counts = (
+        plays(log, *SONG)
+        .select(*SONG, "user_id", "session_id", whole_seconds("ts").alias("second"))
+        .distinct()
+        .groupBy(*SONG)
+        .agg(F.count("*").alias("plays"))
+    )
+    return highest(known.join(counts, list(SONG)), "plays", limit)
+
+
 def split_by_release_decade(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each month's plays by the decade of the song's earliest known release, null if unknown."""
     year = F.min("year")
@@ -98,6 +109,12 @@ def top_songs_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_songs_by_location(datasets.activity_log(spark, data_dir))
 
 
+@job(songs_sql.TOP_SONGS_BY_REAL_PLAYS)
+def top_songs_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten songs really played most, free of the star's match on artist name alone."""
+    return rank_songs_by_real_plays(*datasets.log_and_catalog(spark, data_dir))
+
+
 @job(songs_sql.PLAYS_BY_RELEASE_DECADE)
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each month's listening divides among release decades."""

@@ -13,6 +13,13 @@ WINDOW ranking AS (PARTITION BY location ORDER BY listeners DESC, plays DESC, ar
 QUALIFY position <= 10
 """
 
+TOP_SONGS_BY_REAL_PLAYS = f"""{WITH_LOG}
+SELECT artist, song, min(song_id) AS song_id,
+       count(DISTINCT (user_id, session_id, ts // 1000)) AS plays
+FROM plays JOIN song_catalog ON artist = artist_name AND song = title
+GROUP BY artist, song ORDER BY 4 DESC, 1, 2 LIMIT 10
+"""
+
 PLAYS_BY_RELEASE_DECADE = f"""{WITH_LOG},
 dated AS (
     SELECT user_id, date_trunc('month', day)::DATE AS month_start, (

@@ -26,6 +26,15 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
 
 
+def _on_every_core(scan: DataFrame) -> DataFrame:
+    """Spread raw records that have fewer splits than there are cores, since parsing them is slow.
+
+    Larger tables are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per logged request. ``ts`` is in epoch milliseconds, by the device's clock."""
     return _read(spark, data_dir, "activity_log", ACTIVITY_LOG)
@@ -48,12 +57,12 @@ def catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bytes of JSON log files, one row per line."""
-    return _read(spark, data_dir, "log_lines", LOG_LINES)
+    return _on_every_core(_read(spark, data_dir, "log_lines", LOG_LINES))
 
 
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bytes of JSON song files, one row per file."""
-    return _read(spark, data_dir, "song_files", SONG_FILES)
+    return _on_every_core(_read(spark, data_dir, "song_files", SONG_FILES))
 
 
 def log_layouts(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import broadcast_if_small
+from playmart.sources.records import Layouts
 from playmart.storage.paths import SharedPath
 from playmart.storage.scratch import Scratch
 
@@ -81,3 +83,14 @@ def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     paths = pa.array([path.replace(":///", ":/", 1) for path in scan.inputFiles()], pa.string())
     listing = spark.createDataFrame(pa.table({"file_path": paths}))
     return files.union(listing.join(files, "file_path", "anti").withColumn("content", F.lit(b"")))
+
+
+def read_raw_json(
+    spark: SparkSession,
+    log_location: str,
+    song_location: str,
+    json_paths: Sequence[str] = DEFAULT_JSON_PATHS,
+) -> tuple[DataFrame, Layouts, DataFrame]:
+    """The log lines, their layout and the song files under two folders, as the loads take them."""
+    lines = read_log_lines(Scratch(spark), log_location)
+    return lines, {DEFAULT_LAYOUT: json_paths}, read_song_files(spark, song_location)

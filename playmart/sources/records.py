@@ -47,13 +47,12 @@ def maps_every_column(paths: Sequence[str]) -> bool:
 def log_texts(lines: DataFrame) -> DataFrame:
     """The log lines that are not blank, with ``source`` and their bytes as unchecked ``text``."""
     text = F.col("content").cast("string")
-    not_blank = lines.where(F.btrim(text, F.lit(" \t\n\v\f\r")) != "")
-    return _on_every_core(not_blank).withColumns({"source": F.lit(LOG_SOURCE), "text": text})
+    return lines.where(text.rlike(r"\S")).withColumns({"source": F.lit(LOG_SOURCE), "text": text})
 
 
 def song_texts(files: DataFrame) -> DataFrame:
     """The song files in the shape of :func:`log_texts`, with invalid UTF-8 repaired."""
-    return _on_every_core(files).withColumns(
+    return files.withColumns(
         {
             "source": F.lit(SONG_SOURCE),
             "line_no": F.lit(1).cast("bigint"),
@@ -74,12 +73,6 @@ def parse_song_files(files: DataFrame) -> DataFrame:
     return _parse(song_texts(files), {None: SONG_PATHS}, STAGING_SONGS)
 
 
-def _on_every_core(rows: DataFrame) -> DataFrame:
-    """Spread input that has fewer splits than there are cores. Larger input is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def _parse(
     texts: DataFrame, layouts: Mapping[str | None, Sequence[str]], table: Table
 ) -> DataFrame:

@@ -67,19 +67,19 @@ class StoredTable:
             f"CREATE TABLE IF NOT EXISTS {self.files_name} "
             f"{layout.table_definition(declared, buckets)} LOCATION {_quoted(self.folder)}"
         )
-        self._publish(journal.visible())
+        self._publish(journal.visible)
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name has committed."""
-        return self.journal.find(load) is not None
+        return load in self.journal.loads
 
     def loads(self) -> list[str]:
         """Names of the loads whose rows make up the table, oldest first."""
-        return [entry.load for entry in self.journal.visible()]
+        return [entry.load for entry in self.journal.visible]
 
     def load_folders(self) -> list[str]:
         """The folders that hold the table's rows."""
-        return [str(self._load_folder(entry.number)) for entry in self.journal.visible()]
+        return [str(self._load_folder(entry.number)) for entry in self.journal.visible]
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, matching columns by name. In a table with a key they replace older rows."""
@@ -95,9 +95,7 @@ class StoredTable:
 
     def analyze(self) -> None:
         """Refresh the table and column statistics that the catalog gives the optimiser."""
-        visible = self.journal.visible()
-        replaced = [entry for entry in self.journal.entries[1:] if entry < visible[0]]
-        self._alter_partitions("DROP IF EXISTS", ", ", replaced)
+        self._alter_partitions("DROP IF EXISTS", ", ", self.journal.replaced)
         columns = ", ".join(f"`{name}`" for name in self.declared.columns)
         self.spark.sql(f"ANALYZE TABLE {self.files_name} COMPUTE STATISTICS FOR COLUMNS {columns}")
 
@@ -117,7 +115,7 @@ class StoredTable:
         """
         if load is not None and load not in self.loads():
             raise KeyError(f"{self.view_name} holds no load named {load!r}")
-        entries = self.journal.visible() if load is None else [self.journal.find(load)]
+        entries = self.journal.visible if load is None else [self.journal.loads[load]]
         return self.spark.sql(self._query(entries, periods, hidden))
 
     def _query(self, entries: list[Entry], periods: Sequence[dt.date] | None, hidden: bool) -> str:
@@ -156,7 +154,7 @@ class StoredTable:
 
     def _publish(self, entries: list[Entry]) -> None:
         self._alter_partitions("ADD IF NOT EXISTS", " ", entries)
-        query = self._query(self.journal.visible(), periods=None, hidden=False)
+        query = self._query(self.journal.visible, periods=None, hidden=False)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name} AS {query}")
 
     def _alter_partitions(self, verb: str, separator: str, entries: list[Entry]) -> None:
@@ -224,17 +222,19 @@ class Warehouse:
 
     def find(self, name: str) -> StoredTable | None:
         """The stored table of this name, if there is one, as it was declared when created."""
-        if name in self._tables and self._tables[name].journal.is_stale():
+        known = self._tables.get(name)
+        if known and not known.journal.is_stale():
+            return known
+        journal = self._journal(name)
+        if known and known.journal.created != journal.created:
             self._forget(name)
-        if name not in self._tables:
-            journal = self._journal(name)
-            if not journal.entries:
-                return None
-            definition = json.loads(self._definition_file(name, journal.entries[0]).read_text())
-            saved = definition["table"]
-            fields = tuple(Field(**field) for field in saved["fields"])
-            declared = Table(**saved | {"fields": fields, "key": tuple(saved["key"])})
-            self._tables[name] = StoredTable(self, declared, definition["buckets"], journal)
+        if journal.created is None:
+            return None
+        definition = json.loads(self._definition_file(name, journal.created).read_text())
+        saved = definition["table"]
+        fields = tuple(Field(**field) for field in saved["fields"])
+        declared = Table(**saved | {"fields": fields, "key": tuple(saved["key"])})
+        self._tables[name] = StoredTable(self, declared, definition["buckets"], journal)
         return self._tables[name]
 
     def tables(self) -> list[StoredTable]:
@@ -246,7 +246,7 @@ class Warehouse:
         """Drop the table of this name if it is present, whatever definition it was created with."""
         journal = self._journal(declared.name)
         self._forget(declared.name)
-        if journal.entries:
+        if journal.created is not None:
             journal.record(Entry(journal.last_number + 1, Action.DROP, ""))
 
     def publish(self, name: str, rows: DataFrame, sort_by: str | None = None) -> DataFrame:

@@ -164,7 +164,7 @@ def test_song_files_are_repaired_and_converted(spark):
 
 
 def test_a_filter_does_not_repeat_the_parse(spark):
-    parsed = parse_log_lines(lines_of(spark, log_line()), LAYOUTS)
+    parsed = parse_log_lines(Scratch(spark).keep(lines_of(spark, log_line())), LAYOUTS)
     plan = final_plan(parsed.where(F.col("reason").isNull()))
     assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
     assert "Python" not in plan
