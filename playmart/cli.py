@@ -22,7 +22,6 @@ from playmart.schema import STAGING_EVENTS, WAREHOUSE_TABLES
 from playmart.sources import datasets, json_files
 from playmart.sources.records import Layouts, maps_every_column
 from playmart.storage.paths import SharedPath
-from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import Warehouse, new_load_name
 from playmart.streaming import counts, feedback, tables, visits
 from playmart.streaming.runner import arriving_files, arriving_rows, start_stream

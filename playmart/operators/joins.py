@@ -59,15 +59,15 @@ def narrow_to_keys(
     return history.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
 
 
-def broadcast_if_small(dimension: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Replicate a lookup table to every executor if its rows measure at most ``limit`` bytes.
-
-    A larger one is returned as it is, to be joined through a shuffle. The measure is of the
-    uncompressed rows, which file sizes understate.
-    """
-    width = F.lit(8 * (len(dimension.columns) + 1))
-    for name, type_name in dimension.dtypes:
+def is_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the rows are at most ``limit`` bytes uncompressed, which file sizes understate."""
+    width = F.lit(8 * (len(rows.columns) + 1))
+    for name, type_name in rows.dtypes:
         if type_name == "string":
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-    size = dimension.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(dimension) if size <= limit else dimension
+            width += F.zeroifnull(F.octet_length(name))
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Replicate a lookup table to every executor if it is small; else leave it to be shuffled."""
+    return F.broadcast(lookup) if is_small(lookup, limit) else lookup

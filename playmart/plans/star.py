@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import calendar_parts, timestamp_at, whole_seconds
 from playmart.functions.events import plays
 from playmart.operators import rules
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import BROADCAST_LIMIT_BYTES, is_small, skew_join
+from playmart.operators.salting import ROWS_PER_TASK, Salts
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 
 # The catalog column behind each column of the artist dimension.
@@ -37,6 +38,12 @@ def catalog_titles(catalog: DataFrame) -> DataFrame:
     return catalog.withColumnsRenamed({"artist_name": "artist", "title": "song"})
 
 
+def song_credits(catalog: DataFrame, *details: str) -> DataFrame:
+    """The ``artist`` name and the ids of every catalog record that has a name to match."""
+    credits = catalog.withColumn("artist", F.col("artist_name")).where(F.col("artist").isNotNull())
+    return credits.select("artist", *CREDIT_COLUMNS, *details)
+
+
 def _once_each(rows: DataFrame) -> DataFrame:
     """Distinct rows, each with the earliest ``first_log_date`` of its copies."""
     identity = [name for name in rows.columns if name != "first_log_date"]
@@ -67,8 +74,7 @@ class SongplayJoin:
         )
         played = _once_each(played).withColumn("start_time", timestamp_at("start_time"))
 
-        credits = catalog_titles(catalog).select("artist", *CREDIT_COLUMNS)
-        credits = credits.where(F.col("artist").isNotNull())
+        credits = song_credits(catalog)
         names = credits.groupBy(*CREDIT_COLUMNS).agg(
             F.min("artist").alias("artist"), (F.min("artist") == F.max("artist")).alias("is_only")
         )
@@ -87,6 +93,26 @@ class SongplayJoin:
         """The same join without the rows that break a rule of the fact table."""
         return self.map_sides(lambda side: rules.accepted(side, SONGPLAYS))
 
+    def balanced(
+        self,
+        log: DataFrame,
+        credits: DataFrame,
+        broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+        rows_per_task: int = ROWS_PER_TASK,
+    ) -> SongplayJoin:
+        """The same join, arranged so that all tasks produce about equally many rows.
+
+        It is sized from the raw ``log`` and ``credits``, the catalog columns that the song sides
+        carry. If those measure small, they are broadcast to the plays, which are evenly spread
+        already. Otherwise the names with too many plays times songs for one task are salted.
+        """
+        song_sides = (self.under_one_name, self.under_several_names)
+        if is_small(credits, broadcast_limit):
+            return SongplayJoin(self.plays, *map(F.broadcast, song_sides))
+        salts = Salts(plays(log), credits.distinct(), "artist", rows_per_task)
+        scattered = salts.scatter(self.plays, by=["start_time", "session_id"])
+        return SongplayJoin(scattered, *map(salts.replicate, song_sides))
+
     def rows(self) -> DataFrame:
         """The distinct fact rows, with the ``first_log_date`` that delivered each."""
         unique = skew_join(self.plays, self.under_one_name, "artist").drop("artist")
@@ -117,7 +143,7 @@ class SongplayJoin:
 
 def songplay_rows(log: DataFrame, catalog: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Fact candidates: each play, to the second, with every catalog song under its artist name."""
-    return SongplayJoin.of(log, catalog, per).rows()
+    return SongplayJoin.of(log, catalog, per).balanced(log, song_credits(catalog)).rows()
 
 
 def user_rows(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -115,12 +115,8 @@ def profile_listeners(log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("artists"), favourite.alias("favourite_artist"))
     )
     seconds = F.col("seconds")
-    lengths = (
-        played.select("user_id", song_seconds().alias("seconds"))
-        .where(seconds.isNotNull())
-        .groupBy("user_id", "seconds")
-        .count()
-    )
+    lengths = materialize(played.groupBy("user_id", song_seconds().alias("seconds")).count())
+    lengths = lengths.where(seconds.isNotNull())
     music = lengths.groupBy("user_id").agg(F.sum(seconds * F.col("count")).alias("music_seconds"))
     medians = exact_median(lengths, ["user_id"], "seconds", F.floor(seconds / 10))
     return (

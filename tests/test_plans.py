@@ -9,7 +9,7 @@ from playmart.jobs import all_jobs
 from playmart.operators.joins import skew_join
 from playmart.plans import star
 from playmart.sources import datasets
-from tests.building import catalog_of, final_plan, log_of
+from tests.building import bag, catalog_of, final_plan, log_of
 
 
 @pytest.fixture(scope="module")
@@ -33,15 +33,20 @@ def test_a_hot_key_is_split_even_next_to_aggregations_by_that_key(spark, as_if_l
     assert "skew=true" in plan_of(skew_join(facts, lookup, "key"))
 
 
-def test_the_fact_join_splits_a_hot_artist(spark, as_if_large):
-    number = F.col("number")
-    log = (
-        log_of(spark, {})
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
-        .withColumn("ts", number * 1000)
-        .withColumn("artist", F.when(number % 3 == 0, "Band A").otherwise(number.cast("string")))
-    )
-    assert "skew=true" in final_plan(star.songplay_rows(log, catalog_of(spark, {})))
+def test_beyond_the_broadcast_limit_a_prolific_artist_is_salted(spark, as_if_large):
+    artists = ["Band A", "Band A", "Alias", "1:Band A", None]
+    log = log_of(spark, *[{"ts": n * 400, "artist": artists[n % 5]} for n in range(1000)])
+    songs = [{"song_id": f"SO{n}"} for n in range(40)]
+    catalog = catalog_of(spark, {"artist_name": "Alias"}, *songs)
+    fact, credits = star.SongplayJoin.of(log, catalog), star.song_credits(catalog)
+    salted = fact.balanced(log, credits, broadcast_limit=0, rows_per_task=200).rows()
+
+    def largest_share(rows):
+        sizes = bag(rows.select(F.spark_partition_id().alias("task")))
+        return max(sizes.values()) / sizes.total()
+
+    assert bag(salted) == bag(fact.balanced(log, credits).rows())
+    assert largest_share(salted) < 0.25 < largest_share(fact.rows())
 
 
 def test_the_fact_reads_the_log_once_and_only_what_it_needs(spark, data_dir, configure):
