@@ -47,7 +47,7 @@ def filter_by_rows(rows: DataFrame, others: DataFrame, on: Sequence[str], how: s
 def narrow_to_keys(
     history: DataFrame, batch: DataFrame, keys: Sequence[str], limit: int = BROADCAST_LIMIT_KEYS
 ) -> DataFrame:
-    """Leave out rows of a large table that cannot match a stored batch, without shuffling them.
+    """Leave out rows of a large table that cannot match a batch, without shuffling them.
 
     Every row whose keys occur in the batch is kept, nulls being equal; others may be. The batch's
     key hashes are broadcast if there are at most ``limit``. Beyond that, all rows are kept.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import plays
 from playmart.jobs import job
-from playmart.operators.joins import narrow_to_keys
+from playmart.operators.joins import is_small, narrow_to_keys
 from playmart.plans import incremental_sql, star
 from playmart.plans.deliveries import delivery_runs
 from playmart.plans.loading import append_checked, append_with_ids
@@ -18,8 +18,6 @@ from playmart.sources import datasets
 from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import Warehouse, new_load_name
 
-LOG_TABLES = (SONGPLAYS, USERS, TIME)
-
 NUMBERED_PLAYS = Table(
     "numbered_plays",
     (
@@ -43,6 +41,11 @@ def add_songplays(
     stored ones. Only the months in which the new plays started are read, and stored rows keep
     their ids.
     """
+    if load and warehouse.table(SONGPLAYS).has_load(load):
+        return
+    if not is_small(star.song_credits(catalog)):  # Spare a small run the shuffle of all of it.
+        played = plays(log).select(F.col("artist").alias("artist_name"))
+        catalog = narrow_to_keys(catalog, played, ["artist_name"])
     append_checked(warehouse, SONGPLAYS, star.songplay_rows(log, catalog), load=load, only_new=True)
 
 
@@ -54,9 +57,9 @@ def add_log_days(
     A fact that grew alone would drop out of every report that joins it to ``users`` or ``time``.
     """
     load = load or new_load_name()
-    candidates = star.star_candidates(log, catalog)
-    for table in LOG_TABLES:
-        append_checked(warehouse, table, candidates[table], load=load, only_new=True)
+    add_songplays(warehouse, log, catalog, load=load)
+    append_checked(warehouse, USERS, star.user_rows(log), load=load, only_new=True)
+    append_checked(warehouse, TIME, star.time_rows(log), load=load, only_new=True)
 
 
 def backfill_songplays(
@@ -106,7 +109,7 @@ def star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for load, days in delivery_runs(log).items():
         add_log_days(warehouse, days, catalog, load=load)
-    return warehouse.row_counts(LOG_TABLES, "row_count")
+    return warehouse.row_counts([SONGPLAYS, USERS, TIME], "row_count")
 
 
 @job(incremental_sql.BACKFILLED_SONGPLAYS)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators import rules
@@ -47,15 +48,22 @@ def keep_rejected(warehouse: Warehouse, table: Table, bad: DataFrame, load: str)
     warehouse.table(REJECTED_ROWS).append(rejected, f"{load}.{table.name}")
 
 
-def _related_rows(table: StoredTable, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of a table that can match a batch: its periods, narrowed to its ``keys``."""
-    declared = table.declared
-    periods = periods_touched(declared, kept, event_day(declared)) if declared.event_time else None
-    return narrow_to_keys(table.read(periods=periods, hidden=True), kept, keys)
+def related_rows(
+    table: StoredTable, kept: DataFrame, keys: Sequence[str], days: Sequence[Column] = ()
+) -> DataFrame:
+    """The part of a table that a batch can bear on: the rows with its ``keys``, in its periods.
+
+    The periods are those of the batch's own event times, unless other ``days`` of it are given.
+    """
+    declared, periods = table.declared, None
+    if declared.event_time:
+        periods = periods_touched(declared, kept, *(days or [event_day(declared)]))
+    narrow = partial(narrow_to_keys, batch=kept, keys=keys)
+    return table.read(periods=periods, narrow=narrow, hidden=True)
 
 
 def _not_yet_stored(table: StoredTable, kept: DataFrame, identity: Sequence[str]) -> DataFrame:
-    return filter_by_rows(kept, _related_rows(table, kept, identity), identity, "anti")
+    return filter_by_rows(kept, related_rows(table, kept, identity), identity, "anti")
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str], load: str) -> None:
@@ -122,5 +130,5 @@ def merge_into(
     key = table.declared.key
     with Scratch(table.spark) as scratch:
         changes = scratch.keep(combine(rows))
-        known = filter_by_rows(_related_rows(table, changes, key), changes, key, "semi")
+        known = filter_by_rows(related_rows(table, changes, key), changes, key, "semi")
         table.append(combine(known.unionByName(changes)), load)

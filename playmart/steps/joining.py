@@ -18,8 +18,7 @@ from playmart.steps import steps_sql
 def join_plays_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every pair of a play and a catalog record with its artist name, copies included."""
     log, catalog = datasets.log_and_catalog(spark, data_dir)
-    credits = star.catalog_titles(catalog).select("artist", *star.CREDIT_COLUMNS)
-    return skew_join(plays(log).select("artist", "event_id"), credits, "artist")
+    return skew_join(plays(log).select("artist", "event_id"), star.song_credits(catalog), "artist")
 
 
 @job(steps_sql.FACTS_PER_USER_ROW)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -57,7 +58,18 @@ def table_definition(table: Table, buckets: int) -> str:
     return " ".join(clauses)
 
 
-def current_rows_query(table: Table, files_table: str, condition: str, hidden: bool) -> str:
+def partition_filter(loads: Sequence[int], periods: Sequence[dt.date] | None = None) -> str:
+    """SQL that selects a run of ascending load numbers and, if given, only these periods."""
+    if not loads or (periods is not None and not periods):
+        return "false"
+    condition = f"{LOAD_COLUMN} BETWEEN {loads[0]} AND {loads[-1]}"
+    if periods:
+        dates = ", ".join(f"DATE '{start}'" for start in periods)
+        condition += f" AND {PERIOD_COLUMN} IN ({dates})"
+    return condition
+
+
+def rows_query(table: Table, files_table: str, condition: str, hidden: bool) -> str:
     """SQL for the rows a reader sees in the stored partitions that meet ``condition``."""
     columns = ", ".join(f"`{field.name}`" for field in table.fields if hidden or not field.hidden)
     if not table.key:

@@ -104,6 +104,7 @@ class StoredTable:
         *,
         load: str | None = None,
         periods: Sequence[dt.date] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
         hidden: bool = False,
     ) -> DataFrame:
         """The rows committed so far. Later loads do not change the returned DataFrame.
@@ -111,21 +112,19 @@ class StoredTable:
         Args:
             load: Read only what this load wrote.
             periods: Read only the partitions that start on these days.
+            narrow: Keeps the rows of the wanted keys. It is applied straight to the scan, before
+                a table with a key shuffles its rows to find the latest of each.
             hidden: Include the bookkeeping columns.
         """
         if load is not None and load not in self.loads():
             raise KeyError(f"{self.view_name} holds no load named {load!r}")
         entries = self.journal.visible if load is None else [self.journal.loads[load]]
-        return self.spark.sql(self._query(entries, periods, hidden))
-
-    def _query(self, entries: list[Entry], periods: Sequence[dt.date] | None, hidden: bool) -> str:
-        condition = "false"
-        if entries and (periods is None or periods):
-            condition = f"{LOAD_COLUMN} BETWEEN {entries[0].number} AND {entries[-1].number}"
-        if periods:
-            dates = ", ".join(f"DATE '{start}'" for start in periods)
-            condition += f" AND {PERIOD_COLUMN} IN ({dates})"
-        return layout.current_rows_query(self.declared, self.files_name, condition, hidden)
+        condition = layout.partition_filter([entry.number for entry in entries], periods)
+        if narrow is None:
+            query = layout.rows_query(self.declared, self.files_name, condition, hidden)
+            return self.spark.sql(query)
+        query = layout.rows_query(self.declared, "{scan}", condition, hidden)
+        return self.spark.sql(query, scan=narrow(self.spark.table(self.files_name)))
 
     def _load_folder(self, number: int) -> SharedPath:
         return self.folder / f"{LOAD_COLUMN}={number}"
@@ -154,7 +153,8 @@ class StoredTable:
 
     def _publish(self, entries: list[Entry]) -> None:
         self._alter_partitions("ADD IF NOT EXISTS", " ", entries)
-        query = self._query(self.journal.visible, periods=None, hidden=False)
+        condition = layout.partition_filter([entry.number for entry in self.journal.visible])
+        query = layout.rows_query(self.declared, self.files_name, condition, hidden=False)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name} AS {query}")
 
     def _alter_partitions(self, verb: str, separator: str, entries: list[Entry]) -> None:

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import MINUTE_MS, slot, utc_date
 from playmart.functions.events import PLAY_PAGE, is_play
 from playmart.jobs import job
-from playmart.operators.joins import narrow_to_keys
 from playmart.operators.ranking import last_per_group
+from playmart.plans.loading import related_rows
 from playmart.schema import Field, Table
 from playmart.sources import datasets
-from playmart.storage.layout import periods_touched
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import feedback_sql
 from playmart.streaming.runner import by_log_date, replay
@@ -90,8 +89,7 @@ def update_feedback(warehouse: Warehouse, log: DataFrame, *, load: str) -> None:
 
     arrived = history.read(load=load)
     around = [utc_date(F.col("ts") + side * 2 * REACH_MS) for side in (-1, 1)]
-    weeks = periods_touched(PLAYS_AND_VOTES, arrived, *around)
-    nearby = narrow_to_keys(history.read(periods=weeks), arrived, ["session_id"])
+    nearby = related_rows(history, arrived, ["session_id"], around)
     feedback.append(match_votes(nearby, arrived), load)
 
 

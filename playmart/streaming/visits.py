@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import DAY_MS, MINUTE_MS, slot, utc_date
 from playmart.functions.events import is_play
 from playmart.jobs import job
-from playmart.operators.joins import narrow_to_keys
+from playmart.plans.loading import related_rows
 from playmart.schema import Field, Table
 from playmart.sources import datasets
-from playmart.storage.layout import DELETED, periods_touched
+from playmart.storage.layout import DELETED
 from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import visits_sql
@@ -98,8 +98,8 @@ def update_visits(warehouse: Warehouse, log: DataFrame, *, load: str) -> None:
         fragments = scratch.keep(_fragments(log))
         earliest = utc_date(F.col("first_ts") - IDLE_MS - DAY_MS)
         latest = utc_date(F.col("last_ts") + IDLE_MS)
-        weeks = periods_touched(VISITS, fragments, earliest, latest, F.lit(LONG_VISITS_DAY))
-        nearby = narrow_to_keys(visits.read(periods=weeks, hidden=True), fragments, ["user_id"])
+        days = [earliest, latest, F.lit(LONG_VISITS_DAY)]
+        nearby = related_rows(visits, fragments, ["user_id"], days)
         visits.append(_changes(nearby, fragments), load)
 
 

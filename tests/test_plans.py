@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from playmart.jobs import all_jobs
 from playmart.operators.joins import skew_join
 from playmart.plans import star
+from playmart.plans.loading import related_rows
 from playmart.sources import datasets
+from playmart.storage.scratch import materialize
+from playmart.streaming.counts import ARTIST_WINDOWS, count_artist_windows
 from tests.building import bag, catalog_of, final_plan, log_of
 
 
@@ -58,6 +61,19 @@ def test_the_fact_reads_the_log_once_and_only_what_it_needs(spark, data_dir, con
     assert "first_name" not in scan
 
 
+def test_a_merge_narrows_the_stored_rows_before_it_shuffles_them(spark, warehouse, as_if_large):
+    log = log_of(spark, {}, {"artist": "Solo B"}, {"ts": 0})
+    count_artist_windows(warehouse, log, load="first")
+    table = warehouse.table(ARTIST_WINDOWS)
+    batch = materialize(table.read().where("artist = 'Solo B'"))
+
+    related = related_rows(table, batch, ARTIST_WINDOWS.key)
+    plan = final_plan(related)
+    assert bag(related, "artist") == {("Solo B",): 4}
+    assert plan.index("Exchange hashpartitioning(window_start") < plan.index("LeftSemi")
+    assert not [path for path in related.inputFiles() if "event_period=1969" in path]
+
+
 @pytest.mark.parametrize("name", ["top_songs_per_location", "next_songs", "distribution_key_skew"])
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
     plan = final_plan(all_jobs()[name].run(spark, data_dir))
