@@ -65,11 +65,14 @@ def breaks_a_rule(rows: DataFrame, table: Table) -> Column:
 
 def violations(rows: DataFrame, table: Table) -> Column:
     """An array with the ``(column_name, rule)`` of every rule that a row breaks."""
-    broken = [
-        F.when(check.failed, F.struct(F.lit(check.column), F.lit(check.rule)))
-        for check in checks(rows, table)
-    ]
-    return F.array_compact(F.array(*broken)).cast(REJECTED_ROWS.field("violations").type)
+    result_type = REJECTED_ROWS.field("violations").type
+    none = F.array().cast(result_type)
+
+    def if_broken(check: Check) -> Column:
+        named = F.array(F.struct(F.lit(check.column), F.lit(check.rule))).cast(result_type)
+        return F.when(check.failed, named).otherwise(none)
+
+    return F.concat(none, *map(if_broken, checks(rows, table)))
 
 
 def convert(rows: DataFrame, table: Table) -> DataFrame:

@@ -52,12 +52,17 @@ def load_deliveries_strictly(
     Returns the outcomes, which are also stored, with the columns and rules behind each failure.
     """
     load = load or new_load_name()
+    fact = star.SongplayJoin.of(log, catalog, per=["log_date"])
     candidates = {
-        SONGPLAYS: star.songplay_rows(log, catalog, per=["log_date"]),
+        SONGPLAYS: fact.balanced(log, star.song_credits(catalog)).rows(),
         USERS: star.user_rows(log, per=["log_date"]),
         TIME: star.time_rows(log, per=["log_date"]),
     }
-    warehouse.table(DELIVERY_OUTCOMES).append(_outcomes(log, candidates), load)
+    tallies = {
+        table: _tally_fact(fact) if table == SONGPLAYS else _tally(rows, table)
+        for table, rows in candidates.items()
+    }
+    warehouse.table(DELIVERY_OUTCOMES).append(_outcomes(log, tallies), load)
     outcomes = warehouse.table(DELIVERY_OUTCOMES).read(load=load)
 
     # At most three rows per calendar day. As literals, the days are pushed down to the scan.
@@ -69,26 +74,36 @@ def load_deliveries_strictly(
     return outcomes
 
 
-def _outcomes(log: DataFrame, candidates: dict[Table, DataFrame]) -> DataFrame:
-    tallies = [
-        rows.groupBy(
-            "log_date",
-            F.lit(table.name).alias("table_name"),
-            F.when(rules.breaks_a_rule(rows, table), rules.violations(rows, table)).alias("broken"),
-        ).count()
-        for table, rows in candidates.items()
-    ]
+def _tally(rows: DataFrame, table: Table) -> DataFrame:
+    """The ``count`` of each delivery's rows with each combination of ``broken`` rules."""
+    return rows.groupBy("log_date", rules.violations(rows, table).alias("broken")).count()
+
+
+def _tally_fact(fact: star.SongplayJoin) -> DataFrame:
+    """As :func:`_tally`, without producing the rows: one breaks what its play or its song does."""
+
+    def with_faults(side: DataFrame) -> DataFrame:
+        name = "play_faults" if side is fact.plays else "song_faults"
+        return side.withColumn(name, rules.violations(side, SONGPLAYS))
+
+    counts = fact.map_sides(with_faults).counts("log_date", "play_faults", "song_faults")
+    broken = F.concat("play_faults", "song_faults")
+    return counts.select("log_date", broken.alias("broken"), F.col("facts").alias("count"))
+
+
+def _outcomes(log: DataFrame, tallies: dict[Table, DataFrame]) -> DataFrame:
+    named = [rows.withColumn("table_name", F.lit(table.name)) for table, rows in tallies.items()]
     # A statement has one tally per combination of broken rules, so the list of them is short.
     per_statement = (
-        reduce(DataFrame.union, tallies)
+        reduce(DataFrame.unionByName, named)
         .groupBy("log_date", "table_name")
         .agg(
             F.sum("count").alias("rows"),
-            F.sum(F.when(F.col("broken").isNotNull(), F.col("count"))).alias("bad"),
+            F.sum(F.when(F.size("broken") > 0, F.col("count"))).alias("bad"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("broken")))).alias("broken"),
         )
     )
-    steps = F.posexplode(F.lit([table.name for table in candidates])).alias("step", "table_name")
+    steps = F.posexplode(F.lit([table.name for table in tallies])).alias("step", "table_name")
     step = F.col("step")
     failed_step = F.min(F.when(F.col("bad") > 0, step)).over(Window.partitionBy("log_date"))
     status = F.when(step == failed_step, "failed").when(step > failed_step, "skipped")

@@ -7,16 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import timestamp_at, whole_seconds
 from playmart.functions.events import plays
 from playmart.jobs import job
-from playmart.operators.joins import is_small, narrow_to_keys
+from playmart.operators import rules
+from playmart.operators.joins import filter_by_rows, is_small, narrow_to_keys, skew_join
 from playmart.plans import incremental_sql, star
 from playmart.plans.deliveries import delivery_runs
-from playmart.plans.loading import append_checked, append_with_ids
+from playmart.plans.loading import append_checked, append_with_ids, related_rows
 from playmart.schema import SONGPLAYS, TIME, USERS, Field, Table
 from playmart.sources import datasets
 from playmart.storage.scratch import Scratch
-from playmart.storage.warehouse import Warehouse, new_load_name
+from playmart.storage.warehouse import StoredTable, Warehouse, new_load_name
 
 NUMBERED_PLAYS = Table(
     "numbered_plays",
@@ -32,6 +34,14 @@ NUMBERED_PLAYS = Table(
 SECOND_LOAD_FROM = dt.date(2020, 12, 1)
 
 
+def _facts_at_same_moments(fact: StoredTable, log: DataFrame) -> DataFrame:
+    """The stored fact rows with the session and second of a play in ``log``; normally very few."""
+    moment = ["session_id", "start_time"]
+    moments = plays(log).select("session_id", timestamp_at(whole_seconds("ts")).alias("start_time"))
+    moments = rules.convert(moments, SONGPLAYS)
+    return skew_join(related_rows(fact, moments, moment), moments.distinct(), moment, "semi")
+
+
 def add_songplays(
     warehouse: Warehouse, log: DataFrame, catalog: DataFrame, *, load: str | None = None
 ) -> None:
@@ -41,12 +51,18 @@ def add_songplays(
     stored ones. Only the months in which the new plays started are read, and stored rows keep
     their ids.
     """
-    if load and warehouse.table(SONGPLAYS).has_load(load):
+    fact, load = warehouse.table(SONGPLAYS), load or new_load_name()
+    if fact.has_load(load):
         return
     if not is_small(star.song_credits(catalog)):  # Spare a small run the shuffle of all of it.
         played = plays(log).select(F.col("artist").alias("artist_name"))
         catalog = narrow_to_keys(catalog, played, ["artist_name"])
-    append_checked(warehouse, SONGPLAYS, star.songplay_rows(log, catalog), load=load, only_new=True)
+    rows = star.songplay_rows(log, catalog)
+    with Scratch(warehouse.spark) as scratch:
+        if fact.loads():
+            stored = scratch.keep(_facts_at_same_moments(fact, log))
+            rows = filter_by_rows(rows, stored, SONGPLAYS.data_columns, "anti")
+        append_checked(warehouse, SONGPLAYS, rows, load=load)
 
 
 def add_log_days(

@@ -118,22 +118,22 @@ class SongplayJoin:
         unique = skew_join(self.plays, self.under_one_name, "artist").drop("artist")
         return unique.unionByName(self._ambiguous_rows())
 
-    def counts(self, column: str) -> DataFrame:
-        """The number of fact rows, ``facts``, for each value of one column.
+    def counts(self, *columns: str) -> DataFrame:
+        """The number of fact rows, ``facts``, for each combination of values in ``columns``.
 
         Multiplying the two sides' counts per name gives this without producing the rows.
         """
 
         def per_name(side: DataFrame, count: str) -> DataFrame:
-            keys = ["artist", column] if column in side.columns else ["artist"]
-            return side.groupBy(*keys).agg(F.count("*").alias(count))
+            own = [name for name in columns if name in side.columns]
+            return side.groupBy("artist", *own).agg(F.count("*").alias(count))
 
         sides = per_name(self.plays, "plays"), per_name(self.under_one_name, "songs")
         return (
             skew_join(*sides, "artist")
-            .select(column, (F.col("plays") * F.col("songs")).alias("facts"))
-            .union(self._ambiguous_rows().select(column, F.lit(1)))
-            .groupBy(column)
+            .select(*columns, (F.col("plays") * F.col("songs")).alias("facts"))
+            .union(self._ambiguous_rows().select(*columns, F.lit(1)))
+            .groupBy(*columns)
             .agg(F.sum("facts").alias("facts"))
         )
 
