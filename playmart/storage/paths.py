@@ -43,11 +43,11 @@ class SharedPath:
         """Create this folder and any missing parents."""
         self.file_system.mkdirs(self.hadoop_path)
 
-    def write_new(self, text: str = "") -> None:
-        """Create a small text file. Fails if it exists."""
+    def write_new(self, content: str | bytes = "") -> None:
+        """Create a small file. Fails if it exists."""
         stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
