@@ -164,9 +164,9 @@ def encode_documents(
     def join_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tree"):
             leaves, numbers = Ragged.from_arrow(table["ids"], ID_TYPE), table["leaf"].to_numpy()
-            starts_text = run_starts(table["tree"].to_numpy()) | run_starts(numbers) & (numbers == 0)
+            is_first = run_starts(table["tree"].to_numpy()) | run_starts(numbers) & (numbers == 0)
             joined = []
-            for first, last in pairwise(run_bounds(np.cumsum(starts_text))):
+            for first, last in pairwise(run_bounds(np.cumsum(is_first))):
                 distinct = first + np.flatnonzero(run_starts(numbers[first:last]))
                 ids = codec.value.join_tree([leaves[row] for row in distinct])
                 joined += [ids] * ((last - first) // len(distinct))

@@ -1,8 +1,8 @@
 """The counting quotient filter (Pandey et al., 2017), built and read in bulk.
 
 A fingerprint's high bits, its quotient, name a home slot, and only the remainder is stored. The
-remainders of one quotient form a sorted run that starts at the home slot or, if that is taken, right
-after the run before it. A count above one follows its remainder in as many slots as it needs.
+remainders of one quotient form a sorted run that starts at the home slot or, if that is taken,
+right after the run before it. A count above one follows its remainder in as many slots as it needs.
 
 The filter therefore holds its fingerprints whole and in order. Filters of any sizes merge without
 loss, by reading them as sorted streams and moving bits between remainder and quotient.
@@ -53,7 +53,9 @@ class CountingQuotientFilter:
         return cls._of_sorted(fingerprints[order], counts[order], filters[0].bits)
 
     @classmethod
-    def _of_sorted(cls, values: np.ndarray, counts: np.ndarray, bits: int) -> CountingQuotientFilter:
+    def _of_sorted(
+        cls, values: np.ndarray, counts: np.ndarray, bits: int
+    ) -> CountingQuotientFilter:
         firsts = run_bounds(values)[:-1]
         values, extra = values[firsts], np.add.reduceat(counts, firsts) - np.uint64(1)
         wanted = int((len(values) + np.count_nonzero(extra)) / HIGHEST_LOAD) + 1

@@ -39,7 +39,7 @@ _LISTED = "n_documents long, n_tokens long, first_doc_id long, last_doc_id long"
 
 
 def build_shard(doc_ids: np.ndarray, ids: Ragged, width: int, block_ids: int = BLOCK_IDS) -> bytes:
-    """The content of one shard. Documents beyond the last of the ascending ``doc_ids`` have none."""
+    """The content of one shard. Documents beyond the ascending ``doc_ids`` have no id."""
     starts = range(0, len(ids.values), block_ids)
     blocks = [pack(ids.values[start : start + block_ids], width) for start in starts]
     header = {
@@ -110,10 +110,8 @@ def _list_shards(files: DataFrame) -> DataFrame:
     header = F.from_json(F.substring("content", 1, HEADER_BYTES).cast("string"), _LISTED)
     task = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
     in_task = Window.partitionBy("task").orderBy(F.length("file"), "file")
-    shards = (
-        files.select("file", task.alias("task"), F.inline(F.array(header)))
-        .withColumn("before", F.sum("n_tokens").over(in_task) - F.col("n_tokens"))
-    )
+    shards = files.select("file", task.alias("task"), F.inline(F.array(header)))
+    shards = shards.withColumn("before", F.sum("n_tokens").over(in_task) - F.col("n_tokens"))
     # One row per task of the write, so this is safe to order and broadcast.
     tasks = shards.groupBy("task").agg(F.sum("n_tokens").alias("total"))
     earlier = F.sum("total").over(Window.orderBy("task")) - F.col("total")
