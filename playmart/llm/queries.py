@@ -10,12 +10,27 @@ from pyspark.sql import functions as F
 
 from playmart.llm import bpe, packing, tables, token_files
 from playmart.llm.exact_dedup import exact_duplicates
+from playmart.llm.language_id import LanguageModel
+from playmart.llm.minhash import MinHashScheme
+from playmart.llm.near_dedup import near_duplicates
+from playmart.llm.substring_dedup import find_repeats
 from playmart.llm.tokenizer import ID_TYPE, tokenizer_file
+from playmart.llm.toxicity import ToxicityModel
+from playmart.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, match_rules
 from playmart.storage.scratch import Scratch
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
+TOXIC_SCORE = 0.3
+NEAR_DUPLICATE_SIMILARITY = 0.85
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +64,41 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page. The URLs that a rule fits are the labelled ones for the trees."""
+    pages = tables.pages(spark, data_dir)
+    model = UrlModel.fit(match_rules(pages, URL_RULES))
+    return judge_urls(pages, URL_RULES, model).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning only from labels that are not held out."""
+    docs = tables.documents(spark, data_dir)
+    model = ToxicityModel.fit(docs, tables.labels(spark, data_dir).where(~tables.held_out()))
+    scored = docs.select("doc_id", tables.held_out(), model.score(spark, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's group of near duplicates, and whether it is the one that stays."""
+    scheme = MinHashScheme(NEAR_DUPLICATE_SIMILARITY)
+    return near_duplicates(tables.documents(spark, data_dir), scheme)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the passages of 50 words or more that an earlier one holds."""
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return find_repeats(tables.documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning only from documents that are not held out."""
+    docs = tables.documents(spark, data_dir)
+    found = LanguageModel.fit(docs.where(~tables.held_out())).predict(spark, "text")
+    return docs.select(
+        "doc_id", tables.held_out(), found["lang"].alias("lang_pred"), found["score"].alias("score")
+    )
