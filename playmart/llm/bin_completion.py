@@ -10,7 +10,9 @@ Sets of sizes are Python integers with one bit per size.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 SEARCH_STEPS = 200_000
 
@@ -72,20 +74,25 @@ class _Stock:
         if self.counts[size] in (0, copies):
             self.present ^= 1 << size
 
-    def _largest(self, limit: int) -> int:
-        return (self.present & (2 << limit) - 1).bit_length() - 1
+    def _next_sizes(self, least: int, most: int, limit: int) -> Iterator[int]:
+        """Largest first, the sizes that fit and either reach ``least`` or leave room for more."""
+        smallest = (self.present & -self.present).bit_length() - 1
+        useful = -1 << max(least, 0) | (2 << max(most - smallest, 0)) - 1
+        left = self.present & useful & (2 << min(limit, most)) - 1
+        while left and self.steps > 0:
+            size = left.bit_length() - 1
+            left ^= 1 << size
+            yield size
 
     def _choose(self, least: int, most: int, limit: int) -> Iterator[list[int]]:
         """Items of at most ``limit`` with a sum in the range. They are out of stock meanwhile."""
-        size = self._largest(min(limit, most))
-        while size > 0 and self.steps > 0:
+        for size in self._next_sizes(least, most, limit):
             for copies in range(min(self.counts[size], most // size), 0, -1):
                 self.steps -= 1
                 self._add(size, -copies)
                 for rest in self._choose(least - copies * size, most - copies * size, size - 1):
                     yield [size] * copies + rest
                 self._add(size, copies)
-            size = self._largest(size - 1)
         if least <= 0:
             yield []
 
@@ -99,7 +106,7 @@ class _Stock:
 
     def completions(self, most_waste: int) -> Iterator[list[int]]:
         """The undominated bins around the largest item, in bands of growing waste."""
-        largest = self._largest(self.capacity)
+        largest = self.present.bit_length() - 1
         self._add(largest, -1)
         room = self.capacity - largest
         low = max(room - self.total, 0)
@@ -112,32 +119,13 @@ class _Stock:
         self._add(largest, 1)
 
 
-def _finish_by_best_fit(started: Bins, sizes: Sequence[int], capacity: int) -> Bins:
-    counts = [0] * (capacity + 1)
-    for size in sizes:
-        counts[size] += 1
-    for size in (size for items in started for size in items):
-        counts[size] -= 1
-    left = (size for size, count in enumerate(counts) for _ in range(count))
-    return started + best_fit_decreasing(left, capacity)
-
-
-def pack_bins(sizes: Sequence[int], capacity: int, steps: int = SEARCH_STEPS) -> Bins:
-    """The sizes, each from 1 to ``capacity``, in as few bins as the search finds.
-
-    The result is optimal if the search ends within ``steps``. Otherwise its deepest branch is
-    finished by best fit, and the better of that and the incumbent is returned. It never has more
-    bins than best-fit decreasing, and always holds every item.
-    """
-    if not all(1 <= size <= capacity for size in sizes):
-        raise ValueError(f"Sizes must be from 1 to {capacity}")
-    best, fewest = best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity)
-    stock = _Stock(sizes, capacity, steps)
+def _search(stock: _Stock, best: Bins, fewest: int) -> Bins:
+    """Improve on the incumbent ``best``, depth first. Best fit finishes the deepest branch."""
     path: Bins = []
     deepest: Bins = []
 
     def waste_left() -> int:
-        return (len(best) - 1 - len(path)) * capacity - stock.total
+        return (len(best) - 1 - len(path)) * stock.capacity - stock.total
 
     branches = [stock.completions(waste_left())]
     while branches and len(best) > fewest:
@@ -153,6 +141,17 @@ def pack_bins(sizes: Sequence[int], capacity: int, steps: int = SEARCH_STEPS) ->
             branches.append(stock.completions(waste_left()))
         else:
             best = list(path)
-    if len(best) > fewest and deepest:
-        return min(best, _finish_by_best_fit(deepest, sizes, capacity), key=len)
-    return best
+    left = Counter(chain(*best)) - Counter(chain(*deepest))
+    return min(best, deepest + best_fit_decreasing(left.elements(), stock.capacity), key=len)
+
+
+def pack_bins(sizes: Sequence[int], capacity: int, steps: int = SEARCH_STEPS) -> Bins:
+    """The sizes, each from 1 to ``capacity``, in as few bins as the search finds.
+
+    The result is optimal if the search ends within ``steps``. Either way it holds every item, and
+    never has more bins than best-fit decreasing.
+    """
+    if not all(1 <= size <= capacity for size in sizes):
+        raise ValueError(f"Sizes must be from 1 to {capacity}")
+    best, fewest = best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity)
+    return best if len(best) == fewest else _search(_Stock(sizes, capacity, steps), best, fewest)
