@@ -47,7 +47,7 @@ def url_path(url: Column | str) -> Column:
 
 
 def match_rules(urls: DataFrame, rules: Sequence[Rule], key: str = "page_id") -> DataFrame:
-    """Per row: ``key``, ``url``, ``host``, ``path``, and the longest fitting ``rule``'s ``verdict``.
+    """Per row: ``key``, ``url``, ``host``, ``path``, the longest fitting ``rule`` and ``verdict``.
 
     A URL that is null or has no ``://`` has an empty host and path. Where no rule fits, both rule
     and verdict are null. Of equally long rules, one that blocks wins.
