@@ -1,76 +1,74 @@
-"""Frequent item sets by FP-growth, made safe for baskets of any size.
+"""Frequent item sets, grown level by level with joins, for baskets of any size.
 
-An FP-tree is as deep as its longest basket, and Spark overflows the stack on one of a thousand
-items. The longest baskets are therefore set aside. The others are mined with the threshold lowered
-by their number, which misses no set, and the long ones that hold each set are then added back.
+No basket is ever gathered into a row. Pairs are counted by a join that is spread by its output.
+Larger sets are tried only where all their pairs are frequent, and only in the baskets that hold
+all their items but the last. Every level is pruned at the true threshold.
+
+Items are numbered from the rarest, so a set's *prefix*, all but its ``last`` item, is in as few
+baskets as possible.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.storage.scratch import materialize
-
-ORDINARY_BASKET_ITEMS = 200
-
-
-def _mine(baskets: DataFrame, basket_count: int, needed: int) -> DataFrame:
-    if basket_count < needed:
-        return baskets.limit(0).select("items", F.lit(0).cast("bigint").alias("baskets"))
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / basket_count,  # Half a basket less, so rounding cannot move it.
-        numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
-    )
-    sets = miner.fit(baskets).freqItemsets.where(F.size("items") >= 2)
-    return sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
-
-
-def _add_holders(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """The sets, with their counts raised by the ``baskets`` that hold all their items."""
-    contents = baskets.select("basket", F.explode("items").alias("item"))
-    return (
-        skew_join(contents, sets.select("items", F.explode("items").alias("item")), "item")
-        .groupBy("items", "basket")
-        .count()
-        .where(F.col("count") == F.size("items"))
-        .select("items", F.lit(1).alias("baskets"))
-        .union(sets)
-        .groupBy("items")
-        .agg(F.sum("baskets").alias("baskets"))
-    )
-
-
-def frequent_sets(
-    memberships: DataFrame, needed: int, ordinary_items: int = ORDINARY_BASKET_ITEMS
-) -> DataFrame:
+from playmart.operators.numbering import number_rows
+from playmart.operators.salting import spread_join
+from playmart.storage.scratch import Scratch, materialize
+
+_SET = ["prefix", "last"]
+
+
+def _whole_set() -> Column:
+    return F.array_append("prefix", F.col("last"))
+
+
+def _frequent(occurrences: DataFrame, keys: list[str], needed: int) -> DataFrame:
+    counted = occurrences.groupBy(*keys).agg(F.count("*").alias("baskets"))
+    return counted.where(F.col("baskets") >= needed)
+
+
+def _ordered_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """Every two ``last`` items with the same key, as ``first`` and ``last``."""
+    rows = rows.select(key, "last")
+    pairs = spread_join(rows.withColumnRenamed("last", "first"), rows, key)
+    return pairs.where(F.col("first") < F.col("last"))
+
+
+def _occurrences(sets: DataFrame, holders: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each set with each ``basket`` that holds it, from the baskets that hold its prefix."""
+    tried = skew_join(holders, sets.select(*_SET), "prefix")
+    return skew_join(tried, contents, ["basket", "last"], "semi")
+
+
+def frequent_sets(memberships: DataFrame, needed: int) -> DataFrame:
     """Every set of two or more ``items``, sorted, that lies in at least ``needed`` ``baskets``.
 
-    ``memberships`` has one row per ``basket`` and ``item``. Items too rare to be in any set are
-    removed before baskets are gathered, so no basket has more than the rows divided by ``needed``.
+    ``memberships`` has one row per ``basket`` and ``item``.
     """
-    frequent = memberships.groupBy("item").count().where(F.col("count") >= needed)
-    size = F.size("items")
-    baskets = materialize(
-        skew_join(memberships, frequent, "item", "semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .where(size >= 2)
-    )
-    baskets_by_size = dict(baskets.groupBy(size).count().collect())
-
-    # The threshold is at most halved, since a lower one could multiply the sets that are mined.
-    longest_mined, set_aside = 0, 0
-    for items, count in sorted(baskets_by_size.items(), reverse=True):
-        if items <= ordinary_items or set_aside + count > needed // 2:
-            longest_mined = items
-            break
-        set_aside += count
-
-    mined = sum(baskets_by_size.values()) - set_aside
-    sets = _mine(baskets.where(size <= longest_mined), mined, needed - set_aside)
-    if set_aside:
-        sets = _add_holders(materialize(sets), baskets.where(size > longest_mined))
-    return sets.where(F.col("baskets") >= needed)
+    with Scratch(memberships.sparkSession) as scratch:
+        items = _frequent(memberships, ["item"], needed)
+        items = number_rows(items, "last", scratch, order=["baskets", "item"]).drop("baskets")
+        contents = scratch.keep(skew_join(memberships, items, "item").select("basket", "last"))
+        pair = ["first", "last"]
+        pairs = scratch.keep(_frequent(_ordered_pairs(contents, "basket"), pair, needed))
+
+        found = level = pairs.select(F.array("first").alias("prefix"), "last", "baskets")
+        holders = contents.select("basket", F.array("last").alias("prefix"))
+        while not level.isEmpty():
+            larger = skew_join(_ordered_pairs(level, "prefix"), pairs, pair, "semi")
+            larger = larger.withColumn("prefix", F.array_append("prefix", F.col("first")))
+            holders = _occurrences(level, holders, contents)
+            holders = scratch.keep(holders.select("basket", _whole_set().alias("prefix")))
+            level = scratch.keep(_frequent(_occurrences(larger, holders, contents), _SET, needed))
+            found = found.union(level)
+
+        sets = found.select(_whole_set().alias("set"), "baskets")
+        return materialize(
+            skew_join(sets.withColumn("last", F.explode("set")), items, "last")
+            .groupBy("set", "baskets")
+            .agg(F.array_sort(F.collect_list("item")).alias("items"))
+            .select("items", "baskets")
+        )

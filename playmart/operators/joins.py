@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-BROADCAST_LIMIT_KEYS = 5_000_000
+KEY_FILTER_WORDS = 2**22
 
 
 def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -45,18 +45,23 @@ def filter_by_rows(rows: DataFrame, others: DataFrame, on: Sequence[str], how: s
 
 
 def narrow_to_keys(
-    history: DataFrame, batch: DataFrame, keys: Sequence[str], limit: int = BROADCAST_LIMIT_KEYS
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], words: int = KEY_FILTER_WORDS
 ) -> DataFrame:
     """Leave out rows of a large table that cannot match a batch, without shuffling them.
 
-    Every row whose keys occur in the batch is kept, nulls being equal; others may be. The batch's
-    key hashes are broadcast if there are at most ``limit``. Beyond that, all rows are kept.
+    Every row whose keys occur in the batch is kept, nulls being equal; a few others may be. The
+    batch is broadcast as a Bloom filter of at most ``words`` rows of 64 bits, whatever its size.
+    By default that lets through one other row in a hundred when the batch has ten million keys.
     """
     _require_equal_types(history, batch, keys)
-    hashes = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-    if batch.count() > limit and hashes.count() > limit:
-        return history
-    return history.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    word = F.pmod(F.shiftright(digest, 12), F.lit(words))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6)]
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    wanted = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return history.join(F.broadcast(wanted), is_wanted, "semi")
 
 
 def is_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:

@@ -7,13 +7,19 @@ Salting splits each key by the size of its output instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.storage.scratch import materialize
+
 ROWS_PER_TASK = 5_000_000
 
+# Parts are dealt to tasks by hash, which evens out only if each task gets several.
+_PARTS_PER_TASK = 8
+
 
 class Salts:
     """Into how many parts each ``key`` must be cut for no part to yield over ``rows_per_task``.
@@ -48,3 +54,42 @@ class Salts:
             .withColumn(self._key, F.concat("_salt", F.lit(":"), self._key))
             .select(*rows.columns)
         )
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner join in which every task produces about the same number of rows.
+
+    The pairs of a heavy key are cut into a grid of tiles, and each row goes to the tiles of its row
+    or column. The number of tasks follows from the output and is stated explicitly, so that
+    adaptive execution cannot merge the small inputs back into one task. Both sides are read twice.
+    """
+    counts = [
+        rows.groupBy(key).agg(F.count("*").cast("double").alias(name))
+        for rows, name in ((left, "left"), (right, "right"))
+    ]
+    sizes, pairs = materialize(counts[0].join(counts[1], key)), F.col("left") * F.col("right")
+    total = sizes.agg(F.sum(pairs)).first()[0] or 1
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(math.ceil(total / rows_per_task), usual_tasks)
+
+    tiles = F.ceil(pairs / max(total / tasks / _PARTS_PER_TASK, 1))
+    left_parts = F.least(F.ceil(F.sqrt(tiles * F.col("left") / F.col("right"))), tiles)
+    grid = {"_left_parts": left_parts, "_right_parts": F.ceil(tiles / left_parts)}
+    # Fewer keys than there are parts can have more than one, so their list is safe to broadcast.
+    heavy = F.broadcast(sizes.where(tiles > 1).withColumns(grid).drop("left", "right"))
+    tile = [key, "_left_part", "_right_part"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(heavy, key, "left")
+            .fillna(1, list(grid))
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop(*grid)
+            .repartition(tasks, *tile)
+        )
+
+    sides = tiled(left, "_left_part", "_right_part"), tiled(right, "_right_part", "_left_part")
+    return sides[0].join(sides[1].hint("merge"), tile).drop("_left_part", "_right_part")

@@ -8,6 +8,8 @@ says which of them hold it, and two items share as many of them as their masks s
 * For any other pair, similarity depends only on the two masks and the two items' basket counts.
   Among items with the same mask, those in the fewest baskets are therefore everyone's nearest,
   and only those few *leaders* need to be considered. No neighbour is lost.
+
+Both kinds of pairs are made by joins that are spread over tasks by the size of their output.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import top_per_group
+from playmart.operators.salting import spread_join
 from playmart.storage.scratch import Scratch
 
 ORDINARY_BASKET_ITEMS = 256
@@ -38,7 +41,7 @@ def nearest_by_jaccard(
     """
     scratch = Scratch(memberships.sparkSession)
     members = scratch.keep(memberships.select("basket", "item").distinct())
-    large = scratch.keep(members.groupBy("basket").count().where(F.col("count") > ordinary_items))
+    large = members.groupBy("basket").count().where(F.col("count") > ordinary_items)
     largest = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(mask_bits)]
 
     bit = F.lit(0).cast("bigint")
@@ -47,74 +50,60 @@ def nearest_by_jaccard(
     items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
     items = scratch.keep(items.where(F.col("baskets") >= min_shared))
 
-    expanded = skew_join(members.where(bit == 0), items, "item")
-    pairs = _pairs_in_baskets(expanded, large, ordinary_items)
-    if len(largest) >= min_shared:
-        pairs = pairs.unionByName(_pairs_with_leaders(items, len(largest), limit, min_shared))
-        pairs = pairs.groupBy(*_PAIR).agg(F.max("met").alias("met"))
-
-    shared = F.col("shared")
+    met = _pairs_in_baskets(scratch.keep(skew_join(members.where(bit == 0), items, "item")))
     both_ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
-    scored = (
-        pairs.withColumn("shared", F.col("met") + _shared_bits())
-        .where(shared >= min_shared)
-        .withColumn("similarity", shared / (F.col("baskets") + F.col("other_baskets") - shared))
-        .select(both_ways, "shared", "similarity")
-    )
-    nearest = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], limit)
-    return nearest.select("item", "position", "other", "shared", "similarity")
+    nearest = _best(_scored(met, min_shared).select(both_ways, "shared", "similarity"), limit)
+    if len(largest) >= min_shared:
+        # A leader that also met the item is underrated here, so it crowds out no true neighbour.
+        leading = _scored(_pairs_with_leaders(items, limit, min_shared), min_shared)
+        offers = nearest.union(_best(leading, limit)).groupBy("item", "other")
+        highest = [F.max(name).alias(name) for name in ("shared", "similarity")]
+        nearest = _best(offers.agg(*highest), limit)
+    return nearest
 
 
 _AS_OTHER = {"item": "other", "baskets": "other_baskets", "mask": "other_mask"}
-_PAIR = (*_AS_OTHER, *_AS_OTHER.values())
 
 
-def _shared_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+def _shared_mask() -> Column:
+    return F.col("mask").bitwiseAND(F.col("other_mask"))
 
 
-def _pairs_in_baskets(members: DataFrame, large: DataFrame, ordinary_items: int) -> DataFrame:
-    """In how many of these baskets each pair ``met``, the smaller item first.
+def _scored(pairs: DataFrame, min_shared: int) -> DataFrame:
+    shared = F.col("met") + F.bit_count(_shared_mask())
+    similarity = shared / (F.col("baskets") + F.col("other_baskets") - shared)
+    scores = shared.alias("shared"), similarity.alias("similarity")
+    return pairs.where(shared >= min_shared).select("item", "other", *scores)
 
-    A large basket that got no bit is salted into parts of ordinary size, for many tasks to share.
-    """
-    parts = F.coalesce(F.ceil(F.col("count") / ordinary_items), F.lit(1))
-    members = skew_join(members, large, "basket", "left")
-    left = members.withColumn("part", F.pmod(F.xxhash64("item"), parts))
-    right = members.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+
+def _best(scored: DataFrame, limit: int) -> DataFrame:
+    best = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], limit)
+    return best.select("item", "position", "other", "shared", "similarity")
+
+
+def _pairs_in_baskets(members: DataFrame) -> DataFrame:
+    """In how many of these baskets each pair ``met``, the smaller item first."""
     return (
-        left.join(right.withColumnsRenamed(_AS_OTHER), ["basket", "part"])
+        spread_join(members, members.withColumnsRenamed(_AS_OTHER), "basket")
         .where(F.col("item") < F.col("other"))
-        .groupBy(*_PAIR)
+        .groupBy(*_AS_OTHER, *_AS_OTHER.values())
         .agg(F.count("*").alias("met"))
     )
 
 
-def _pairs_with_leaders(items: DataFrame, bits: int, limit: int, min_shared: int) -> DataFrame:
-    """Each item with the leaders of every mask that overlaps its own enough, the smaller first."""
+def _pairs_with_leaders(items: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """Each item with the leaders of every overlapping mask, met at their lowest shared bit."""
     masked = items.where(F.bit_count("mask") >= min_shared)
     # One more leader than the limit, because an item is not its own neighbour.
-    leaders = top_per_group(masked, ["mask"], ["baskets", "item"], limit + 1)
-    mask_bits = (
-        masked.select("mask")
-        .distinct()
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
-        .where(F.getbit("mask", "bit") == 1)
-    )
-    overlaps = (
-        skew_join(mask_bits, mask_bits.withColumnsRenamed(_AS_OTHER), "bit")
-        .where(_shared_bits() >= min_shared)
-        .select("mask", "other_mask")
-        .distinct()
-    )
-    offers = skew_join(overlaps, leaders.withColumnsRenamed(_AS_OTHER), "other_mask")
-    swapped = {**_AS_OTHER, **{other: name for name, other in _AS_OTHER.items()}}
-    in_order = F.col("item") < F.col("other")
+    leaders = top_per_group(masked, ["mask"], ["baskets", "item"], limit + 1).drop("position")
+
+    def by_bit(rows: DataFrame) -> DataFrame:
+        bits = rows.withColumn("bit", F.explode(F.lit([1 << bit for bit in range(MASK_BITS)])))
+        return bits.where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+
+    is_lowest = _shared_mask().bitwiseAND(F.col("bit") - 1) == 0
     return (
-        skew_join(masked, offers, "mask")
-        .where(F.col("item") != F.col("other"))
-        .select(
-            *[F.when(in_order, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in swapped.items()],
-            F.lit(0).alias("met"),
-        )
+        spread_join(by_bit(masked), by_bit(leaders).withColumnsRenamed(_AS_OTHER), "bit")
+        .where(is_lowest & (F.col("item") != F.col("other")))
+        .withColumn("met", F.lit(0).cast("bigint"))
     )

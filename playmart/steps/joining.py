@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.events import plays
 from playmart.jobs import job
-from playmart.operators.joins import skew_join
 from playmart.operators.ranking import highest
+from playmart.operators.salting import spread_join
 from playmart.plans import star
 from playmart.reports import top, top_sql
 from playmart.sources import datasets
@@ -18,7 +18,8 @@ from playmart.steps import steps_sql
 def join_plays_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every pair of a play and a catalog record with its artist name, copies included."""
     log, catalog = datasets.log_and_catalog(spark, data_dir)
-    return skew_join(plays(log).select("artist", "event_id"), star.song_credits(catalog), "artist")
+    played = plays(log).select("artist", "event_id")
+    return spread_join(played, star.song_credits(catalog), "artist")
 
 
 @job(steps_sql.FACTS_PER_USER_ROW)

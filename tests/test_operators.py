@@ -93,8 +93,13 @@ def test_broadcasts_happen_only_within_their_limits(rows, as_if_large):
     batch = rows.where("key = 2")
     assert "Broadcast" in final_plan(rows.join(joins.broadcast_if_small(batch), "time"))
     assert "Broadcast" not in final_plan(rows.join(joins.broadcast_if_small(batch, 100), "time"))
-    assert bag(joins.narrow_to_keys(rows, batch, ["key"])) == bag(batch)
-    assert joins.narrow_to_keys(rows, batch, ["time"], limit=3) is rows
+
+
+def test_narrowing_keeps_every_match_and_works_with_more_keys_than_filter_words(spark):
+    history, batch = spark.range(20_000), spark.range(0, 20_000, 100)
+    assert bag(joins.narrow_to_keys(history, batch, ["id"])) == bag(batch)
+    crowded = bag(joins.narrow_to_keys(history, batch, ["id"], words=32))
+    assert bag(batch) <= crowded and crowded.total() < 2_000
 
 
 def test_keys_of_different_types_are_refused_rather_than_unmatched(rows):
@@ -142,8 +147,7 @@ def test_nearest_items_are_exact_however_baskets_are_handled(spark, ordinary_ite
     assert bag(nearest) == dict.fromkeys(expected, 1)
 
 
-@pytest.mark.parametrize("ordinary_items", [200, 8, 2])
-def test_frequent_sets_are_exact_whichever_baskets_are_set_aside(spark, ordinary_items):
+def test_frequent_sets_are_exact_at_every_level(spark):
     pick = random.Random(19)
     sizes = [12, 10, 9] + [pick.randint(1, 6) for _ in range(60)]
     baskets = [sorted(pick.sample(range(12), size)) for size in sizes]
@@ -154,7 +158,7 @@ def test_frequent_sets_are_exact_whichever_baskets_are_set_aside(spark, ordinary
         for subset in itertools.combinations(items, size)
     )
     members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
-    found = frequent_sets(frame(spark, "basket int, item int", members), 6, ordinary_items)
+    found = frequent_sets(frame(spark, "basket int, item int", members), 6)
     assert sorted((tuple(items), n) for items, n in found.collect()) == sorted(
         (subset, n) for subset, n in counts.items() if n >= 6
     )
@@ -167,6 +171,37 @@ def test_a_basket_of_thousands_of_frequent_items_counts_like_any_other(spark):
     assert found.collect() == [([7, 8], 2)]
 
 
+def test_six_baskets_of_three_thousand_items_add_six_to_every_pair(spark):
+    pick = random.Random(23)
+    baskets = [sorted(pick.sample(range(3000), 8)) for _ in range(4000)] + [[1, 2, 3]] * 4
+    pairs = Counter(pair for items in baskets for pair in itertools.combinations(items, 2))
+    expected = {pair: n + 6 for pair, n in pairs.items() if n >= 4} | {(1, 2, 3): 10}
+    baskets += [range(3000)] * 6
+    members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    found = frequent_sets(frame(spark, "basket int, item int", members), 10)
+    assert {tuple(items): n for items, n in found.collect()} == expected
+
+
+def test_long_baskets_never_lower_the_threshold_even_if_they_outnumber_it(spark):
+    equal = [range(30)] * 5
+    long = [[-1, -2, *range(1000 * n, 1000 * n + 201)] for n in range(1, 13)]
+    singles = [[item] for items in [range(30), *long] for item in items] * 9
+    members = [(n, item) for n, items in enumerate(equal + long + singles) for item in items]
+    found = frequent_sets(frame(spark, "basket int, item int", members), 10)
+    assert found.collect() == [([-2, -1], 12)]
+
+
+def test_nearest_items_are_exact_when_every_basket_is_large(spark):
+    held = np.random.default_rng(29).random((1500, 40)) < 0.8
+    rows = frame(spark, "item int, basket int", map(tuple, np.argwhere(held).tolist()))
+    shared = held.astype(float) @ held.T
+    similarity = shared / (held.sum(axis=1) + held.sum(axis=1)[:, None] - shared)
+    np.fill_diagonal(similarity, -1)
+    expected = np.argsort(-similarity, axis=1, kind="stable")[:, :10]
+    found = nearest_by_jaccard(rows, 10, 2).toPandas().sort_values(["item", "position"])
+    assert np.array_equal(found.other.to_numpy().reshape(-1, 10), expected)
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(11).sample(range(1000, 1300), 300)
     links = [*zip(chain, chain[1:]), *[(50, leaf) for leaf in range(100)], (500, 500)]
