@@ -1,8 +1,9 @@
-"""Artist recommendations by item-to-item collaborative filtering.
+"""Artist recommendations from the listening of people with the same taste.
 
-The model is each artist's most likely neighbours in a session. A user's score for an artist is the
-chance of reaching it in one step from their own listening. Only those neighbours are scored, so
-the work grows with the history and not with users times artists.
+Listeners are grouped into communities by all that they played. A user's score for an artist is how
+much their community listens to it, with plays counted logarithmically so that one obsessive account
+decides nothing. No part of the history is cut. Yet users are never paired with all artists, because
+whoever played ``n`` artists finds their best ``k`` new ones in a chart's first ``n + k`` places.
 """
 
 from __future__ import annotations
@@ -14,85 +15,61 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import plays
 from playmart.jobs import job
+from playmart.operators.communities import member_communities
 from playmart.operators.joins import skew_join
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_group
-from playmart.reports.sessions import count_moves
 from playmart.sources import datasets
 from playmart.storage.scratch import Scratch
 
 HISTORY_ENDS = dt.date(2020, 12, 28)
-NEIGHBOURS_PER_ARTIST = 30
-
-# Added to each artist's moves, so that one chance move does not make a certain neighbour.
-PRIOR_MOVES = 5
 
 _PLACES_PER_CHUNK = 1_000
 
 
-def learn_neighbours(log: DataFrame) -> DataFrame:
-    """Each ``artist`` with the artists most often played next to it, and the ``chance`` of each."""
-    moves = count_moves(plays(log, "user_id", "artist"), ["artist"]).dropna(subset="target")
-    source, target = "source.artist", "target.artist"
-    both_ways = F.stack(F.lit(2), source, target, target, source).alias("artist", "neighbour")
-    pairs = moves.select(both_ways, "moves").groupBy("artist", "neighbour")
-    pairs = pairs.agg(F.sum("moves").alias("moves"))
-    totals = pairs.groupBy("artist").agg((F.sum("moves") + PRIOR_MOVES).alias("total"))
-    return (
-        top_per_group(pairs, ["artist"], [F.desc("moves"), "neighbour"], NEIGHBOURS_PER_ARTIST)
-        .join(totals, "artist")
-        .select("artist", "neighbour", (F.col("moves") / F.col("total")).alias("chance"))
-    )
-
-
-def _best_unplayed(offers: DataFrame, history: DataFrame, limit: int) -> DataFrame:
-    """Each user's highest total scores among the offered artists that they have not played."""
-    played = history.select("user_id", "artist", F.lit(True).alias("played"))
-    totals = (
-        offers.unionByName(played, allowMissingColumns=True)
-        .groupBy("user_id", "artist")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.count("played").alias("played"))
-        .where(F.col("played") == 0)
-    )
-    best = top_per_group(totals, ["user_id"], [F.desc("score"), "artist"], limit)
+def _best(offers: DataFrame, limit: int) -> DataFrame:
+    best = top_per_group(offers, ["user_id"], [F.desc("score"), "artist"], limit)
     return best.select("user_id", "position", "artist", "score")
 
 
-def _popular_offers(
-    history: DataFrame, found: DataFrame, limit: int, scratch: Scratch
+def _unplayed_offers(
+    charts: DataFrame, history: DataFrame, limit: int, scratch: Scratch
 ) -> DataFrame:
-    """For users with too few recommendations, enough popular artists to fill their lists.
-
-    A user who played ``n`` artists finds ``limit`` new ones among the ``n + limit`` most popular.
-    Their scores are negative, so they rank below anything that the model found.
-    """
-    popularity = history.groupBy("artist").agg((1 / F.count("*")).alias("rarity"))
-    ranked = number_rows(popularity, "place", scratch, order=["rarity", "artist"])
-    last, chunk = F.col("count") + limit - 1, F.col("chunk")
+    """For each user, unplayed artists of their ``label``'s chart, the best ``limit`` among them."""
+    ranked = charts.withColumn("rank", -F.col("score"))
+    ranked = number_rows(ranked, "place", scratch, order=["label", "rank", "artist"])
+    extents = ranked.groupBy("label").agg(F.min("place").alias("top"), F.max("place").alias("end"))
+    last, chunk = F.least(F.col("top") + F.col("count") + limit - 1, "end"), F.col("chunk")
     last_in_chunk = F.least(chunk + _PLACES_PER_CHUNK - 1, last)
     places = (
-        history.groupBy("user_id")
-        .count()
-        .join(found.where(F.col("position") == limit), "user_id", "anti")
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_CHUNK))))
-        .withColumn("place", F.explode(F.sequence(chunk, last_in_chunk)))
+        skew_join(history.groupBy("user_id", "label").count(), extents, "label")
+        .withColumn("chunk", F.explode(F.sequence("top", last, F.lit(_PLACES_PER_CHUNK))))
+        .select("user_id", F.explode(F.sequence(chunk, last_in_chunk)).alias("place"))
     )
-    offers = skew_join(places, ranked, "place").join(found, ["user_id", "artist"], "anti")
-    return offers.select("user_id", "artist", (-F.col("rarity")).alias("score"))
+    offers = skew_join(places, ranked, "place").select("user_id", "artist", "score")
+    return offers.join(history, ["user_id", "artist"], "anti")
 
 
 def recommend(log: DataFrame, limit: int = 10) -> DataFrame:
-    """For every listener, ``limit`` artists of the log that they never played, or all if fewer."""
+    """For every listener, ``limit`` artists of the log that they never played, or all if fewer.
+
+    Where a community knows too few, the most popular of the others follow, with negative scores.
+    """
     scratch = Scratch(log.sparkSession)
-    history = scratch.keep(plays(log, "user_id", "artist").groupBy("user_id", "artist").count())
-    offers = skew_join(history, scratch.keep(learn_neighbours(log)), "artist").select(
-        "user_id",
-        F.col("neighbour").alias("artist"),
-        (F.log1p("count") * F.col("chance")).alias("score"),
-    )
-    found = scratch.keep(_best_unplayed(offers, history, limit))
-    fillers = _popular_offers(history, found, limit, scratch)
-    return _best_unplayed(found.drop("position").unionByName(fillers), history, limit)
+    played = plays(log, "user_id", "artist").groupBy("user_id", "artist")
+    played = scratch.keep(played.agg(F.log1p(F.count("*")).alias("weight")))
+    labels = member_communities(played.toDF("member", "item", "weight")).toDF("user_id", "label")
+    history = scratch.keep(skew_join(played, labels, "user_id"))
+
+    charts = history.groupBy("label", "artist").agg(F.round(F.sum("weight"), 6).alias("score"))
+    found = scratch.keep(_best(_unplayed_offers(charts, history, limit, scratch), limit))
+
+    everyone = history.withColumn("label", F.lit(0))
+    chart = everyone.groupBy("label", "artist").agg((-1 / F.count("*")).alias("score"))
+    lacking = skew_join(everyone, found.where(F.col("position") == limit), "user_id", "anti")
+    fillers = _unplayed_offers(chart, lacking, limit, scratch)
+    fillers = fillers.join(found, ["user_id", "artist"], "anti")
+    return _best(found.drop("position").unionByName(fillers), limit)
 
 
 def backtest(log: DataFrame, cutoff: dt.date, limit: int = 10) -> DataFrame:

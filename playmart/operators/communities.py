@@ -75,6 +75,26 @@ def _mergers(graph: DataFrame, members: DataFrame, items: DataFrame) -> DataFram
     )
 
 
+def _starting_point(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The graph, with weights that add up to 1, and each member labelled by its heaviest item."""
+    edges = scratch.keep(edges)
+    edges = edges.withColumn("weight", F.col("weight") / edges.agg(F.sum("weight")).first()[0])
+    graph = edges
+    for side in ("member", "item"):
+        degrees = edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
+        graph = skew_join(graph, degrees, side)
+    graph = scratch.keep(graph)
+    favourites = last_per_group(graph, ["member"], ["weight", "item"])
+    return graph, favourites.select("member", "member_degree", F.xxhash64("item").alias("label"))
+
+
+def member_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+    """Each ``member`` with its ``label`` after single moves alone, which keep communities small."""
+    with Scratch(edges.sparkSession) as scratch:
+        members, _ = _propagate(*_starting_point(edges, scratch), scratch, min_gain)
+        return materialize(members.select("member", "label"))
+
+
 def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Each ``item`` with its ``label``, its ``affinity`` (share of weight there) and ``members``.
 
@@ -83,16 +103,7 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFram
     raise modularity, which is at most 1, by ``min_gain``.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep(edges)
-        edges = edges.withColumn("weight", F.col("weight") / edges.agg(F.sum("weight")).first()[0])
-        graph = edges
-        for side in ("member", "item"):
-            degrees = edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
-            graph = skew_join(graph, degrees, side)
-        graph = scratch.keep(graph)
-
-        favourites = last_per_group(graph, ["member"], ["weight", "item"])
-        members = favourites.select("member", "member_degree", F.xxhash64("item").alias("label"))
+        graph, members = _starting_point(edges, scratch)
         while True:
             members, items = _propagate(graph, members, scratch, min_gain)
             mergers = scratch.keep(_mergers(graph, members, items))
@@ -103,5 +114,5 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFram
             )
 
         affinity = F.least(F.col("weight") / F.col("item_degree"), F.lit(1.0)).alias("affinity")
-        audiences = edges.groupBy("item").agg(F.count("*").alias("members"))
+        audiences = graph.groupBy("item").agg(F.count("*").alias("members"))
         return materialize(items.select("item", "label", affinity).join(audiences, "item"))
