@@ -22,7 +22,7 @@ from playmart.functions.clock import (
 from playmart.functions.events import is_paid, is_play, plays, song_seconds
 from playmart.jobs import job
 from playmart.operators.joins import skew_join
-from playmart.operators.sequence import exact_median
+from playmart.operators.sequence import exact_median, with_neighbours
 from playmart.reports import listeners_sql
 from playmart.sources import datasets
 from playmart.storage.scratch import materialize
@@ -210,24 +210,35 @@ def find_streaks(log: DataFrame) -> DataFrame:
     )
 
 
-def find_shared_accounts(log: DataFrame) -> DataFrame:
-    """Accounts that ever play in several sessions at once, and for how much of their listening.
+def find_shared_accounts(
+    log: DataFrame, min_minutes: int = 30, min_fraction: float = 0.15
+) -> DataFrame:
+    """Accounts that habitually play in several sessions at once, and for how much of the time.
 
-    An account is observed on every full minute at which one of its songs is running.
+    A play runs until its song ends or its session next plays or logs out. It counts only if the
+    session does go on within a minute of the song's end, since an abandoned player is no listener.
+    Two sessions therefore overlap only where their requests interleave. Accounts are observed on
+    every full minute, and listed if they overlap for ``min_minutes`` and ``min_fraction`` of them.
     """
-    first = slot(F.col("ts") - 1, MINUTE_MS) + 1
-    last = slot(F.col("ts") + F.floor(song_seconds()) * SECOND_MS - 1, MINUTE_MS)
-    minutes = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))
+    length = F.when(is_play(), F.floor(song_seconds()) * SECOND_MS)
+    steps = (
+        log.where((is_play() | (F.col("page") == "Logout")) & F.col("user_id").isNotNull())
+        .groupBy("user_id", "session_id", "ts")
+        .agg(F.try_add("ts", F.max(length)).alias("song_end"))
+    )
+    steps = with_neighbours(steps, ["user_id", "session_id"], ["ts"], ["ts"], slot("ts", HOUR_MS))
+    first = slot(F.try_subtract("ts", F.lit(1)), MINUTE_MS) + 1
+    last = slot(F.least("song_end", "next.ts") - 1, MINUTE_MS)
+    shared, fraction = F.col("shared_minutes"), F.col("shared_fraction")
     return (
-        plays(log, "user_id")
-        .select("user_id", "session_id", first.alias("first"), last.alias("last"))
-        .select("user_id", "session_id", F.explode(minutes).alias("minute"))
+        steps.where(F.try_subtract("next.ts", "song_end") <= MINUTE_MS)
+        .withColumn("minute", F.explode(F.when(first <= last, F.sequence(first, last))))
         .groupBy("user_id", "minute")
         .agg((F.min("session_id") < F.max("session_id")).alias("is_shared"))
         .groupBy("user_id")
         .agg(F.count("*").alias("minutes"), F.count_if("is_shared").alias("shared_minutes"))
-        .where(F.col("shared_minutes") > 0)
-        .withColumn("shared_fraction", F.col("shared_minutes") / F.col("minutes"))
+        .withColumn("shared_fraction", shared / F.col("minutes"))
+        .where((shared >= min_minutes) & (fraction >= min_fraction))
     )
 
 

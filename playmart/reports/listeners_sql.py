@@ -87,16 +87,21 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY longest_days DESC, s.da
 """
 
 SHARED_ACCOUNTS = f"""{WITH_LOG},
+steps AS (
+    SELECT user_id, session_id, ts, ts + max(floor(seconds))::BIGINT * 1000 AS song_end,
+           lead(ts) OVER (PARTITION BY user_id, session_id ORDER BY ts) AS next_ts
+    FROM (FROM plays UNION ALL BY NAME FROM requests WHERE page = 'Logout')
+    WHERE user_id IS NOT NULL GROUP BY user_id, session_id, ts
+),
 nearby AS (
-    SELECT *, ts + floor(seconds)::BIGINT * 1000 AS ends_at,
-           unnest(range(ts // 60000 - 1, ends_at // 60000 + 2)) * 60000 AS mark
-    FROM plays WHERE user_id IS NOT NULL
+    SELECT *, unnest(range(ts // 60000 - 1, song_end // 60000 + 2)) * 60000 AS mark
+    FROM steps WHERE next_ts <= song_end + 60000
 ),
 observed AS (
     SELECT user_id, count(DISTINCT session_id) AS sessions
-    FROM nearby WHERE ts <= mark AND mark < ends_at GROUP BY user_id, mark
+    FROM nearby WHERE ts <= mark AND mark < least(song_end, next_ts) GROUP BY user_id, mark
 )
 SELECT user_id, count(*) AS minutes, count(*) FILTER (sessions > 1) AS shared_minutes,
        shared_minutes / minutes AS shared_fraction
-FROM observed GROUP BY user_id HAVING max(sessions) > 1
+FROM observed GROUP BY user_id HAVING shared_minutes >= 30 AND shared_fraction >= 0.15
 """
