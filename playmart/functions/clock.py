@@ -1,6 +1,7 @@
 """UTC calendar arithmetic on epoch milliseconds.
 
-Everything is integer or zone-free arithmetic, so no result depends on the session's time zone.
+Everything is integer or zone-free arithmetic, so no result depends on the session's time zone. A
+clock that no timestamp can show, such as one in nanoseconds, gives null rather than an error.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ DAY_MS = 24 * HOUR_MS
 
 _EPOCH_WEEKDAY = 4  # 1970-01-01 was a Thursday.
 
+# About 285,000 years, a little less than a timestamp can hold.
+_FARTHEST_SECOND = 9 * 10**12
+
 
 def whole_seconds(ts: Column | str) -> Column:
     """Epoch seconds, with the milliseconds cut toward zero."""
@@ -24,12 +28,18 @@ def whole_seconds(ts: Column | str) -> Column:
 def slot(ts: Column | str, width_ms: int) -> Column:
     """Number of the ``width_ms`` interval that holds ``ts``; interval 0 starts at the epoch."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.call_function("div", ts - F.pmod(ts, F.lit(width_ms)), F.lit(width_ms))
+    return F.call_function("div", ts, F.lit(width_ms)) - (ts % width_ms < 0).cast("int")
+
+
+def _within(value: Column | str, limit: int) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(value.between(-limit, limit), value)
 
 
 def timestamp_at(seconds: Column | str) -> Column:
     """The zone-free timestamp that shows the UTC wall clock at these epoch seconds."""
-    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", _within(seconds, _FARTHEST_SECOND), epoch)
 
 
 def slot_start(ts: Column | str, width_ms: int) -> Column:
@@ -39,7 +49,8 @@ def slot_start(ts: Column | str, width_ms: int) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC day that holds ``ts``."""
-    return F.date_from_unix_date(slot(ts, DAY_MS).cast("int"))
+    day = _within(slot(ts, DAY_MS), _FARTHEST_SECOND * SECOND_MS // DAY_MS)
+    return F.date_from_unix_date(day.cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
@@ -84,4 +95,4 @@ def calendar_parts(timestamp: Column | str) -> dict[str, Column]:
         "month": F.month,
         "year": F.year,
     }
-    return {name: extract(timestamp).cast("smallint") for name, extract in parts.items()}
+    return {name: extract(timestamp).try_cast("smallint") for name, extract in parts.items()}

@@ -29,13 +29,13 @@ _KEY_PATH = re.compile(rf"\$(?:{_KEY_STEP.pattern})+")
 def _parse_sealed(text: Column, fields: Sequence[StructField]) -> Column:
     seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    item = StructType(list(fields)).add(_SEAL, "long")
+    item = StructType(list(fields)).add(_SEAL, "string")
     schema = StructType().add("items", ArrayType(item)).add("error", "string")
     return F.from_json(sealed, schema, _OPTIONS)
 
 
 def _is_intact(parsed: Column, text: Column) -> Column:
-    items, seal = parsed["items"], F.xxhash64(text)
+    items, seal = parsed["items"], F.xxhash64(text).cast("string")
     return (
         parsed["error"].isNull()
         & F.get(items, 0)[_SEAL].eqNullSafe(seal)
