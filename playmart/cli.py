@@ -12,17 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs import all_jobs
+from playmart.plans import arrivals
 from playmart.plans.builds import load_report
-from playmart.plans.incremental import add_log_days, backfill_songplays
+from playmart.plans.derived import DERIVED_TABLES, publish_derived
+from playmart.plans.incremental import update_star
 from playmart.plans.loading import LoadRefused
 from playmart.plans.refresh import load_json, refresh, reset
+from playmart.plans.upkeep import erase
 from playmart.plans.upserts import merge_songs, merge_users, start_songs
 from playmart.reports.top import REPORT_SIZE, stored_top_songs, stored_top_users
 from playmart.schema import STAGING_EVENTS, WAREHOUSE_TABLES
 from playmart.sources import datasets, json_files
 from playmart.sources.records import Layouts, maps_every_column
 from playmart.storage.paths import SharedPath
-from playmart.storage.warehouse import Warehouse, new_load_name
+from playmart.storage.warehouse import Warehouse
 from playmart.streaming import counts, feedback, tables, visits
 from playmart.streaming.runner import arriving_files, arriving_rows, start_stream
 
@@ -30,7 +33,7 @@ REPORTS = {"top-users": stored_top_users, "top-songs": stored_top_songs}
 
 # Streams of Parquet rows: what each does with a batch, and the rows it expects.
 ROW_STREAMS = {
-    "songplays": (tables.add_songplays_of_staged_songs, datasets.ACTIVITY_LOG),
+    "songplays": (arrivals.add_log_rows, datasets.ACTIVITY_LOG),
     "artists": (tables.merge_artists, datasets.CATALOG_UPDATES),
     "hourly-activity": (counts.count_hourly_activity, datasets.ACTIVITY_LOG),
     "trending-artists": (counts.count_artist_windows, datasets.ACTIVITY_LOG),
@@ -84,24 +87,45 @@ def _refresh(args: argparse.Namespace) -> DataFrame:
     return report.orderBy("load_order")
 
 
+def _add(args: argparse.Namespace) -> DataFrame:
+    """Add the raw JSON files that are new to staging and the star. Safe to repeat."""
+    warehouse = _warehouse(args)
+    arrivals.add_new_folder_files(warehouse, args.logs, args.songs, _json_paths(args))
+    return load_report(warehouse, WAREHOUSE_TABLES).orderBy("load_order")
+
+
+def _retry(args: argparse.Namespace) -> DataFrame:
+    """Parse the quarantined log lines again with new JSON paths, and load the sound ones."""
+    warehouse = _warehouse(args)
+    layouts = datasets.log_layouts(_spark(), args.data_dir) if args.data_dir else {}
+    arrivals.retry_quarantine(warehouse, {json_files.DEFAULT_LAYOUT: _json_paths(args), **layouts})
+    update_star(warehouse)
+    return load_report(warehouse, WAREHOUSE_TABLES).orderBy("load_order")
+
+
 def _update(args: argparse.Namespace) -> None:
-    """Add some log days to the fact, the user and time dimensions and the current users."""
+    """Add some typed log days, and new catalog records, to staging, star and current users."""
     first, last = args.day, args.until or args.day
     log, catalog = datasets.log_and_catalog(_spark(), args.data_dir)
-    days, load = log.where(log.log_date.between(first, last)), new_load_name()
-    warehouse = _warehouse(args)
-    add_log_days(warehouse, days, catalog, load=load)
-    merge_users(warehouse, days, load=load)
+    days, warehouse = log.where(log.log_date.between(first, last)), _warehouse(args)
+    arrivals.add_catalog_records(warehouse, catalog)
+    arrivals.add_log_deliveries(warehouse, days)
+    merge_users(warehouse, days)
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """Merge the catalog updates into the current songs, and add the fact rows that they bring."""
-    log, catalog = datasets.log_and_catalog(_spark(), args.data_dir)
+    """Add the catalog updates to staging, the star and the current songs, also for past plays."""
+    catalog = datasets.song_catalog(_spark(), args.data_dir)
     updates = datasets.catalog_updates(_spark(), args.data_dir)
     warehouse = _warehouse(args)
     start_songs(warehouse, catalog)
     merge_songs(warehouse, updates)
-    backfill_songplays(warehouse, log, catalog, updates)
+    arrivals.add_catalog_records(warehouse, catalog.unionByName(updates, allowMissingColumns=True))
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Build the cleaned, historical and summary tables and store them beside the star."""
+    publish_derived(_warehouse(args), args.data_dir, args.table or DERIVED_TABLES)
 
 
 def _sql(args: argparse.Namespace) -> DataFrame:
@@ -134,6 +158,20 @@ def _compact(args: argparse.Namespace) -> None:
     table.compact()
 
 
+def _retired(args: argparse.Namespace) -> None:
+    """List the folders of dropped, replaced and compacted rows, which can be removed."""
+    for folder in _warehouse(args).retired_folders():
+        print(folder)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Erase accounts from staging, star and rejected rows; lists old folders left to remove."""
+    left = erase(_warehouse(args), _spark().read.parquet(args.users))
+    if left:
+        print("playmart: erased rows stay on disk until you remove:", file=sys.stderr)
+        print(*left, sep="\n")
+
+
 def _jobs(args: argparse.Namespace) -> None:
     """List the jobs that run on a folder of input tables."""
     for name, job in all_jobs().items():
@@ -164,9 +202,11 @@ def _parser() -> argparse.ArgumentParser:
     paths = argparse.ArgumentParser(add_help=False)
     paths.add_argument("--json-paths", help="file that lists the JSON path of each log column")
 
-    raw = argparse.ArgumentParser(add_help=False, parents=[paths])
-    raw.add_argument("--logs", required=True, help="folder of JSON Lines log files")
-    raw.add_argument("--songs", required=True, help="folder of one-object JSON song files")
+    folders = argparse.ArgumentParser(add_help=False, parents=[paths])
+    folders.add_argument("--logs", required=True, help="folder of JSON Lines log files")
+    folders.add_argument("--songs", required=True, help="folder of one-object JSON song files")
+
+    raw = argparse.ArgumentParser(add_help=False, parents=[folders])
     raw.add_argument("--load", help="name of this load; load again under it to resume")
     raw.add_argument("--strict", action="store_true", help="stop at the first bad row")
 
@@ -182,11 +222,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_reset, warehouse)
     command(_load, warehouse, raw, output)
     command(_refresh, warehouse, raw, output)
+    command(_add, warehouse, folders, output)
+    retry = command(_retry, warehouse, paths, output)
+    retry.add_argument("--data-dir", help="folder whose log_paths.parquet names further layouts")
 
     update = command(_update, warehouse, inputs)
     update.add_argument("--day", required=True, type=dt.date.fromisoformat, help="log day to add")
     update.add_argument("--until", type=dt.date.fromisoformat, help="last day, to add several")
     command(_backfill, warehouse, inputs)
+    publish = command(_publish, warehouse, inputs)
+    publish.add_argument("--table", action="append", choices=DERIVED_TABLES, help="default: all")
 
     statement = command(_sql, warehouse, output).add_mutually_exclusive_group(required=True)
     statement.add_argument("query", nargs="?", help="one SQL statement")
@@ -202,6 +247,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='interval such as "1 minute"; by default catch up and stop')
 
     command(_compact, warehouse).add_argument("table")
+    command(_retired, warehouse)
+    command(_erase, warehouse).add_argument("users", help="Parquet table with a user_id column")
     command(_jobs)
     command(_run, inputs, output).add_argument("job")
     return parser

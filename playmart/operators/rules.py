@@ -21,6 +21,7 @@ from playmart.schema import REJECTED_ROWS, Field, Table
 NUMBER = "number"
 NOT_NULL = "not_null"
 MAX_LENGTH = "max_length"
+CLOCK = "clock"
 
 
 class Check(NamedTuple):
@@ -43,7 +44,8 @@ def field_checks(field: Field, source_type: str) -> list[Check]:
         failures[NUMBER] = is_bad_number(value, field.type)
         value = F.nullif(F.trim(value), F.lit(""))
     if field.required:
-        failures[NOT_NULL] = value.isNull()
+        # Times are computed from a clock that is never missing, so null means it is out of range.
+        failures[CLOCK if field.type == "timestamp_ntz" else NOT_NULL] = value.isNull()
     if field.max_length is not None and source_type == "string":
         # The byte count is known without reading the text, and settles nearly every row.
         is_long = F.octet_length(value) > field.max_length

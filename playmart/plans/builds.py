@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from playmart.jobs import job
 from playmart.plans import star, star_sql
+from playmart.plans.facts import append_facts
 from playmart.plans.loading import append_checked
 from playmart.schema import (
     ARTISTS,
     QUARANTINE,
     REJECTED_ROWS,
-    SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
@@ -42,7 +42,8 @@ def fill_star(
     again does only the tables that it has not committed.
     """
     load = load or new_load_name()
-    for table, rows in star.star_candidates(log, catalog).items():
+    append_facts(warehouse, log, catalog, load=load, strict=strict)
+    for table, rows in star.dimension_candidates(log, catalog).items():
         append_checked(warehouse, table, rows, load=load, strict=strict)
 
 
@@ -77,7 +78,8 @@ def _store_alone(table: Table, rows: DataFrame) -> DataFrame:
 @job(star_sql.SONGPLAYS)
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table: every play with every catalog song under its artist's name."""
-    return _store_alone(SONGPLAYS, star.songplay_rows(*datasets.log_and_catalog(spark, data_dir)))
+    log, catalog = datasets.log_and_catalog(spark, data_dir)
+    return append_facts(Warehouse.temporary(spark), log, catalog).read()
 
 
 @job(star_sql.USERS)

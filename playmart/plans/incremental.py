@@ -14,8 +14,19 @@ from playmart.operators import rules
 from playmart.operators.joins import filter_by_rows, is_small, narrow_to_keys, skew_join
 from playmart.plans import incremental_sql, star
 from playmart.plans.deliveries import delivery_runs
-from playmart.plans.loading import append_checked, append_with_ids, related_rows
-from playmart.schema import SONGPLAYS, TIME, USERS, Field, Table
+from playmart.plans.facts import append_facts
+from playmart.plans.loading import append_checked, append_with_ids, keep_rejected, related_rows
+from playmart.schema import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    Field,
+    Table,
+)
 from playmart.sources import datasets
 from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import StoredTable, Warehouse, new_load_name
@@ -48,8 +59,8 @@ def add_songplays(
     """Append the fact rows of this part of the log that the stored fact lacks.
 
     Late rows, redeliveries and replayed runs are all safe, because rows are compared with the
-    stored ones. Only the months in which the new plays started are read, and stored rows keep
-    their ids.
+    stored and the rejected ones. Only the months in which the new plays started are read, and
+    stored rows keep their ids.
     """
     fact, load = warehouse.table(SONGPLAYS), load or new_load_name()
     if fact.has_load(load):
@@ -57,12 +68,17 @@ def add_songplays(
     if not is_small(star.song_credits(catalog)):  # Spare a small run the shuffle of all of it.
         played = plays(log).select(F.col("artist").alias("artist_name"))
         catalog = narrow_to_keys(catalog, played, ["artist_name"])
-    rows = star.songplay_rows(log, catalog)
+    if not fact.loads():
+        append_facts(warehouse, log, catalog, load=load, only_new_rejects=True)
+        return
     with Scratch(warehouse.spark) as scratch:
-        if fact.loads():
-            stored = scratch.keep(_facts_at_same_moments(fact, log))
-            rows = filter_by_rows(rows, stored, SONGPLAYS.data_columns, "anti")
-        append_checked(warehouse, SONGPLAYS, rows, load=load)
+        rows = star.songplay_rows(log, catalog)
+        stored = scratch.keep(_facts_at_same_moments(fact, log))
+        rows = filter_by_rows(rows, stored, SONGPLAYS.data_columns, "anti")
+        sound, bad = scratch.split(rows, rules.breaks_a_rule(rows, SONGPLAYS))
+        if bad is not None:
+            keep_rejected(warehouse, SONGPLAYS, bad, load, only_new=True)
+        append_with_ids(fact, sound, load)
 
 
 def add_log_days(
@@ -99,6 +115,33 @@ def backfill_songplays(
         add_songplays(warehouse, narrow_to_keys(log, names, ["artist"]), new_credits, load=load)
 
 
+def update_star(warehouse: Warehouse) -> None:
+    """Add what the staged loads bring that the star does not reflect yet.
+
+    New plays meet the whole staged catalog and new songs the earlier plays, so that the five tables
+    and their rejects equal a rebuild from staging, ids apart. ``time`` is written last and under
+    the staged load's own name, which marks that load as done; a stopped update is just repeated.
+    """
+    events, songs, time = map(warehouse.table, (STAGING_EVENTS, STAGING_SONGS, TIME))
+    pending = [*songs.loads_lacking(time.has_load), *events.loads_lacking(time.has_load)]
+    done = {*events.loads(), *songs.loads()}.difference(pending)
+    for load in dict.fromkeys(pending):
+        log, catalog = events.read(among=[load]), songs.read(among=[load])
+        changed = {TIME}
+        if load in events.loads():
+            add_songplays(warehouse, log, songs.read(), load=load)
+            changed |= {USERS}
+        if load in songs.loads():
+            if done.intersection(events.loads()):
+                earlier = events.read(among=done), songs.read(among=done)
+                backfill_songplays(warehouse, *earlier, catalog, load=f"{load}.backfill")
+            changed |= {SONGS, ARTISTS}
+        for table, rows in star.dimension_candidates(log, catalog).items():
+            if table in changed:
+                append_checked(warehouse, table, rows, load=load, only_new=True)
+        done.add(load)
+
+
 def append_numbered_plays(warehouse: Warehouse, log: DataFrame, load_no: int) -> None:
     """Append the log's plays with gapless numbers in time order, after those already stored."""
     rows = plays(log).select("event_id", "ts", F.lit(load_no).alias("load_no"))
@@ -112,9 +155,9 @@ def songplays_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the fact run by run and replay the last; returns each row with its first log day."""
     log, catalog = datasets.log_and_catalog(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
-    runs = list(delivery_runs(log).items())
-    for load, days in runs + runs[-1:]:
-        add_songplays(warehouse, days, catalog, load=load)
+    runs = list(delivery_runs(log).values())
+    for days in runs + runs[-1:]:
+        add_songplays(warehouse, days, catalog)
     return warehouse.table(SONGPLAYS).read(hidden=True)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NoReturn
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,21 +32,36 @@ def next_id(table: StoredTable) -> int:
 
 
 def append_with_ids(table: StoredTable, kept: DataFrame, load: str | None = None) -> None:
-    """Append rows that :class:`Scratch` has kept, generating ids if the table has them."""
+    """Append rows. If the table generates ids, :class:`Scratch` must have kept them."""
     if table.declared.generated_id:
         kept = number_stored_rows(kept, table.declared.generated_id, next_id(table))
     table.append(rules.convert(kept, table.declared), load)
 
 
-def keep_rejected(warehouse: Warehouse, table: Table, bad: DataFrame, load: str) -> None:
-    """Record rows that ``table`` cannot take in ``rejected_rows``, with the rules they break."""
+def keep_rejected(
+    warehouse: Warehouse, table: Table, bad: DataFrame, load: str, *, only_new: bool = False
+) -> None:
+    """Record rows that ``table`` cannot take in ``rejected_rows``, with the rules they break.
+
+    With ``only_new``, rows that an earlier load has recorded for this table are left out.
+    """
+    stored = warehouse.table(REJECTED_ROWS)
     rejected = bad.select(
         F.lit(load).alias("load"),
         F.lit(table.name).alias("table_name"),
         rules.violations(bad, table).alias("violations"),
-        F.to_json(F.struct(*bad.columns), {"ignoreNullFields": "false"}).alias("record"),
+        F.to_json(F.struct(*table.data_columns), {"ignoreNullFields": "false"}).alias("record"),
     )
-    warehouse.table(REJECTED_ROWS).append(rejected, f"{load}.{table.name}")
+    if only_new and stored.loads():
+        known = stored.read().where(F.col("table_name") == table.name)
+        rejected = rejected.join(known, "record", "anti")
+    stored.append(rejected, f"{load}.{table.name}")
+
+
+def refuse(table: Table, bad: DataFrame) -> NoReturn:
+    """Raise :class:`LoadRefused`, naming a rule that one of the rows breaks."""
+    column, rule = bad.select(F.inline(rules.violations(bad, table))).first()
+    raise LoadRefused(f"{table.name}.{column}: a row breaks the rule {rule}")
 
 
 def related_rows(
@@ -62,18 +78,24 @@ def related_rows(
     return table.read(periods=periods, narrow=narrow, hidden=True)
 
 
-def _not_yet_stored(table: StoredTable, kept: DataFrame, identity: Sequence[str]) -> DataFrame:
+def not_yet_stored(table: StoredTable, kept: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rows that equal no row of the table in the ``identity`` columns, nulls being equal."""
     return filter_by_rows(kept, related_rows(table, kept, identity), identity, "anti")
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str], load: str) -> None:
-    """Append the distinct ``rows`` that equal no stored row in the ``identity`` columns."""
+def unseen_rows(table: StoredTable, kept: DataFrame) -> DataFrame:
+    """The rows whose non-null distribution key the table lacks. Its own rows are not shuffled."""
+    declared = table.declared
+    stored = table.read(periods=periods_touched(declared, kept, event_day(declared)))
+    return kept.join(stored, declared.distribute_by, "anti")
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, load: str) -> None:
+    """Append those of the distinct ``rows`` that are :func:`unseen_rows`."""
     if table.has_load(load):
         return
     with Scratch(table.spark) as scratch:
-        if table.loads():
-            rows = _not_yet_stored(table, scratch.keep(rows), identity)
-        table.append(rows, load)
+        table.append(unseen_rows(table, scratch.keep(rows)) if table.loads() else rows, load)
 
 
 def append_checked(
@@ -90,21 +112,29 @@ def append_checked(
     Args:
         load: Name of the load. If it has already committed, nothing is done.
         strict: Raise :class:`LoadRefused` at the first bad row and leave the table unchanged.
-        only_new: Leave out rows that the table already holds.
+        only_new: Leave out rows that the table already holds or has already rejected.
     """
     load = load or new_load_name()
     stored = warehouse.table(table)
     if stored.has_load(load):
         return stored
+    is_bad, compares = rules.breaks_a_rule(rows, table), only_new and bool(stored.loads())
     with Scratch(warehouse.spark) as scratch:
-        good, bad = scratch.split(rows, rules.breaks_a_rule(rows, table))
+        # Only ids and comparisons need the rows held still. Other loads write them just once.
+        if table.generated_id or compares:
+            good, bad = scratch.split(rows, is_bad)
+        else:
+            good, bad = rows.where(~is_bad), rows.where(is_bad)
+            bad = None if bad.isEmpty() else bad
         if bad is not None and strict:
-            column, rule = bad.select(F.inline(rules.violations(bad, table))).first()
-            raise LoadRefused(f"{table.name}.{column}: a row breaks the rule {rule}")
+            refuse(table, bad)
         if bad is not None:
-            keep_rejected(warehouse, table, bad, load)
-        if only_new and stored.loads():
-            good = scratch.keep(_not_yet_stored(stored, good, table.data_columns))
+            keep_rejected(warehouse, table, bad, load, only_new=only_new)
+        texts = {field.name: F.col(field.text_of) for field in table.fields if field.text_of}
+        good = good.withColumns(texts)
+        if compares:
+            identity = [*table.data_columns, *texts]
+            good = scratch.keep(not_yet_stored(stored, rules.convert(good, table), identity))
         append_with_ids(stored, good, load)
     return stored
 

@@ -32,7 +32,8 @@ def reset(warehouse: Warehouse) -> None:
     """Drop the staging, star and reject tables and create them empty.
 
     A statement that fails is logged and the others are still tried. The failures are then raised
-    together, so that no load runs on a warehouse that was only partly reset.
+    together, so that no load runs on a warehouse that was only partly reset. The dropped rows'
+    files are then freed as far as :meth:`Warehouse.free` may.
     """
     failures = []
     for verb, statement in (("drop", warehouse.drop), ("create", warehouse.table)):
@@ -45,6 +46,8 @@ def reset(warehouse: Warehouse) -> None:
                 failures.append(error)
     if failures:
         raise ExceptionGroup(f"The reset of {warehouse.name} is incomplete", failures)
+    if left := warehouse.free():
+        logger.warning("%d folders of earlier runs are unused; see the retired command", len(left))
 
 
 def load_json(
@@ -60,7 +63,7 @@ def load_json(
 
     Each of the seven tables commits on its own and the first error stops the run. To resume it,
     call again with the same ``load`` name. A new name appends everything once more; see
-    :mod:`playmart.plans.incremental` for adding only what is new.
+    :mod:`playmart.plans.arrivals` for adding only what is new.
     """
     load = load or new_load_name()
     events = stage_log_lines(warehouse, lines, layouts, load=load, strict=strict)

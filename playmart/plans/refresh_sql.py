@@ -3,20 +3,27 @@
 from playmart.plans.staging_sql import WITH_RECORDS
 from playmart.plans.star_sql import WITH_STAR, with_star
 
-STAGING_ROW_COUNTS = f"""{WITH_RECORDS}
+_STAGING_COUNTS = """
 SELECT 'staging_events' AS table_name, 1 AS load_order, count(*) - count(fault) AS rows_written,
        count(fault) AS rows_rejected
 FROM log_records
 UNION ALL SELECT 'staging_songs', 2, count(*) - count(fault), count(fault) FROM song_records
 """
 
-REFRESH_ROW_COUNTS = f"""{STAGING_ROW_COUNTS}
+
+def refresh_row_counts(with_records: str) -> str:
+    """The rows that each of the seven tables stores and rejects, given the parsed records."""
+    return f"""{with_records} {_STAGING_COUNTS}
 UNION ALL (
     {with_star("staging_events", "staging_songs")}
     SELECT table_name, load_order, rows_written, candidates - rows_written FROM star_counts
 )
 """
 
+
+STAGING_ROW_COUNTS = f"{WITH_RECORDS} {_STAGING_COUNTS}"
+REFRESH_ROW_COUNTS = refresh_row_counts(WITH_RECORDS)
+
 RESET_ROW_COUNTS = """
 SELECT *, 0::BIGINT AS rows_after FROM (
     SELECT 'staging_events' AS table_name, 19 AS column_count, count(*) AS rows_before

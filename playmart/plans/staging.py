@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.jobs import job
 from playmart.operators.joins import skew_join
 from playmart.plans import staging_sql
-from playmart.plans.loading import LoadRefused, append_with_ids
+from playmart.plans.loading import LoadRefused, append_with_ids, not_yet_stored
 from playmart.schema import QUARANTINE, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.sources import datasets
 from playmart.sources.records import Layouts, parse_log_lines, parse_song_files
@@ -28,10 +28,12 @@ def stage_records(
     *,
     load: str | None = None,
     strict: bool = False,
+    only_new_faults: bool = False,
 ) -> StoredTable:
     """Append sound parsed records to a staging table and put faulty ones in quarantine.
 
-    With ``strict``, one faulty record raises :class:`LoadRefused` and nothing is written.
+    With ``strict``, one faulty record raises :class:`LoadRefused` and nothing is written. With
+    ``only_new_faults``, a line or file that is already in quarantine is not put there again.
     """
     load = load or new_load_name()
     stored = warehouse.table(table)
@@ -43,6 +45,9 @@ def stage_records(
             fault = faulty.first()
             target = ".".join(filter(None, [table.name, fault.column_name]))
             raise LoadRefused(f"{target}: {fault.reason} at {fault.file_path}:{fault.line_no}")
+        if faulty is not None and only_new_faults:
+            origin = ["source", "file_path", "line_no"]
+            faulty = not_yet_stored(warehouse.table(QUARANTINE), faulty, origin)
         if faulty is not None:
             quarantine(warehouse, faulty, load, table.name)
         append_with_ids(stored, sound, load)

@@ -18,11 +18,15 @@ def _integer(text: str, type_name: str) -> str:
     return f"try_cast({digits} AS {type_name})"
 
 
-WITH_RECORDS = rf"""
+def with_records(
+    lines: str = "log_lines", layouts: str = "log_paths", files: str = "song_files"
+) -> str:
+    """A ``WITH`` clause that defines the parsed records and the two staging tables."""
+    return rf"""
 WITH log_texts AS (
     SELECT *, try(decode(content)) AS text,
            CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{{') THEN text END AS record
-    FROM log_lines LEFT JOIN log_paths USING (layout)
+    FROM {lines} LEFT JOIN {layouts} USING (layout)
     WHERE NOT regexp_full_match(hex(content), '(20|0[9A-D])*')
 ),
 log_fields AS (
@@ -53,7 +57,7 @@ song_texts AS (
                regexp_extract_all(hex(content), '{_UTF8_PIECE}'),
                lambda piece: coalesce(try(decode(unhex(piece))), '^')), '') AS text,
            CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{{') THEN text END AS record
-    FROM song_files
+    FROM {files}
 ),
 song_fields AS (
     SELECT *, {_integer("record ->> 'num_songs'", "INTEGER")} AS num_songs,
@@ -83,6 +87,9 @@ song_records AS (
 staging_events AS (SELECT * EXCLUDE (content, fault) FROM log_records WHERE fault IS NULL),
 staging_songs AS (SELECT * EXCLUDE (content, fault) FROM song_records WHERE fault IS NULL)"""
 
+
+WITH_RECORDS = with_records()
+
 STAGED_LOG_LINES = f"{WITH_RECORDS} SELECT * FROM staging_events"
 STAGED_SONG_FILES = f"{WITH_RECORDS} SELECT * FROM staging_songs"
 

@@ -32,22 +32,26 @@ ARTIST_SOURCES = {
 PLAY_COLUMNS = ("user_id", "level", "session_id", "location", "user_agent")
 CREDIT_COLUMNS = ("song_id", "artist_id")
 
+# A writer may mark each play with the part of the work that it belongs to.
+PART = "part"
+
 
 def catalog_titles(catalog: DataFrame) -> DataFrame:
     """The catalog with its artist name and title called ``artist`` and ``song``, as in the log."""
     return catalog.withColumnsRenamed({"artist_name": "artist", "title": "song"})
 
 
-def song_credits(catalog: DataFrame, *details: str) -> DataFrame:
+def song_credits(catalog: DataFrame) -> DataFrame:
     """The ``artist`` name and the ids of every catalog record that has a name to match."""
     credits = catalog.withColumn("artist", F.col("artist_name")).where(F.col("artist").isNotNull())
-    return credits.select("artist", *CREDIT_COLUMNS, *details)
+    return credits.select("artist", *CREDIT_COLUMNS)
 
 
 def _once_each(rows: DataFrame) -> DataFrame:
-    """Distinct rows, each with the earliest ``first_log_date`` of its copies."""
-    identity = [name for name in rows.columns if name != "first_log_date"]
-    return rows.groupBy(*identity).agg(F.min("first_log_date").alias("first_log_date"))
+    """Distinct rows, each with the earliest ``first_log_date`` and part of its copies."""
+    origin = [name for name in ("first_log_date", PART) if name in rows.columns]
+    identity = [name for name in rows.columns if name not in origin]
+    return rows.groupBy(*identity).agg(*[F.min(name).alias(name) for name in origin])
 
 
 @dataclass(frozen=True)
@@ -183,7 +187,8 @@ def time_rows(log: DataFrame, per: Sequence[str] = (), *, real_weekday: bool = F
     )
 
 
-def _dimension_candidates(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
+def dimension_candidates(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
+    """The candidates of the four dimensions, in load order."""
     return {
         USERS: user_rows(log),
         SONGS: song_rows(catalog),
@@ -192,12 +197,7 @@ def _dimension_candidates(log: DataFrame, catalog: DataFrame) -> dict[Table, Dat
     }
 
 
-def star_candidates(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
-    """The candidates of all five tables, in load order."""
-    return {SONGPLAYS: songplay_rows(log, catalog), **_dimension_candidates(log, catalog)}
-
-
 def dimension_rows(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
     """What each of the four dimensions would store, without writing it."""
-    candidates = _dimension_candidates(log, catalog)
+    candidates = dimension_candidates(log, catalog)
     return {table: rules.accepted(rows, table) for table, rows in candidates.items()}

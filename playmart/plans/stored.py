@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
 from playmart.jobs import job
-from playmart.plans import star, stored_sql
+from playmart.plans import stored_sql
 from playmart.plans.builds import fill_star
-from playmart.plans.loading import append_checked
-from playmart.schema import SONGPLAYS, STAGING_EVENTS
+from playmart.plans.facts import append_facts
+from playmart.schema import STAGING_EVENTS
 from playmart.sources import datasets
 from playmart.storage.buckets import read_for_grouping
 from playmart.storage.warehouse import Warehouse
@@ -48,8 +48,7 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
 @job(stored_sql.FACT_USER_SUMMARIES)
 def fact_stored_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact bucketed by user, and summarise every user from the stored table."""
-    rows = star.songplay_rows(*datasets.log_and_catalog(spark, data_dir))
-    songplays = append_checked(Warehouse.temporary(spark), SONGPLAYS, rows)
+    songplays = append_facts(Warehouse.temporary(spark), *datasets.log_and_catalog(spark, data_dir))
     return summarise_fact_users(read_for_grouping(songplays))
 
 

@@ -14,7 +14,8 @@ class Field:
     """A column and its rules.
 
     ``max_length`` counts characters. A ``hidden`` column is bookkeeping for the jobs that
-    maintain the table: it is stored, null unless supplied, and left out of the table's view.
+    maintain the table: it is stored, null unless supplied, and left out of the table's view. One
+    that is the ``text_of`` another column keeps that column's value as it was before conversion.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Field:
     required: bool = False
     max_length: int | None = None
     hidden: bool = False
+    text_of: str | None = None
 
 
 @dataclass(frozen=True)
@@ -166,6 +168,8 @@ ARTISTS = Table(
         Field("location", max_length=500),
         Field("latitude", WHOLE_NUMBER),
         Field("longitude", WHOLE_NUMBER),
+        Field("latitude_text", hidden=True, text_of="latitude"),
+        Field("longitude_text", hidden=True, text_of="longitude"),
     ),
     sort_by="artist_id",
 )
@@ -194,6 +198,7 @@ QUARANTINE = Table(
         Field("line_no", "bigint"),
         Field("reason"),
         Field("column_name"),
+        Field("layout"),
         Field("content", "binary"),
     ),
 )
@@ -209,6 +214,9 @@ REJECTED_ROWS = Table(
     ),
 )
 
+# The raw files that staging has taken, whether their records were accepted or not.
+TAKEN_FILES = Table("taken_files", (Field("source"), Field("file_path")))
+
 # Each group is in load order.
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)

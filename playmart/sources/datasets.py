@@ -18,8 +18,7 @@ CATALOG_UPDATES = f"update_id bigint, updated_at timestamp_ntz, {SONG_CATALOG}"
 LOG_LINES = "file_path string, line_no bigint, layout string, content binary"
 SONG_FILES = "file_path string, content binary"
 LOG_PATHS = "layout string, json_paths array<string>"
-
-MOST_LAYOUTS = 100
+LOG_PATH_REVISIONS = f"revision bigint, {LOG_PATHS}"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
@@ -67,10 +66,20 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_layouts(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     """The JSON paths of each log layout. This is configuration, so it is read into memory."""
-    rows = _read(spark, data_dir, "log_paths", LOG_PATHS).take(MOST_LAYOUTS + 1)
-    if len(rows) > MOST_LAYOUTS:
-        raise ValueError(f"log_paths lists more than {MOST_LAYOUTS} layouts")
-    return {row.layout: row.json_paths for row in rows}
+    return dict(_read(spark, data_dir, "log_paths", LOG_PATHS).collect())
+
+
+def rollout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines from servers that try new releases, often in layouts that are not yet known."""
+    return _on_every_core(_read(spark, data_dir, "rollout_lines", LOG_LINES))
+
+
+def layout_revisions(spark: SparkSession, data_dir: str) -> dict[int, dict[str, list[str]]]:
+    """The layouts that each later revision adds or replaces, in ascending order of revision."""
+    revisions: dict[int, dict[str, list[str]]] = {}
+    for row in _read(spark, data_dir, "log_path_revisions", LOG_PATH_REVISIONS).collect():
+        revisions.setdefault(row.revision, {})[row.layout] = row.json_paths
+    return dict(sorted(revisions.items()))
 
 
 def raw_json(

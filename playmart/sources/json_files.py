@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,14 +78,72 @@ def read_log_lines(
     )
 
 
+def literal_path(path: str) -> str:
+    """A path with its wildcard characters escaped, since Spark takes paths as patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def list_log_files(spark: SparkSession, location: str) -> DataFrame:
+    """Each file's ``path`` to read it by, and the ``file_path`` that its lines then have."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "_metadata.file_path")
+
+
+def _open_store(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's client for the store that holds a location, which tasks can use, and the path."""
+    uri = re.sub("^s3a:", "s3:", str(SharedPath(spark, location)))
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
+def list_song_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_path`` of every file under ``location``, empty ones included.
+
+    There is a file per song, too many for one process, so tasks list the folders level by level.
+    As in Spark, names that start with a dot or an underscore are passed over.
+    """
+    store, root = _open_store(spark, location)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            entries = store.get_file_info(fs.FileSelector(folder))
+            if shown := [entry for entry in entries if entry.base_name[0] not in "._"]:
+                columns = zip(*[(entry.path, entry.is_file) for entry in shown])
+                yield pa.record_batch(list(map(list, columns)), ["file_path", "is_file"])
+
+    scratch, tasks = Scratch(spark), spark.sparkContext.defaultParallelism
+    folders = spark.range(1).select(F.lit(root).alias("file_path"))
+    files = folders.limit(0)
+    while not folders.isEmpty():
+        level = folders.repartition(tasks, "file_path")
+        level = scratch.keep(level.mapInArrow(list_folders, "file_path string, is_file boolean"))
+        files = files.union(level.where("is_file").select("file_path"))
+        folders = level.where("NOT is_file")
+    return files
+
+
+def read_listed_files(listed: DataFrame, location: str) -> DataFrame:
+    """Some of the files that :func:`list_song_files` found there: ``file_path, content``."""
+    store, _ = _open_store(listed.sparkSession, location)
+
+    def content_of(path: str) -> bytes:
+        with store.open_input_stream(path, compression=None) as stream:
+            return stream.readall()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = [content_of(path) for path in batch["file_path"].to_pylist()]
+            yield batch.append_column("content", pa.array(contents, pa.binary()))
+
+    tasks = listed.sparkSession.sparkContext.defaultParallelism
+    spread = listed.select("file_path").repartition(tasks, "file_path")
+    return spread.mapInArrow(read, "file_path string, content binary")
+
+
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     """Every file under ``location``, empty ones included: ``file_path, content``."""
-    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    files = scan.select(F.col("_metadata.file_path").alias("file_path"), "content")
-    # A scan passes over files of no bytes, but they are in the listing that Spark made for it.
-    paths = pa.array([path.replace(":///", ":/", 1) for path in scan.inputFiles()], pa.string())
-    listing = spark.createDataFrame(pa.table({"file_path": paths}))
-    return files.union(listing.join(files, "file_path", "anti").withColumn("content", F.lit(b"")))
+    return read_listed_files(list_song_files(spark, location), location)
 
 
 def read_raw_json(

@@ -1,7 +1,7 @@
 """Raw JSON records turned into typed staging rows, or into the reason why they cannot be.
 
 Both parsers return one row per record: ``source``, ``file_path``, ``line_no``, the staging table's
-data columns, and for a faulty record ``reason``, ``column_name`` and its original ``content``.
+data columns, and for a faulty record ``reason``, ``column_name``, ``layout`` and its ``content``.
 The reason is the first of these that applies, and the column is the alphabetically first with it:
 
 =================  ====================================================================
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.json_text import JsonPaths
@@ -62,46 +62,49 @@ def song_texts(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_log_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """Parse log lines, each through the ordered JSON paths of its layout."""
-    usable = {name: paths for name, paths in layouts.items() if maps_every_column(paths)}
-    return _parse(log_texts(lines), usable, STAGING_EVENTS)
+def parse_log_lines(lines: DataFrame, layouts: Layouts, carry: Sequence[str] = ()) -> DataFrame:
+    """Parse log lines, each through the JSON paths of its layout. ``carry`` names more columns."""
+    names_by_paths: dict[tuple[str, ...], list[str]] = {}
+    for name, paths in layouts.items():
+        if maps_every_column(paths):
+            names_by_paths.setdefault(tuple(paths), []).append(name)
+    uses = {paths: F.col("layout").isin(names) for paths, names in names_by_paths.items()}
+    return _parse(log_texts(lines), uses, STAGING_EVENTS, carry)
 
 
 def parse_song_files(files: DataFrame) -> DataFrame:
     """Parse song files, filling each column from the top-level key of exactly its name."""
-    return _parse(song_texts(files), {None: SONG_PATHS}, STAGING_SONGS)
+    return _parse(song_texts(files), {SONG_PATHS: F.lit(True)}, STAGING_SONGS)
 
 
 def _parse(
-    texts: DataFrame, layouts: Mapping[str | None, Sequence[str]], table: Table
+    texts: DataFrame, uses: Mapping[Sequence[str], Column], table: Table, carry: Sequence[str] = ()
 ) -> DataFrame:
+    """Parse each record through the one list of paths whose condition in ``uses`` it meets."""
     text = F.col("text")
-    has_paths = is_object = F.lit(False)
-    values = [F.lit(None).cast("string")] * len(table.data_columns)
-    for number, (layout, paths) in enumerate(layouts.items()):
+    parses: dict[str, Column] = {}
+    is_object = F.when(F.lit(False), F.lit(None).cast("boolean"))
+    values = [F.when(F.lit(False), F.lit(None).cast("string"))] * len(table.data_columns)
+    for number, (paths, applies) in enumerate(uses.items()):
         picker, parsed = JsonPaths(paths), F.col(f"parsed_{number}")
-        applies = F.col("layout").eqNullSafe(layout)
-        texts = texts.withColumn(f"parsed_{number}", F.when(applies, picker.parse(text)))
-        has_paths |= applies
-        is_object |= applies & picker.is_object(parsed, text)
-        values = [
-            F.when(applies, value).otherwise(other)
-            for value, other in zip(picker.values(parsed, text), values)
-        ]
+        parses[f"parsed_{number}"] = F.when(applies, picker.parse(text))
+        is_object = is_object.when(applies, picker.is_object(parsed, text))
+        values = [old.when(applies, new) for old, new in zip(values, picker.values(parsed, text))]
+    texts = texts.withColumns(parses).withColumn("is_object", is_object)
     unreadable = (
-        F.when(~has_paths, "no_paths")
+        F.when(F.isnull("is_object"), "no_paths")
         .when(~F.is_valid_utf8(text), "bad_encoding")
-        .when(~is_object, "bad_json")
+        .when(~F.col("is_object"), "bad_json")
     )
     fields = [value.alias(name) for value, name in zip(values, table.data_columns)]
-    origin = ["source", "file_path", "line_no", "content"]
+    origin = ["source", "file_path", "line_no", "layout", "content", *carry]
     records = texts.select(*origin, unreadable.alias("unreadable"), *fields)
     # Filters are not pushed below a generator, so a later one cannot repeat the parse.
-    return _with_reasons(records.withColumn("unreadable", F.explode(F.array("unreadable"))), table)
+    records = records.withColumn("unreadable", F.explode(F.array("unreadable")))
+    return _with_reasons(records, table, carry)
 
 
-def _with_reasons(records: DataFrame, table: Table) -> DataFrame:
+def _with_reasons(records: DataFrame, table: Table, carry: Sequence[str]) -> DataFrame:
     fault = F.when(F.col("unreadable").isNotNull(), F.array("unreadable", F.lit(None)))
     checks = sorted(rules.checks(records, table), key=lambda check: check.column)
     for rule, reason in _REASONS.items():
@@ -115,5 +118,6 @@ def _with_reasons(records: DataFrame, table: Table) -> DataFrame:
         *table.data_columns,
         F.col("fault")[0].alias("reason"),
         F.col("fault")[1].alias("column_name"),
-        F.when(F.col("fault").isNotNull(), F.col("content")).alias("content"),
+        *[F.when(F.isnotnull("fault"), F.col(name)).alias(name) for name in ("layout", "content")],
+        *carry,
     )

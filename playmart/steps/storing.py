@@ -39,11 +39,13 @@ def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job(steps_sql.ROWS_DROPPED)
 def table_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the catalog and drop its table; returns the rows dropped and whether it remains."""
+    """Stage the catalog and drop its table; returns the rows dropped and if any file remains."""
     warehouse = _with_staged_catalog(spark, data_dir)
     dropped = materialize(warehouse.row_counts([STAGING_SONGS], "rows_dropped"))
     warehouse.drop(STAGING_SONGS)
-    return dropped.withColumn("remains", F.lit(warehouse.find(STAGING_SONGS.name) is not None))
+    warehouse.free()
+    remains = bool(warehouse.find(STAGING_SONGS.name) or warehouse.retired_folders())
+    return dropped.withColumn("remains", F.lit(remains))
 
 
 @job(steps_sql.SONGS_OF_TWO_LOADS)

@@ -59,35 +59,49 @@ def table_definition(table: Table, buckets: int) -> str:
 
 
 def partition_filter(loads: Sequence[int], periods: Sequence[dt.date] | None = None) -> str:
-    """SQL that selects a run of ascending load numbers and, if given, only these periods."""
+    """SQL that selects these load numbers and, if given, only these periods."""
     if not loads or (periods is not None and not periods):
         return "false"
-    condition = f"{LOAD_COLUMN} BETWEEN {loads[0]} AND {loads[-1]}"
+    condition = f"{LOAD_COLUMN} IN ({', '.join(map(str, loads))})"
     if periods:
         dates = ", ".join(f"DATE '{start}'" for start in periods)
         condition += f" AND {PERIOD_COLUMN} IN ({dates})"
     return condition
 
 
-def rows_query(table: Table, files_table: str, condition: str, hidden: bool) -> str:
-    """SQL for the rows a reader sees in the stored partitions that meet ``condition``."""
-    columns = ", ".join(f"`{field.name}`" for field in table.fields if hidden or not field.hidden)
-    if not table.key:
-        return f"SELECT {columns} FROM {files_table} WHERE {condition}"
+def latest_query(table: Table, files_table: str, condition: str, loads: int) -> str:
+    """SQL for the stored rows that no later one of so many ``loads`` replaces, deletions too."""
+    if not table.key or loads <= 1:
+        return f"SELECT * FROM {files_table} WHERE {condition}"
     key = ", ".join(f"`{name}`" for name in table.key)
     return f"""
-        SELECT {columns} FROM (
+        SELECT * FROM (
             SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {LOAD_COLUMN} DESC) AS age
             FROM {files_table} WHERE {condition}
-        ) WHERE age = 1 AND {DELETED.name} IS NOT TRUE
+        ) WHERE age = 1
     """
 
 
-def arranged_writer(rows: DataFrame, table: Table, buckets: int) -> DataFrameWriter:
+def rows_query(table: Table, files_table: str, condition: str, loads: int, hidden: bool) -> str:
+    """SQL for the rows a reader sees in the stored partitions that meet ``condition``."""
+    columns = ", ".join(f"`{field.name}`" for field in table.fields if hidden or not field.hidden)
+    is_live = f"WHERE {DELETED.name} IS NOT TRUE" if table.key else ""
+    return f"SELECT {columns} FROM ({latest_query(table, files_table, condition, loads)}) {is_live}"
+
+
+def gather_buckets(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
+    """Bring each bucket's rows together, in several tasks if it is oversized."""
+    return rows.hint("rebalance", buckets, table.distribute_by)
+
+
+def arranged_writer(
+    rows: DataFrame, table: Table, buckets: int, gathered: bool = False
+) -> DataFrameWriter:
     """A writer that lays the rows out as the table declares.
 
     No single key can fill one task. Buckets and weeks are gathered with ``REBALANCE``, which
     lets several tasks write an oversized one, and sort ranges may end inside a run of equal keys.
+    Rows that are already ``gathered`` by bucket are not shuffled again.
     """
     supplied = set(rows.columns)
     rows = rows.select(
@@ -103,8 +117,8 @@ def arranged_writer(rows: DataFrame, table: Table, buckets: int) -> DataFrameWri
         rows = rows.withColumn(PERIOD_COLUMN, _period_start(table, event_day(table)))
 
     if table.distribute_by:
-        gathered = rows.hint("rebalance", buckets, table.distribute_by)
-        writer = gathered.write.bucketBy(buckets, table.distribute_by)
+        rows = rows if gathered else gather_buckets(rows, table, buckets)
+        writer = rows.write.bucketBy(buckets, table.distribute_by)
         if table.sort_by:
             writer = writer.sortBy(table.sort_by)
         return writer.format("parquet").partitionBy(*partitions)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 class Scratch:
     """A newly made folder for intermediate results.
 
-    It is removed at the end of a ``with`` block, or else when the Spark application ends. These
-    folders are the only thing that the library ever deletes.
+    It is removed at the end of a ``with`` block, or else when the Spark application ends.
     """
 
     def __init__(self, spark: SparkSession):
@@ -60,16 +61,28 @@ class Scratch:
         rows.write.options(**_WRITE_OPTIONS).parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
 
-    def split(self, rows: DataFrame, is_bad: Column) -> tuple[DataFrame, DataFrame | None]:
-        """Compute the rows once and return the good ones, and the bad ones if there are any."""
+    def keep_all(self, *results: DataFrame) -> list[DataFrame]:
+        """As :meth:`keep` for independent results, whose jobs share the cluster."""
+        with ThreadPoolExecutor(len(results)) as threads:
+            jobs = [
+                threads.submit(inheritable_thread_target(self.spark)(self.keep), rows)
+                for rows in results
+            ]
+            return [job.result() for job in jobs]
+
+    def divide(self, rows: DataFrame, label: Column) -> dict[str, DataFrame]:
+        """Compute the rows once and return them by the text of a label with a few plain values."""
         target = self.folder / uuid.uuid4().hex
-        verdict = F.when(is_bad, "bad").otherwise("good")
-        writer = rows.withColumn("verdict", verdict).write.options(**_WRITE_OPTIONS)
-        writer.partitionBy("verdict").parquet(str(target))
-        good, bad = target / "verdict=good", target / "verdict=bad"
-        good.make_folder()
+        writer = rows.withColumn("label", label).write.options(**_WRITE_OPTIONS)
+        writer.partitionBy("label").parquet(str(target))
         reader = self.spark.read.schema(rows.schema)
-        return reader.parquet(str(good)), reader.parquet(str(bad)) if bad.exists() else None
+        names = [name for name in target.names() if name.startswith("label=")]
+        return {name.partition("=")[2]: reader.parquet(str(target / name)) for name in names}
+
+    def split(self, rows: DataFrame, is_bad: Column) -> tuple[DataFrame, DataFrame | None]:
+        """Compute the rows once and return the good ones, and the bad ones if there are any."""
+        parts = self.divide(rows, F.when(is_bad, "bad").otherwise("good"))
+        return parts["good"] if "good" in parts else self.keep(rows.limit(0)), parts.get("bad")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ A load is written to a folder of its own, marked as committed in the journal and
 the catalog. Loads have names, and one that has committed is skipped when it is run again, so a job
 or stream restarts by simply repeating its work.
 
-Nothing here deletes or overwrites a file: the rows of a dropped or replaced table just stop being
-shown. One process may write to a table at a time; a load that finds itself overtaken by another
-writer fails instead of committing.
+No file is ever overwritten, and the rows of a dropped or replaced table at first just stop being
+shown. :meth:`Warehouse.free` then deletes their folders, but only those that the same ``Warehouse``
+object wrote; it names the others for an operator to remove. One process may write to a table at a
+time; a load that finds itself overtaken by another writer fails instead of committing.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -41,6 +42,8 @@ from playmart.storage.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
+LOADS_PER_MERGE = 6
+
 
 def new_load_name() -> str:
     """A name for a load that is not a repeat of any earlier one."""
@@ -51,12 +54,21 @@ def _quoted(path: SharedPath) -> str:
     return "'{}'".format(str(path).replace("\\", "\\\\").replace("'", "\\'"))
 
 
+def _usual_buckets(spark: SparkSession) -> int:
+    """One per core; but a cluster that grows on demand has few cores when it creates a table."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.sparkContext.defaultParallelism
+
+
 class StoredTable:
     """One table of a warehouse. Get it from :meth:`Warehouse.table`."""
 
     def __init__(self, warehouse: Warehouse, declared: Table, buckets: int, journal: Journal):
         self.spark = warehouse.spark
         self._audits = warehouse.audits
+        self._written = warehouse.written
+        self._analyzed: int | None = None
         self.journal = journal
         self.declared = declared
         self.buckets = buckets
@@ -77,32 +89,69 @@ class StoredTable:
         """Names of the loads whose rows make up the table, oldest first."""
         return [entry.load for entry in self.journal.visible]
 
+    def loads_lacking(self, is_done: Callable[[str], bool]) -> list[str]:
+        """Those of :meth:`loads` that are not done, under their own or all their earlier names."""
+        return [
+            entry.load
+            for entry, names in self.journal.origins.items()
+            if not (is_done(entry.load) or all(map(is_done, names)))
+        ]
+
     def load_folders(self) -> list[str]:
         """The folders that hold the table's rows."""
         return [str(self._load_folder(entry.number)) for entry in self.journal.visible]
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows, matching columns by name. In a table with a key they replace older rows."""
-        self._commit(rows, Action.APPEND, load or new_load_name())
+    def append(self, rows: DataFrame, load: str | None = None, *, gathered: bool = False) -> None:
+        """Add rows, matching columns by name.
+
+        In a table with a key, they are at most one per key and replace older rows. ``gathered``
+        tells that each partition already holds the rows of only a few buckets.
+        """
+        self._commit(rows, Action.APPEND, load or new_load_name(), gathered)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make these rows the whole table. Readers see the old rows until it has succeeded."""
         self._commit(rows, Action.REPLACE, load or new_load_name())
 
-    def compact(self) -> None:
-        """Rewrite many small loads as one, keeping every row, id and load name."""
-        self.replace(self.read(hidden=True))
+    def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite all loads as one, with every id and load name, and every row or those to keep."""
+        if len(self.journal.visible) > (0 if keep else 1):
+            rows = self.read(hidden=True)
+            self._merge(self.journal.visible, keep(rows) if keep else rows)
+
+    def compact_recent(self, fan_in: int = LOADS_PER_MERGE) -> None:
+        """Merge the newest loads whenever ``fan_in`` of them are alike in size.
+
+        Called between batches, this keeps the number of loads logarithmic in the number of batches,
+        and so too the number of times that any row is rewritten.
+        """
+        while len(newest := self.journal.visible[-fan_in:]) == fan_in:
+            sizes = [len(self.journal.origins[entry]) for entry in newest]
+            if sizes[0] >= fan_in * sizes[-1]:
+                return
+            condition = layout.partition_filter([entry.number for entry in newest])
+            query = layout.latest_query(self.declared, self.files_name, condition, fan_in)
+            self._merge(newest, self.spark.sql(query))
+            self.forget_replaced()
 
     def analyze(self) -> None:
-        """Refresh the table and column statistics that the catalog gives the optimiser."""
-        self._alter_partitions("DROP IF EXISTS", ", ", self.journal.replaced)
+        """Refresh the statistics that the catalog gives the optimiser, unless they are current."""
+        if self._analyzed == self.journal.last_number:
+            return
+        self.forget_replaced()
         columns = ", ".join(f"`{name}`" for name in self.declared.columns)
         self.spark.sql(f"ANALYZE TABLE {self.files_name} COMPUTE STATISTICS FOR COLUMNS {columns}")
+        self._analyzed = self.journal.last_number
+
+    def forget_replaced(self) -> None:
+        """Take replaced loads out of the catalog. Reads from before their replacement then end."""
+        self._alter_partitions("DROP IF EXISTS", ", ", self.journal.replaced)
 
     def read(
         self,
         *,
         load: str | None = None,
+        among: Collection[str] | None = None,
         periods: Sequence[dt.date] | None = None,
         narrow: Callable[[DataFrame], DataFrame] | None = None,
         hidden: bool = False,
@@ -111,32 +160,37 @@ class StoredTable:
 
         Args:
             load: Read only what this load wrote.
+            among: Read only those of :meth:`loads` that have one of these names.
             periods: Read only the partitions that start on these days.
             narrow: Keeps the rows of the wanted keys. It is applied straight to the scan, before
-                a table with a key shuffles its rows to find the latest of each.
+                a table with a key sorts its rows to find the latest of each.
             hidden: Include the bookkeeping columns.
         """
         if load is not None and load not in self.loads():
             raise KeyError(f"{self.view_name} holds no load named {load!r}")
-        entries = self.journal.visible if load is None else [self.journal.loads[load]]
-        condition = layout.partition_filter([entry.number for entry in entries], periods)
+        among = among if load is None else [load]
+        numbers = [e.number for e in self.journal.visible if among is None or e.load in among]
+        chosen = layout.partition_filter(numbers, periods), len(numbers), hidden
         if narrow is None:
-            query = layout.rows_query(self.declared, self.files_name, condition, hidden)
-            return self.spark.sql(query)
-        query = layout.rows_query(self.declared, "{scan}", condition, hidden)
+            return self.spark.sql(layout.rows_query(self.declared, self.files_name, *chosen))
+        query = layout.rows_query(self.declared, "{scan}", *chosen)
         return self.spark.sql(query, scan=narrow(self.spark.table(self.files_name)))
 
+    def _merge(self, entries: list[Entry], rows: DataFrame) -> None:
+        self._commit(rows, Action.MERGE, f"{entries[0].number}..{self.journal.last_number + 1}")
+
     def _load_folder(self, number: int) -> SharedPath:
         return self.folder / f"{LOAD_COLUMN}={number}"
 
-    def _commit(self, rows: DataFrame, action: Action, load: str) -> None:
+    def _commit(self, rows: DataFrame, action: Action, load: str, gathered: bool = False) -> None:
         if self.has_load(load):
             return
         number = self.journal.last_number + 1
         while self._load_folder(number).exists():  # Left behind by a write that stopped.
             number += 1
         folder = str(self._load_folder(number))
-        writer = layout.arranged_writer(rows, self.declared, self.buckets).option("path", folder)
+        writer = layout.arranged_writer(rows, self.declared, self.buckets, gathered)
+        writer = writer.option("path", folder)
         if self.declared.distribute_by:
             # Spark writes buckets only into a named table. It is external, so its files stay.
             incoming = f"{self.files_name}_{uuid.uuid4().hex}"
@@ -144,6 +198,7 @@ class StoredTable:
             self.spark.sql(f"DROP TABLE {incoming}")
         else:
             writer.save()
+        self._written.add(folder)
         for audit in self._audits:
             audit(self, folder)
         entry = Entry(number, action, load)
@@ -153,8 +208,9 @@ class StoredTable:
 
     def _publish(self, entries: list[Entry]) -> None:
         self._alter_partitions("ADD IF NOT EXISTS", " ", entries)
-        condition = layout.partition_filter([entry.number for entry in self.journal.visible])
-        query = layout.rows_query(self.declared, self.files_name, condition, hidden=False)
+        numbers = [entry.number for entry in self.journal.visible]
+        condition = layout.partition_filter(numbers)
+        query = layout.rows_query(self.declared, self.files_name, condition, len(numbers), False)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name} AS {query}")
 
     def _alter_partitions(self, verb: str, separator: str, entries: list[Entry]) -> None:
@@ -184,6 +240,7 @@ class Warehouse:
     Attributes:
         audits: Functions called with the table and the folder of every load, once its files are
             written and before it commits. One that raises stops the load, which stays invisible.
+        written: The load folders that this object has made. It deletes no others.
     """
 
     def __init__(
@@ -197,7 +254,8 @@ class Warehouse:
         self.location = SharedPath(spark, location)
         digest = hashlib.sha256(str(self.location).encode()).hexdigest()
         self.name = name or f"playmart_{digest[:12]}"
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = buckets or _usual_buckets(spark)
+        self.written: set[str] = set()
         self.audits: list[Callable[[StoredTable, str], None]] = []
         self._tables: dict[str, StoredTable] = {}
         if not re.fullmatch(r"[A-Za-z_]\w*", self.name, re.ASCII):
@@ -242,6 +300,10 @@ class Warehouse:
         found = [self.find(name) for name in self.location.names()]
         return [table for table in found if table]
 
+    def open_tables(self) -> list[StoredTable]:
+        """The tables that this object has used so far."""
+        return [table for table in map(self.find, list(self._tables)) if table]
+
     def drop(self, declared: Table) -> None:
         """Drop the table of this name if it is present, whatever definition it was created with."""
         journal = self._journal(declared.name)
@@ -249,6 +311,35 @@ class Warehouse:
         if journal.created is not None:
             journal.record(Entry(journal.last_number + 1, Action.DROP, ""))
 
+    def retired_folders(self) -> list[str]:
+        """The load folders that are no part of any table: dropped, replaced or never committed."""
+        retired = []
+        for name in self.location.names():
+            journal = self._journal(name)
+            live = {entry.number for entry in journal.visible}
+            for folder in (self.location / name).names():
+                load = re.fullmatch(rf"{LOAD_COLUMN}=(\d+)", folder)
+                # A number beyond the journal's last may be a load that is being written right now.
+                if load and int(load[1]) not in live and int(load[1]) <= journal.last_number:
+                    retired.append(str(self.location / name / folder))
+        return retired
+
+    def free(self) -> list[str]:
+        """Delete the retired folders that this object wrote, and return those that it did not.
+
+        Nothing refers to the returned folders any more, so an operator may remove them. Call this
+        when no reader still needs rows from before the last drop, replacement or compaction.
+        """
+        for table in self.open_tables():
+            table.forget_replaced()
+        retired = self.retired_folders()
+        left = [folder for folder in retired if folder not in self.written]
+        for folder in self.written.intersection(retired):
+            path = SharedPath(self.spark, folder)
+            path.file_system.delete(path.hadoop_path, True)
+            self.written.remove(folder)
+        return left
+
     def publish(self, name: str, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
         """Make a job's result the whole content of a derived table, and return the stored rows."""
         fields = tuple(Field(column, type_name) for column, type_name in rows.dtypes)

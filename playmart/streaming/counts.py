@@ -26,6 +26,7 @@ SEEN_EVENTS = Table(
         Field("is_play", "boolean"),
         Field("is_error", "boolean"),
     ),
+    distribute_by="digest",
     event_time="hour_start",
 )
 
@@ -45,6 +46,7 @@ HOURLY_ACTIVITY = Table(
 ARTIST_WINDOWS = Table(
     "artist_windows",
     (Field("window_start", "timestamp_ntz"), Field("artist"), Field("plays", "bigint")),
+    distribute_by="artist",
     event_time="window_start",
     key=("window_start", "artist"),
 )
@@ -73,7 +75,7 @@ def count_hourly_activity(warehouse: Warehouse, log: DataFrame, *, load: str) ->
         (F.col("status") >= 400).alias("is_error"),
     )
     seen = warehouse.table(SEEN_EVENTS)
-    append_unseen(seen, events.distinct(), ["digest"], load)
+    append_unseen(seen, events.distinct(), load)
     # Counting from the committed load keeps the two tables in step across a restart.
     fresh = seen.read(load=load).select(
         "hour_start",

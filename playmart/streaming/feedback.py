@@ -43,6 +43,7 @@ PLAY_FEEDBACK = Table(
         Field("artist"),
         Field("song"),
     ),
+    distribute_by="vote_ts",
     event_time="vote_ts",
     key=("session_id", "vote_ts", "vote"),
 )
@@ -88,7 +89,7 @@ def update_feedback(warehouse: Warehouse, log: DataFrame, *, load: str) -> None:
     history.append(last_per_group(rows, ["ts", "session_id", "page"], ["event_id"]), load)
 
     arrived = history.read(load=load)
-    around = [utc_date(F.col("ts") + side * 2 * REACH_MS) for side in (-1, 1)]
+    around = [utc_date(F.try_add("ts", F.lit(side * 2 * REACH_MS))) for side in (-1, 1)]
     nearby = related_rows(history, arrived, ["session_id"], around)
     feedback.append(match_votes(nearby, arrived), load)
 

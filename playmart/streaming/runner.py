@@ -3,7 +3,8 @@
 Rows arrive weeks late and device clocks can be decades off, so no watermark could be set without
 losing some, and without one Spark's state store would grow for ever. The streams therefore keep
 their state in warehouse tables, partitioned by event time. A micro-batch reads only the periods and
-keys that it touches and writes only the rows that it changes.
+keys that it touches and writes only the rows that it changes. State is bucketed by its key, and
+small loads are merged between batches.
 
 Every write of a micro-batch is a load named after the batch. When Spark repeats a batch after a
 restart, the writes that had committed are skipped and the rest are done.
@@ -65,7 +66,12 @@ def start_stream(
     def apply(batch: DataFrame, number: int) -> None:
         # The id changes if the saved progress is lost, so new batches are not taken for old ones.
         progress_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(warehouse, batch, load=f"{name}-{progress_id}-{number}")
+        load, previous = (f"{name}-{progress_id}-{n}" for n in (number, number - 1))
+        # Spark can no longer repeat the previous batch, so its loads need not be kept apart.
+        for table in warehouse.open_tables():
+            if table.loads() and f"{table.loads()[-1]}.".startswith(f"{previous}."):
+                table.compact_recent()
+        handle(warehouse, batch, load=load)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,9 +14,9 @@ from playmart.plans import star, star_sql
 from playmart.plans.incremental import add_songplays
 from playmart.plans.loading import merge_into
 from playmart.plans.staging import stage_records
-from playmart.schema import QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, Field, Table
+from playmart.schema import QUARANTINE, SONGPLAYS, STAGING_EVENTS, Field, Table
 from playmart.sources import datasets
-from playmart.sources.json_files import DEFAULT_LAYOUT, read_log_lines
+from playmart.sources.json_files import DEFAULT_LAYOUT, literal_path, read_log_lines
 from playmart.sources.records import LOG_SOURCE, Layouts, parse_log_lines
 from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import Warehouse
@@ -36,6 +35,7 @@ CURRENT_ARTISTS = Table(
         Field("name_version", _VERSION, hidden=True),
         Field("location_version", _VERSION, hidden=True),
     ),
+    distribute_by="artist_id",
     key=("artist_id",),
 )
 
@@ -53,8 +53,7 @@ def ingest_log_files(
     warehouse: Warehouse, files: DataFrame, json_paths: Sequence[str], *, load: str
 ) -> None:
     """Stage a batch of :func:`~playmart.streaming.runner.arriving_files` as JSON Lines."""
-    # Spark takes paths as patterns, so their wildcard characters are escaped.
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.collect()]
+    paths = [literal_path(row.path) for row in files.collect()]
     if not paths:
         return
     with Scratch(warehouse.spark) as scratch:
@@ -78,11 +77,6 @@ def summarise_ingest(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def add_songplays_of_staged_songs(warehouse: Warehouse, log: DataFrame, *, load: str) -> None:
-    """Add a batch's new fact rows, matching its plays to the songs staged in the warehouse."""
-    add_songplays(warehouse, log, warehouse.table(STAGING_SONGS).read(), load=load)
-
-
 def _latest_artist(rows: DataFrame) -> DataFrame:
     latest = [F.max("last_updated_at").alias("last_updated_at")]
     for detail in _ARTIST_DETAILS:

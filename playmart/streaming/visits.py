@@ -35,13 +35,15 @@ VISITS = Table(
         Field("plays", "bigint"),
         Field("filed_on", "date", hidden=True),
     ),
+    distribute_by="user_id",
     event_time="filed_on",
     key=("user_id", "first_ts", "filed_on"),
 )
 
 
 def _filed_on(first_ts: Column, last_ts: Column) -> Column:
-    return F.when(last_ts - first_ts > DAY_MS, LONG_VISITS_DAY).otherwise(utc_date(first_ts))
+    first_day = F.when(last_ts - first_ts <= DAY_MS, utc_date(first_ts))
+    return F.coalesce(first_day, F.lit(LONG_VISITS_DAY))
 
 
 def _fragments(log: DataFrame) -> DataFrame:
@@ -66,11 +68,12 @@ def _changes(stored: DataFrame, fragments: DataFrame) -> DataFrame:
     """The visits that fragments start, extend or join, and deletions of those they supersede."""
     in_time = Window.partitionBy("user_id").orderBy("first_ts", F.asc_nulls_last("filed_on"))
     busy_until = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    idle = F.try_subtract("first_ts", busy_until)
     starts, is_stored = F.col("starts"), F.col("filed_on").isNotNull()
     visit = Window.partitionBy("user_id", "visit_no")
     spans = (
         stored.unionByName(fragments, allowMissingColumns=True)
-        .withColumn("starts", F.coalesce(F.col("first_ts") - busy_until > IDLE_MS, F.lit(True)))
+        .withColumn("starts", F.coalesce(idle > IDLE_MS, F.lit(True)))
         .withColumn("visit_no", F.count_if(starts).over(in_time))
         .withColumns(
             {
@@ -96,8 +99,8 @@ def update_visits(warehouse: Warehouse, log: DataFrame, *, load: str) -> None:
         return
     with Scratch(warehouse.spark) as scratch:
         fragments = scratch.keep(_fragments(log))
-        earliest = utc_date(F.col("first_ts") - IDLE_MS - DAY_MS)
-        latest = utc_date(F.col("last_ts") + IDLE_MS)
+        earliest = utc_date(F.try_subtract("first_ts", F.lit(IDLE_MS + DAY_MS)))
+        latest = utc_date(F.try_add("last_ts", F.lit(IDLE_MS)))
         days = [earliest, latest, F.lit(LONG_VISITS_DAY)]
         nearby = related_rows(visits, fragments, ["user_id"], days)
         visits.append(_changes(nearby, fragments), load)

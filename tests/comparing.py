@@ -16,6 +16,9 @@ INPUT_TABLES = (
     "log_lines",
     "song_files",
     "log_paths",
+    "rollout_lines",
+    "log_path_revisions",
+    "song_vectors",
 )
 
 # Columns whose values SQL cannot state: generated ids and estimates.

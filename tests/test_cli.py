@@ -100,7 +100,37 @@ def test_daily_update_then_backfill(spark, run, tmp_path):
     assert main(["update", house, "--data-dir", str(data), "--day", str(MONDAY)]) == 0
     assert run("sql", house, facts) == [("1", "SO1")]
     assert main(["backfill", house, "--data-dir", str(data)]) == 0
-    assert run("sql", house, facts)[:2] == [("1", "SO1"), ("1", "SO2")]
+    assert run("sql", house, facts) == [("1", "SO1"), ("1", "SO2")]
+    both_days = ["--day", str(MONDAY), "--until", str(MONDAY + dt.timedelta(1))]
+    assert main(["update", house, "--data-dir", str(data), *both_days]) == 0
+    assert run("sql", house, facts) == [("1", "SO1"), ("1", "SO2"), ("2", "SO1"), ("2", "SO2")]
+    assert run("report", house, "top-songs") == [("Alpha", "Band A", 2001, 4)]
+
+    assert main(["publish", house, "--data-dir", str(data), "--table", "songplays_by_title"]) == 0
+    assert run("sql", house, "SELECT song_id FROM songplays_by_title") == [("SO1",), ("SO1",)]
+
+
+def test_new_files_are_added_retried_and_erased(spark, run, inputs, tmp_path, capsys):
+    house = tmp_path / "house"
+    first = run("add", house, *inputs)
+    assert run("add", house, *inputs) == first
+
+    renamed = log_line(userId=2, ts=5000).replace(b'"ts"', b'"at"')
+    write(tmp_path / "logs/2020/12/b [new].json", renamed)
+    write(tmp_path / "songs/A/C/empty.json", b"")
+    assert [row[2:] for row in run("add", house, *inputs)[:3]] == [(2, 2), (1, 1), (2, 0)]
+
+    paths = ["$.at" if path == "$.ts" else path for path in DEFAULT_JSON_PATHS]
+    write(tmp_path / "paths.json", json.dumps(paths).encode())
+    retried = run("retry", house, "--json-paths", tmp_path / "paths.json")
+    assert [row[2:] for row in retried[:3]] == [(3, 1), (1, 1), (3, 0)]
+
+    frame(spark, "user_id bigint", [(1,)]).write.parquet(str(tmp_path / "users"))
+    assert main(["erase", str(house), str(tmp_path / "users")]) == 0
+    left_to_remove = capsys.readouterr().out
+    assert run("sql", house, "SELECT songplay_id, user_id FROM songplays") == [(2, "2")]
+    assert main(["retired", str(house)]) == 0
+    assert "songplays/load_seq=" in left_to_remove == capsys.readouterr().out
 
 
 def test_jobs_are_listed_and_run_by_name(run, sample_data, capsys):

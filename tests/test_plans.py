@@ -6,12 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.jobs import all_jobs
+from playmart.operators import similarity
 from playmart.operators.joins import skew_join
+from playmart.operators.salting import spread_join
 from playmart.plans import star
-from playmart.plans.loading import related_rows
+from playmart.plans.loading import related_rows, unseen_rows
 from playmart.sources import datasets
 from playmart.storage.scratch import materialize
-from playmart.streaming.counts import ARTIST_WINDOWS, count_artist_windows
+from playmart.streaming.counts import (
+    ARTIST_WINDOWS,
+    SEEN_EVENTS,
+    count_artist_windows,
+    count_hourly_activity,
+)
 from tests.building import bag, catalog_of, final_plan, log_of
 
 
@@ -44,10 +51,6 @@ def test_beyond_the_broadcast_limit_a_prolific_artist_is_salted(spark, as_if_lar
     fact, credits = star.SongplayJoin.of(log, catalog), star.song_credits(catalog)
     salted = fact.balanced(log, credits, broadcast_limit=0, rows_per_task=200).rows()
 
-    def largest_share(rows):
-        sizes = bag(rows.select(F.spark_partition_id().alias("task")))
-        return max(sizes.values()) / sizes.total()
-
     assert bag(salted) == bag(fact.balanced(log, credits).rows())
     assert largest_share(salted) < 0.25 < largest_share(fact.rows())
 
@@ -61,19 +64,61 @@ def test_the_fact_reads_the_log_once_and_only_what_it_needs(spark, data_dir, con
     assert "first_name" not in scan
 
 
-def test_a_merge_narrows_the_stored_rows_before_it_shuffles_them(spark, warehouse, as_if_large):
+def largest_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_no_task_makes_most_pairs_of_plays_and_songs(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    log_of(spark, *[{}] * 600).write.parquet(str(tmp_path / "activity_log.parquet"))
+    songs = [{"song_id": f"SO{n}"} for n in range(300)]
+    catalog_of(spark, *songs).write.parquet(str(tmp_path / "song_catalog.parquet"))
+    pairs = all_jobs()["join_plays_catalog"].run(spark, str(tmp_path))
+    assert pairs.count() == pairs.distinct().count() == 600 * 300
+    assert largest_share(pairs) < 0.3
+
+
+@pytest.mark.parametrize("mask_bits", [0, 63], ids=["in baskets", "by masks"])
+def test_no_task_makes_most_pairs_of_related_items(spark, configure, monkeypatch, mask_bits):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joins = []
+
+    def watched(*sides):
+        joins.append(spread_join(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr(similarity, "spread_join", watched)
+    members = spark.range(20 * 400).select(F.col("id") % 20, F.floor(F.col("id") / 20))
+    members = members.toDF("basket", "item").where(F.hash("basket", "item") % 4 != 0)
+    similarity.nearest_by_jaccard(members, 10, 2, mask_bits=mask_bits)
+    assert largest_share(joins[-1]) < 0.3
+
+
+def test_a_merge_reads_only_its_periods_and_shuffles_no_stored_row(spark, warehouse, as_if_large):
     log = log_of(spark, {}, {"artist": "Solo B"}, {"ts": 0})
-    count_artist_windows(warehouse, log, load="first")
+    for load in ("first", "second"):
+        count_artist_windows(warehouse, log, load=load)
     table = warehouse.table(ARTIST_WINDOWS)
     batch = materialize(table.read().where("artist = 'Solo B'"))
 
     related = related_rows(table, batch, ARTIST_WINDOWS.key)
     plan = final_plan(related)
-    assert bag(related, "artist") == {("Solo B",): 4}
-    assert plan.index("Exchange hashpartitioning(window_start") < plan.index("LeftSemi")
+    assert bag(related, "artist", "plays") == {("Solo B", 2): 4}
+    assert "Window" in plan and "Exchange" not in plan[: plan.index(table.files_name)]
     assert not [path for path in related.inputFiles() if "event_period=1969" in path]
 
 
+def test_only_the_batch_is_shuffled_to_find_unseen_events(spark, warehouse, as_if_large):
+    count_hourly_activity(warehouse, log_of(spark, {}, {"user_id": 2}), load="first")
+    seen = warehouse.table(SEEN_EVENTS)
+    batch = materialize(seen.read().union(seen.read().withColumn("digest", F.lit(b"new"))))
+    unseen = unseen_rows(seen, batch)
+    plan = final_plan(unseen)
+    assert bag(unseen, "digest") == {(b"new",): 2}
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
 @pytest.mark.parametrize("name", ["top_songs_per_location", "next_songs", "distribution_key_skew"])
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
     plan = final_plan(all_jobs()[name].run(spark, data_dir))

@@ -200,3 +200,13 @@ def test_song_files_are_read_from_nested_folders_even_if_empty(spark, tmp_path):
     (tmp_path / "A B" / "C" / "2.json").write_bytes(b"")
     parsed = parse_song_files(read_song_files(spark, str(tmp_path)))
     assert faults(parsed) == [(None, None), ("bad_json", None)]
+
+
+def test_a_key_named_like_the_parsers_seal_is_ignored(spark):
+    files = files_of(spark, song_file(__seal__="x"), song_file(__seal__={"a": [1]}))
+    assert faults(parse_song_files(files)) == [(None, None), (None, None)]
+
+
+def test_there_may_be_any_number_of_layouts(spark):
+    layouts = {f"release-{number}": LAYOUTS["flat"] for number in range(500)} | LAYOUTS
+    assert faults(parse_log_lines(lines_of(spark, log_line()), layouts)) == [(None, None)]

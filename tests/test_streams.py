@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from playmart.functions.clock import DAY_MS
 from playmart.plans import star_sql
 from playmart.plans.incremental import add_songplays
-from playmart.schema import SONGPLAYS, STAGING_EVENTS
+from playmart.schema import SONGPLAYS, STAGING_EVENTS, Field, Table
 from playmart.sources import datasets
 from playmart.streaming import (
     counts,
@@ -104,6 +104,39 @@ def test_loads_are_named_after_the_saved_progress(spark, warehouse, tmp_path):
     assert loads == [f"test-{query.id}-0"]
 
 
+def test_thirty_small_batches_leave_few_loads(spark, warehouse, tmp_path):
+    log = log_of(spark, *[{"ts": MONDAY_MS + n} for n in range(30)]).select("ts")
+    log.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "inbox"))
+    latest = Table("latest", (Field("id", "bigint"), Field("ts", "bigint")), key=("id",))
+
+    def note(warehouse, batch, *, load):
+        warehouse.table(latest).append(batch.withColumn("id", batch.ts % 10), load)
+
+    reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1)
+    source = reader.parquet(str(tmp_path / "inbox"))
+    start_stream(warehouse, "test", source, note).awaitTermination()
+    table = warehouse.table(latest)
+    assert sum(map(len, table.journal.origins.values())) == 30 and len(table.loads()) <= 10
+    assert bag(table.read(), "id") == {(n,): 1 for n in range(10)}
+
+
+@pytest.mark.parametrize(
+    ("handle", "table", "rows"),
+    [
+        (counts.count_hourly_activity, counts.HOURLY_ACTIVITY, 2),
+        (counts.count_artist_windows, counts.ARTIST_WINDOWS, 4),
+        (visits.update_visits, visits.VISITS, 4),
+        (feedback.update_feedback, feedback.PLAY_FEEDBACK, 4),
+    ],
+    ids=["hourly", "trending", "visits", "feedback"],
+)
+def test_impossible_clocks_stop_no_stream(spark, warehouse, handle, table, rows):
+    clocks = [MONDAY_MS, MONDAY_MS * 10**6, 2**63 - 1, -(2**63)]
+    for page in ("NextSong", "Like"):
+        handle(warehouse, log_of(spark, *[{"ts": ts, "page": page} for ts in clocks]), load=page)
+    assert warehouse.table(table).read().count() == rows
+
+
 def test_a_late_event_joins_two_visits_across_a_week_boundary(spark, warehouse):
     before, after = MONDAY_MS - visits.IDLE_MS, MONDAY_MS + visits.IDLE_MS
     apart = after + visits.IDLE_MS + 1

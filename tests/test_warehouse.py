@@ -112,6 +112,33 @@ def test_dropping_hides_rows_and_load_names_but_deletes_no_file(spark, warehouse
     assert files <= set(local(warehouse.location).rglob("*"))
 
 
+def test_freeing_deletes_only_retired_folders_that_this_object_wrote(spark, warehouse):
+    reopen(warehouse).table(PLAIN).append(things(spark, (1, 10)))
+    table = warehouse.table(PLAIN)
+    table.append(things(spark, (2, 20)))
+    foreign, own = table.load_folders()
+    table.compact()
+    (local(table.folder) / "notes.txt").write_text("kept by an operator")
+    before = set(local(warehouse.location).rglob("*"))
+
+    assert warehouse.free() == warehouse.free() == [foreign]
+    gone = before - set(local(warehouse.location).rglob("*"))
+    assert gone and all(path.is_relative_to(local(own)) for path in gone)
+    assert bag(reopen(warehouse).table(PLAIN).read()) == {(1, 10): 1, (2, 20): 1}
+
+
+def test_merging_recent_loads_keeps_the_deletions_of_older_rows(spark, warehouse):
+    table = warehouse.table(KEYED)
+    changes = [(1, 10), (2, 20), (3, 30), (4, 40), (1, 0), (2, 21)]
+    for number, change in enumerate(changes):
+        rows = things(spark, change).withColumn("is_deleted", F.col("value") == 0)
+        table.append(rows, f"batch-{number}")
+        table.compact_recent(fan_in=2)
+    again = reopen(warehouse).table(KEYED)
+    assert [len(names) for names in again.journal.origins.values()] == [4, 2]
+    assert bag(again.read()) == {(2, 21): 1, (3, 30): 1, (4, 40): 1} and again.has_load("batch-0")
+
+
 def test_conflicting_definitions_and_names_are_refused(spark, warehouse, tmp_path):
     warehouse.table(PLAIN)
     with pytest.raises(ValueError, match="another definition"):
