@@ -46,11 +46,12 @@ def keep_rejected(
     With ``only_new``, rows that an earlier load has recorded for this table are left out.
     """
     stored = warehouse.table(REJECTED_ROWS)
+    record = F.struct(*[name for name in table.data_columns if name in bad.columns])
     rejected = bad.select(
         F.lit(load).alias("load"),
         F.lit(table.name).alias("table_name"),
         rules.violations(bad, table).alias("violations"),
-        F.to_json(F.struct(*table.data_columns), {"ignoreNullFields": "false"}).alias("record"),
+        F.to_json(record, {"ignoreNullFields": "false"}).alias("record"),
     )
     if only_new and stored.loads():
         known = stored.read().where(F.col("table_name") == table.name)
