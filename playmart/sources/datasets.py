@@ -19,6 +19,7 @@ LOG_LINES = "file_path string, line_no bigint, layout string, content binary"
 SONG_FILES = "file_path string, content binary"
 LOG_PATHS = "layout string, json_paths array<string>"
 LOG_PATH_REVISIONS = f"revision bigint, {LOG_PATHS}"
+SONG_VECTORS = "vector_id bigint, song_id string, embedding array<float>"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
@@ -54,6 +55,11 @@ def catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "catalog_updates", CATALOG_UPDATES)
 
 
+def song_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each song sounds, as an audio supplier's vector. Some vectors are unusable."""
+    return _read(spark, data_dir, "song_vectors", SONG_VECTORS)
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bytes of JSON log files, one row per line."""
     return _on_every_core(_read(spark, data_dir, "log_lines", LOG_LINES))
