@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from playmart.llm.ragged import Ragged, ranges, run_bounds, run_starts, sorted_distinct
 from playmart.llm.words import CHUNK_BYTES, RollingHashes, Words
-from playmart.llm.workers import count_groups, prepare_workers
+from playmart.llm.workers import count_groups, prepare_workers, shuffle_partitions
 
 WINDOW_WORDS = 50
 PILE_BYTES = 2**23
@@ -40,7 +40,7 @@ _ROW_OVERHEAD_BYTES = 64
 _LAST_ID = np.iinfo(np.int64).max
 _SIGHTING = np.dtype([("window", "<u8"), ("doc_id", "<i8")])
 
-_PACKETS = "pile long, shard long, packed binary"
+_PACKETS = "pile int, shard int, packed binary"
 _FOUND = "n_words long, n_removed long, spans array<struct<start long, stop long, source_id long>>"
 
 
@@ -53,8 +53,8 @@ def _packets(pile: pa.Table, shards: np.ndarray, values: np.ndarray) -> pa.Table
     bounds = run_bounds(shards)
     return pa.table(
         {
-            "pile": np.full(len(bounds) - 1, pile["pile"][0].as_py()),
-            "shard": shards[bounds[:-1]].astype(np.int64),
+            "pile": np.full(len(bounds) - 1, pile["pile"][0].as_py(), np.int32),
+            "shard": shards[bounds[:-1]].astype(np.int32),
             "packed": Ragged(values, bounds).to_arrow(),
         }
     )
@@ -248,19 +248,23 @@ def _cut(rows: DataFrame, window: int, pile_bytes: int) -> DataFrame:
     size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES)).first()[0]
     count = count_groups(spark, size, pile_bytes)
     steps = _PileSteps(window, count_groups(spark, count, _PILES_PER_INDEX_SHARD), count)
-    piles = rows.withColumn("pile", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    piles = piles.groupBy("pile")
 
+    def dealt(parts: DataFrame, number: str) -> DataFrame:
+        """Numbered groups dealt to the tasks in turn, since hashing gives some task several."""
+        return parts.repartitionById(shuffle_partitions(spark), F.col(number))
+
+    pile_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    piles = dealt(rows.withColumn("pile", pile_number), "pile").groupBy("pile")
     anchors = piles.applyInArrow(
         lambda pile: steps.list_anchors(pile), f"{_PACKETS}, is_probe boolean"
     )
-    anchors = anchors.repartition("shard").sortWithinPartitions("shard", "is_probe")
+    anchors = dealt(anchors, "shard").sortWithinPartitions("shard", "is_probe")
     hits = anchors.mapInArrow(_probe_index, _PACKETS)
-    windows = piles.cogroup(hits.groupBy("pile")).applyInArrow(
+    windows = piles.cogroup(dealt(hits, "pile").groupBy("pile")).applyInArrow(
         lambda pile, found: steps.extend_hits(pile, found), _PACKETS
     )
-    sources = windows.groupBy("shard").applyInArrow(_name_sources, _PACKETS)
-    return piles.cogroup(sources.groupBy("pile")).applyInArrow(
+    sources = dealt(windows, "shard").groupBy("shard").applyInArrow(_name_sources, _PACKETS)
+    return piles.cogroup(dealt(sources, "pile").groupBy("pile")).applyInArrow(
         lambda pile, found: steps.cut_repeats(pile, found),
         StructType([*rows.schema, *StructType.fromDDL(_FOUND)]),
     )

@@ -49,7 +49,12 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(str(target))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def count_groups(spark: SparkSession, total: int | None, per_group: int) -> int:
-    """Enough hash groups for each to get at most ``per_group``, and one per shuffle partition."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil((total or 0) / per_group), partitions)
+    """Enough hash groups for each to get at most ``per_group``, and equally many for each task."""
+    tasks = shuffle_partitions(spark)
+    return math.ceil((total or 1) / per_group / tasks) * tasks
