@@ -116,7 +116,7 @@ class LanguageModel:
 
         prepare_workers(docs.sparkSession)
         cells = (
-            docs.select("lang", "text")
+            docs.select(F.col("lang").cast("string"), "text")
             .dropna()
             .mapInArrow(bundle, "lang string, vector array<long>")
             .select("lang", F.posexplode("vector"))

@@ -36,7 +36,7 @@ COMMON_WORDS, TELLING_FEATURES = 1024, 4096
 
 # A feature is telling if chance alone would tie it so closely to toxic texts once in 100,000 times.
 _SIGNIFICANCE = 19.5
-_ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_KIND = 4, 100, 32
+_EPOCHS, _STEPS_PER_EPOCH, _WINDOWS_PER_KIND = 4, 100, 32
 _LEARNING_RATE, _EMBEDDING_RATE, _DROPOUT = 0.01, 0.5, 0.1
 # The chance that a harmless window is marked toxic. Such a window then teaches next to nothing.
 _LABEL_NOISE = 0.05
@@ -192,13 +192,13 @@ class ToxicityModel:
         is_toxic = toxic[windows.owners()]
         lasts = windows.bounds[1:][windows.lengths > 0] - 1
         scores = self._inputs(features)[:, ::EMBEDDING_SIZE].sum(axis=1)[windows.values].max(axis=1)
-        for round_number in range(_ROUNDS):
-            if round_number:
+        for epoch in range(_EPOCHS):
+            if epoch:
                 scores = self._logits(self._inputs(features), windows.values)
             worst = np.lexsort([scores, windows.owners()])[lasts]
             kinds = (worst[is_toxic[worst]], worst[~is_toxic[worst]], np.flatnonzero(~is_toxic))
-            pace = 1 - round_number / _ROUNDS
-            for _ in range(_STEPS_PER_ROUND):
+            pace = 1 - epoch / _EPOCHS
+            for _ in range(_STEPS_PER_EPOCH):
                 batch = np.concatenate([random.choice(kind, _WINDOWS_PER_KIND) for kind in kinds])
                 used = [rows.take(windows.values[batch].T.ravel()) for rows in features]
                 used = [rows.where(random.random(len(rows.values)) > _DROPOUT) for rows in used]
