@@ -23,8 +23,6 @@ FORECAST_FROM = dt.date(2021, 1, 18)
 WEEK_HOURS = 7 * 24
 WEEKLY_DECAY = 0.9
 PULL_TO_SIMILAR_DAYS = 0.25
-
-# A play dated further than this from its delivery is taken to have a wrong clock.
 LONGEST_DELAY_DAYS = 60
 
 
@@ -32,7 +30,7 @@ def _weight(age_days: Column) -> Column:
     return F.pow(F.lit(WEEKLY_DECAY), age_days / 7)
 
 
-def _seasonal_means(history: DataFrame, start: dt.date) -> DataFrame:
+def _seasonal_means(history: DataFrame, start: dt.date, longest_delay: int) -> DataFrame:
     """The ``mean`` plays per weekday and hour, from counts per ``hour_no`` and ``log_date``."""
     ts, age = F.col("hour_no") * HOUR_MS, F.col("age")
     trusted = history.withColumns(
@@ -40,7 +38,7 @@ def _seasonal_means(history: DataFrame, start: dt.date) -> DataFrame:
             "age": F.datediff(F.lit(start), utc_date(ts)),
             "delay": F.datediff("log_date", utc_date(ts)),
         }
-    ).where((age > 0) & (F.abs("delay") <= LONGEST_DELAY_DAYS))
+    ).where((age > 0) & (F.abs("delay") <= longest_delay))
 
     # A play with a given delay has arrived for all days older than that delay.
     oldest = trusted.agg(F.datediff(F.lit(start), F.min("log_date"))).scalar()
@@ -62,10 +60,15 @@ def _seasonal_means(history: DataFrame, start: dt.date) -> DataFrame:
     )
 
 
-def forecast_week(log: DataFrame, start: dt.date) -> DataFrame:
+def forecast_week(
+    log: DataFrame, start: dt.date, longest_delay: int = LONGEST_DELAY_DAYS
+) -> DataFrame:
     """The 168 hours from ``start``: actual plays, those of a week before, and the forecast.
 
     The baseline and the forecast use only what was delivered before ``start``.
+
+    A play dated more than ``longest_delay`` days from its delivery is taken to have a wrong clock,
+    and is left out of training.
     """
     by_hour = plays(log).groupBy(slot("ts", HOUR_MS).alias("hour_no"), "log_date")
     hourly = materialize(by_hour.count())
@@ -86,7 +89,7 @@ def forecast_week(log: DataFrame, start: dt.date) -> DataFrame:
         .withColumns({"weekday": utc_weekday(ts), "hour": utc_hour(ts)})
         .join(actual, "hour_no", "left")
         .join(baseline, "hour_no", "left")
-        .join(_seasonal_means(history, start), ["weekday", "hour"], "left")
+        .join(_seasonal_means(history, start, longest_delay), ["weekday", "hour"], "left")
         .fillna(0)
         .select(
             slot_start(ts, HOUR_MS).alias("hour_start"),
