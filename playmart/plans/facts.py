@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators import rules
 from playmart.plans import star
-from playmart.plans.loading import keep_rejected, next_id, refuse
+from playmart.plans.loading import next_id, rejection
 from playmart.schema import SONGPLAYS
 from playmart.storage.layout import gather_buckets
 from playmart.storage.scratch import Scratch
@@ -45,11 +45,12 @@ def append_facts(
     *,
     load: str | None = None,
     strict: bool = False,
-    only_new_rejects: bool = False,
+    new_rejects: bool = False,
 ) -> StoredTable:
     """Append all sound fact rows of a log and catalog, and keep the others in ``rejected_rows``.
 
-    With ``strict``, one bad row raises :class:`LoadRefused` and nothing is written.
+    With ``strict``, one bad row raises :class:`LoadRefused` and nothing is written. With
+    ``new_rejects``, rows that were rejected before are not recorded again.
     """
     fact, load = warehouse.table(SONGPLAYS), load or new_load_name()
     if fact.has_load(load):
@@ -64,10 +65,9 @@ def append_facts(
         # One row per file, that is per task that wrote the plays.
         is_bad = rules.breaks_a_rule(rows, SONGPLAYS)
         parts = rows.groupBy(star.PART).agg(F.count_if(~is_bad), F.bool_or(is_bad)).collect()
-        if any(has_bad for _, _, has_bad in parts):
-            if strict:
-                refuse(SONGPLAYS, rows.where(is_bad))
-            keep_rejected(warehouse, SONGPLAYS, rows.where(is_bad), load, only_new=only_new_rejects)
-        sizes = {part: sound for part, sound, _ in parts}
-        fact.append(_numbered(rows.where(~is_bad), sizes, next_id(fact)), load, gathered=True)
+        bad = rows.where(is_bad) if any(has_bad for _, _, has_bad in parts) else None
+        reject = rejection(warehouse, SONGPLAYS, bad, load, strict=strict, only_new=new_rejects)
+        sizes = {part: size for part, size, _ in parts}
+        sound = _numbered(rows.where(~is_bad), sizes, next_id(fact))
+        fact.append(sound, load, gathered=True, meanwhile=reject)
     return fact

@@ -15,7 +15,7 @@ from playmart.operators.joins import filter_by_rows, is_small, narrow_to_keys, s
 from playmart.plans import incremental_sql, star
 from playmart.plans.deliveries import delivery_runs
 from playmart.plans.facts import append_facts
-from playmart.plans.loading import append_checked, append_with_ids, keep_rejected, related_rows
+from playmart.plans.loading import append_checked, append_with_ids, rejection, related_rows
 from playmart.schema import (
     ARTISTS,
     SONGPLAYS,
@@ -69,16 +69,15 @@ def add_songplays(
         played = plays(log).select(F.col("artist").alias("artist_name"))
         catalog = narrow_to_keys(catalog, played, ["artist_name"])
     if not fact.loads():
-        append_facts(warehouse, log, catalog, load=load, only_new_rejects=True)
+        append_facts(warehouse, log, catalog, load=load, new_rejects=True)
         return
     with Scratch(warehouse.spark) as scratch:
         rows = star.songplay_rows(log, catalog)
         stored = scratch.keep(_facts_at_same_moments(fact, log))
         rows = filter_by_rows(rows, stored, SONGPLAYS.data_columns, "anti")
         sound, bad = scratch.split(rows, rules.breaks_a_rule(rows, SONGPLAYS))
-        if bad is not None:
-            keep_rejected(warehouse, SONGPLAYS, bad, load, only_new=True)
-        append_with_ids(fact, sound, load)
+        reject = rejection(warehouse, SONGPLAYS, bad, load, only_new=True)
+        append_with_ids(fact, sound, load, meanwhile=reject)
 
 
 def add_log_days(

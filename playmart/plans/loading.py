@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NoReturn
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +30,16 @@ def next_id(table: StoredTable) -> int:
     return 0
 
 
-def append_with_ids(table: StoredTable, kept: DataFrame, load: str | None = None) -> None:
+def append_with_ids(
+    table: StoredTable,
+    kept: DataFrame,
+    load: str | None = None,
+    meanwhile: Callable[[], None] | None = None,
+) -> None:
     """Append rows. If the table generates ids, :class:`Scratch` must have kept them."""
     if table.declared.generated_id:
         kept = number_stored_rows(kept, table.declared.generated_id, next_id(table))
-    table.append(rules.convert(kept, table.declared), load)
+    table.append(rules.convert(kept, table.declared), load, meanwhile=meanwhile)
 
 
 def keep_rejected(
@@ -59,10 +63,26 @@ def keep_rejected(
     stored.append(rejected, f"{load}.{table.name}")
 
 
-def refuse(table: Table, bad: DataFrame) -> NoReturn:
-    """Raise :class:`LoadRefused`, naming a rule that one of the rows breaks."""
-    column, rule = bad.select(F.inline(rules.violations(bad, table))).first()
-    raise LoadRefused(f"{table.name}.{column}: a row breaks the rule {rule}")
+def rejection(
+    warehouse: Warehouse,
+    table: Table,
+    bad: DataFrame | None,
+    load: str,
+    *,
+    strict: bool = False,
+    only_new: bool = False,
+) -> Callable[[], None] | None:
+    """The step, if any, that records a load's ``bad`` rows while its sound ones are written.
+
+    With ``strict``, a bad row raises :class:`LoadRefused` right away instead.
+    """
+    if bad is None:
+        return None
+    if not strict:
+        return partial(keep_rejected, warehouse, table, bad, load, only_new=only_new)
+    if broken := bad.select(F.inline(rules.violations(bad, table))).first():
+        raise LoadRefused(f"{table.name}.{broken.column_name}: a row breaks the rule {broken.rule}")
+    return None
 
 
 def related_rows(
@@ -126,17 +146,13 @@ def append_checked(
             good, bad = scratch.split(rows, is_bad)
         else:
             good, bad = rows.where(~is_bad), rows.where(is_bad)
-            bad = None if bad.isEmpty() else bad
-        if bad is not None and strict:
-            refuse(table, bad)
-        if bad is not None:
-            keep_rejected(warehouse, table, bad, load, only_new=only_new)
+        reject = rejection(warehouse, table, bad, load, strict=strict, only_new=only_new)
         texts = {field.name: F.col(field.text_of) for field in table.fields if field.text_of}
         good = good.withColumns(texts)
         if compares:
             identity = [*table.data_columns, *texts]
             good = scratch.keep(not_yet_stored(stored, rules.convert(good, table), identity))
-        append_with_ids(stored, good, load)
+        append_with_ids(stored, good, load, meanwhile=reject)
     return stored
 
 

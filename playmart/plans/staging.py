@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,8 @@ def stage_records(
         if faulty is not None and only_new_faults:
             origin = ["source", "file_path", "line_no"]
             faulty = not_yet_stored(warehouse.table(QUARANTINE), faulty, origin)
-        if faulty is not None:
-            quarantine(warehouse, faulty, load, table.name)
-        append_with_ids(stored, sound, load)
+        set_aside = partial(quarantine, warehouse, faulty, load, table.name)
+        append_with_ids(stored, sound, load, meanwhile=None if faulty is None else set_aside)
     return stored
 
 

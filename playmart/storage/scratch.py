@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.storage.paths import SharedPath
+from playmart.storage.threads import side_by_side
 
 # Scratch files are read once or twice and in full, so dictionaries and statistics do not pay.
 _WRITE_OPTIONS = {
@@ -63,12 +63,7 @@ class Scratch:
 
     def keep_all(self, *results: DataFrame) -> list[DataFrame]:
         """As :meth:`keep` for independent results, whose jobs share the cluster."""
-        with ThreadPoolExecutor(len(results)) as threads:
-            jobs = [
-                threads.submit(inheritable_thread_target(self.spark)(self.keep), rows)
-                for rows in results
-            ]
-            return [job.result() for job in jobs]
+        return side_by_side(self.spark, *[partial(self.keep, rows) for rows in results])
 
     def divide(self, rows: DataFrame, label: Column) -> dict[str, DataFrame]:
         """Compute the rows once and return them by the text of a label with a few plain values."""

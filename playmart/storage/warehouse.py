@@ -39,6 +39,7 @@ from playmart.storage.journal import Action, Entry, Journal
 from playmart.storage.layout import LOAD_COLUMN, PERIOD_COLUMN
 from playmart.storage.paths import SharedPath
 from playmart.storage.scratch import Scratch
+from playmart.storage.threads import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -101,13 +102,21 @@ class StoredTable:
         """The folders that hold the table's rows."""
         return [str(self._load_folder(entry.number)) for entry in self.journal.visible]
 
-    def append(self, rows: DataFrame, load: str | None = None, *, gathered: bool = False) -> None:
-        """Add rows, matching columns by name.
+    def append(
+        self,
+        rows: DataFrame,
+        load: str | None = None,
+        *,
+        gathered: bool = False,
+        meanwhile: Callable[[], None] | None = None,
+    ) -> None:
+        """Add rows, matching columns by name. With a key they are one per key, and replace others.
 
-        In a table with a key, they are at most one per key and replace older rows. ``gathered``
-        tells that each partition already holds the rows of only a few buckets.
+        Args:
+            gathered: Each partition already holds the rows of only a few buckets.
+            meanwhile: Runs while the files are written. The load commits only after it succeeds.
         """
-        self._commit(rows, Action.APPEND, load or new_load_name(), gathered)
+        self._commit(rows, Action.APPEND, load or new_load_name(), gathered, meanwhile)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make these rows the whole table. Readers see the old rows until it has succeeded."""
@@ -182,23 +191,35 @@ class StoredTable:
     def _load_folder(self, number: int) -> SharedPath:
         return self.folder / f"{LOAD_COLUMN}={number}"
 
-    def _commit(self, rows: DataFrame, action: Action, load: str, gathered: bool = False) -> None:
-        if self.has_load(load):
-            return
-        number = self.journal.last_number + 1
-        while self._load_folder(number).exists():  # Left behind by a write that stopped.
-            number += 1
-        folder = str(self._load_folder(number))
+    def _write(self, rows: DataFrame, folder: str, gathered: bool) -> None:
         writer = layout.arranged_writer(rows, self.declared, self.buckets, gathered)
-        writer = writer.option("path", folder)
         if self.declared.distribute_by:
             # Spark writes buckets only into a named table. It is external, so its files stay.
             incoming = f"{self.files_name}_{uuid.uuid4().hex}"
-            writer.saveAsTable(incoming)
+            writer.option("path", folder).saveAsTable(incoming)
             self.spark.sql(f"DROP TABLE {incoming}")
         else:
-            writer.save()
+            writer.save(folder)
         self._written.add(folder)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        action: Action,
+        load: str,
+        gathered: bool = False,
+        meanwhile: Callable[[], None] | None = None,
+    ) -> None:
+        if self.has_load(load):
+            return
+        number = self.journal.last_number + 1
+        while self._load_folder(number).exists():  # Left behind by a write that stopped.
+            number += 1
+        folder = str(self._load_folder(number))
+        if meanwhile:
+            side_by_side(self.spark, lambda: self._write(rows, folder, gathered), meanwhile)
+        else:
+            self._write(rows, folder, gathered)
         for audit in self._audits:
             audit(self, folder)
         entry = Entry(number, action, load)
@@ -375,7 +396,7 @@ class Warehouse:
         self._tables.pop(name, None)
 
     def _journal(self, name: str) -> Journal:
-        return Journal(self.location / f"{name}/_journal")
+        return Journal(self.location / name)
 
     def _definition_file(self, name: str, created: Entry) -> SharedPath:
         return self.location / f"{name}/_definition-{created.load}.json"

@@ -6,6 +6,7 @@ import pytest
 
 from playmart.functions.clock import DAY_MS
 from playmart.plans import refresh, staging, star, upserts
+from playmart.plans.facts import append_facts
 from playmart.plans.incremental import add_songplays, backfill_songplays
 from playmart.plans.loading import LoadRefused
 from playmart.schema import (
@@ -159,3 +160,16 @@ def test_song_updates_win_by_edit_time_whatever_their_arrival(spark, warehouse):
     assert bag(warehouse.table(upserts.CURRENT_SONGS).read(), "title") == {("Newest",): 1}
     (rejected,) = warehouse.table(REJECTED_ROWS).read().collect()
     assert rejected.violations == [("title", "not_null")]
+
+
+def test_a_fact_written_by_many_tasks_has_each_row_once_and_gapless_ids(
+    spark, warehouse, as_if_large
+):
+    users = [7 if second % 3 else second for second in range(3000)]
+    plays = [{"ts": 1000 * second, "user_id": user} for second, user in enumerate(users)]
+    log = log_of(spark, *plays, *[{**play, "artist": "Alias"} for play in plays])
+    catalog = catalog_of(spark, {}, {"artist_name": "Alias"}, {"song_id": "SO2"})
+    fact = append_facts(warehouse, log, catalog).read()
+    assert len(fact.inputFiles()) > warehouse.buckets
+    assert bag(fact, "songplay_id") == {(number,): 1 for number in range(6000)}
+    assert set(bag(fact, "start_time", "song_id").values()) == {1}

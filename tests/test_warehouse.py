@@ -79,6 +79,21 @@ def test_an_overtaken_load_fails_and_then_sees_the_other_writers_rows(spark, war
     assert bag(warehouse.sql("SELECT id FROM things")) == {(1,): 1, (3,): 1}
 
 
+def test_a_long_journal_spans_folders_and_notices_other_writers(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("playmart.storage.journal.MARKERS_PER_FOLDER", 2)
+    for number in range(3):
+        overtaken = warehouse.table(PLAIN)
+        reopen(warehouse).table(PLAIN).append(things(spark, (number, 10)), str(number))
+        assert overtaken.journal.is_stale()
+    assert warehouse.table(PLAIN).loads() == ["0", "1", "2"]
+
+
+def test_a_load_commits_only_if_its_side_step_succeeds(spark, warehouse):
+    with pytest.raises(ZeroDivisionError):
+        warehouse.table(PLAIN).append(things(spark, (1, 10)), meanwhile=lambda: 1 / 0)
+    assert reopen(warehouse).table(PLAIN).loads() == []
+
+
 def test_a_read_is_a_snapshot(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.append(things(spark, (1, 10)))
