@@ -147,7 +147,8 @@ class LanguageModel:
         """A struct of each whole text's nearest ``lang``, and their cosine from 0 up as ``score``.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no
-        language was learned. Of equally near languages the first in the alphabet wins.
+        language was learned. Of equally near languages the first in the alphabet wins. Nothing but
+        the text is read, so repeated rows get equal results.
         """
         prepare_workers(spark)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -186,6 +187,26 @@ def _tiles_of_open_pairs(members: DataFrame, block_documents: int) -> DataFrame:
     )
 
 
+def _sweep_twice(
+    texts: DataFrame, sets: DataFrame, scheme: MinHashScheme, block_documents: int
+) -> tuple[DataFrame, DataFrame]:
+    """The merges of both sweeps. Only texts that share a bucket with another take part."""
+    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT), F.lit(block_documents))
+    with Scratch(texts.sparkSession) as scratch:
+        members = scratch.keep(_shared_buckets(sets, scheme))
+        leaders = scratch.keep(members.groupBy("doc_id").agg(F.min("leader").alias("leader")))
+        wanted = broadcast_if_small(leaders.select("doc_id"), ID_BROADCAST_BYTES)
+        candidates = texts.join(wanted, "doc_id", "semi").distinct()
+        candidates = scratch.keep(_sketch(candidates, scheme, keep_text=True))
+        weights = candidates.groupBy("doc_id").agg(F.sum(weight).alias("weight"))
+        nodes = leaders.join(weights, "doc_id")
+
+        first = _connect(_tiles_around_leaders(nodes, block_documents), candidates, scheme)
+        nodes = _renamed(weights.withColumn("component", F.col("doc_id")), first)
+        members = scratch.keep(members.drop("leader").join(nodes, "doc_id"))
+        return first, _connect(_tiles_of_open_pairs(members, block_documents), candidates, scheme)
+
+
 def near_duplicates(
     docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
@@ -204,22 +225,8 @@ def near_duplicates(
     sketches = scratch.keep(_sketch(texts, scheme))
     sets = sketches.where(is_linkable).groupBy("set_digest", "signature")
     sets = scratch.keep(sets.agg(F.min("doc_id").alias("doc_id")))
-    members = scratch.keep(_shared_buckets(sets, scheme))
-    leaders = scratch.keep(members.groupBy("doc_id").agg(F.min("leader").alias("leader")))
-
-    wanted = broadcast_if_small(leaders.select("doc_id"), ID_BROADCAST_BYTES)
-    candidates = _sketch(texts.join(wanted, "doc_id", "semi").distinct(), scheme, keep_text=True)
-    candidates = scratch.keep(candidates)
-    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT), F.lit(block_documents))
-    nodes = leaders.join(candidates.groupBy("doc_id").agg(F.sum(weight).alias("weight")), "doc_id")
-
-    first = _connect(_tiles_around_leaders(nodes, block_documents), candidates, scheme)
-    nodes = _renamed(nodes.select("doc_id", "weight", F.col("doc_id").alias("component")), first)
-    members = scratch.keep(members.drop("leader").join(nodes, "doc_id"))
-    second = _connect(_tiles_of_open_pairs(members, block_documents), candidates, scheme)
-
     names = sets.select("set_digest", F.col("doc_id").alias("component"))
-    names = _renamed(_renamed(names, first), second)
+    names = reduce(_renamed, _sweep_twice(texts, sets, scheme, block_documents), names)
     component = F.when(is_linkable, F.col("component")).otherwise(F.col("doc_id"))
     return skew_join(sketches.drop("signature"), names, "set_digest", "left").select(
         "doc_id",

@@ -257,7 +257,8 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """From 0 to 1, how likely a text of any length is toxic: the highest of all its windows.
 
-        A null text, or one without words, scores 0.
+        A null text, or one without words, scores 0. Nothing but the text is read, so other columns
+        may hold anything and every row, repeated or not, gets its own score.
         """
         prepare_workers(spark)
 
