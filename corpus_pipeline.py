@@ -28,29 +28,43 @@ LOWEST_LANGUAGE_SCORE = 0.07
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that resemble none of them.
 
-    Null texts and texts without a letter go. A row without ``lang`` is judged like any other.
+    Null texts and texts without a letter go. A row without ``lang`` or id, and each of repeated
+    rows, is judged like any other. If no row names a language, all texts with a letter stay.
     """
     model = LanguageModel.fit(docs.where(~tables.held_out()))
     return drop_unidentified(docs, model, LOWEST_LANGUAGE_SCORE)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those that differ only in white space: the longest, then the first by id."""
+    """Keep one row of those that differ only in white space: the longest, then the first by id.
+
+    Null, empty and blank texts are one group. Of repeated rows one stays; a null id comes last.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    Texts without words and rows without an id always stay. Rows with one id stay or go together.
+    """
     return drop_near_duplicates(docs, MinHashScheme(threshold=0.8, shingle_words=5))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document holds; emptied documents go."""
+    """Cut passages of 50 words or more that an earlier document holds; emptied documents go.
+
+    Null and short texts pass unchanged. Rows with one id take nothing from each other, and a row
+    without an id counts as the latest.
+    """
     return drop_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode what is left and give each piece, with its ids, a place in a 4,096-token sequence."""
+    """Encode what is left and give each piece, with its ids, a place in a 4,096-token sequence.
+
+    Every row is packed, repeated or without an id; a null or empty text is just the end id.
+    """
     packed = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID)
     piece = ["doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")]
     return packed.select(*piece, "sequence_id", "offset", "ids")
