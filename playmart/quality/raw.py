@@ -84,7 +84,7 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine(warehouse, faulty, new_load_name(), "check")
     stored = warehouse.table(QUARANTINE).read()
     byte_count = F.octet_length("content").cast("bigint")
-    return stored.withColumn("byte_count", byte_count).drop("load", "content")
+    return stored.withColumn("byte_count", byte_count).drop("load", "layout", "content")
 
 
 @job(raw_sql.JSON_PATH_COUNTS)
