@@ -1,8 +1,8 @@
 """Packing of documents into training sequences, without cutting any that fits in one.
 
 Pieces are dealt by hash into pools of bounded size, each a random sample of the corpus's lengths,
-and every pool is packed on its own by bin completion. A pool fills thousands of sequences, so the
-one that it leaves partly empty costs about a hundredth of a percent.
+and every pool is packed on its own by bin completion. A pool fills about a thousand sequences or
+more, so the one that it leaves partly empty costs under a tenth of a percent.
 """
 
 from __future__ import annotations
@@ -20,11 +20,14 @@ from pyspark.sql.types import StructType
 from playmart.llm.bin_completion import SEARCH_STEPS, pack_bins
 from playmart.llm.ragged import Ragged, bounds_of, ranges
 from playmart.llm.tokenizer import Encoder
-from playmart.llm.workers import prepare_workers
+from playmart.llm.workers import prepare_workers, shuffle_partitions
 
 SEQUENCE_LENGTH = 4096
 POOL_PIECES = 2**14
 
+# A pool is held in memory, so it is smaller where its pieces bring their ids along.
+POOL_PIECES_WITH_IDS = 2**12
+
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -92,7 +95,9 @@ def pack_pieces(
 
     # Until a pool is packed, the two new columns hold each row's hash and its pool.
     dealt = pieces.withColumn("offset", F.xxhash64("*"))
-    dealt = dealt.withColumn("sequence_id", F.pmod("offset", F.lit(pools)))
+    dealt = dealt.withColumn("sequence_id", F.pmod("offset", F.lit(pools)).cast("int"))
+    tasks = min(pools, shuffle_partitions(pieces.sparkSession))
+    dealt = dealt.repartitionById(tasks, "sequence_id")
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
 
@@ -102,7 +107,7 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     capacity: int = SEQUENCE_LENGTH,
-    pool_pieces: int = POOL_PIECES,
+    pool_pieces: int = POOL_PIECES_WITH_IDS,
 ) -> DataFrame:
     """The pieces of :func:`cut_documents` with their ids, placed by :func:`pack_pieces`.
 

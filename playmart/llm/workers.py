@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from playmart.storage.scratch import Scratch
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 # The most that a list of document ids may weigh to be broadcast instead of joined by shuffle.
 ID_BROADCAST_BYTES = 16 * 2**20
