@@ -75,10 +75,11 @@ def fingerprints(
     is_bare = F.col("terms") == F.array(F.lit(""))
     digest = F.when(is_bare, F.col("text_hash")).otherwise(F.xxhash64("terms"))
     part = F.concat(F.lpad("lexicon", 3, "0"), F.lit(":"), F.hex(digest))
+    # Spark sorts the rows of these groups, which is fastest with the most telling key first.
     return (
-        kept.groupBy(*names, "text_hash", "lexicon")
+        kept.groupBy("text_hash", "lexicon", *names)
         .agg(F.sort_array(F.collect_list("term")).alias("terms"))
-        .groupBy(*names, "text_hash")
+        .groupBy("text_hash", *names)
         .agg(F.array_join(F.sort_array(F.collect_list(part)), " "))
         .drop("text_hash")
         .toDF(*keys, "fingerprint")
