@@ -121,6 +121,9 @@ class Encoder:
 
     def encode(self, texts: Ragged, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if one is given."""
+        # Allocators hold on to the last batch's memory, and a worker outlives many tasks.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         cuts = _word_cuts(texts) if self.word_by_word else np.unique(texts.bounds)
         words = Ragged(texts.values, cuts).to_arrow().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
