@@ -9,7 +9,7 @@ place only if the text is exactly one JSON value.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -24,6 +24,12 @@ _OPTIONS = {
 }
 _KEY_STEP = re.compile(r"\.([^.\[\]*]+)|\['([^']+)'\]")
 _KEY_PATH = re.compile(rf"\$(?:{_KEY_STEP.pattern})+")
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+# Fractions are parsed as doubles. This is how one looks that was too large, or came out as a half.
+OVERFLOWED = r'\A"-?Infinity"\z'
+ON_A_HALF = r"\A-?[0-9]+\.(5|[0-9]*5E[0-9]+)\z"
 
 
 def _parse_sealed(text: Column, fields: Sequence[StructField]) -> Column:
@@ -86,10 +92,14 @@ class JsonPaths:
     Keys are case-sensitive. Strings come back unchanged, other values as JSON text, and absent
     values as null. Paths that a struct cannot express, such as array indexes, cost a further
     ``get_json_object`` each.
+
+    ``doubtful`` gives a pattern for some paths. A value that fits it is picked once more, and then
+    a number comes back exactly as it was written.
     """
 
-    def __init__(self, paths: Sequence[str]):
+    def __init__(self, paths: Sequence[str], doubtful: Mapping[str, str] | None = None):
         self._paths = list(paths)
+        self._doubtful = doubtful or {}
         chains = {path: _keys_of(path) for path in paths if _keys_of(path)}
         self._chains = {
             path: chain
@@ -108,9 +118,14 @@ class JsonPaths:
     def values(self, parsed: Column, text: Column) -> list[Column]:
         """One text column per path."""
         record = F.get(parsed["items"], 1)
-        return [
-            reduce(lambda value, key: value[key], self._chains[path], record)
-            if path in self._chains
-            else F.get_json_object(text, path)
-            for path in self._paths
-        ]
+        return [self._value(record, text, path) for path in self._paths]
+
+    def _value(self, record: Column, text: Column, path: str) -> Column:
+        if path in self._chains:
+            value = reduce(lambda outer, key: outer[key], self._chains[path], record)
+        else:
+            value = F.get_json_object(text, path)
+        if path not in self._doubtful:
+            return value
+        as_written = F.get_json_object(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), path)
+        return F.when(value.rlike(self._doubtful[path]), as_written).otherwise(value)

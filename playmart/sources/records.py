@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.json_text import JsonPaths
+from playmart.functions.json_text import ON_A_HALF, OVERFLOWED, JsonPaths
 from playmart.functions.text import repair_utf8
 from playmart.operators import rules
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS, Table
@@ -32,6 +32,8 @@ LOG_SOURCE = "log"
 SONG_SOURCE = "song"
 SONG_PATHS = tuple(f"$.{name}" for name in STAGING_SONGS.data_columns)
 
+# A duration is rounded, so it matters on which side of a half it was written.
+_DOUBTFUL_IN_SONGS = dict.fromkeys(SONG_PATHS, OVERFLOWED) | {"$.duration": ON_A_HALF}
 _REASONS = {
     rules.NUMBER: "bad_number",
     rules.NOT_NULL: "missing_value",
@@ -68,25 +70,27 @@ def parse_log_lines(lines: DataFrame, layouts: Layouts, carry: Sequence[str] = (
     for name, paths in layouts.items():
         if maps_every_column(paths):
             names_by_paths.setdefault(tuple(paths), []).append(name)
-    uses = {paths: F.col("layout").isin(names) for paths, names in names_by_paths.items()}
+    layout = F.col("layout")
+    uses = {JsonPaths(paths): layout.isin(names) for paths, names in names_by_paths.items()}
     return _parse(log_texts(lines), uses, STAGING_EVENTS, carry)
 
 
 def parse_song_files(files: DataFrame) -> DataFrame:
     """Parse song files, filling each column from the top-level key of exactly its name."""
-    return _parse(song_texts(files), {SONG_PATHS: F.lit(True)}, STAGING_SONGS)
+    picker = JsonPaths(SONG_PATHS, _DOUBTFUL_IN_SONGS)
+    return _parse(song_texts(files), {picker: F.lit(True)}, STAGING_SONGS)
 
 
 def _parse(
-    texts: DataFrame, uses: Mapping[Sequence[str], Column], table: Table, carry: Sequence[str] = ()
+    texts: DataFrame, uses: Mapping[JsonPaths, Column], table: Table, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Parse each record through the one list of paths whose condition in ``uses`` it meets."""
     text = F.col("text")
     parses: dict[str, Column] = {}
     is_object = F.when(F.lit(False), F.lit(None).cast("boolean"))
     values = [F.when(F.lit(False), F.lit(None).cast("string"))] * len(table.data_columns)
-    for number, (paths, applies) in enumerate(uses.items()):
-        picker, parsed = JsonPaths(paths), F.col(f"parsed_{number}")
+    for number, (picker, applies) in enumerate(uses.items()):
+        parsed = F.col(f"parsed_{number}")
         parses[f"parsed_{number}"] = F.when(applies, picker.parse(text))
         is_object = is_object.when(applies, picker.is_object(parsed, text))
         values = [old.when(applies, new) for old, new in zip(values, picker.values(parsed, text))]

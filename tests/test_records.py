@@ -163,6 +163,27 @@ def test_song_files_are_repaired_and_converted(spark):
     assert (song.artist_latitude, song.duration) == ("59.5", Decimal(201))
 
 
+def test_durations_are_rounded_from_all_their_digits(spark):
+    expected = {
+        b"2.49999999999999999999": 2,
+        b"-2.49999999999999999999": -2,
+        b"249999999999999999999e-20": 2,
+        b"2.50": 3,
+        b'"2.5"': 3,
+        b"999999999.49999999999": 999_999_999,
+    }
+    content = song_file(title='1.5 \\" -2e3 ' * 30, extra=[0.5, {"duration": 9.5}] * 5000)
+    files = files_of(spark, *[content.replace(b"200.5", number) for number in expected])
+    songs = parse_song_files(files).orderBy("file_path").collect()
+    assert [song.duration for song in songs] == list(expected.values())
+
+
+def test_a_number_beyond_all_doubles_keeps_its_spelling_as_text(spark):
+    content = song_file(title=7, artist_latitude=-7, artist_name='"Infinity"')
+    (song,) = parse_song_files(files_of(spark, content.replace(b"7", b"1e400"))).collect()
+    assert (song.title, song.artist_latitude, song.artist_name) == ("1e400", "-1e400", '"Infinity"')
+
+
 def test_a_filter_does_not_repeat_the_parse(spark):
     parsed = parse_log_lines(Scratch(spark).keep(lines_of(spark, log_line())), LAYOUTS)
     plan = final_plan(parsed.where(F.col("reason").isNull()))
