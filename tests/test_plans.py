@@ -11,8 +11,9 @@ from playmart.operators.joins import skew_join
 from playmart.operators.salting import spread_join
 from playmart.plans import star
 from playmart.plans.loading import related_rows, unseen_rows
+from playmart.reports.sessions import in_session_order
 from playmart.sources import datasets
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import Scratch, materialize
 from playmart.streaming.counts import (
     ARTIST_WINDOWS,
     SEEN_EVENTS,
@@ -55,6 +56,16 @@ def test_beyond_the_broadcast_limit_a_prolific_artist_is_salted(spark, as_if_lar
     assert largest_share(salted) < 0.25 < largest_share(fact.rows())
 
 
+def test_a_session_whose_clock_stands_still_is_ordered_by_many_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    steps = in_session_order(log_of(spark, *[{}] * 2000), ["event_id"])
+
+    ids = list(range(2000))
+    expected = dict.fromkeys(zip([None, *ids], ids, [*ids[1:], None]), 1)
+    assert bag(steps, "previous.event_id", "event_id", "next.event_id") == expected
+    assert largest_share(steps) < 0.25
+
+
 def test_the_fact_reads_the_log_once_and_only_what_it_needs(spark, data_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     log, catalog = datasets.log_and_catalog(spark, data_dir)
@@ -143,9 +154,17 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
     ],
 )
 def test_reports_scan_the_log_once_without_cross_joins_or_python(
-    spark, data_dir, as_if_large, configure, name
+    spark, data_dir, as_if_large, configure, monkeypatch, name
 ):
     configure({"spark.sql.maxMetadataStringLength": 1000})
-    plan = final_plan(all_jobs()[name].run(spark, data_dir))
+    steps, keep = [], Scratch.keep
+
+    def watched(scratch, rows):
+        steps.append(rows)
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", watched)
+    steps.append(all_jobs()[name].run(spark, data_dir))
+    plan = "\n".join(map(final_plan, steps))
     assert len(log_scans(plan)) == 1
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
