@@ -66,7 +66,8 @@ def _ends_in_letter() -> np.ndarray:
     """For every two bytes, whether they end in a letter that takes one or two bytes in UTF-8."""
     table = np.zeros((256, 256), bool)
     for letter in filter(str.isalpha, map(chr, range(0x800))):
-        table[..., *letter.encode()] = True
+        # The lower case of a dotted capital I ends in a mark, which is joined to a stop after it.
+        table[..., *letter.encode()] = letter.lower().isalpha()
     return table
 
 

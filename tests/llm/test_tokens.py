@@ -49,6 +49,14 @@ def test_words_from_the_cache_give_the_librarys_ids(encoder, codec, word_ids, by
         assert [ids.tolist() for ids in own.encode(ragged(*texts))] == list(map(library, texts))
 
 
+@pytest.mark.parametrize("end", [".", "!?", " b", "\n", ", b"])
+def test_no_cut_after_any_short_character_changes_an_id(encoder, codec, word_ids, byte_ids, end):
+    texts = [f"{start}{chr(point)}{end}" for start in ("", "a") for point in range(0x800)]
+    for own, library in ((encoder, word_ids), (codec, byte_ids)):
+        found = zip(texts, own.encode(ragged(*texts)))
+        assert [text for text, ids in found if ids.tolist() != library(text)] == []
+
+
 def test_a_full_cache_changes_no_id(word_path, word_ids, monkeypatch):
     monkeypatch.setattr(tokenizer, "CACHE_BYTES", 500)
     small = Encoder(word_path)
