@@ -1,5 +1,6 @@
 """The physical plans have the shape that large data needs."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from playmart.operators import similarity
 from playmart.operators.joins import skew_join
 from playmart.operators.salting import spread_join
 from playmart.plans import star
+from playmart.plans.history import with_version_numbers
 from playmart.plans.loading import related_rows, unseen_rows
 from playmart.reports.sessions import in_session_order
 from playmart.sources import datasets
@@ -20,7 +22,7 @@ from playmart.streaming.counts import (
     count_artist_windows,
     count_hourly_activity,
 )
-from tests.building import bag, catalog_of, final_plan, log_of
+from tests.building import MONDAY, bag, catalog_of, final_plan, frame, log_of
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +68,18 @@ def test_a_session_whose_clock_stands_still_is_ordered_by_many_tasks(spark, as_i
     assert largest_share(steps) < 0.25
 
 
+def test_a_song_whose_plays_show_one_time_is_dated_by_many_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    played = log_of(spark, *[{}] * 2000).select("event_id", "ts", F.lit("SO1").alias("song_id"))
+    played_at = dt.datetime.combine(MONDAY, dt.time())
+    starts = [("SO1", played_at + dt.timedelta(microseconds=gap)) for gap in (-1, 0, 1)]
+    versions = frame(spark, "song_id string, valid_from timestamp_ntz", starts)
+    numbered = with_version_numbers(played, versions)
+
+    assert bag(numbered, "event_id", "version_no") == {(n, 2): 1 for n in range(2000)}
+    assert largest_share(numbered.where("version_no = 2")) < 0.25
+
+
 def test_the_fact_reads_the_log_once_and_only_what_it_needs(spark, data_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     log, catalog = datasets.log_and_catalog(spark, data_dir)
