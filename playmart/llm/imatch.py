@@ -6,6 +6,9 @@ whole lexicon and once for each random subset of it. An edit changes only the ha
 hold an edited term. Subsets come in falling sizes, so that for a text of any length some are small
 enough to survive an edit and still not empty.
 
+The band can miss most of a text: one of rare words, or one whose many near copies make its words
+common. Such a text is also hashed with subsets of the secondary lexicon, which is all other terms.
+
 Everything here is built-in DataFrame functions.
 """
 
@@ -17,21 +20,55 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.workers import ID_BROADCAST_BYTES
 from playmart.operators.joins import broadcast_if_small, skew_join
 from playmart.storage.scratch import materialize
 
 # Terms that between one document in ten and one in two thousand have.
 IDF_BAND = (math.log(10), math.log(2000))
 SUBSET_SHARES = tuple(2 ** (-3 - step / 4) for step in range(39))
+# A text with less than this share of its terms in the band also uses the secondary lexicon.
+LEAST_BAND_SHARE = 1 / 3
 LEXICON_BROADCAST_BYTES = 32 * 2**20
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def _distinct_terms(text: Column | str) -> Column:
-    """Explodes a text into its lower-cased runs of letters and digits, and the empty term."""
+    """A text's lower-cased runs of letters and digits, and the empty term."""
     padded = F.concat(F.lower(F.coalesce(text, F.lit(""))), F.lit(" "))
-    return F.explode(F.array_distinct(F.split(padded, _SEPARATORS))).alias("term")
+    return F.array_distinct(F.split(padded, _SEPARATORS))
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only texts whose hash repeats are brought together and compared."""
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    repeated = materialize(texts.groupBy("text_hash").count().where("count > 1").drop("count"))
+    repeated = broadcast_if_small(repeated, ID_BROADCAST_BYTES)
+    single, copied = (skew_join(texts, repeated, "text_hash", how) for how in ("anti", "semi"))
+    return single.select("text").union(copied.select("text").distinct())
+
+
+def _draw(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that depends only on the values."""
+    return F.pmod(F.xxhash64(*values), F.lit(2**32)) / 2**32
+
+
+def _part(lexicon: Column | str, digest: Column) -> Column:
+    return F.concat(F.lpad(lexicon, 3, "0"), F.lit(":"), F.hex(digest))
+
+
+def _secondary_parts(terms: Column) -> Column:
+    """A part for each random subset of the secondary lexicon that holds any of these terms."""
+
+    def subset(share: Column, number: Column) -> Column:
+        return F.sort_array(F.filter(terms, lambda term: _draw(term, number) < share))
+
+    def part(kept: Column, number: Column) -> Column:
+        return F.when(F.size(kept) > 0, F.concat(F.lit("s"), _part(number, F.xxhash64(kept))))
+
+    return F.array_compact(F.transform(F.transform(F.lit(list(SUBSET_SHARES)), subset), part))
 
 
 def build_lexicons(
@@ -40,18 +77,19 @@ def build_lexicons(
     subset_shares: Sequence[float] = SUBSET_SHARES,
     seed: int = 0,
 ) -> DataFrame:
-    """Each ``term`` of each ``lexicon``, from the frequencies in all rows.
+    """Each ``term`` of each ``lexicon``, from the frequencies in all texts; copies count once.
 
-    Lexicon 0 has every term whose ``ln(rows / rows with the term)`` is in the band, and the empty
+    Lexicon 0 has every term whose ``ln(texts / texts with the term)`` is in the band, and the empty
     term, which every text has. Each further lexicon draws its share of the band's terms. The band
     bounds their number by ``exp(highest idf)`` times a text's mean number of distinct terms,
     however many documents there are.
     """
-    idf = F.ln(docs.count() / F.col("count"))
-    in_band = docs.select(_distinct_terms("text")).groupBy("term").count()
+    texts = _distinct_texts(docs)
+    idf = F.ln(texts.count() / F.col("count"))
+    in_band = texts.select(F.explode(_distinct_terms("text")).alias("term")).groupBy("term").count()
     in_band = in_band.where(idf.between(*idf_band) & (F.col("term") != ""))
     shares = F.posexplode(F.lit([1.0, *subset_shares])).alias("lexicon", "share")
-    draw = F.pmod(F.xxhash64("term", "lexicon", F.lit(seed)), F.lit(2**32)) / 2**32
+    draw = _draw("term", "lexicon", F.lit(seed))
     drawn = in_band.select("term", shares).where(draw < F.col("share")).drop("share")
     return materialize(drawn.union(docs.sparkSession.range(1).select(F.lit(""), F.lit(0))))
 
@@ -61,24 +99,36 @@ def fingerprints(
 ) -> DataFrame:
     """The ``keys`` and ``fingerprint`` of each whole text, as ``lexicon:hash`` parts.
 
-    Lexicons that hold none of a text's terms have no part. A text without any lexicon term, such
-    as an empty or null one, gets the hash of the text itself and so matches only its equals. Rows
-    that repeat both keys and text are reported once; null keys are keys like any other. Rows that
-    are already partitioned by one of the keys are not shuffled, unless the lexicons are large.
+    Lexicons that hold none of a text's terms have no part; secondary parts begin with ``s``. For a
+    text without a term in the band, part 0 is the hash of the text itself. So one without any term,
+    such as an empty or null one, matches only its equals. Rows that repeat both keys and text are
+    reported once; null keys are keys like any other. Rows that are already partitioned by one of
+    the keys are not shuffled, unless the lexicons are large.
     """
     names = [f"key_{place}" for place in range(len(keys))]
     rows = docs.select(*keys, "text").toDF(*names, "text")
     rows = rows.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    terms = rows.select(*names, "text_hash", _distinct_terms("text"))
+    terms = rows.withColumn("term", F.explode(_distinct_terms("text")))
+    # The empty term, which only lexicon 0 has, carries the text past the join.
+    terms = terms.withColumn("text", F.when(F.col("term") == "", F.col("text")))
     kept = skew_join(terms, broadcast_if_small(lexicons, LEXICON_BROADCAST_BYTES), "term")
 
     is_bare = F.col("terms") == F.array(F.lit(""))
     digest = F.when(is_bare, F.col("text_hash")).otherwise(F.xxhash64("terms"))
-    part = F.concat(F.lpad("lexicon", 3, "0"), F.lit(":"), F.hex(digest))
+    in_band = F.size("terms") - 1
+
+    def parts_if_needed(others: Column) -> Column:
+        is_needed = in_band < LEAST_BAND_SHARE * (in_band + F.size(others))
+        return F.when(is_needed, _secondary_parts(others))
+
+    # As the argument of a lambda the other terms are found once, not once for each subset.
+    others = F.array(F.array_except(_distinct_terms("text"), "terms"))
+    secondary = F.when(F.col("text").isNotNull(), F.transform(others, parts_if_needed)[0])
+    part = F.concat_ws(" ", _part("lexicon", digest), secondary)
     # Spark sorts the rows of these groups, which is fastest with the most telling key first.
     return (
         kept.groupBy("text_hash", "lexicon", *names)
-        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"), F.max("text").alias("text"))
         .groupBy("text_hash", *names)
         .agg(F.array_join(F.sort_array(F.collect_list(part)), " "))
         .drop("text_hash")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import imatch
-from tests.building import bag, final_plan
+from tests.building import bag, final_plan, frame
 from tests.llm.building import ODD_ROWS, docs_of, prose
 
 TEXTS = {doc_id: f"the {prose(150, doc_id, vocabulary=3000)}" for doc_id in range(60)}
@@ -28,6 +28,14 @@ def terms(lexicons):
     return found
 
 
+def likeness_of(spark, lexicons, pairs):
+    texts = [text for pair in pairs for text in pair]
+    found = dict(imatch.fingerprints(docs_of(spark, enumerate(texts)), lexicons).collect())
+    prints = [(found[place], found[place + 1]) for place in range(0, len(texts), 2)]
+    prints = frame(spark, "one string, other string", prints)
+    return [score for (score,) in prints.select(imatch.likeness("one", "other")).collect()]
+
+
 def test_the_lexicon_is_the_band_and_subsets_have_their_shares(terms):
     counts = Counter(term for text in TEXTS.values() for term in set(text.split()))
     assert terms[0] == {term for term, count in counts.items() if 8 <= 60 / count <= 40}
@@ -79,5 +87,33 @@ def test_texts_without_lexicon_terms_match_only_their_equals(spark):
     }
 
 
+def test_copies_in_a_third_of_the_rows_leave_the_lexicons_as_they_are(spark, lexicons):
+    docs = docs_of(spark, [*TEXTS.items(), *[(100 + copy, TEXTS[0]) for copy in range(30)]])
+    assert bag(imatch.build_lexicons(docs, BAND)) == bag(lexicons)
+
+
+@pytest.mark.parametrize("ending", ["", " w{}"], ids=["copies", "near copies"])
+def test_a_text_in_a_third_of_the_rows_is_like_its_edits(spark, ending):
+    group = [(100 + copy, TEXTS[0] + ending.format(copy)) for copy in range(30)]
+    lexicons = imatch.build_lexicons(docs_of(spark, [*TEXTS.items(), *group]), BAND)
+    own, other = TEXTS[0].split(), TEXTS[1].split()
+    pairs = [(TEXTS[0], " ".join(own[:-count] + other[-count:])) for count in (3, 37, 150)]
+    retouched, edited, unrelated = likeness_of(spark, lexicons, pairs)
+    assert retouched > 0.5 and retouched > edited > 0.1 > unrelated
+
+
+def test_a_text_without_a_term_in_the_band_is_like_its_edits(spark, lexicons):
+    rare, other = (prose(100, seed).replace("w", "rare") for seed in (1, 2))
+    edits = [f"{rare} more", f"{rare[:-150]} {TEXTS[0][:150]}", other]
+    retouched, edited, unrelated = likeness_of(spark, lexicons, [(rare, text) for text in edits])
+    assert retouched > 0.5 and retouched > edited > 0.1 > unrelated
+
+
+def test_a_repeated_row_has_the_fingerprint_of_its_text(spark, lexicons):
+    rows = [(doc_id, text) for doc_id in (1, 1, 2) for text in (TEXTS[0], "rare words only")]
+    found = imatch.fingerprints(docs_of(spark, rows), lexicons)
+    assert list(bag(found, "fingerprint").values()) == [2, 2]
+
+
 def test_an_empty_table_has_no_fingerprints(spark, lexicons):
     assert imatch.fingerprints(docs_of(spark, []), lexicons).collect() == []
