@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import tables
 from playmart.llm.exact_dedup import drop_exact_duplicates
-from playmart.llm.language_id import LanguageModel, drop_unidentified
+from playmart.llm.language_id import LanguageModel, drop_unidentified, usual_scores
 from playmart.llm.minhash import MinHashScheme
 from playmart.llm.near_dedup import drop_near_duplicates
 from playmart.llm.packing import pack_documents
@@ -28,11 +28,13 @@ LOWEST_LANGUAGE_SCORE = 0.07
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that resemble none of them.
 
+    The cut-off follows what labelled texts of the same length score, and is never below chance.
     Null texts and texts without a letter go. A row without ``lang`` or id, and each of repeated
     rows, is judged like any other. If no row names a language, all texts with a letter stay.
     """
-    model = LanguageModel.fit(docs.where(~tables.held_out()))
-    return drop_unidentified(docs, model, LOWEST_LANGUAGE_SCORE)
+    examples = docs.where(~tables.held_out())
+    model = LanguageModel.fit(examples)
+    return drop_unidentified(docs, model, LOWEST_LANGUAGE_SCORE, usual_scores(examples, model))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ is added about ``sqrt(n)`` times, so that one repeated word cannot outvote the r
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 
@@ -27,6 +27,10 @@ from playmart.llm.workers import prepare_workers
 
 DIMENSIONS = 2048
 UNDETERMINED = "und"
+# An even mix of two learned languages has about 0.7 of the usual score, another language about 0.3.
+LEAST_SHARE_OF_USUAL = 0.6
+# Labelled texts of fewer lengths than this do not tell what is usual in their language.
+LEAST_LENGTHS = 10
 
 _CODE_POINT_BITS = 21
 _CHUNK_BYTES, _CHUNK_TEXTS, _TRIGRAMS_AT_ONCE = 2**18, 64, 128
@@ -86,10 +90,11 @@ def _bundle(trigrams: np.ndarray, weights: np.ndarray, dimensions: int) -> np.nd
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One prototype of length 1 for each language, in alphabetical order."""
+    """One prototype of length 1 for each language, in alphabetical order, and its former length."""
 
     languages: list[str]
     prototypes: np.ndarray
+    norms: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
@@ -128,7 +133,8 @@ class LanguageModel:
         vectors = cells["sum"].to_numpy().reshape(-1, dimensions)
         lengths = np.linalg.norm(vectors, axis=1)
         names = cells["lang"].to_numpy()[::dimensions][lengths > 0]
-        return cls(list(names), vectors[lengths > 0] / lengths[lengths > 0, None])
+        norms = lengths[lengths > 0]
+        return cls(list(names), vectors[lengths > 0] / norms[:, None], norms)
 
     def identify(self, texts: Ragged) -> pa.StructArray:
         """The ``lang`` and ``score`` of each text; see :meth:`predict`."""
@@ -159,12 +165,104 @@ class LanguageModel:
         return identify(text)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, lowest_score: float) -> DataFrame:
+@dataclass(frozen=True)
+class UsualScore:
+    """How the score of a language's texts grows with their length; see :func:`_compare`.
+
+    A profile is its language's direction plus noise that averages out, so the squared cosine is
+    about ``length / (length + midpoint)``. No growth is assumed beyond the ``longest`` text seen.
+    """
+
+    midpoint: float
+    longest: int
+
+    def at(self, lengths: np.ndarray) -> np.ndarray:
+        lengths = np.minimum(lengths, self.longest)
+        return np.sqrt(lengths / (lengths + self.midpoint))
+
+
+def _compare(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """By chunk, the texts' lengths, the norms of their profiles and their cosines by language.
+
+    A length is the number of equally weighted trigrams that would be as noisy as the profile, so a
+    text that mostly repeats one phrase counts as short.
+    """
+    for chunk in Ragged.from_arrow(texts).chunks(_CHUNK_BYTES, _CHUNK_TEXTS):
+        trigrams, weights = _trigram_weights(chunk)
+        profiles = _bundle(trigrams, weights, model.prototypes.shape[1]).astype(float)
+        norms = np.linalg.norm(profiles, axis=1)
+        cosines = profiles @ model.prototypes.T / np.maximum(norms, 1)[:, None]
+        total, squares = (cells.sum(axis=1, dtype=float) for cells in (weights, weights**2))
+        yield np.rint(total**2 / np.maximum(squares, 1)).astype(np.int64), norms, cosines
+
+
+def usual_scores(docs: DataFrame, model: LanguageModel) -> dict[str, UsualScore]:
+    """What texts usually score in each language, from all the rows that the model was fitted to.
+
+    Each text is scored against its prototype less itself, as a new text would be. Every length has
+    one vote within its power of two, and every power of two one vote on the midpoint, so a large
+    group of copies or near copies does not set it. Languages with too few texts are left out.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {name: place for place, name in enumerate(model.languages)}
+        for batch in batches:
+            labels = np.array([places[name] for name in batch["lang"].to_pylist()], np.int64)
+            for lengths, norms, cosines in _compare(model, batch["text"]):
+                own, labels = labels[: len(norms)], labels[len(norms) :]
+                cosines, whole = cosines[np.arange(len(own)), own], model.norms[own]
+                rest = np.sqrt(np.maximum(whole**2 - 2 * whole * norms * cosines + norms**2, 1))
+                scores = ((whole * cosines - norms) / rest).round(3)
+                yield pa.record_batch({"place": own, "length": lengths, "score": scores})
+
+    if not model.languages:
+        return {}
+    prepare_workers(docs.sparkSession)
+    midpoint = F.col("length") * (F.greatest(F.median("score"), F.lit(0.001)) ** -2 - 1)
+    votes = [F.median("midpoint").alias("midpoint"), F.max("length").alias("length")]
+    curves = (
+        docs.select(F.col("lang").cast("string"), "text")
+        .where(F.col("lang").isin(model.languages))
+        .mapInArrow(score, "place long, length long, score double")
+        .where("length > 0 AND score < 1")
+        .groupBy("place", "length")
+        .agg(midpoint.alias("midpoint"))
+        .groupBy("place", F.floor(F.log2("length")))
+        .agg(*votes, F.count("*").alias("lengths"))
+        .groupBy("place")
+        .agg(*votes, F.sum("lengths").alias("lengths"))
+        .where(F.col("lengths") >= LEAST_LENGTHS)
+        .collect()
+    )
+    return {model.languages[row.place]: UsualScore(row.midpoint, row.length) for row in curves}
+
+
+def drop_unidentified(
+    docs: DataFrame,
+    model: LanguageModel,
+    lowest_score: float,
+    usual: Mapping[str, UsualScore] | None = None,
+) -> DataFrame:
     """The rows, unchanged, whose text scores at least ``lowest_score`` in a learned language.
 
-    A model without languages can judge no text, so then only rows without a letter go.
+    If the nearest language has a ``usual`` score, the text must also come within ``lowest_score``
+    of ``LEAST_SHARE_OF_USUAL`` times the usual score at its length. A model without languages can
+    judge no text, so then only rows without a letter go.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = model.predict(docs.sparkSession, "text")
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= lowest_score))
+    prepare_workers(docs.sparkSession)
+    curves = {model.languages.index(name): curve for name, curve in (usual or {}).items()}
+
+    @F.arrow_udf("boolean")
+    def is_identified(texts: pa.Array) -> pa.Array:
+        verdicts = []
+        for lengths, norms, cosines in _compare(model, texts):
+            nearest, expected = cosines.argmax(axis=1), np.zeros(len(lengths))
+            for place, curve in curves.items():
+                expected[nearest == place] = curve.at(lengths[nearest == place])
+            cut_offs = np.maximum(lowest_score, LEAST_SHARE_OF_USUAL * expected - lowest_score)
+            verdicts += ((norms > 0) & (cosines.max(axis=1, initial=0) >= cut_offs)).tolist()
+        return pa.array(verdicts, pa.bool_())
+
+    return docs.where(is_identified("text"))

@@ -1,5 +1,8 @@
 """Every stage of the corpus pipeline takes effect, and copes with odd rows and empty tables."""
 
+import random
+from string import ascii_lowercase
+
 import pytest
 
 import corpus_pipeline
@@ -14,6 +17,17 @@ def texts_of(docs):
     return dict(docs.select("doc_id", "text").collect())
 
 
+def kept_as_known(spark, rows):
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    return set(texts_of(corpus_pipeline.keep_known_languages(spark, docs, "unused")))
+
+
+@pytest.fixture(scope="module")
+def labelled(spark, corpus_dir):
+    rows = tables.documents(spark, corpus_dir).select("doc_id", "text", "lang").collect()
+    return [tuple(row) for row in rows]
+
+
 def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus_dir, word_ids):
     docs = tables.documents(spark, corpus_dir)
     junk = frame(spark, "doc_id long, text string", [(-1, "12 34"), (-2, None), (-3, "жщфы цюэъ")])
@@ -56,6 +70,38 @@ def test_a_stage_passes_odd_rows_on_unchanged_or_drops_them(spark, name, dropped
     assert bag(docs.exceptAll(kept), "doc_id") == {(key,): n for key, n in dropped.items()}
 
 
+def test_an_unlearned_language_and_random_letters_go_but_short_texts_stay(spark, labelled):
+    known = [row for row in labelled if row[2] != "es"]
+    foreign = [(doc_id, text, None) for doc_id, text, lang in labelled if lang == "es"]
+    short = [(10**6 + doc_id, " ".join(text.split()[:5]), None) for doc_id, text, _ in known]
+    # Words of random letters, made up for the test.
+    pick = random.Random(0)
+    pool = ["".join(pick.choices(ascii_lowercase, k=pick.randint(2, 9))) for _ in range(2000)]
+    junk = [(-size, " ".join(pick.sample(pool, size)), None) for size in range(20, 2000, 40)]
+
+    kept = kept_as_known(spark, known + foreign + short + junk)
+
+    def share_kept(rows):
+        return sum(row[0] in kept for row in rows) / len(rows)
+
+    assert share_kept(foreign) < 0.05 and share_kept(junk) == 0
+    assert share_kept(known) > 0.99 and share_kept(short) > 0.98
+
+
+def test_a_large_group_of_near_copies_does_not_raise_the_cut_off(spark, labelled):
+    text = next(text for _, text, lang in labelled if lang == "en" and len(text) > 2000)
+    group = [(-copy, f"{text} {labelled[copy][1][:12]}", "en") for copy in range(1, 501)]
+    kept = kept_as_known(spark, labelled + group)
+    assert len(labelled + group) - len(kept) < 0.005 * len(labelled)
+
+
+def test_a_known_language_stays_when_one_phrase_fills_most_of_the_text(spark, labelled):
+    texts = [text for _, text, _ in labelled if len(text) > 2000][:20]
+    # Texts with a stuck phrase, made up for the test.
+    stuck = [(-1 - place, text[:300] + " Is onhe." * 300, None) for place, text in enumerate(texts)]
+    assert kept_as_known(spark, labelled + stuck) >= {row[0] for row in stuck}
+
+
 def test_the_last_stage_packs_every_odd_row(spark, word_ids):
     packed = corpus_pipeline.pack_sequences(spark, docs_of(spark, ODD_ROWS), "unused").collect()
     assert sum(row.length for row in packed) == sum(len(word_ids(t)) + 1 for _, t in ODD_ROWS)
