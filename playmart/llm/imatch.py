@@ -3,8 +3,8 @@
 The lexicon holds the terms whose inverse document frequency lies in a band: neither words that
 every text has nor typos. A document's distinct lexicon terms are sorted and hashed, once for the
 whole lexicon and once for each random subset of it. An edit changes only the hashes of subsets that
-hold an edited term. Subsets come in falling sizes, so that for a text of any length some are small
-enough to survive an edit and still not empty.
+hold an edited term. Subsets come in many sizes, so that some are likely to be small enough to
+survive an edit and still not empty. A text of a few words can still lose them all.
 
 The band can miss most of a text: one of rare words, or one whose many near copies make its words
 common. Such a text is also hashed with subsets of the secondary lexicon, which is all other terms.
@@ -27,6 +27,8 @@ from playmart.storage.scratch import materialize
 # Terms that between one document in ten and one in two thousand have.
 IDF_BAND = (math.log(10), math.log(2000))
 SUBSET_SHARES = tuple(2 ** (-3 - step / 4) for step in range(39))
+# From 0.71 down to 0.18, for short texts, whose few terms the smaller subsets often miss.
+SUBSET_SHARES += tuple(2 ** (-step / 2) for step in range(1, 6))
 # A text with less than this share of its terms in the band also uses the secondary lexicon.
 LEAST_BAND_SHARE = 1 / 3
 LEXICON_BROADCAST_BYTES = 32 * 2**20

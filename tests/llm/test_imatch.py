@@ -109,6 +109,14 @@ def test_a_text_without_a_term_in_the_band_is_like_its_edits(spark, lexicons):
     assert retouched > 0.5 and retouched > edited > 0.1 > unrelated
 
 
+def test_short_texts_mostly_keep_a_part_through_an_edit(spark, lexicons, terms):
+    words = sorted(terms[0])
+    fours = [words[start : start + 4] for start in range(0, len(words) - 3, 4)]
+    pairs = [(f"{one} {two} {old}", f"{one} {two} {new}") for one, two, old, new in fours]
+    scores = likeness_of(spark, lexicons, pairs)
+    assert scores.count(0) < 0.12 * len(scores)
+
+
 def test_a_repeated_row_has_the_fingerprint_of_its_text(spark, lexicons):
     rows = [(doc_id, text) for doc_id in (1, 1, 2) for text in (TEXTS[0], "rare words only")]
     found = imatch.fingerprints(docs_of(spark, rows), lexicons)
