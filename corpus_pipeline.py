@@ -32,9 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A row without ``lang`` or id, and each of repeated
     rows, is judged like any other. If no row names a language, all texts with a letter stay.
     """
-    examples = docs.where(~tables.held_out())
-    model = LanguageModel.fit(examples)
-    return drop_unidentified(docs, model, LOWEST_LANGUAGE_SCORE, usual_scores(examples, model))
+    model = LanguageModel.fit(docs)
+    return drop_unidentified(docs, model, LOWEST_LANGUAGE_SCORE, usual_scores(docs, model))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

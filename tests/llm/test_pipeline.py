@@ -102,6 +102,14 @@ def test_a_known_language_stays_when_one_phrase_fills_most_of_the_text(spark, la
     assert kept_as_known(spark, labelled + stuck) >= {row[0] for row in stuck}
 
 
+def test_a_language_is_learned_whatever_ids_its_documents_have(spark, labelled):
+    ids = spark.range(10**6, 10**6 + 40).toDF("doc_id").where(tables.held_out()).head(2)
+    texts = ["η θάλασσα είναι ήρεμη σήμερα", "σήμερα η μέρα είναι ζεστή"]
+    rare = [(row.doc_id, text, "el") for row, text in zip(ids, texts)]
+    rare.append((-1, "η θάλασσα είναι ζεστή", None))
+    assert kept_as_known(spark, labelled + rare) >= {row[0] for row in rare}
+
+
 def test_the_last_stage_packs_every_odd_row(spark, word_ids):
     packed = corpus_pipeline.pack_sequences(spark, docs_of(spark, ODD_ROWS), "unused").collect()
     assert sum(row.length for row in packed) == sum(len(word_ids(t)) + 1 for _, t in ODD_ROWS)
