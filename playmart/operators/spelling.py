@@ -46,5 +46,6 @@ def nearest_within_one_edit(queries: DataFrame, dictionary: DataFrame) -> DataFr
             F.explode(F.array(substituted, inserted, deleted)).alias("key"),
         )
     )
-    matches = skew_join(probes, index, "key").select("text", "name", "distance")
+    # Spark takes the index to be as small as the dictionary, though it has a row per character.
+    matches = skew_join(probes, index.hint("merge"), "key").select("text", "name", "distance")
     return first_per_group(matches, ["text"], ["distance", "name"])

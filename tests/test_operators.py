@@ -238,3 +238,11 @@ def test_communities_are_found_despite_an_item_that_everyone_has(spark):
     found = bipartite_communities(frame(spark, "member int, item int, weight double", edges))
     labels = {(row.item // 10, row.label) for row in found.collect() if row.item != 99}
     assert len(labels) == len({label for _, label in labels}) == 3
+
+
+def test_the_index_of_names_is_not_broadcast_however_small_the_dictionary(spark):
+    with Scratch(spark) as scratch:
+        listed = scratch.keep(frame(spark, "text string, name string", [("band a", "Band A")]))
+        found = nearest_within_one_edit(frame(spark, "text string", [("bend a",)]), listed)
+        assert "Broadcast" not in final_plan(found)
+        assert bag(found) == {("bend a", "Band A", 1): 1}
