@@ -25,6 +25,19 @@ class PlannedStop(Exception):
     """Ends the first attempt of the restart rehearsal."""
 
 
+def count_ids(ids: DataFrame) -> DataFrame:
+    """For each ``table_name``, the exact number of its distinct ``id`` values and the greatest.
+
+    Generated ids lie close together, so they are shuffled as bits, 64 to a row.
+    """
+    return (
+        ids.groupBy("table_name", F.shiftright("id", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(id & 63)))").alias("bits"), F.max("id").alias("id"))
+        .groupBy("table_name")
+        .agg(F.sum(F.bit_count("bits")).alias("distinct_ids"), F.max("id").alias("max_id"))
+    )
+
+
 @job(refresh_sql.RESET_ROW_COUNTS)
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the data, then reset; returns each table's columns and its rows before and after."""
@@ -61,12 +74,7 @@ def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in WAREHOUSE_TABLES
         if table.generated_id
     ]
-    id_ranges = (
-        reduce(DataFrame.union, ids)
-        .toDF("table_name", "id")
-        .groupBy("table_name")
-        .agg(F.count_distinct("id").alias("distinct_ids"), F.max("id").alias("max_id"))
-    )
+    id_ranges = count_ids(reduce(DataFrame.union, ids).toDF("table_name", "id"))
     return first.join(second, "table_name").join(id_ranges, "table_name", "left")
 
 

@@ -1,41 +1,104 @@
 """Writing the fact table in one pass, with gapless ids.
 
-The fact is several times the size of the log, so it is never copied just to be numbered. Only the
-plays are stored, in parts that follow the table's buckets. Counting each part's fact rows gives the
-part its range of ids, and one task then numbers and writes it.
+The fact is several times the size of the log, so its rows are neither shuffled nor copied. Only the
+plays are shuffled, once, into parts that follow the table's buckets, and each part is sent the
+songs of the artists that it has. One task then joins, numbers and writes the part.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from contextlib import ExitStack
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import timestamp_at
+from playmart.functions.events import plays
 from playmart.operators import rules
+from playmart.operators.joins import narrow_to_keys, skew_join
+from playmart.operators.salting import Salts
 from playmart.plans import star
-from playmart.plans.loading import next_id, rejection
+from playmart.plans.loading import next_id, rejection, related_rows
+from playmart.plans.star import PART
 from playmart.schema import SONGPLAYS
-from playmart.storage.layout import gather_buckets
 from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import StoredTable, Warehouse, new_load_name
 
-# The low bits of Spark's increasing ids count the rows of a task.
-_ROW_IN_TASK = 2**33 - 1
+# About as many fact rows as one task sorts in a few hundred megabytes.
+ROWS_PER_PART = 600_000
+
+
+class _Parts(ExitStack):
+    """A cut of each bucket of the fact into parts of bounded size, by the rows that it will get.
+
+    A row's part follows from its user, session and second alone, so equal rows always share one,
+    and a busy user or session has many. What is held is let go at the end of a ``with`` block.
+    """
+
+    def __init__(self, log: DataFrame, credits: DataFrame, buckets: int):
+        super().__init__()
+        self._bucket = F.pmod(F.hash(F.col("user_id").cast("string")), F.lit(buckets))
+        played = plays(log, "artist").groupBy("artist", self._bucket.alias("bucket")).count()
+        songs = credits.groupBy("artist").agg(F.count("*").alias("songs"))
+        rows = F.sum(F.col("count") * F.coalesce("songs", F.lit(1)))
+        matched = played.join(songs.hint("merge"), "artist", "left")
+        found = dict(matched.groupBy("bucket").agg(rows).collect())
+        sizes = [found.get(bucket, 0) for bucket in range(buckets)]
+        mean = max(sum(sizes) / buckets, 1)
+        self._counts = [max(math.ceil(n / ROWS_PER_PART), round(n / mean), 1) for n in sizes]
+
+    def deal(self, rows: DataFrame, start_time: Column) -> DataFrame:
+        """Plays or fact rows with their part, each part in a task of its own."""
+        count, first = (
+            F.expr(f"array({', '.join(map(str, values))})")[self._bucket]
+            for values in (self._counts, accumulate(self._counts, initial=0))
+        )
+        ids = [F.col(name).cast("string") for name in ("user_id", "session_id")]
+        moment = F.xxhash64(*ids, start_time)
+        return self.gather(rows.withColumn(PART, (first + F.pmod(moment, count)).cast("int")))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Rows that know their part, placed so that they join other such rows without a shuffle."""
+        return rows.repartitionById(sum(self._counts), PART)
+
+    def hold(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Sort gathered rows and cache them. Unlike a written copy, the cache keeps their tasks."""
+        rows = rows.sortWithinPartitions(PART, *order).persist(StorageLevel.DISK_ONLY)
+        self.callback(rows.unpersist)
+        rows.count()
+        return rows
+
+
+def _songs_by_part(played: DataFrame, credits: DataFrame) -> DataFrame:
+    """A copy of each credit for every part in which its artist is played."""
+    wanted = played.select(PART, "artist").distinct().withColumn("name", F.col("artist"))
+    salts = Salts(wanted, credits, "artist")
+    songs = salts.replicate(credits).hint("merge")
+    sent = skew_join(salts.scatter(wanted, by=[PART]), songs, "artist")
+    return sent.drop("artist").withColumnRenamed("name", "artist")
+
+
+def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that equal no stored row of their part. Within a struct, nulls are equal."""
+    whole, keys = F.struct(*SONGPLAYS.data_columns), [PART, "start_time", "whole"]
+    stored = stored.withColumn("whole", whole).select(*keys).hint("merge")
+    return rows.withColumn("whole", whole).join(stored, keys, "anti").drop("whole", "artist")
 
 
 def _numbered(rows: DataFrame, sizes: dict[int, int], first_id: int) -> DataFrame:
-    """The rows with ids, each part in a task of its own. A repeated task reuses its own range."""
+    """The rows with ids, a range for each part. A repeated task reuses its own range."""
+    # Any order would do; that of the last join needs no further sort.
+    order = "artist" if "artist" in rows.columns else "start_time"
     starts = list(accumulate(sizes.values(), initial=first_id))[:-1]
-    columns = {star.PART: list(sizes), "task": range(len(sizes)), "start": starts}
-    places = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-    number = F.col("start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(places)), star.PART)
-        .repartitionById(max(len(sizes), 1), F.col("task").cast("int"))
-        .withColumn(SONGPLAYS.generated_id, number)
-    )
+    places = pa.table({PART: pa.array(sizes, pa.int32()), "start": pa.array(starts, pa.int64())})
+    number = F.col("start") + F.row_number().over(Window.partitionBy(PART).orderBy(order)) - 1
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(places)), PART)
+    return placed.withColumn(SONGPLAYS.generated_id, number).drop("artist")
 
 
 def append_facts(
@@ -46,28 +109,44 @@ def append_facts(
     load: str | None = None,
     strict: bool = False,
     new_rejects: bool = False,
+    only_new: bool = False,
+    per: Sequence[str] = (),
 ) -> StoredTable:
     """Append all sound fact rows of a log and catalog, and keep the others in ``rejected_rows``.
 
-    With ``strict``, one bad row raises :class:`LoadRefused` and nothing is written. With
-    ``new_rejects``, rows that were rejected before are not recorded again.
+    Args:
+        strict: One bad row raises :class:`LoadRefused` and nothing is written.
+        new_rejects: Rows that were rejected before are not recorded again.
+        only_new: Rows that the fact already holds are left out.
+        per: Rows that differ in these log columns are kept apart, although they are stored alike.
     """
     fact, load = warehouse.table(SONGPLAYS), load or new_load_name()
     if fact.has_load(load):
         return fact
-    join = star.SongplayJoin.of(log, catalog)
-    with Scratch(warehouse.spark) as scratch:
-        played = gather_buckets(join.plays, SONGPLAYS, fact.buckets)
-        played, *songs = scratch.keep_all(played, join.under_one_name, join.under_several_names)
-        played = played.withColumn(star.PART, F.xxhash64("_metadata.file_name"))
-        rows = star.SongplayJoin(played, *songs).balanced(log, star.song_credits(catalog)).rows()
-
-        # One row per file, that is per task that wrote the plays.
-        is_bad = rules.breaks_a_rule(rows, SONGPLAYS)
-        parts = rows.groupBy(star.PART).agg(F.count_if(~is_bad), F.bool_or(is_bad)).collect()
-        bad = rows.where(is_bad) if any(has_bad for _, _, has_bad in parts) else None
+    with ExitStack() as held:
+        scratch = held.enter_context(Scratch(warehouse.spark))
+        credits = scratch.keep(star.SongplayJoin.of(log, catalog).credits())
+        parts = held.enter_context(_Parts(log, credits, fact.buckets))
+        played = parts.deal(star.play_columns(log, per), timestamp_at("start_time"))
+        played = parts.hold(star.distinct_plays(played), "artist", "user_id", "start_time")
+        songs = parts.hold(parts.gather(_songs_by_part(played, credits)), "artist")
+        join = star.SongplayJoin.with_credits(played, songs)
+        kinds = join.rows_by_kind()
+        if only_new and fact.loads():
+            stored = related_rows(fact, played, ["session_id", "start_time"])
+            stored = narrow_to_keys(stored, credits, ["song_id"]).select(*SONGPLAYS.data_columns)
+            stored = parts.hold(parts.deal(stored, F.col("start_time")), "start_time")
+            kinds = [_not_among(rows, stored) for rows in kinds]
+
+        is_bad, has_bad = rules.breaks_a_rule(kinds[0], SONGPLAYS), False
+        sound, first_id = [], next_id(fact)
+        for rows in kinds:
+            counts = rows.groupBy(PART).agg(F.count_if(~is_bad), F.bool_or(is_bad)).collect()
+            sizes = {part: size for part, size, _ in counts if size}
+            sound.append(_numbered(rows.where(~is_bad), sizes, first_id))
+            first_id += sum(sizes.values())
+            has_bad |= any(bad for _, _, bad in counts)
+        bad = join.rows().where(is_bad) if has_bad else None
         reject = rejection(warehouse, SONGPLAYS, bad, load, strict=strict, only_new=new_rejects)
-        sizes = {part: size for part, size, _ in parts}
-        sound = _numbered(rows.where(~is_bad), sizes, next_id(fact))
-        fact.append(sound, load, gathered=True, meanwhile=reject)
+        fact.append(sound[0].unionByName(sound[1]), load, gathered=True, meanwhile=reject)
     return fact

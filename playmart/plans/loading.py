@@ -35,11 +35,13 @@ def append_with_ids(
     kept: DataFrame,
     load: str | None = None,
     meanwhile: Callable[[], None] | None = None,
+    *,
+    gathered: bool = False,
 ) -> None:
     """Append rows. If the table generates ids, :class:`Scratch` must have kept them."""
     if table.declared.generated_id:
         kept = number_stored_rows(kept, table.declared.generated_id, next_id(table))
-    table.append(rules.convert(kept, table.declared), load, meanwhile=meanwhile)
+    table.append(rules.convert(kept, table.declared), load, gathered=gathered, meanwhile=meanwhile)
 
 
 def keep_rejected(

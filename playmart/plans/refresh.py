@@ -14,6 +14,7 @@ from playmart.plans.staging import stage_log_lines, stage_song_files
 from playmart.schema import REJECT_TABLES, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES
 from playmart.sources import datasets
 from playmart.sources.records import Layouts
+from playmart.storage.layout import file_by_file
 from playmart.storage.scratch import Scratch
 from playmart.storage.warehouse import Warehouse, new_load_name
 
@@ -21,6 +22,9 @@ logger = logging.getLogger(__name__)
 
 _ALL_TABLES = WAREHOUSE_TABLES + REJECT_TABLES
 
+# Up to so many buckets, a task has enough rows for a file in each, and need not shuffle them.
+_FEW_BUCKETS = 32
+
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create the staging, star and reject tables that are absent. The others keep their rows."""
@@ -87,7 +91,9 @@ def load_typed(
     events, songs = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
     if not events.has_load(load):
         with Scratch(warehouse.spark) as scratch:
-            append_with_ids(events, scratch.keep(log.select(*STAGING_EVENTS.data_columns)), load)
+            rows = scratch.keep(log.select(*STAGING_EVENTS.data_columns), dense=True)
+            with file_by_file(warehouse.spark):
+                append_with_ids(events, rows, load, gathered=events.buckets <= _FEW_BUCKETS)
     songs.append(catalog, load)
     fill_star(warehouse, events.read(), songs.read(), load=load, strict=strict)
 

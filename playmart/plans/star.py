@@ -32,7 +32,7 @@ ARTIST_SOURCES = {
 PLAY_COLUMNS = ("user_id", "level", "session_id", "location", "user_agent")
 CREDIT_COLUMNS = ("song_id", "artist_id")
 
-# A writer may mark each play with the part of the work that it belongs to.
+# A writer may mark plays and songs with a part of the work; then only those of one part meet.
 PART = "part"
 
 
@@ -48,10 +48,24 @@ def song_credits(catalog: DataFrame) -> DataFrame:
 
 
 def _once_each(rows: DataFrame) -> DataFrame:
-    """Distinct rows, each with the earliest ``first_log_date`` and part of its copies."""
-    origin = [name for name in ("first_log_date", PART) if name in rows.columns]
-    identity = [name for name in rows.columns if name not in origin]
-    return rows.groupBy(*identity).agg(*[F.min(name).alias(name) for name in origin])
+    """Distinct rows, each with the earliest ``first_log_date`` of its copies."""
+    identity = [name for name in rows.columns if name != "first_log_date"]
+    return rows.groupBy(*identity).agg(F.min("first_log_date").alias("first_log_date"))
+
+
+def play_columns(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """What the fact needs of every play that names an artist, with ``start_time`` in seconds."""
+    delivered = F.col("log_date") if "log_date" in log.columns else F.lit(None).cast("date")
+    second = whole_seconds("ts").alias("start_time")
+    return plays(log, "artist").select(
+        *per, second, *PLAY_COLUMNS, "artist", delivered.alias("first_log_date")
+    )
+
+
+def distinct_plays(played: DataFrame) -> DataFrame:
+    """Each row of :func:`play_columns` once, with the fact's column types."""
+    played = _once_each(played).withColumn("start_time", timestamp_at("start_time"))
+    return rules.convert(played, SONGPLAYS)
 
 
 @dataclass(frozen=True)
@@ -71,23 +85,27 @@ class SongplayJoin:
     @classmethod
     def of(cls, log: DataFrame, catalog: DataFrame, per: Sequence[str] = ()) -> SongplayJoin:
         """Prepare both sides. Rows that differ in the log columns ``per`` are kept apart."""
-        delivered = F.col("log_date") if "log_date" in log.columns else F.lit(None).cast("date")
-        second = whole_seconds("ts").alias("start_time")
-        played = plays(log, "artist").select(
-            *per, second, *PLAY_COLUMNS, "artist", delivered.alias("first_log_date")
-        )
-        played = _once_each(played).withColumn("start_time", timestamp_at("start_time"))
-
         credits = song_credits(catalog)
         names = credits.groupBy(*CREDIT_COLUMNS).agg(
             F.min("artist").alias("artist"), (F.min("artist") == F.max("artist")).alias("is_only")
         )
         return cls(
-            rules.convert(played, SONGPLAYS),
+            distinct_plays(play_columns(log, per)),
             names.where("is_only").drop("is_only"),
             skew_join(credits, names.where(~F.col("is_only")), CREDIT_COLUMNS, "semi").distinct(),
         )
 
+    def credits(self) -> DataFrame:
+        """Both song sides as one, with ``is_only`` for the songs that have just one name."""
+        several = self.under_several_names.withColumn("is_only", F.lit(False))
+        return self.under_one_name.withColumn("is_only", F.lit(True)).unionByName(several)
+
+    @classmethod
+    def with_credits(cls, played: DataFrame, credits: DataFrame) -> SongplayJoin:
+        """The join of :func:`distinct_plays` with the rows of :meth:`credits`."""
+        sides = credits.where("is_only"), credits.where("NOT is_only")
+        return cls(played, *[side.drop("is_only") for side in sides])
+
     def map_sides(self, change: Callable[[DataFrame], DataFrame]) -> SongplayJoin:
         """The join of the changed sides. A side's further columns are carried into the rows."""
         sides = (self.plays, self.under_one_name, self.under_several_names)
@@ -119,8 +137,12 @@ class SongplayJoin:
 
     def rows(self) -> DataFrame:
         """The distinct fact rows, with the ``first_log_date`` that delivered each."""
-        unique = skew_join(self.plays, self.under_one_name, "artist").drop("artist")
-        return unique.unionByName(self._ambiguous_rows())
+        unique, ambiguous = self.rows_by_kind()
+        return unique.drop("artist").unionByName(ambiguous)
+
+    def rows_by_kind(self) -> list[DataFrame]:
+        """The :meth:`rows` of the songs under one name, with that ``artist``, and the others."""
+        return [self._matched(self.under_one_name), self._ambiguous_rows()]
 
     def counts(self, *columns: str) -> DataFrame:
         """The number of fact rows, ``facts``, for each combination of values in ``columns``.
@@ -142,7 +164,12 @@ class SongplayJoin:
         )
 
     def _ambiguous_rows(self) -> DataFrame:
-        return _once_each(skew_join(self.plays, self.under_several_names, "artist").drop("artist"))
+        return _once_each(self._matched(self.under_several_names).drop("artist"))
+
+    def _matched(self, songs: DataFrame) -> DataFrame:
+        if PART in songs.columns:
+            return self.plays.join(songs.hint("merge"), [PART, "artist"])
+        return skew_join(self.plays, songs, "artist")
 
 
 def songplay_rows(log: DataFrame, catalog: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ Derived tables are declared beside the job that writes them.
 
 from __future__ import annotations
 
+import dataclasses
 from dataclasses import dataclass
 
 
@@ -38,6 +39,8 @@ class Table:
             table, so that an incremental job reads only the periods it touches.
         period: Length of those partitions: ``week`` or ``month``.
         key: If given, a row replaces the row with the same key from an earlier load.
+        compression: Parquet codec of new files, if not the session's. Spark broadcasts a table by
+            the size of its files, so lookup tables are better left without a dense one.
     """
 
     name: str
@@ -48,6 +51,7 @@ class Table:
     event_time: str | None = None
     period: str = "week"
     key: tuple[str, ...] = ()
+    compression: str | None = dataclasses.field(default=None, compare=False)
 
     @property
     def columns(self) -> list[str]:
@@ -94,6 +98,7 @@ STAGING_EVENTS = Table(
     generated_id="event_id",
     distribute_by="session_id",
     sort_by="session_id",
+    compression="zstd",
 )
 
 STAGING_SONGS = Table(
@@ -134,6 +139,7 @@ SONGPLAYS = Table(
     sort_by="songplay_id",
     event_time="start_time",
     period="month",  # A load writes a file per bucket and period.
+    compression="zstd",
 )
 
 USERS = Table(

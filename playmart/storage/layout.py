@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import utc_date
@@ -94,6 +95,18 @@ def gather_buckets(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
     return rows.hint("rebalance", buckets, table.distribute_by)
 
 
+@contextmanager
+def file_by_file(spark: SparkSession) -> Iterator[None]:
+    """Within the block no task reads several files, so none sorts more rows than one file has."""
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def arranged_writer(
     rows: DataFrame, table: Table, buckets: int, gathered: bool = False
 ) -> DataFrameWriter:

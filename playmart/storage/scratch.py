@@ -22,6 +22,12 @@ _WRITE_OPTIONS = {
     "parquet.column.statistics.enabled": False,
     "parquet.size.statistics.enabled": False,
 }
+# A dense file is limited by its rows, since its size says little about the memory that they take.
+_DENSE_OPTIONS = _WRITE_OPTIONS | {
+    "parquet.enable.dictionary": True,
+    "compression": "zstd",
+    "maxRecordsPerFile": 600_000,
+}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,10 +61,10 @@ class Scratch:
         self.folder.file_system.delete(self.folder.hadoop_path, True)
         self.folder.file_system.cancelDeleteOnExit(self.folder.hadoop_path)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows now and return the stored copy."""
+    def keep(self, rows: DataFrame, *, dense: bool = False) -> DataFrame:
+        """Compute the rows now and return the stored copy; ``dense`` suits much repeated text."""
         target = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.options(**_WRITE_OPTIONS).parquet(target)
+        rows.write.options(**(_DENSE_OPTIONS if dense else _WRITE_OPTIONS)).parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
 
     def keep_all(self, *results: DataFrame) -> list[DataFrame]:

@@ -193,6 +193,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, folder: str, gathered: bool) -> None:
         writer = layout.arranged_writer(rows, self.declared, self.buckets, gathered)
+        if self.declared.compression:
+            writer = writer.option("compression", self.declared.compression)
         if self.declared.distribute_by:
             # Spark writes buckets only into a named table. It is external, so its files stay.
             incoming = f"{self.files_name}_{uuid.uuid4().hex}"
