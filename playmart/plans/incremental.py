@@ -7,15 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import timestamp_at, whole_seconds
 from playmart.functions.events import plays
 from playmart.jobs import job
-from playmart.operators import rules
-from playmart.operators.joins import filter_by_rows, is_small, narrow_to_keys, skew_join
+from playmart.operators.joins import is_small, narrow_to_keys
 from playmart.plans import incremental_sql, star
 from playmart.plans.deliveries import delivery_runs
 from playmart.plans.facts import append_facts
-from playmart.plans.loading import append_checked, append_with_ids, rejection, related_rows
+from playmart.plans.loading import append_checked, append_with_ids
 from playmart.schema import (
     ARTISTS,
     SONGPLAYS,
@@ -45,14 +43,6 @@ NUMBERED_PLAYS = Table(
 SECOND_LOAD_FROM = dt.date(2020, 12, 1)
 
 
-def _facts_at_same_moments(fact: StoredTable, log: DataFrame) -> DataFrame:
-    """The stored fact rows with the session and second of a play in ``log``; normally very few."""
-    moment = ["session_id", "start_time"]
-    moments = plays(log).select("session_id", timestamp_at(whole_seconds("ts")).alias("start_time"))
-    moments = rules.convert(moments, SONGPLAYS)
-    return skew_join(related_rows(fact, moments, moment), moments.distinct(), moment, "semi")
-
-
 def add_songplays(
     warehouse: Warehouse, log: DataFrame, catalog: DataFrame, *, load: str | None = None
 ) -> None:
@@ -68,16 +58,7 @@ def add_songplays(
     if not is_small(star.song_credits(catalog)):  # Spare a small run the shuffle of all of it.
         played = plays(log).select(F.col("artist").alias("artist_name"))
         catalog = narrow_to_keys(catalog, played, ["artist_name"])
-    if not fact.loads():
-        append_facts(warehouse, log, catalog, load=load, new_rejects=True)
-        return
-    with Scratch(warehouse.spark) as scratch:
-        rows = star.songplay_rows(log, catalog)
-        stored = scratch.keep(_facts_at_same_moments(fact, log))
-        rows = filter_by_rows(rows, stored, SONGPLAYS.data_columns, "anti")
-        sound, bad = scratch.split(rows, rules.breaks_a_rule(rows, SONGPLAYS))
-        reject = rejection(warehouse, SONGPLAYS, bad, load, only_new=True)
-        append_with_ids(fact, sound, load, meanwhile=reject)
+    append_facts(warehouse, log, catalog, load=load, new_rejects=True, only_new=True)
 
 
 def add_log_days(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.plans import facts
 from playmart.plans.drills import count_ids
+from playmart.plans.incremental import add_songplays
 from playmart.plans.refresh import load_typed
 from playmart.schema import SONGPLAYS, STAGING_EVENTS
 from playmart.storage import layout
@@ -53,3 +54,13 @@ def test_repeated_ids_are_counted_once(spark):
     ids = [("a", number) for number in (0, 0, 31, 32, 63, 63, 64, 2**40)] + [("b", 0)]
     counted = count_ids(frame(spark, "table_name string, id long", ids))
     assert bag(counted) == {("a", 6, 2**40): 1, ("b", 1, 0): 1}
+
+
+def test_an_increment_is_compared_with_the_fact_within_its_parts(spark, warehouse, writes):
+    for plays in (30, 50):
+        add_songplays(warehouse, busy_log(spark, plays), long_catalog(spark))
+
+    assert_joined_in_place(writes[SONGPLAYS])
+    fact = warehouse.table(SONGPLAYS).read()
+    assert bag(fact, "songplay_id") == {(number,): 1 for number in range(500)}
+    assert len(bag(fact, *SONGPLAYS.data_columns)) == 500
