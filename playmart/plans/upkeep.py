@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.jobs import job
 from playmart.operators import rules
-from playmart.operators.joins import broadcast_if_small, skew_join
+from playmart.operators.joins import is_small, skew_join
 from playmart.plans import star, upkeep_sql
 from playmart.plans.builds import load_report
 from playmart.plans.loading import append_with_ids
@@ -68,9 +68,12 @@ def erase(warehouse: Warehouse, users: DataFrame) -> list[str]:
     }
     with Scratch(warehouse.spark) as scratch:
         erased = scratch.keep(users.select(F.col("user_id").cast("string").alias("erased")))
-        erased = broadcast_if_small(erased)
+        are_few = is_small(erased)
+        erased = F.broadcast(erased) if are_few else erased
         for table, user_id in owners.items():
-            warehouse.table(table).compact(partial(_without, user_id=user_id, erased=erased))
+            stored = warehouse.table(table)
+            rewrite = stored.sift if are_few and table.distribute_by else stored.compact
+            rewrite(partial(_without, user_id=user_id, erased=erased))
     seconds = star.time_rows(warehouse.table(STAGING_EVENTS).read()).select("start_time")
     warehouse.table(TIME).compact(lambda rows: rows.join(seconds, "start_time", "semi"))
     return warehouse.free()

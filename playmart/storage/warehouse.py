@@ -128,6 +128,12 @@ class StoredTable:
             rows = self.read(hidden=True)
             self._merge(self.journal.visible, keep(rows) if keep else rows)
 
+    def sift(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """As :meth:`compact`, but each file is rewritten on its own. ``keep`` must not shuffle."""
+        if self.journal.visible:
+            with layout.file_by_file(self.spark):
+                self._merge(self.journal.visible, keep(self.read(hidden=True)), gathered=True)
+
     def compact_recent(self, fan_in: int = LOADS_PER_MERGE) -> None:
         """Merge the newest loads whenever ``fan_in`` of them are alike in size.
 
@@ -185,8 +191,9 @@ class StoredTable:
         query = layout.rows_query(self.declared, "{scan}", *chosen)
         return self.spark.sql(query, scan=narrow(self.spark.table(self.files_name)))
 
-    def _merge(self, entries: list[Entry], rows: DataFrame) -> None:
-        self._commit(rows, Action.MERGE, f"{entries[0].number}..{self.journal.last_number + 1}")
+    def _merge(self, entries: list[Entry], rows: DataFrame, gathered: bool = False) -> None:
+        load = f"{entries[0].number}..{self.journal.last_number + 1}"
+        self._commit(rows, Action.MERGE, load, gathered)
 
     def _load_folder(self, number: int) -> SharedPath:
         return self.folder / f"{LOAD_COLUMN}={number}"

@@ -7,6 +7,7 @@ from playmart.plans import facts
 from playmart.plans.drills import count_ids
 from playmart.plans.incremental import add_songplays
 from playmart.plans.refresh import load_typed
+from playmart.plans.upkeep import erase
 from playmart.schema import SONGPLAYS, STAGING_EVENTS
 from playmart.storage import layout
 from tests.building import bag, catalog_of, final_plan, frame, log_of
@@ -64,3 +65,15 @@ def test_an_increment_is_compared_with_the_fact_within_its_parts(spark, warehous
     fact = warehouse.table(SONGPLAYS).read()
     assert bag(fact, "songplay_id") == {(number,): 1 for number in range(500)}
     assert len(bag(fact, *SONGPLAYS.data_columns)) == 500
+
+
+def test_an_erasure_shuffles_neither_the_log_nor_the_fact(spark, warehouse, writes):
+    load_typed(warehouse, busy_log(spark, 20), long_catalog(spark))
+    tables = [warehouse.table(table) for table in (STAGING_EVENTS, SONGPLAYS)]
+    staying = [bag(table.read().where("user_id = '1'")) for table in tables]
+    writes.clear()
+    erase(warehouse, frame(spark, "user_id long", [(0,)]))
+
+    assert all(staying) and [bag(table.read()) for table in tables] == staying
+    for table in tables:
+        assert writes[table.declared] and " Exchange " not in writes[table.declared]
