@@ -77,3 +77,9 @@ def test_an_erasure_shuffles_neither_the_log_nor_the_fact(spark, warehouse, writ
     assert all(staying) and [bag(table.read()) for table in tables] == staying
     for table in tables:
         assert writes[table.declared] and " Exchange " not in writes[table.declared]
+
+
+def test_a_published_table_is_stored_densely(spark, warehouse):
+    stored = warehouse.publish("numbers", spark.range(10))
+    assert stored.count() == 10
+    assert all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
