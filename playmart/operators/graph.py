@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
+from playmart.operators.numbering import number_rows
 from playmart.storage.scratch import Scratch, materialize
 
 STEPS_PER_PASS = 5
@@ -57,12 +58,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
-def _walk_steps(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its score that each ``node`` passes on to each ``target`` in one step."""
-    links = edges.where(F.col("target").isNotNull())
+def _walk_steps(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes on to each ``target`` in one step.
+
+    Every step shuffles these rows, so they hold the numbers of the ``nodes`` and not their names.
+    """
+    links = edges.select("source", "target", "weight")
+    for end in ("source", "target"):
+        links = skew_join(links.withColumnRenamed(end, "name"), nodes, "name")
+        links = links.drop("name").withColumnRenamed("node", end)
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     share = damping * F.col("weight") / F.col("total")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).dropna().distinct()
     return (
         skew_join(links, totals, "source")
         .select(F.col("source").alias("node"), "target", share.alias("share"))
@@ -83,6 +89,10 @@ def _take_step(steps: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
     )
 
 
+def _named(scores: DataFrame, names: DataFrame) -> DataFrame:
+    return scores.join(names, "node").select(F.col("name").alias("node"), "score")
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The long-run ``score`` of each ``node`` under a weighted random walk with uniform jumps.
 
@@ -94,12 +104,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     and damping bounds that length by a multiple of the logarithm of the number of nodes.
     """
     with Scratch(edges.sparkSession) as scratch:
-        steps = scratch.keep(_walk_steps(edges, damping))
+        ends = edges.select(F.explode(F.array("source", "target")).alias("name"))
+        names = scratch.keep(number_rows(ends.dropna().distinct(), "node", scratch))
+        kind = names.schema["name"].dataType
+        edges = edges.withColumns({end: F.col(end).cast(kind) for end in ("source", "target")})
+        steps = scratch.keep(_walk_steps(edges, names, damping))
         is_loop = F.col("share") == 0
         nodes, passed_on = steps.agg(F.count_if(is_loop), F.sum("share")).first()
         scores = steps.where(is_loop).select("node", F.lit(1.0).alias("score"))
         if not nodes:
-            return materialize(scores)
+            return materialize(_named(scores, names))
 
         error_per_change = math.log(nodes, 1 / damping) + 1 + 2 / (1 - damping)
         change = F.col("score") - F.col("before")
@@ -113,4 +127,4 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             ).first()
             # Only the proportions matter, and they settle fastest if the total is held steady.
             jump -= drift
-        return materialize(scores.select("node", (F.col("score") / total).alias("score")))
+        return materialize(_named(scores.withColumn("score", F.col("score") / total), names))

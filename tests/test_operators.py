@@ -246,3 +246,17 @@ def test_the_index_of_names_is_not_broadcast_however_small_the_dictionary(spark)
         found = nearest_within_one_edit(frame(spark, "text string", [("bend a",)]), listed)
         assert "Broadcast" not in final_plan(found)
         assert bag(found) == {("bend a", "Band A", 1): 1}
+
+
+def test_page_rank_walks_on_numbers_and_returns_names(spark, monkeypatch):
+    types = set()
+
+    def watched(left, right, on):
+        if "share" in left.columns:
+            types.update(kind for _, kind in left.dtypes + right.dtypes)
+        return joins.skew_join(left, right, on)
+
+    monkeypatch.setattr("playmart.operators.graph.skew_join", watched)
+    edges = frame(spark, "source string, target string, weight int", [("a", "b", 1), ("b", "a", 2)])
+    assert dict(page_rank(edges).collect()) == pytest.approx({"a": 0.5, "b": 0.5})
+    assert types == {"bigint", "double"}
