@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playmart.jobs import job
 from playmart.operators import rules
 from playmart.plans import star, star_sql
+from playmart.plans.facts import append_facts
 from playmart.plans.loading import append_checked
 from playmart.schema import REJECTED_ROWS, SONGPLAYS, TIME, USERS, Field, Table
 from playmart.sources import datasets
@@ -53,24 +54,25 @@ def load_deliveries_strictly(
     """
     load = load or new_load_name()
     fact = star.SongplayJoin.of(log, catalog, per=["log_date"])
-    candidates = {
-        SONGPLAYS: fact.balanced(log, star.song_credits(catalog)).rows(),
+    dimensions = {
         USERS: star.user_rows(log, per=["log_date"]),
         TIME: star.time_rows(log, per=["log_date"]),
     }
-    tallies = {
-        table: _tally_fact(fact) if table == SONGPLAYS else _tally(rows, table)
-        for table, rows in candidates.items()
-    }
+    tallies = {SONGPLAYS: _tally_fact(fact)}
+    tallies |= {table: _tally(rows, table) for table, rows in dimensions.items()}
     warehouse.table(DELIVERY_OUTCOMES).append(_outcomes(log, tallies), load)
     outcomes = warehouse.table(DELIVERY_OUTCOMES).read(load=load)
 
     # At most three rows per calendar day. As literals, the days are pushed down to the scan.
     loaded = outcomes.where(F.col("status") == "loaded").select("table_name", "log_date").collect()
-    for table, rows in candidates.items():
-        days = [day for name, day in loaded if name == table.name]
-        sound = rows.where(F.col("log_date").isin(days))
-        append_checked(warehouse, table, sound, load=load, strict=True)
+    for table in tallies:
+        is_loaded = F.col("log_date").isin([day for name, day in loaded if name == table.name])
+        if table == SONGPLAYS:
+            days = log.where(is_loaded)
+            append_facts(warehouse, days, catalog, load=load, strict=True, per=["log_date"])
+        else:
+            sound = dimensions[table].where(is_loaded)
+            append_checked(warehouse, table, sound, load=load, strict=True)
     return outcomes
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.plans import facts
+from playmart.plans.deliveries import load_deliveries_strictly
 from playmart.plans.drills import count_ids
 from playmart.plans.incremental import add_songplays
 from playmart.plans.refresh import load_typed
@@ -83,3 +84,9 @@ def test_a_published_table_is_stored_densely(spark, warehouse):
     stored = warehouse.publish("numbers", spark.range(10))
     assert stored.count() == 10
     assert all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
+
+
+def test_strict_deliveries_are_written_from_their_parts(spark, warehouse, writes):
+    load_deliveries_strictly(warehouse, busy_log(spark, 20), long_catalog(spark))
+    assert_joined_in_place(writes[SONGPLAYS])
+    assert warehouse.table(SONGPLAYS).read().count() == 200
