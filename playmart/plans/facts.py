@@ -3,6 +3,10 @@
 The fact is several times the size of the log, so its rows are neither shuffled nor copied. Only the
 plays are shuffled, once, into parts that follow the table's buckets, and each part is sent the
 songs of the artists that it has. One task then joins, numbers and writes the part.
+
+A bucket's plays of one artist stay together, which keeps the copies of songs few and the files
+dense. Only the rows of songs listed under several names must then meet again. Stored rows name no
+artist, so a load that is compared with them is cut by user, session and second instead.
 """
 
 from __future__ import annotations
@@ -32,35 +36,63 @@ from playmart.storage.warehouse import StoredTable, Warehouse, new_load_name
 # About as many fact rows as one task sorts in a few hundred megabytes.
 ROWS_PER_PART = 600_000
 
+# Artists are dealt to parts by hash, which evens out only if each part gets several pieces.
+_PIECES_PER_PART = 16
+
+
+def _moment(start_time: Column) -> Column:
+    ids = [F.col(name).cast("string") for name in ("user_id", "session_id")]
+    return F.xxhash64(*ids, start_time)
+
 
 class _Parts(ExitStack):
     """A cut of each bucket of the fact into parts of bounded size, by the rows that it will get.
 
-    A row's part follows from its user, session and second alone, so equal rows always share one,
-    and a busy user or session has many. What is held is let go at the end of a ``with`` block.
+    A busy user, session or artist has many. What is held is let go at the end of a ``with`` block.
     """
 
     def __init__(self, log: DataFrame, credits: DataFrame, buckets: int):
         super().__init__()
         self._bucket = F.pmod(F.hash(F.col("user_id").cast("string")), F.lit(buckets))
-        played = plays(log, "artist").groupBy("artist", self._bucket.alias("bucket")).count()
-        songs = credits.groupBy("artist").agg(F.count("*").alias("songs"))
-        rows = F.sum(F.col("count") * F.coalesce("songs", F.lit(1)))
-        matched = played.join(songs.hint("merge"), "artist", "left")
-        found = dict(matched.groupBy("bucket").agg(rows).collect())
-        sizes = [found.get(bucket, 0) for bucket in range(buckets)]
+        self._group = {"bucket": self._bucket, "name_hash": F.xxhash64("artist")}
+        played = plays(log, "artist").withColumns(self._group).groupBy(*self._group).count()
+        songs = credits.groupBy(self._group["name_hash"]).count().toDF("name_hash", "songs")
+        rows = F.col("count") * F.coalesce("songs", F.lit(1))
+        piece = ROWS_PER_PART / _PIECES_PER_PART
+        # Only artists of several pieces are listed, and a part has room for just a few.
+        found = (
+            played.join(songs.hint("merge"), "name_hash", "left")
+            .groupBy("bucket", F.when(rows > piece, F.col("name_hash")).alias("name_hash"))
+            .agg(F.sum(rows).alias("rows"), F.ceil(F.sum(rows) / piece).alias("pieces"))
+            .collect()
+        )
+        self._busy = pa.Table.from_pylist(
+            [group.asDict() for group in found if group.name_hash is not None],
+            pa.schema({"bucket": pa.int32(), "name_hash": pa.int64(), "pieces": pa.int64()}),
+        )
+        sizes = [0] * buckets
+        for group in found:
+            sizes[group.bucket] += group.rows
         mean = max(sum(sizes) / buckets, 1)
         self._counts = [max(math.ceil(n / ROWS_PER_PART), round(n / mean), 1) for n in sizes]
 
     def deal(self, rows: DataFrame, start_time: Column) -> DataFrame:
-        """Plays or fact rows with their part, each part in a task of its own."""
+        """Plays or fact rows in parts by user, session and second; equal facts share one."""
+        return self._placed(rows, _moment(start_time))
+
+    def deal_by_artist(self, played: DataFrame, start_time: Column) -> DataFrame:
+        """Plays in parts by artist, so that more parts do not mean more copies of each song."""
+        busy = F.broadcast(played.sparkSession.createDataFrame(self._busy))
+        marked = played.withColumns(self._group).join(busy, list(self._group), "left")
+        piece = F.pmod(_moment(start_time), F.coalesce("pieces", F.lit(1)))
+        return self._placed(marked, F.hash("artist") + piece).select(*played.columns, PART)
+
+    def _placed(self, rows: DataFrame, place: Column) -> DataFrame:
         count, first = (
             F.expr(f"array({', '.join(map(str, values))})")[self._bucket]
             for values in (self._counts, accumulate(self._counts, initial=0))
         )
-        ids = [F.col(name).cast("string") for name in ("user_id", "session_id")]
-        moment = F.xxhash64(*ids, start_time)
-        return self.gather(rows.withColumn(PART, (first + F.pmod(moment, count)).cast("int")))
+        return self.gather(rows.withColumn(PART, (first + F.pmod(place, count)).cast("int")))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Rows that know their part, placed so that they join other such rows without a shuffle."""
@@ -127,12 +159,17 @@ def append_facts(
         scratch = held.enter_context(Scratch(warehouse.spark))
         credits = scratch.keep(star.SongplayJoin.of(log, catalog).credits())
         parts = held.enter_context(_Parts(log, credits, fact.buckets))
-        played = parts.deal(star.play_columns(log, per), timestamp_at("start_time"))
+        compares = only_new and bool(fact.loads())
+        deal = parts.deal if compares else parts.deal_by_artist
+        played = deal(star.play_columns(log, per), timestamp_at("start_time"))
         played = parts.hold(star.distinct_plays(played), "artist", "user_id", "start_time")
         songs = parts.hold(parts.gather(_songs_by_part(played, credits)), "artist")
-        join = star.SongplayJoin.with_credits(played, songs)
-        kinds = join.rows_by_kind()
-        if only_new and fact.loads():
+        unique, ambiguous = star.SongplayJoin.with_credits(played, songs).rows_by_kind()
+        if not compares:
+            ambiguous = parts.deal(ambiguous, F.col("start_time"))
+            ambiguous = parts.hold(star.once_each(ambiguous), "start_time")
+        kinds = [unique, ambiguous]
+        if compares:
             stored = related_rows(fact, played, ["session_id", "start_time"])
             stored = narrow_to_keys(stored, credits, ["song_id"]).select(*SONGPLAYS.data_columns)
             stored = parts.hold(parts.deal(stored, F.col("start_time")), "start_time")
@@ -146,7 +183,7 @@ def append_facts(
             sound.append(_numbered(rows.where(~is_bad), sizes, first_id))
             first_id += sum(sizes.values())
             has_bad |= any(bad for _, _, bad in counts)
-        bad = join.rows().where(is_bad) if has_bad else None
+        bad = unique.drop("artist").unionByName(ambiguous).where(is_bad) if has_bad else None
         reject = rejection(warehouse, SONGPLAYS, bad, load, strict=strict, only_new=new_rejects)
         fact.append(sound[0].unionByName(sound[1]), load, gathered=True, meanwhile=reject)
     return fact

@@ -47,7 +47,7 @@ def song_credits(catalog: DataFrame) -> DataFrame:
     return credits.select("artist", *CREDIT_COLUMNS)
 
 
-def _once_each(rows: DataFrame) -> DataFrame:
+def once_each(rows: DataFrame) -> DataFrame:
     """Distinct rows, each with the earliest ``first_log_date`` of its copies."""
     identity = [name for name in rows.columns if name != "first_log_date"]
     return rows.groupBy(*identity).agg(F.min("first_log_date").alias("first_log_date"))
@@ -64,7 +64,7 @@ def play_columns(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def distinct_plays(played: DataFrame) -> DataFrame:
     """Each row of :func:`play_columns` once, with the fact's column types."""
-    played = _once_each(played).withColumn("start_time", timestamp_at("start_time"))
+    played = once_each(played).withColumn("start_time", timestamp_at("start_time"))
     return rules.convert(played, SONGPLAYS)
 
 
@@ -164,7 +164,7 @@ class SongplayJoin:
         )
 
     def _ambiguous_rows(self) -> DataFrame:
-        return _once_each(self._matched(self.under_several_names).drop("artist"))
+        return once_each(self._matched(self.under_several_names).drop("artist"))
 
     def _matched(self, songs: DataFrame) -> DataFrame:
         if PART in songs.columns:
