@@ -17,18 +17,35 @@ SELECT session_id, count(*) AS events, count(*) FILTER (page = 'NextSong') AS pl
 FROM activity_log GROUP BY session_id
 """
 
+_MONTHLY_SONGPLAYS = """
+SELECT year, month, artist_id, song_id, count(*) AS songplays
+FROM songplays JOIN time USING (start_time)
+GROUP BY year, month, artist_id, song_id
+"""
+
+# The same rows, since a filled star has each second of the fact in ``time`` exactly once. The
+# fact is counted where it is read, so only counts are shuffled.
+_MONTHLY_SONGPLAYS_COUNTED_FIRST = """
+SELECT year, month, artist_id, song_id, songplays
+FROM (
+    SELECT last_day(CAST(start_time AS DATE)) AS month_end, artist_id, song_id,
+           count(*) AS songplays
+    FROM songplays GROUP BY ALL
+)
+JOIN (
+    SELECT /*+ BROADCAST */ DISTINCT last_day(CAST(start_time AS DATE)) AS month_end, year, month
+    FROM time
+) USING (month_end)
+"""
+
 # An analyst's query, valid in both Spark and DuckDB. The fact is counted per song before it meets
 # songs and artists, and those are reduced to one row per key, so no join is skewed or multiplies.
-MONTHLY_ARTIST_LISTENING = """
+_ARTIST_LISTENING = """
 SELECT year, month, artist_id, name AS artist_name, songplays, songs, newest_release
 FROM (
     SELECT year, month, artist_id, CAST(sum(songplays) AS BIGINT) AS songplays, count(*) AS songs,
            max(release_year) AS newest_release
-    FROM (
-        SELECT year, month, artist_id, song_id, count(*) AS songplays
-        FROM songplays JOIN time USING (start_time)
-        GROUP BY year, month, artist_id, song_id
-    )
+    FROM ({})
     LEFT JOIN (SELECT song_id, max(year) AS release_year FROM songs GROUP BY song_id)
         USING (song_id)
     GROUP BY year, month, artist_id
@@ -36,4 +53,6 @@ FROM (
 LEFT JOIN (SELECT artist_id, min(name) AS name FROM artists GROUP BY artist_id) USING (artist_id)
 """
 
-MONTHLY_ARTIST_LISTENING_FROM_INPUTS = f"{WITH_STAR} {MONTHLY_ARTIST_LISTENING}"
+MONTHLY_ARTIST_LISTENING = _ARTIST_LISTENING.format(_MONTHLY_SONGPLAYS_COUNTED_FIRST)
+
+MONTHLY_ARTIST_LISTENING_FROM_INPUTS = f"{WITH_STAR} {_ARTIST_LISTENING.format(_MONTHLY_SONGPLAYS)}"

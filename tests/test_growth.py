@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.plans import facts
+from playmart.plans.builds import fill_star
 from playmart.plans.refresh import load_typed
+from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
 from playmart.schema import SONGPLAYS
-from tests.building import bag, catalog_of, log_of
+from tests.building import bag, catalog_of, final_plan, log_of
 
 BANDS, SONGS, FACTS = 50, 100, 400
 
@@ -45,3 +47,16 @@ def test_a_song_is_sent_to_a_bucket_once_however_many_parts_it_has(
     files = bag(warehouse.table(SONGPLAYS).read().select(F.input_file_name().alias("path")))
     assert len(files) == 4 and files.total() == FACTS
     assert songs_sent == [SONGS]
+
+
+def test_monthly_listening_shuffles_counts_and_not_fact_rows(spark, warehouse, as_if_large):
+    december = 1_606_780_800_000
+    log = log_of(spark, *[{"ts": december + 1000 * n} for n in (-2, -1, 0)])
+    fill_star(warehouse, log, catalog_of(spark, {}, {"song_id": "SO2"}))
+    months = warehouse.sql(MONTHLY_ARTIST_LISTENING)
+
+    assert bag(months) == {
+        (2020, 11, "AR1", "Band A", 4, 2, 2001): 1,
+        (2020, 12, "AR1", "Band A", 2, 2, 2001): 1,
+    }
+    assert "hashpartitioning(start_time" not in final_plan(months)
