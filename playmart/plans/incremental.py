@@ -42,6 +42,9 @@ NUMBERED_PLAYS = Table(
 
 SECOND_LOAD_FROM = dt.date(2020, 12, 1)
 
+# A catalog with so many times the rows of its additions is narrowed to them, not shuffled whole.
+_FEW_ADDITIONS = 2
+
 
 def add_songplays(
     warehouse: Warehouse, log: DataFrame, catalog: DataFrame, *, load: str | None = None
@@ -89,8 +92,10 @@ def backfill_songplays(
     """
     credit = ["artist_name", *star.CREDIT_COLUMNS]
     with Scratch(warehouse.spark) as scratch:
-        known = catalog.select(*credit).distinct()
-        new_credits = scratch.keep(additions.select(*credit).distinct().join(known, credit, "anti"))
+        offered, known = additions.select(*credit), catalog.select(*credit)
+        if offered.count() * _FEW_ADDITIONS <= known.count():
+            known = narrow_to_keys(known, offered, credit)
+        new_credits = scratch.keep(offered.distinct().join(known.distinct(), credit, "anti"))
         names = new_credits.select(F.col("artist_name").alias("artist"))
         add_songplays(warehouse, narrow_to_keys(log, names, ["artist"]), new_credits, load=load)
 

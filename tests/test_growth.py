@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.plans import facts
+from playmart.plans import facts, incremental
 from playmart.plans.builds import fill_star
 from playmart.plans.refresh import load_typed
 from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
@@ -60,3 +60,21 @@ def test_monthly_listening_shuffles_counts_and_not_fact_rows(spark, warehouse, a
         (2020, 12, "AR1", "Band A", 2, 2, 2001): 1,
     }
     assert "hashpartitioning(start_time" not in final_plan(months)
+
+
+def test_a_backfill_shuffles_only_the_known_songs_that_are_offered_again(
+    spark, warehouse, log, catalog, monkeypatch
+):
+    narrow, kept = incremental.narrow_to_keys, []
+
+    def watched(history, batch, keys):
+        kept.append(narrow(history, batch, keys))
+        return kept[-1]
+
+    fact = facts.append_facts(warehouse, log, catalog)
+    monkeypatch.setattr(incremental, "narrow_to_keys", watched)
+    offered = [{"song_id": song, "artist_name": "Band 0"} for song in ("SO0", "late")]
+    incremental.backfill_songplays(warehouse, log, catalog, catalog_of(spark, *offered), load="b")
+
+    assert bag(fact.read(load="b"), "song_id") == {("late",): 4}
+    assert bag(kept[0]) == {("Band 0", "SO0", "AR1"): 1}
