@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from playmart.plans import facts, incremental
 from playmart.plans.builds import fill_star
 from playmart.plans.refresh import load_typed
+from playmart.plans.stored import summarise_fact_users
 from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
 from playmart.schema import SONGPLAYS
+from playmart.storage.buckets import read_for_grouping
 from tests.building import bag, catalog_of, final_plan, log_of
 
 BANDS, SONGS, FACTS = 50, 100, 400
@@ -78,3 +80,10 @@ def test_a_backfill_shuffles_only_the_known_songs_that_are_offered_again(
 
     assert bag(fact.read(load="b"), "song_id") == {("late",): 4}
     assert bag(kept[0]) == {("Band 0", "SO0", "AR1"): 1}
+
+
+def test_a_listeners_rows_of_one_song_share_a_file(warehouse, log, catalog, songs_sent):
+    fact = facts.append_facts(warehouse, log, catalog)
+    summary = summarise_fact_users(read_for_grouping(fact))
+    assert bag(summary, "user_id", "fact_rows", "sessions", "songs") == {("1", FACTS, 1, SONGS): 1}
+    assert len(bag(fact.read().select("song_id", F.input_file_name().alias("path")))) == SONGS
