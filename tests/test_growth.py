@@ -8,9 +8,9 @@ from playmart.plans.builds import fill_star
 from playmart.plans.refresh import load_typed
 from playmart.plans.stored import summarise_fact_users
 from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
-from playmart.schema import SONGPLAYS
+from playmart.schema import REJECTED_ROWS, SONGPLAYS
 from playmart.storage.buckets import read_for_grouping
-from tests.building import bag, catalog_of, final_plan, log_of
+from tests.building import MONDAY, bag, catalog_of, final_plan, log_of
 
 BANDS, SONGS, FACTS = 50, 100, 400
 
@@ -87,3 +87,19 @@ def test_a_listeners_rows_of_one_song_share_a_file(warehouse, log, catalog, song
     summary = summarise_fact_users(read_for_grouping(fact))
     assert bag(summary, "user_id", "fact_rows", "sessions", "songs") == {("1", FACTS, 1, SONGS): 1}
     assert len(bag(fact.read().select("song_id", F.input_file_name().alias("path")))) == SONGS
+
+
+def test_a_song_under_names_in_different_parts_is_stored_or_rejected_once(
+    spark, warehouse, songs_sent
+):
+    names = [f"Band {n}" for n in range(BANDS)]
+    kinds = [{"ts": 0}, {"ts": 1000}, {"ts": 2000}, {"ts": 3000, "level": None}]
+    heard = [{"artist": name, **kind} for name in names for kind in kinds]
+    heard[0]["log_date"] = sunday = MONDAY.replace(day=1)
+    catalog = catalog_of(spark, *[{"artist_name": name} for name in names])
+    fact = facts.append_facts(warehouse, log_of(spark, *heard), catalog).read(hidden=True)
+
+    assert bag(fact, "songplay_id") == {(0,): 1, (1,): 1, (2,): 1}
+    assert bag(fact, "first_log_date") == {(sunday,): 1, (MONDAY,): 2}
+    assert warehouse.table(REJECTED_ROWS).read().count() == 1
+    assert songs_sent == [BANDS]
