@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from playmart.plans import facts, incremental
 from playmart.plans.builds import fill_star
+from playmart.plans.drills import PlannedStop
 from playmart.plans.refresh import load_typed
 from playmart.plans.stored import summarise_fact_users
 from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
-from playmart.schema import REJECTED_ROWS, SONGPLAYS
+from playmart.schema import REJECTED_ROWS, SONGPLAYS, USERS
 from playmart.storage.buckets import read_for_grouping
 from tests.building import MONDAY, bag, catalog_of, final_plan, log_of
 
@@ -103,3 +104,19 @@ def test_a_song_under_names_in_different_parts_is_stored_or_rejected_once(
     assert bag(fact, "first_log_date") == {(sunday,): 1, (MONDAY,): 2}
     assert warehouse.table(REJECTED_ROWS).read().count() == 1
     assert songs_sent == [BANDS]
+
+
+def test_a_stopped_and_resumed_load_sends_each_song_once(warehouse, log, catalog, songs_sent):
+    def stop_at_users(table, folder):
+        if table.declared == USERS:
+            raise PlannedStop(folder)
+
+    warehouse.audits.append(stop_at_users)
+    with pytest.raises(PlannedStop):
+        load_typed(warehouse, log, catalog, load="nightly")
+    warehouse.audits.clear()
+    load_typed(warehouse, log, catalog, load="nightly")
+
+    counts = warehouse.row_counts([SONGPLAYS, USERS], "rows")
+    assert bag(counts) == {("songplays", FACTS): 1, ("users", 1): 1}
+    assert songs_sent == [SONGS]
