@@ -120,3 +120,12 @@ def test_a_stopped_and_resumed_load_sends_each_song_once(warehouse, log, catalog
     counts = warehouse.row_counts([SONGPLAYS, USERS], "rows")
     assert bag(counts) == {("songplays", FACTS): 1, ("users", 1): 1}
     assert songs_sent == [SONGS]
+
+
+def test_only_a_busy_artists_songs_go_to_several_parts(spark, warehouse, log, catalog, songs_sent):
+    again = log_of(spark, *[{"ts": 1000 * n, "artist": "Band 0"} for n in range(200, 260)])
+    fill_star(warehouse, log.union(again), catalog)
+
+    ids = bag(warehouse.table(SONGPLAYS).read(), "songplay_id")
+    assert ids == {(number,): 1 for number in range(FACTS + 120)}
+    assert songs_sent == [SONGS + 2 * 3]
