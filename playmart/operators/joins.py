@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 KEY_FILTER_WORDS = 2**22
 
+_KEYS_PER_WORD = 4
+_FEWEST_WORDS = 2**14
+
 
 def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, so they would silently fail to match."""
@@ -50,15 +54,17 @@ def narrow_to_keys(
     """Leave out rows of a large table that cannot match a batch, without shuffling them.
 
     Every row whose keys occur in the batch is kept, nulls being equal; a few others may be. The
-    batch is broadcast as a Bloom filter of at most ``words`` rows of 64 bits, whatever its size.
-    By default that lets through one other row in a hundred when the batch has ten million keys.
+    batch's keys are counted now, and broadcast as a Bloom filter with a row of 64 bits for every
+    four, which lets through under one other row in a hundred. It never has over ``words`` rows.
     """
     _require_equal_types(history, batch, keys)
     digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
-    word = F.pmod(F.shiftright(digest, 12), F.lit(words))
-    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6)]
-    first, second = (F.call_function("shiftleft", one, place) for place in places)
-    bits = first.bitwiseOR(second)
+    (distinct,) = batch.agg(F.approx_count_distinct(digest, 0.1)).first()
+    words = min(words, max(distinct // _KEYS_PER_WORD, _FEWEST_WORDS))
+    word = F.pmod(F.shiftright(digest, 24), F.lit(words))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18)]
+    masks = [F.call_function("shiftleft", one, place) for place in places]
+    bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
     wanted = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return history.join(F.broadcast(wanted), is_wanted, "semi")

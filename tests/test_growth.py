@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import narrow_to_keys
 from playmart.plans import facts, incremental
 from playmart.plans.builds import fill_star
 from playmart.plans.drills import PlannedStop
@@ -129,3 +130,18 @@ def test_only_a_busy_artists_songs_go_to_several_parts(spark, warehouse, log, ca
     ids = bag(warehouse.table(SONGPLAYS).read(), "songplay_id")
     assert ids == {(number,): 1 for number in range(FACTS + 120)}
     assert songs_sent == [SONGS + 2 * 3]
+
+
+def test_the_key_filter_sends_the_driver_far_fewer_rows_than_keys(spark, monkeypatch):
+    broadcast, sent = F.broadcast, []
+
+    def watched(rows):
+        sent.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", watched)
+    kept = narrow_to_keys(spark.range(1_200_000), spark.range(200_000), ["id"])
+
+    assert kept.where("id < 200000").count() == 200_000
+    assert kept.where("id >= 200000").count() < 10_000
+    assert 0 < sum(sent) < 65_000
