@@ -25,12 +25,10 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 0, step: int =
     # One row per file, that is per task of the write, so this is safe to order and broadcast.
     task = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("bigint")
     in_file_order = Window.orderBy(task, F.length("_file"), "_file")
-    offsets = (
-        rows.groupBy("_file")
-        .count()
-        .select("_file", (F.sum("count").over(in_file_order) - F.col("count")).alias("_offset"))
-    )
-    number = start + step * (F.col("_offset") + F.col("_row"))
+    before = F.sum("count").over(in_file_order) - F.col("count")
+    # With ``start`` on this side, the code that Spark compiles for the rows serves every load.
+    offsets = rows.groupBy("_file").count().select("_file", (start + step * before).alias("_first"))
+    number = F.col("_first") + step * F.col("_row")
     return rows.join(F.broadcast(offsets), "_file").select(number.alias(name), *stored.columns)
 
 

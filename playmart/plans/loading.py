@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +44,17 @@ def append_with_ids(
     table.append(rules.convert(kept, table.declared), load, gathered=gathered, meanwhile=meanwhile)
 
 
+def append_all_with_ids(table: StoredTable, loads: Mapping[str, DataFrame]) -> None:
+    """As :func:`append_with_ids` for each named load in turn, but written side by side."""
+    numbered, first_id = {}, next_id(table)
+    for load, kept in loads.items():
+        if not table.has_load(load):
+            rows = number_stored_rows(kept, table.declared.generated_id, first_id)
+            numbered[load] = rules.convert(rows, table.declared)
+            first_id += kept.count()
+    table.append_all(numbered)
+
+
 def keep_rejected(
     warehouse: Warehouse, table: Table, bad: DataFrame, load: str, *, only_new: bool = False
 ) -> None:

@@ -14,7 +14,7 @@ from playmart.operators import rules
 from playmart.operators.joins import is_small, skew_join
 from playmart.plans import star, upkeep_sql
 from playmart.plans.builds import load_report
-from playmart.plans.loading import append_with_ids
+from playmart.plans.loading import append_all_with_ids
 from playmart.plans.refresh import load_typed, reset
 from playmart.schema import (
     REJECTED_ROWS,
@@ -86,8 +86,7 @@ def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, week = Warehouse.temporary(spark), F.trunc("first_log_date", "week")
     fact = warehouse.table(SONGPLAYS)
     with Scratch(spark) as scratch:
-        for monday, rows in scratch.divide(rules.accepted(candidates, SONGPLAYS), week).items():
-            append_with_ids(fact, rows, monday)
+        append_all_with_ids(fact, scratch.divide(rules.accepted(candidates, SONGPLAYS), week))
     fact.compact()
     warehouse.free()
     return fact.read(hidden=True).select(*SONGPLAYS.columns, week.alias("load_week"))

@@ -9,8 +9,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, *work: Callable[[], object]) -> list:
+def side_by_side(
+    spark: SparkSession, *work: Callable[[], object], at_once: int | None = None
+) -> list:
     """The results of all these calls. If any fails, its error is raised once all have ended."""
-    with ThreadPoolExecutor(len(work)) as threads:
+    with ThreadPoolExecutor(at_once or len(work)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(call)) for call in work]
     return [call.result() for call in running]

@@ -26,8 +26,9 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ from playmart.storage.threads import side_by_side
 logger = logging.getLogger(__name__)
 
 LOADS_PER_MERGE = 6
+LOADS_AT_ONCE = 4
 
 
 def new_load_name() -> str:
@@ -118,6 +120,21 @@ class StoredTable:
         """
         self._commit(rows, Action.APPEND, load or new_load_name(), gathered, meanwhile)
 
+    def append_all(self, loads: Mapping[str, DataFrame]) -> None:
+        """As :meth:`append` for each named load. They commit in order, once all are written.
+
+        A few are written at a time, so that no core waits for the largest bucket of one load.
+        """
+        names = [load for load in loads if not self.has_load(load)]
+        entries = [Entry(n, Action.APPEND, load) for load, n in zip(names, self._free_numbers())]
+        writes = [
+            partial(self._write, loads[entry.load], str(self._load_folder(entry.number)), False)
+            for entry in entries
+        ]
+        side_by_side(self.spark, *writes, at_once=LOADS_AT_ONCE)
+        for entry in entries:
+            self._record(entry)
+
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make these rows the whole table. Readers see the old rows until it has succeeded."""
         self._commit(rows, Action.REPLACE, load or new_load_name())
@@ -198,6 +215,10 @@ class StoredTable:
     def _load_folder(self, number: int) -> SharedPath:
         return self.folder / f"{LOAD_COLUMN}={number}"
 
+    def _free_numbers(self) -> Iterator[int]:
+        """The coming load numbers, but for those whose folder a stopped write has left behind."""
+        return (n for n in count(self.journal.last_number + 1) if not self._load_folder(n).exists())
+
     def _write(self, rows: DataFrame, folder: str, gathered: bool) -> None:
         writer = layout.arranged_writer(rows, self.declared, self.buckets, gathered)
         if self.declared.compression:
@@ -221,20 +242,20 @@ class StoredTable:
     ) -> None:
         if self.has_load(load):
             return
-        number = self.journal.last_number + 1
-        while self._load_folder(number).exists():  # Left behind by a write that stopped.
-            number += 1
+        number = next(self._free_numbers())
         folder = str(self._load_folder(number))
         if meanwhile:
             side_by_side(self.spark, lambda: self._write(rows, folder, gathered), meanwhile)
         else:
             self._write(rows, folder, gathered)
+        self._record(Entry(number, action, load))
+
+    def _record(self, entry: Entry) -> None:
         for audit in self._audits:
-            audit(self, folder)
-        entry = Entry(number, action, load)
+            audit(self, str(self._load_folder(entry.number)))
         self.journal.record(entry)
         self._publish([entry])
-        logger.info("Committed load %s to %s", load, self.view_name)
+        logger.info("Committed load %s to %s", entry.load, self.view_name)
 
     def _publish(self, entries: list[Entry]) -> None:
         self._alter_partitions("ADD IF NOT EXISTS", " ", entries)

@@ -7,11 +7,13 @@ from playmart.operators.joins import narrow_to_keys
 from playmart.plans import facts, incremental
 from playmart.plans.builds import fill_star
 from playmart.plans.drills import PlannedStop
+from playmart.plans.loading import append_all_with_ids
 from playmart.plans.refresh import load_typed
 from playmart.plans.stored import summarise_fact_users
 from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
-from playmart.schema import REJECTED_ROWS, SONGPLAYS, USERS
+from playmart.schema import REJECTED_ROWS, SONGPLAYS, USERS, Field, Table
 from playmart.storage.buckets import read_for_grouping
+from playmart.storage.scratch import Scratch
 from tests.building import MONDAY, bag, catalog_of, final_plan, log_of
 
 BANDS, SONGS, FACTS = 50, 100, 400
@@ -145,3 +147,25 @@ def test_the_key_filter_sends_the_driver_far_fewer_rows_than_keys(spark, monkeyp
     assert kept.where("id < 200000").count() == 200_000
     assert kept.where("id >= 200000").count() < 10_000
     assert 0 < sum(sent) < 65_000
+
+
+def test_loads_written_side_by_side_commit_in_order_and_can_be_resumed(spark, warehouse):
+    def stop_at_second(table, folder):
+        if table.loads():
+            raise PlannedStop(folder)
+
+    fields = Field("number", "bigint"), Field("id", "bigint")
+    table = warehouse.table(Table("numbers", fields, generated_id="number", distribute_by="id"))
+    with Scratch(spark) as scratch:
+        loads = scratch.divide(spark.range(60), F.expr("id div 10"))
+        warehouse.audits.append(stop_at_second)
+        with pytest.raises(PlannedStop):
+            append_all_with_ids(table, loads)
+        assert table.read().count() == 10
+        warehouse.audits.clear()
+        for _ in range(2):
+            append_all_with_ids(table, loads)
+
+    assert table.loads() == list("012345")
+    assert warehouse.free() == [] and warehouse.retired_folders() == []
+    assert bag(table.read()) == {(number, number): 1 for number in range(60)}
