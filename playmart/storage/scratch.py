@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +30,9 @@ _DENSE_OPTIONS = _WRITE_OPTIONS | {
     "compression": "zstd",
     "maxRecordsPerFile": 600_000,
 }
+# A task that divides rows has a file open for each label, and buffers a row group for each.
+_OPEN_FILES = 32
+_DIVIDED_OPTIONS = _WRITE_OPTIONS | {"parquet.block.size": 8 * 2**20}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Within the block a task writes to several folders at once, and need not sort by folder."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class Scratch:
     """A newly made folder for intermediate results.
 
@@ -74,8 +91,9 @@ class Scratch:
     def divide(self, rows: DataFrame, label: Column) -> dict[str, DataFrame]:
         """Compute the rows once and return them by the text of a label with a few plain values."""
         target = self.folder / uuid.uuid4().hex
-        writer = rows.withColumn("label", label).write.options(**_WRITE_OPTIONS)
-        writer.partitionBy("label").parquet(str(target))
+        writer = rows.withColumn("label", label).write.options(**_DIVIDED_OPTIONS)
+        with _without_sorting(rows.sparkSession):
+            writer.partitionBy("label").parquet(str(target))
         reader = self.spark.read.schema(rows.schema)
         names = [name for name in target.names() if name.startswith("label=")]
         return {name.partition("=")[2]: reader.parquet(str(target / name)) for name in names}

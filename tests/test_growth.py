@@ -169,3 +169,14 @@ def test_loads_written_side_by_side_commit_in_order_and_can_be_resumed(spark, wa
     assert table.loads() == list("012345")
     assert warehouse.free() == [] and warehouse.retired_folders() == []
     assert bag(table.read()) == {(number, number): 1 for number in range(60)}
+
+
+def test_good_and_bad_rows_are_split_without_being_sorted_in_memory(spark):
+    with Scratch(spark) as scratch:
+        good, bad = scratch.split(spark.range(100), F.col("id") % 10 == 0)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        plan = executions.last().physicalPlanDescription()
+
+        assert "WriteFiles" in plan and "Sort" not in plan
+        assert (good.count(), bad.count()) == (90, 10)
