@@ -14,6 +14,7 @@ from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
 from playmart.schema import REJECTED_ROWS, SONGPLAYS, USERS, Field, Table
 from playmart.storage.buckets import read_for_grouping
 from playmart.storage.scratch import Scratch
+from playmart.streaming.runner import replay
 from tests.building import MONDAY, bag, catalog_of, final_plan, log_of
 
 BANDS, SONGS, FACTS = 50, 100, 400
@@ -180,3 +181,15 @@ def test_good_and_bad_rows_are_split_without_being_sorted_in_memory(spark):
 
         assert "WriteFiles" in plan and "Sort" not in plan
         assert (good.count(), bad.count()) == (90, 10)
+
+
+def test_every_streamed_batch_is_made_in_bounded_parts(spark, log, catalog, songs_sent):
+    def add(warehouse, batch, *, load):
+        incremental.add_songplays(warehouse, batch, catalog, load=load)
+
+    later = log.withColumn("ts", F.col("ts") + 150_000)
+    fact = replay(spark, [log, later], add).table(SONGPLAYS).read()
+
+    assert bag(fact, "songplay_id") == {(number,): 1 for number in range(700)}
+    assert max(bag(fact.select(F.input_file_name().alias("path"))).values()) < 200
+    assert songs_sent[0] == SONGS
