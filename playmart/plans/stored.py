@@ -12,7 +12,7 @@ from playmart.plans.builds import fill_star
 from playmart.plans.facts import append_facts
 from playmart.schema import STAGING_EVENTS
 from playmart.sources import datasets
-from playmart.storage.buckets import read_for_grouping
+from playmart.storage.buckets import summarise_buckets
 from playmart.storage.warehouse import Warehouse
 
 
@@ -49,7 +49,7 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
 def fact_stored_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact bucketed by user, and summarise every user from the stored table."""
     songplays = append_facts(Warehouse.temporary(spark), *datasets.log_and_catalog(spark, data_dir))
-    return summarise_fact_users(read_for_grouping(songplays))
+    return summarise_buckets(songplays, summarise_fact_users)
 
 
 @job(stored_sql.SESSION_SUMMARIES)
@@ -57,7 +57,7 @@ def log_stored_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log bucketed and sorted by session, and summarise every session from there."""
     events = Warehouse.temporary(spark).table(STAGING_EVENTS)
     events.append(datasets.activity_log(spark, data_dir))
-    return summarise_sessions(read_for_grouping(events))
+    return summarise_buckets(events, summarise_sessions)
 
 
 @job(stored_sql.MONTHLY_ARTIST_LISTENING_FROM_INPUTS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,21 @@ def bucket_of(file_path: Column | str) -> Column:
     return F.regexp_extract(file_path, r"_(\d+)\.c\d+[^/]*$", 1).cast("int")
 
 
+def _oversized_buckets(table: StoredTable, harmless_bytes: int) -> list[int]:
+    folders = table.load_folders()
+    if not folders:
+        return []
+    files = table.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    sizes = dict(files.groupBy(bucket_of("path")).agg(F.sum("length")).collect())
+    limit = max(harmless_bytes, 2 * sum(sizes.values()) / table.buckets)
+    return [bucket for bucket, size in sizes.items() if size > limit]
+
+
+def _plain_splits(table: StoredTable) -> DataFrame:
+    reader = table.spark.read.schema(table.read().schema)
+    return reader.parquet(*table.load_folders(), recursiveFileLookup=True)
+
+
 def read_for_grouping(table: StoredTable, harmless_bytes: int = HARMLESS_BUCKET_BYTES) -> DataFrame:
     """Read a table that is about to be aggregated by its distribution key.
 
@@ -22,16 +39,22 @@ def read_for_grouping(table: StoredTable, harmless_bytes: int = HARMLESS_BUCKET_
     one bucket large and over twice the mean, the files are read as plain splits instead, so that
     many tasks aggregate that key partially.
     """
-    folders = table.load_folders()
-    if not folders:
-        return table.read()
-    largest, total = (
-        table.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-        .groupBy(bucket_of("path"))
-        .agg(F.sum("length").alias("bytes"))
-        .agg(F.max("bytes"), F.sum("bytes"))
-        .first()
-    )
-    if total is None or largest <= max(harmless_bytes, 2 * total / table.buckets):
-        return table.read()
-    return table.spark.read.schema(table.read().schema).parquet(*folders, recursiveFileLookup=True)
+    return _plain_splits(table) if _oversized_buckets(table, harmless_bytes) else table.read()
+
+
+def summarise_buckets(
+    table: StoredTable,
+    summarise: Callable[[DataFrame], DataFrame],
+    harmless_bytes: int = HARMLESS_BUCKET_BYTES,
+) -> DataFrame:
+    """Apply a summary that groups by the distribution key, shuffling only oversized buckets.
+
+    This suits distinct counts, which partial aggregation hardly shrinks. After
+    :func:`read_for_grouping`, one hot key would make them shuffle the values of every key.
+    """
+    oversized = _oversized_buckets(table, harmless_bytes)
+    if not oversized:
+        return summarise(table.read())
+    is_oversized = bucket_of("_metadata.file_name").isin(oversized)
+    even = table.read(narrow=lambda scan: scan.where(~is_oversized))
+    return summarise(even).unionByName(summarise(_plain_splits(table).where(is_oversized)))

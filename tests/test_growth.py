@@ -1,5 +1,9 @@
 """What a load shuffles, sorts or broadcasts does not outgrow its input."""
 
+from collections import Counter
+from contextlib import contextmanager
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from playmart.plans.refresh import load_typed
 from playmart.plans.stored import summarise_fact_users
 from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
 from playmart.schema import REJECTED_ROWS, SONGPLAYS, USERS, Field, Table
+from playmart.storage import buckets
 from playmart.storage.buckets import read_for_grouping
 from playmart.storage.scratch import Scratch
 from playmart.streaming.runner import replay
@@ -47,6 +52,23 @@ def songs_sent(monkeypatch):
     return sent
 
 
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the jobs of the block have ``shuffled`` and ``written``."""
+    context, tag, moved = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    for number in {n for job in jobs for n in context.statusTracker().getJobInfo(job).stageIds}:
+        if context.statusTracker().getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def test_a_song_is_sent_to_a_bucket_once_however_many_parts_it_has(
     warehouse, log, catalog, songs_sent
 ):
@@ -193,3 +215,21 @@ def test_every_streamed_batch_is_made_in_bounded_parts(spark, log, catalog, song
     assert bag(fact, "songplay_id") == {(number,): 1 for number in range(700)}
     assert max(bag(fact.select(F.input_file_name().alias("path"))).values()) < 200
     assert songs_sent[0] == SONGS
+
+
+def test_one_busy_listener_does_not_make_a_summary_shuffle_the_other_buckets(spark, warehouse):
+    fact = warehouse.table(SONGPLAYS)
+    columns = dict.fromkeys(SONGPLAYS.columns, F.lit("1")) | {
+        "songplay_id": F.col("id"),
+        "start_time": F.timestamp_seconds("id"),
+        "user_id": F.when(F.col("id") < 4000, F.col("id") % 40).otherwise(0),
+        "song_id": F.when(F.col("id") < 4000, F.col("id")).otherwise(0),
+    }
+    fact.append(spark.range(40_000).withColumns(columns))
+    with rows_moved(spark) as moved:
+        summary = bag(buckets.summarise_buckets(fact, summarise_fact_users, harmless_bytes=0))
+    with rows_moved(spark) as all_spread:
+        expected = bag(summarise_fact_users(read_for_grouping(fact, harmless_bytes=0)))
+
+    assert summary == expected and len(summary) == 40
+    assert 100 < moved["shuffled"] < 2000 < 4000 < all_spread["shuffled"]
