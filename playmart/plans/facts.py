@@ -25,7 +25,7 @@ from playmart.functions.clock import timestamp_at
 from playmart.functions.events import plays
 from playmart.operators import rules
 from playmart.operators.joins import narrow_to_keys, skew_join
-from playmart.operators.salting import Salts
+from playmart.operators.salting import ROWS_PER_TASK, Salts
 from playmart.plans import star
 from playmart.plans.loading import next_id, rejection, related_rows
 from playmart.plans.star import PART
@@ -108,8 +108,14 @@ class _Parts(ExitStack):
 
 def _songs_by_part(played: DataFrame, credits: DataFrame) -> DataFrame:
     """A copy of each credit for every part in which its artist is played."""
-    wanted = played.select(PART, "artist").distinct().withColumn("name", F.col("artist"))
-    salts = Salts(wanted, credits, "artist")
+    wanted = played.select(PART, "artist").distinct()
+    (last_part,) = played.agg(F.max(PART)).first()
+    (most_songs,) = credits.groupBy(F.hash("artist")).count().agg(F.max("count")).first()
+    # Salting shuffles the wanted names twice more, so it is kept for when one may need it.
+    if ((last_part or 0) + 1) * (most_songs or 0) <= ROWS_PER_TASK:
+        return skew_join(wanted, credits.hint("merge"), "artist")
+    wanted = wanted.withColumn("name", F.col("artist"))
+    salts = Salts(wanted, credits, "artist", ROWS_PER_TASK)
     songs = salts.replicate(credits).hint("merge")
     sent = skew_join(salts.scatter(wanted, by=[PART]), songs, "artist")
     return sent.drop("artist").withColumnRenamed("name", "artist")

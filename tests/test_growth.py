@@ -233,3 +233,18 @@ def test_one_busy_listener_does_not_make_a_summary_shuffle_the_other_buckets(spa
 
     assert summary == expected and len(summary) == 40
     assert 100 < moved["shuffled"] < 2000 < 4000 < all_spread["shuffled"]
+
+
+def test_played_names_are_shuffled_once_unless_one_needs_salting(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("int(id % 4) AS part", "string(id div 4) AS artist")
+    credits = spark.range(30).selectExpr("string(id % 10) AS artist", "id AS song_id")
+    played, columns = rows.repartitionById(4, "part").cache(), ("part", "artist", "song_id")
+    played.count()
+    with rows_moved(spark) as moved:
+        sent = bag(facts._songs_by_part(played, credits), *columns)
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 5, raising=False)
+    salted = bag(facts._songs_by_part(played, credits), *columns)
+    played.unpersist()
+
+    assert sent == salted == {(part, str(n % 10), n): 1 for part in range(4) for n in range(30)}
+    assert 4000 <= moved["shuffled"] < 4200
