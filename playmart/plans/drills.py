@@ -64,9 +64,9 @@ def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     log, catalog = datasets.log_and_catalog(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     reset(warehouse)
-    load_typed(warehouse, log, catalog)
+    load_typed(warehouse, log, catalog, from_files=True)
     first = warehouse.row_counts(WAREHOUSE_TABLES, "rows_first")
-    load_typed(warehouse, log, catalog)
+    load_typed(warehouse, log, catalog, from_files=True)
     second = warehouse.row_counts(WAREHOUSE_TABLES, "rows_second")
 
     ids = [
@@ -92,13 +92,13 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped.audits.append(stop_at_users)
     reset(stopped)
     with suppress(PlannedStop):
-        load_typed(stopped, log, catalog, load=load)
+        load_typed(stopped, log, catalog, load=load, from_files=True)
 
     # Like a new process, the second attempt has its own database and knows only what is stored.
     restarted = Warehouse(spark, str(stopped.location), name=f"{stopped.name}_restarted")
     at_stop = restarted.row_counts(WAREHOUSE_TABLES, "rows_at_stop")
     done = [table.name for table in WAREHOUSE_TABLES if restarted.table(table).has_load(load)]
-    load_typed(restarted, log, catalog, load=load)
+    load_typed(restarted, log, catalog, load=load, from_files=True)
 
     attempt = F.when(F.col("table_name").isin(done), 1).otherwise(2)
     final = restarted.row_counts(WAREHOUSE_TABLES, "rows_final")

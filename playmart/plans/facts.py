@@ -106,6 +106,19 @@ class _Parts(ExitStack):
         return rows
 
 
+def _distinct_credits(catalog: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each song under each of its names, with ``is_only`` for the songs that have just one.
+
+    The catalog is shuffled once. Only the records of songs with several names are fetched again.
+    """
+    credits = star.song_credits(catalog)
+    names = scratch.keep(star.song_names(credits))
+    several = names.where("NOT is_only")
+    records = narrow_to_keys(credits, several, star.CREDIT_COLUMNS)
+    others = scratch.keep(skew_join(records, several, star.CREDIT_COLUMNS, "semi").distinct())
+    return names.where("is_only").unionByName(others.withColumn("is_only", F.lit(False)))
+
+
 def _songs_by_part(played: DataFrame, credits: DataFrame) -> DataFrame:
     """A copy of each credit for every part in which its artist is played."""
     wanted = played.select(PART, "artist").distinct()
@@ -122,10 +135,18 @@ def _songs_by_part(played: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that equal no stored row of their part. Within a struct, nulls are equal."""
-    whole, keys = F.struct(*SONGPLAYS.data_columns), [PART, "start_time", "whole"]
-    stored = stored.withColumn("whole", whole).select(*keys).hint("merge")
-    return rows.withColumn("whole", whole).join(stored, keys, "anti").drop("whole", "artist")
+    """The rows that equal no stored row of their part, nulls being equal.
+
+    A digest settles nearly every comparison, so rows are sorted without a copy of them as the key.
+    """
+    digest = F.xxhash64(*SONGPLAYS.data_columns)
+    rows, stored = (side.withColumn("digest", digest) for side in (rows.drop("artist"), stored))
+    keys = [PART, "start_time", "digest"]
+    others = [name for name in SONGPLAYS.data_columns if name not in keys]
+    same = [F.col(name) == F.col(f"stored_{name}") for name in keys]
+    same += [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in others]
+    stored = stored.toDF(*[f"stored_{name}" for name in stored.columns])
+    return rows.join(stored.hint("merge"), same, "anti").drop("digest")
 
 
 def _numbered(rows: DataFrame, sizes: dict[int, int], first_id: int) -> DataFrame:
@@ -163,7 +184,7 @@ def append_facts(
         return fact
     with ExitStack() as held:
         scratch = held.enter_context(Scratch(warehouse.spark))
-        credits = scratch.keep(star.SongplayJoin.of(log, catalog).credits())
+        credits = _distinct_credits(catalog, scratch)
         parts = held.enter_context(_Parts(log, credits, fact.buckets))
         compares = only_new and bool(fact.loads())
         deal = parts.deal if compares else parts.deal_by_artist

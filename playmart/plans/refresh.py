@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs import job
+from playmart.operators.numbering import has_small_whole_files
 from playmart.plans import refresh_sql
 from playmart.plans.builds import fill_star, load_report
 from playmart.plans.loading import append_with_ids
@@ -15,7 +16,7 @@ from playmart.schema import REJECT_TABLES, STAGING_EVENTS, STAGING_SONGS, WAREHO
 from playmart.sources import datasets
 from playmart.sources.records import Layouts
 from playmart.storage.layout import file_by_file
-from playmart.storage.scratch import Scratch
+from playmart.storage.scratch import DENSE_FILE_ROWS, Scratch
 from playmart.storage.warehouse import Warehouse, new_load_name
 
 logger = logging.getLogger(__name__)
@@ -82,16 +83,21 @@ def load_typed(
     *,
     load: str | None = None,
     strict: bool = False,
+    from_files: bool = False,
 ) -> None:
     """As :func:`load_json`, for a log and catalog that are already typed.
 
-    All their rows are staged as they are, except that events get newly generated ids.
+    All their rows are staged as they are, except that events get newly generated ids. For that the
+    log is copied first. ``from_files`` says that it is a plain scan of Parquet files which will not
+    change; then it is copied only if those files are unfit to be numbered and sorted one by one.
     """
     load = load or new_load_name()
     events, songs = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
     if not events.has_load(load):
         with Scratch(warehouse.spark) as scratch:
-            rows = scratch.keep(log.select(*STAGING_EVENTS.data_columns), dense=True)
+            rows = log.select(*STAGING_EVENTS.data_columns)
+            if not (from_files and has_small_whole_files(log, DENSE_FILE_ROWS)):
+                rows = scratch.keep(rows, dense=True)
             with file_by_file(warehouse.spark):
                 append_with_ids(events, rows, load, gathered=events.buckets <= _FEW_BUCKETS)
     songs.append(catalog, load)

@@ -103,7 +103,7 @@ def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count("first")]
     reset(warehouse)
     counts.append(count("after_reset"))
-    load_typed(warehouse, log, catalog)
+    load_typed(warehouse, log, catalog, from_files=True)
     counts.append(count("second"))
     for table in STAGING_TABLES:
         warehouse.drop(table)
@@ -125,7 +125,7 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the accounts without a recent request; returns each table's rows before and after."""
     log, catalog = datasets.log_and_catalog(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
-    load_typed(warehouse, log, catalog)
+    load_typed(warehouse, log, catalog, from_files=True)
 
     def count(moment: str) -> DataFrame:
         report = load_report(warehouse, WAREHOUSE_TABLES).drop("load_order")

@@ -4,21 +4,22 @@ from collections import Counter
 from contextlib import contextmanager
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import narrow_to_keys
-from playmart.plans import facts, incremental
+from playmart.plans import facts, incremental, refresh
 from playmart.plans.builds import fill_star
-from playmart.plans.drills import PlannedStop
+from playmart.plans.drills import PlannedStop, resume_after_stop
 from playmart.plans.loading import append_all_with_ids
 from playmart.plans.refresh import load_typed
 from playmart.plans.stored import summarise_fact_users
 from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
-from playmart.schema import REJECTED_ROWS, SONGPLAYS, USERS, Field, Table
+from playmart.schema import REJECTED_ROWS, SONGPLAYS, STAGING_EVENTS, USERS, Field, Table
 from playmart.storage import buckets
 from playmart.storage.buckets import read_for_grouping
-from playmart.storage.scratch import Scratch
+from playmart.storage.scratch import Scratch, materialize
 from playmart.streaming.runner import replay
 from tests.building import MONDAY, bag, catalog_of, final_plan, log_of
 
@@ -54,7 +55,7 @@ def songs_sent(monkeypatch):
 
 @contextmanager
 def rows_moved(spark):
-    """Counts the rows that the jobs of the block have ``shuffled`` and ``written``."""
+    """Counts the rows ``shuffled`` and ``written`` in the block, and its tasks' ``memory``."""
     context, tag, moved = spark.sparkContext, uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -67,6 +68,7 @@ def rows_moved(spark):
         if context.statusTracker().getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            moved.update(memory=stage.peakExecutionMemory())
 
 
 def test_a_song_is_sent_to_a_bucket_once_however_many_parts_it_has(
@@ -248,3 +250,75 @@ def test_played_names_are_shuffled_once_unless_one_needs_salting(spark, monkeypa
 
     assert sent == salted == {(part, str(n % 10), n): 1 for part in range(4) for n in range(30)}
     assert 4000 <= moved["shuffled"] < 4200
+
+
+def test_a_resumed_load_writes_a_stored_log_only_once(spark, catalog, tmp_path):
+    log_of(spark, {}, *[{"page": "Home"}] * 999).write.parquet(f"{tmp_path}/activity_log.parquet")
+    catalog.write.parquet(f"{tmp_path}/song_catalog.parquet")
+    with rows_moved(spark) as moved:
+        report = resume_after_stop(spark, str(tmp_path))
+
+    assert ("staging_events", 1000, 1, 1000) in bag(report)
+    assert 1000 < moved["written"] < 2000
+
+
+@pytest.mark.parametrize(
+    ("names", "condition", "most_rows", "writes"),
+    [("ab", "true", 200, 1), ("aa", "true", 200, 2), ("ab", "ts > 0", 200, 2), ("a", "true", 9, 2)],
+)
+def test_log_files_are_copied_only_if_they_cannot_be_numbered_in_place(
+    spark, warehouse, log, catalog, tmp_path, monkeypatch, names, condition, most_rows, writes
+):
+    for number, name in enumerate(names):
+        (folder := tmp_path / f"log/{number}").mkdir(parents=True)
+        pq.write_table(log.toArrow(), folder / f"{name}.parquet")
+    scan = spark.read.parquet(f"{tmp_path}/log", recursiveFileLookup=True).where(condition)
+    monkeypatch.setattr(refresh, "DENSE_FILE_ROWS", most_rows)
+    monkeypatch.setattr(refresh, "fill_star", lambda *tables, **options: None)
+    with rows_moved(spark) as moved:
+        load_typed(warehouse, scan, catalog, from_files=True)
+
+    staged, expected = warehouse.table(STAGING_EVENTS).read(), bag(scan, "ts", "artist")
+    assert bag(staged, "ts", "artist") == expected
+    assert bag(staged, "event_id") == {(number,): 1 for number in range(expected.total())}
+    assert moved["written"] == writes * expected.total() + SONGS
+
+
+def test_songs_with_several_names_are_found_in_one_shuffle_of_the_catalog(
+    spark, warehouse, as_if_large
+):
+    songs = [{"song_id": f"SO{n}", "artist_name": "Unplayed"} for n in range(3000)]
+    with rows_moved(spark) as moved:
+        fact = facts.append_facts(warehouse, log_of(spark, {}), catalog_of(spark, *songs, {}, {}))
+
+    assert bag(fact.read(), "song_id") == {("SO1",): 1}
+    # Once by song, and once by name to meet the plays.
+    assert len(songs) < moved["shuffled"] < 2.1 * len(songs)
+
+
+def wide_facts(spark, count):
+    """Fact rows of one part, of about 500 bytes each, that differ in their song."""
+    columns = dict.fromkeys(SONGPLAYS.data_columns, F.lit("x" * 40)) | {
+        "start_time": F.timestamp_seconds(F.col("id") % 100),
+        "song_id": F.col("id").cast("string"),
+        "location": F.when(F.col("id") % 2 == 0, ""),
+        "user_agent": F.lit("x" * 255),
+        "part": F.lit(0),
+    }
+    return materialize(spark.range(count).withColumns(columns).drop("id")).repartition(1)
+
+
+def test_a_batch_is_compared_with_stored_rows_without_holding_it_twice(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    rows, stored = wide_facts(spark, 400_000), wide_facts(spark, 10)
+    with rows_moved(spark) as moved:
+        new = materialize(facts._not_among(rows, stored))
+
+    assert new.count() == 399_990
+    assert 200e6 < moved["memory"] < 400e6
+
+
+def test_rows_with_equal_digests_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.length("level"))
+    new = facts._not_among(wide_facts(spark, 6), wide_facts(spark, 4).replace("", None))
+    assert bag(new, "song_id") == {(song,): 1 for song in "0245"}
