@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +13,27 @@ from playmart.storage.warehouse import StoredTable
 
 HARMLESS_BUCKET_BYTES = 128 * 2**20
 
+# One task holds the distinct values of about so many stored bytes without spilling them.
+SLICE_BYTES = 32 * 2**20
+# Every slice reads its whole bucket, so a bucket that would need more is shuffled instead.
+MOST_SLICES = 16
+
 
 def bucket_of(file_path: Column | str) -> Column:
     """The bucket number that Spark puts into the name of a bucketed table's file."""
     return F.regexp_extract(file_path, r"_(\d+)\.c\d+[^/]*$", 1).cast("int")
 
 
-def _oversized_buckets(table: StoredTable, harmless_bytes: int) -> list[int]:
+def _bucket_bytes(table: StoredTable) -> dict[int, int]:
     folders = table.load_folders()
     if not folders:
-        return []
+        return {}
     files = table.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-    sizes = dict(files.groupBy(bucket_of("path")).agg(F.sum("length")).collect())
-    limit = max(harmless_bytes, 2 * sum(sizes.values()) / table.buckets)
-    return [bucket for bucket, size in sizes.items() if size > limit]
+    return dict(files.groupBy(bucket_of("path")).agg(F.sum("length")).collect())
+
+
+def _size_limit(table: StoredTable, sizes: dict[int, int], harmless_bytes: int) -> float:
+    return max(harmless_bytes, 2 * sum(sizes.values()) / table.buckets)
 
 
 def _plain_splits(table: StoredTable) -> DataFrame:
@@ -39,7 +48,9 @@ def read_for_grouping(table: StoredTable, harmless_bytes: int = HARMLESS_BUCKET_
     one bucket large and over twice the mean, the files are read as plain splits instead, so that
     many tasks aggregate that key partially.
     """
-    return _plain_splits(table) if _oversized_buckets(table, harmless_bytes) else table.read()
+    sizes = _bucket_bytes(table)
+    is_even = max(sizes.values(), default=0) <= _size_limit(table, sizes, harmless_bytes)
+    return table.read() if is_even else _plain_splits(table)
 
 
 def summarise_buckets(
@@ -51,10 +62,18 @@ def summarise_buckets(
 
     This suits distinct counts, which partial aggregation hardly shrinks. After
     :func:`read_for_grouping`, one hot key would make them shuffle the values of every key.
+
+    Buckets grow with the table, so the keys of large ones are cut into slices, a task for each.
     """
-    oversized = _oversized_buckets(table, harmless_bytes)
-    if not oversized:
-        return summarise(table.read())
-    is_oversized = bucket_of("_metadata.file_name").isin(oversized)
-    even = table.read(narrow=lambda scan: scan.where(~is_oversized))
-    return summarise(even).unionByName(summarise(_plain_splits(table).where(is_oversized)))
+    sizes = _bucket_bytes(table)
+    limit = min(_size_limit(table, sizes, harmless_bytes), MOST_SLICES * SLICE_BYTES)
+    even, shares = table.read(), []
+    if oversized := [bucket for bucket, size in sizes.items() if size > limit]:
+        is_oversized = bucket_of("_metadata.file_name").isin(oversized)
+        even = table.read(narrow=lambda scan: scan.where(~is_oversized))
+        shares.append(_plain_splits(table).where(is_oversized))
+    largest = max((size for size in sizes.values() if size <= limit), default=1)
+    slices = math.ceil(largest / SLICE_BYTES)
+    place = F.pmod(F.xxhash64(table.declared.distribute_by), F.lit(slices))
+    shares += [even.where(place == number) for number in range(slices)] if slices > 1 else [even]
+    return reduce(DataFrame.unionByName, map(summarise, shares))

@@ -322,3 +322,25 @@ def test_rows_with_equal_digests_are_still_told_apart(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.length("level"))
     new = facts._not_among(wide_facts(spark, 6), wide_facts(spark, 4).replace("", None))
     assert bag(new, "song_id") == {(song,): 1 for song in "0245"}
+
+
+@pytest.mark.parametrize(("slice_bytes", "is_shuffled"), [(2**12, False), (1, True)])
+def test_no_task_summarises_the_whole_of_a_large_bucket(
+    spark, warehouse, as_if_large, monkeypatch, slice_bytes, is_shuffled
+):
+    fact = warehouse.table(SONGPLAYS)
+    columns = dict.fromkeys(SONGPLAYS.columns, F.lit("1")) | {
+        "songplay_id": F.col("id"),
+        "start_time": F.timestamp_seconds(F.lit(0)),
+        "user_id": F.col("id") % 800,
+        "song_id": F.xxhash64(F.col("id") % 2400),
+    }
+    fact.append(spark.range(4000).withColumns(columns))
+    monkeypatch.setattr(buckets, "SLICE_BYTES", slice_bytes, raising=False)
+    with rows_moved(spark) as moved:
+        summary = materialize(buckets.summarise_buckets(fact, summarise_fact_users))
+
+    expected = {(str(user), 5, 1, 3): 1 for user in range(800)}
+    assert bag(summary, "user_id", "fact_rows", "sessions", "songs") == expected
+    assert max(bag(summary.select(F.input_file_name().alias("path"))).values()) < 150
+    assert (moved["shuffled"] > 800) == is_shuffled
