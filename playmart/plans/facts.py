@@ -188,7 +188,10 @@ def append_facts(
         parts = held.enter_context(_Parts(log, credits, fact.buckets))
         compares = only_new and bool(fact.loads())
         deal = parts.deal if compares else parts.deal_by_artist
-        played = deal(star.play_columns(log, per), timestamp_at("start_time"))
+        played = star.play_columns(log, per)
+        if not only_new:  # An increment is too small to repay a filter of the catalog's names.
+            played = narrow_to_keys(played, credits, ["artist"])
+        played = deal(played, timestamp_at("start_time"))
         played = parts.hold(star.distinct_plays(played), "artist", "user_id", "start_time")
         songs = parts.hold(parts.gather(_songs_by_part(played, credits)), "artist")
         unique, ambiguous = star.SongplayJoin.with_credits(played, songs).rows_by_kind()

@@ -344,3 +344,12 @@ def test_no_task_summarises_the_whole_of_a_large_bucket(
     assert bag(summary, "user_id", "fact_rows", "sessions", "songs") == expected
     assert max(bag(summary.select(F.input_file_name().alias("path"))).values()) < 150
     assert (moved["shuffled"] > 800) == is_shuffled
+
+
+def test_plays_of_artists_that_the_catalog_lacks_are_not_shuffled(spark, warehouse):
+    unknown = [{"ts": 1000 * n, "artist": "Unknown"} for n in range(2000)]
+    with rows_moved(spark) as moved:
+        fact = facts.append_facts(warehouse, log_of(spark, {}, *unknown), catalog_of(spark, {}))
+
+    assert bag(fact.read(), "songplay_id", "song_id") == {(0, "SO1"): 1}
+    assert 0 < moved["shuffled"] < 200
