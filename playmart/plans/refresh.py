@@ -100,7 +100,8 @@ def load_typed(
                 rows = scratch.keep(rows, dense=True)
             with file_by_file(warehouse.spark):
                 append_with_ids(events, rows, load, gathered=events.buckets <= _FEW_BUCKETS)
-    songs.append(catalog, load)
+    with file_by_file(warehouse.spark):
+        songs.append(catalog, load, gathered=songs.buckets <= _FEW_BUCKETS)
     fill_star(warehouse, events.read(), songs.read(), load=load, strict=strict)
 
 

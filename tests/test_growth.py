@@ -16,7 +16,15 @@ from playmart.plans.loading import append_all_with_ids
 from playmart.plans.refresh import load_typed
 from playmart.plans.stored import summarise_fact_users
 from playmart.plans.stored_sql import MONTHLY_ARTIST_LISTENING
-from playmart.schema import REJECTED_ROWS, SONGPLAYS, STAGING_EVENTS, USERS, Field, Table
+from playmart.schema import (
+    REJECTED_ROWS,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    USERS,
+    Field,
+    Table,
+)
 from playmart.storage import buckets
 from playmart.storage.buckets import read_for_grouping
 from playmart.storage.scratch import Scratch, materialize
@@ -353,3 +361,15 @@ def test_plays_of_artists_that_the_catalog_lacks_are_not_shuffled(spark, warehou
 
     assert bag(fact.read(), "songplay_id", "song_id") == {(0, "SO1"): 1}
     assert 0 < moved["shuffled"] < 200
+
+
+def test_a_catalog_is_staged_in_its_buckets_without_a_shuffle(spark, warehouse, monkeypatch):
+    songs = [{"song_id": f"SO{n}", "artist_id": f"AR{n % BANDS}"} for n in range(2000)]
+    monkeypatch.setattr(refresh, "fill_star", lambda *tables, **options: None)
+    with rows_moved(spark) as moved:
+        load_typed(warehouse, log_of(spark, {}), catalog_of(spark, *songs))
+
+    by_artist = warehouse.table(STAGING_SONGS).read().groupBy("artist_id").count()
+    assert bag(by_artist) == {(f"AR{n}", 40): 1 for n in range(BANDS)}
+    assert "Exchange" not in final_plan(by_artist)
+    assert moved["shuffled"] < 100
