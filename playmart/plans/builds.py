@@ -44,7 +44,9 @@ def fill_star(
     load = load or new_load_name()
     append_facts(warehouse, log, catalog, load=load, strict=strict)
     for table, rows in star.dimension_candidates(log, catalog).items():
-        append_checked(warehouse, table, rows, load=load, strict=strict)
+        if gathered := table == TIME:
+            rows = star.time_rows_in_ranges(log)
+        append_checked(warehouse, table, rows, load=load, strict=strict, gathered=gathered)
 
 
 def load_report(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:

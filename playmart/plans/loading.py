@@ -140,6 +140,7 @@ def append_checked(
     load: str | None = None,
     strict: bool = False,
     only_new: bool = False,
+    gathered: bool = False,
 ) -> StoredTable:
     """Append the rows that meet the table's rules and keep the others in ``rejected_rows``.
 
@@ -147,6 +148,7 @@ def append_checked(
         load: Name of the load. If it has already committed, nothing is done.
         strict: Raise :class:`LoadRefused` at the first bad row and leave the table unchanged.
         only_new: Leave out rows that the table already holds or has already rejected.
+        gathered: As for :meth:`StoredTable.append`.
     """
     load = load or new_load_name()
     stored = warehouse.table(table)
@@ -157,6 +159,7 @@ def append_checked(
         # Only ids and comparisons need the rows held still. Other loads write them just once.
         if table.generated_id or compares:
             good, bad = scratch.split(rows, is_bad)
+            gathered = False
         else:
             good, bad = rows.where(~is_bad), rows.where(is_bad)
         reject = rejection(warehouse, table, bad, load, strict=strict, only_new=only_new)
@@ -165,7 +168,7 @@ def append_checked(
         if compares:
             identity = [*table.data_columns, *texts]
             good = scratch.keep(not_yet_stored(stored, rules.convert(good, table), identity))
-        append_with_ids(stored, good, load, meanwhile=reject)
+        append_with_ids(stored, good, load, meanwhile=reject, gathered=gathered)
     return stored
 
 

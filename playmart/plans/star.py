@@ -203,15 +203,35 @@ def time_rows(log: DataFrame, per: Sequence[str] = (), *, real_weekday: bool = F
     ``weekday`` has always held a copy of the week number, and existing reports may rely on it.
     With ``real_weekday`` it is 0 for Sunday to 6 for Saturday instead.
     """
-    parts = calendar_parts("start_time")
-    weekday = (F.dayofweek("start_time") - 1).cast("smallint") if real_weekday else parts["week"]
-    return (
+    seconds = plays(log).select(*per, whole_seconds("ts").alias("start_time")).distinct()
+    return _with_calendar(seconds, real_weekday)
+
+
+def time_rows_in_ranges(log: DataFrame) -> DataFrame:
+    """The :func:`time_rows` with a span of time in each partition, ready to be written sorted.
+
+    Seconds lie close together, so they are shuffled as bits, 64 to a row. Spark would judge the
+    result by the size of those, so it should be stored before it is joined.
+    """
+    tasks = log.sparkSession.sparkContext.defaultParallelism
+    seconds = (
         plays(log)
-        .select(*per, whole_seconds("ts").alias("start_time"))
-        .distinct()
-        .withColumn("start_time", timestamp_at("start_time"))
-        .withColumns({**parts, "weekday": weekday})
+        .select(whole_seconds("ts").alias("second"))
+        .groupBy(F.shiftright("second", 6).alias("span"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(coalesce(second, 0) & 63)))").alias("bits"))
+        .repartitionByRange(tasks, "span")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("bits", "place") == 1)
+        .select((F.shiftleft("span", 6) + F.col("place")).alias("start_time"))
     )
+    return _with_calendar(seconds)
+
+
+def _with_calendar(seconds: DataFrame, real_weekday: bool = False) -> DataFrame:
+    parts = calendar_parts("start_time")
+    weekday = (F.dayofweek("start_time") - 1).cast("smallint") if real_weekday else parts["week"]
+    times = seconds.withColumn("start_time", timestamp_at("start_time"))
+    return times.withColumns({**parts, "weekday": weekday})
 
 
 def dimension_candidates(log: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:

@@ -114,7 +114,7 @@ def arranged_writer(
 
     No single key can fill one task. Buckets and weeks are gathered with ``REBALANCE``, which
     lets several tasks write an oversized one, and sort ranges may end inside a run of equal keys.
-    Rows that are already ``gathered`` by bucket are not shuffled again.
+    Rows that are already ``gathered`` by bucket or sort range are not shuffled again.
     """
     supplied = set(rows.columns)
     rows = rows.select(
@@ -138,7 +138,7 @@ def arranged_writer(
 
     if partitions:
         rows = rows.hint("rebalance", PERIOD_COLUMN)
-    elif table.sort_by:
+    elif table.sort_by and not gathered:
         rows = rows.repartitionByRange(table.sort_by, F.xxhash64(*rows.columns))
     if table.sort_by:
         rows = rows.sortWithinPartitions(*partitions, table.sort_by)

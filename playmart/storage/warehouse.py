@@ -115,7 +115,7 @@ class StoredTable:
         """Add rows, matching columns by name. With a key they are one per key, and replace others.
 
         Args:
-            gathered: Each partition already holds the rows of only a few buckets.
+            gathered: Each partition already holds the rows of only a few buckets or one sort range.
             meanwhile: Runs while the files are written. The load commits only after it succeeds.
         """
         self._commit(rows, Action.APPEND, load or new_load_name(), gathered, meanwhile)
@@ -148,8 +148,9 @@ class StoredTable:
     def sift(self, keep: Callable[[DataFrame], DataFrame]) -> None:
         """As :meth:`compact`, but each file is rewritten on its own. ``keep`` must not shuffle."""
         if self.journal.visible:
+            is_bucketed = bool(self.declared.distribute_by)
             with layout.file_by_file(self.spark):
-                self._merge(self.journal.visible, keep(self.read(hidden=True)), gathered=True)
+                self._merge(self.journal.visible, keep(self.read(hidden=True)), is_bucketed)
 
     def compact_recent(self, fan_in: int = LOADS_PER_MERGE) -> None:
         """Merge the newest loads whenever ``fan_in`` of them are alike in size.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import narrow_to_keys
-from playmart.plans import facts, incremental, refresh
+from playmart.plans import builds, facts, incremental, refresh, star
 from playmart.plans.builds import fill_star
 from playmart.plans.drills import PlannedStop, resume_after_stop
 from playmart.plans.loading import append_all_with_ids
@@ -21,6 +21,7 @@ from playmart.schema import (
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    TIME,
     USERS,
     Field,
     Table,
@@ -373,3 +374,19 @@ def test_a_catalog_is_staged_in_its_buckets_without_a_shuffle(spark, warehouse,
     assert bag(by_artist) == {(f"AR{n}", 40): 1 for n in range(BANDS)}
     assert "Exchange" not in final_plan(by_artist)
     assert moved["shuffled"] < 100
+
+
+def test_the_seconds_of_the_time_table_are_not_shuffled_one_by_one(spark, warehouse, monkeypatch):
+    clocks = [*range(-2_000_000, 2_000_000, 1300), 0, 1, 2**62, 2**62 + 1000, -(2**62), None]
+    log = log_of(spark, *[{"ts": ts} for ts in clocks])
+    monkeypatch.setattr(builds, "append_facts", lambda *tables, **options: None)
+    with rows_moved(spark) as moved:
+        fill_star(warehouse, log, catalog_of(spark, {}))
+
+    time = warehouse.table(TIME).read()
+    assert bag(time) == bag(star.time_rows(log).where("start_time IS NOT NULL"))
+    assert bag(warehouse.table(REJECTED_ROWS).read(), "table_name") == {("time",): 4}
+    files = sorted(pq.read_table(path)["start_time"].to_pylist() for path in time.inputFiles())
+    stored = [second for file in files for second in file]
+    assert len(files) > 1 and stored == sorted(stored)
+    assert 0 < moved["shuffled"] < len(clocks) / 5
