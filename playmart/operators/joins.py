@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -58,6 +58,17 @@ def narrow_to_keys(
     four, which lets through under one other row in a hundred. It never has over ``words`` rows.
     """
     _require_equal_types(history, batch, keys)
+    return history.join(*_key_filter(batch, keys, words), "semi")
+
+
+def mark_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """All the rows, with a column ``name`` that is true where :func:`narrow_to_keys` keeps them."""
+    _require_equal_types(rows, others, keys)
+    marked = rows.join(*_key_filter(others, keys, KEY_FILTER_WORDS), "left")
+    return marked.select(*rows.columns, F.col("_word").isNotNull().alias(name))
+
+
+def _key_filter(batch: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, Column]:
     digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
     (distinct,) = batch.agg(F.approx_count_distinct(digest, 0.1)).first()
     words = min(words, max(distinct // _KEYS_PER_WORD, _FEWEST_WORDS))
@@ -67,7 +78,7 @@ def narrow_to_keys(
     bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
     wanted = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return history.join(F.broadcast(wanted), is_wanted, "semi")
+    return F.broadcast(wanted), is_wanted
 
 
 def is_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:

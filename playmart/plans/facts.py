@@ -6,7 +6,8 @@ songs of the artists that it has. One task then joins, numbers and writes the pa
 
 A bucket's plays of one artist stay together, which keeps the copies of songs few and the files
 dense. Only the rows of songs listed under several names must then meet again. Stored rows name no
-artist, so a load that is compared with them is cut by user, session and second instead.
+artist, so the plays that may be among them are cut by user, session and second instead, and only
+the rows of those plays are sorted and compared.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from contextlib import ExitStack
+from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import timestamp_at
 from playmart.functions.events import plays
 from playmart.operators import rules
-from playmart.operators.joins import narrow_to_keys, skew_join
+from playmart.operators.joins import mark_keys, narrow_to_keys, skew_join
 from playmart.operators.salting import ROWS_PER_TASK, Salts
 from playmart.plans import star
 from playmart.plans.loading import next_id, rejection, related_rows
@@ -39,6 +41,9 @@ ROWS_PER_PART = 600_000
 # Artists are dealt to parts by hash, which evens out only if each part gets several pieces.
 _PIECES_PER_PART = 16
 
+# Marks the plays whose user, session and second the fact may already have.
+_SEEN = "is_seen"
+
 
 def _moment(start_time: Column) -> Column:
     ids = [F.col(name).cast("string") for name in ("user_id", "session_id")]
@@ -77,15 +82,21 @@ class _Parts(ExitStack):
         self._counts = [max(math.ceil(n / ROWS_PER_PART), round(n / mean), 1) for n in sizes]
 
     def deal(self, rows: DataFrame, start_time: Column) -> DataFrame:
-        """Plays or fact rows in parts by user, session and second; equal facts share one."""
+        """Fact rows in parts by user, session and second; equal facts share one."""
         return self._placed(rows, _moment(start_time))
 
     def deal_by_artist(self, played: DataFrame, start_time: Column) -> DataFrame:
-        """Plays in parts by artist, so that more parts do not mean more copies of each song."""
+        """Plays in parts by artist, so that more parts do not mean more copies of each song.
+
+        Those marked as seen go to the parts to which :meth:`deal` sends their stored rows.
+        """
         busy = F.broadcast(played.sparkSession.createDataFrame(self._busy))
         marked = played.withColumns(self._group).join(busy, list(self._group), "left")
         piece = F.pmod(_moment(start_time), F.coalesce("pieces", F.lit(1)))
-        return self._placed(marked, F.hash("artist") + piece).select(*played.columns, PART)
+        place = F.hash("artist") + piece
+        if _SEEN in played.columns:
+            place = F.when(F.col(_SEEN), _moment(start_time)).otherwise(place)
+        return self._placed(marked, place).select(*played.columns, PART)
 
     def _placed(self, rows: DataFrame, place: Column) -> DataFrame:
         count, first = (
@@ -134,6 +145,20 @@ def _songs_by_part(played: DataFrame, credits: DataFrame) -> DataFrame:
     return sent.drop("artist").withColumnRenamed("name", "artist")
 
 
+def _stored_like(fact: StoredTable, played: DataFrame, credits: DataFrame) -> DataFrame:
+    """The stored rows that these plays and songs could yield again, and a few others."""
+    typed = rules.convert(played.withColumn("start_time", timestamp_at("start_time")), SONGPLAYS)
+    stored = related_rows(fact, typed, ["session_id", "start_time"])
+    return narrow_to_keys(stored, credits, ["song_id"]).select(*SONGPLAYS.data_columns)
+
+
+def _mark_seen(played: DataFrame, stored: DataFrame) -> DataFrame:
+    """The plays, marked as seen unless it is certain that no stored row shares their moment."""
+    played = played.withColumn("moment", _moment(timestamp_at("start_time")))
+    moments = stored.select(_moment(F.col("start_time")).alias("moment"))
+    return mark_keys(played, moments, ["moment"], _SEEN).drop("moment")
+
+
 def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that equal no stored row of their part, nulls being equal.
 
@@ -187,23 +212,23 @@ def append_facts(
         credits = _distinct_credits(catalog, scratch)
         parts = held.enter_context(_Parts(log, credits, fact.buckets))
         compares = only_new and bool(fact.loads())
-        deal = parts.deal if compares else parts.deal_by_artist
         played = star.play_columns(log, per)
         if not only_new:  # An increment is too small to repay a filter of the catalog's names.
             played = narrow_to_keys(played, credits, ["artist"])
-        played = deal(played, timestamp_at("start_time"))
+        if compares:
+            stored = _stored_like(fact, played, credits)
+            stored = parts.hold(parts.deal(stored, F.col("start_time")), "start_time")
+            played = _mark_seen(played, stored)
+        played = parts.deal_by_artist(played, timestamp_at("start_time"))
         played = parts.hold(star.distinct_plays(played), "artist", "user_id", "start_time")
         songs = parts.hold(parts.gather(_songs_by_part(played, credits)), "artist")
         unique, ambiguous = star.SongplayJoin.with_credits(played, songs).rows_by_kind()
-        if not compares:
-            ambiguous = parts.deal(ambiguous, F.col("start_time"))
-            ambiguous = parts.hold(star.once_each(ambiguous), "start_time")
+        ambiguous = parts.deal(ambiguous.drop(_SEEN), F.col("start_time"))
+        ambiguous = parts.hold(star.once_each(ambiguous), "start_time")
         kinds = [unique, ambiguous]
         if compares:
-            stored = related_rows(fact, played, ["session_id", "start_time"])
-            stored = narrow_to_keys(stored, credits, ["song_id"]).select(*SONGPLAYS.data_columns)
-            stored = parts.hold(parts.deal(stored, F.col("start_time")), "start_time")
-            kinds = [_not_among(rows, stored) for rows in kinds]
+            fresh, seen = (unique.where(F.col(_SEEN) == mark).drop(_SEEN) for mark in (False, True))
+            kinds = [fresh, _not_among(seen, stored), _not_among(ambiguous, stored)]
 
         is_bad, has_bad = rules.breaks_a_rule(kinds[0], SONGPLAYS), False
         sound, first_id = [], next_id(fact)
@@ -213,7 +238,7 @@ def append_facts(
             sound.append(_numbered(rows.where(~is_bad), sizes, first_id))
             first_id += sum(sizes.values())
             has_bad |= any(bad for _, _, bad in counts)
-        bad = unique.drop("artist").unionByName(ambiguous).where(is_bad) if has_bad else None
+        bad = unique.drop("artist", _SEEN).unionByName(ambiguous).where(is_bad) if has_bad else None
         reject = rejection(warehouse, SONGPLAYS, bad, load, strict=strict, only_new=new_rejects)
-        fact.append(sound[0].unionByName(sound[1]), load, gathered=True, meanwhile=reject)
+        fact.append(reduce(DataFrame.unionByName, sound), load, gathered=True, meanwhile=reject)
     return fact

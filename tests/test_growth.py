@@ -390,3 +390,27 @@ def test_the_seconds_of_the_time_table_are_not_shuffled_one_by_one(spark, wareho
     stored = [second for file in files for second in file]
     assert len(files) > 1 and stored == sorted(stored)
     assert 0 < moved["shuffled"] < len(clocks) / 5
+
+
+def test_a_streamed_batch_sorts_only_its_redelivered_rows_for_the_comparison(
+    spark, log, catalog, songs_sent, monkeypatch
+):
+    compare, compared = facts._not_among, []
+
+    def watched(rows, stored):
+        compared.append(rows.count())
+        return compare(rows, stored)
+
+    def add(warehouse, batch, *, load):
+        incremental.add_songplays(warehouse, batch, catalog, load=load)
+
+    monkeypatch.setattr(facts, "_not_among", watched)
+    later = log.withColumn("ts", F.col("ts") + 200_000).union(log.where("ts < 5000"))
+    another_band = log_of(spark, {"ts": 0, "artist": "Band 7"})
+    fact = replay(spark, [log, later.union(another_band)], add).table(SONGPLAYS).read()
+
+    assert bag(fact, "songplay_id") == {(number,): 1 for number in range(2 * FACTS + 2)}
+    assert len(bag(fact, *SONGPLAYS.data_columns)) == 2 * FACTS + 2
+    assert sum(compared) == 12
+    # The six bands with a fifth play count as busy too, so their songs go to up to three parts.
+    assert songs_sent == [SONGS, SONGS + 22]
